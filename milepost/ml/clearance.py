@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from milepost.functions.times import micros, micros_between, minutes_between
 from milepost.ml.dataset import FEATURES, SEED, complete_rows, in_fixed_layout, with_split
+from milepost.ml.severity import save_model
 from milepost.plans.gold import gold_rows
+from milepost.workspace import materialise
 
 MODEL_NAME = "clearance_model"
 # Longer closures are road works rather than accidents being cleared.
@@ -18,6 +20,14 @@ MAX_DURATION = timedelta(hours=24)
 _INPUTS = (*FEATURES, "severity")
 
 
+def train_clearance_model(silver: DataFrame, model_dir: str) -> DataFrame:
+    """Fit on the train rows, save the model, and return its prediction beside the actual time of every row."""
+    examples = materialise(clearance_examples(silver))
+    model = fit_clearance_model(examples.where("split_name = 'train'"))
+    save_model(model, model_dir, MODEL_NAME)
+    return predict_minutes(model, examples).select("id", "minutes", "split_name", "predicted_minutes")
+
+
 def clearance_examples(silver: DataFrame) -> DataFrame:
     """The complete feature rows that were cleared within a day, with their `minutes` and `split_name`."""
     cleared = silver.where(micros_between("start_time", "end_time").between(1, micros(MAX_DURATION)))

@@ -2,7 +2,6 @@
 
 from datetime import date
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.ml import clearance, dataset, diagnostics, experiments, metrics, severity
@@ -46,13 +45,15 @@ def train_and_save_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ml_batch_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the severity model, load it again and score every stored Gold row."""
-    gold = _stored_gold(spark, data_dir)
-    return severity.predictions(saved_model(gold), gold)
+    gold_dir = datasets.gold_folder(spark, data_dir)
+    return severity.predict_severity(spark, datasets.model_folder(spark, gold_dir), gold_dir, missing_ok=True)
 
 
 def predict_new_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the reports of the feed with a saved model that was trained on the history alone."""
-    return severity.predictions(saved_model(_stored_gold(spark, data_dir)), materialise(_feed_as_gold(spark, data_dir)))
+    model_dir = datasets.model_folder(spark, datasets.gold_folder(spark, data_dir))
+    new_reports = materialise(_feed_as_gold(spark, data_dir))
+    return severity.predict_severity(spark, model_dir, rows=new_reports, missing_ok=True)
 
 
 def severity_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +75,8 @@ def severity_accuracy_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def severity_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the features by how much the saved severity model relies on them."""
-    return experiments.feature_importance(spark, saved_model(_stored_gold(spark, data_dir)))
+    model_dir = datasets.model_folder(spark, datasets.gold_folder(spark, data_dir))
+    return experiments.feature_importance(spark, severity.load_model(spark, model_dir, missing_ok=True))
 
 
 def severity_forest_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,18 +111,7 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clearance_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the model of clearance time, and return its prediction beside every actual time."""
-    examples = materialise(clearance.clearance_examples(datasets.silver(spark, data_dir)))
-    model = clearance.fit_clearance_model(examples.where("split_name = 'train'"))
-    severity.save_model(model, new_folder(spark, "models"), clearance.MODEL_NAME)
-    return clearance.predict_minutes(model, examples).select("id", "minutes", "split_name", "predicted_minutes")
-
-
-def saved_model(gold: DataFrame) -> PipelineModel | None:
-    """The severity model of the Gold rows, as loaded from the new folder that it was saved to."""
-    model_dir = new_folder(gold.sparkSession, "models")
-    model = severity.Forest().fit(dataset.train_and_test(gold)[0])
-    severity.save_model(model, model_dir)
-    return model and severity.load_model(model_dir)
+    return clearance.train_clearance_model(datasets.silver(spark, data_dir), new_folder(spark, "models"))
 
 
 def _stored_gold(spark: SparkSession, data_dir: str) -> DataFrame:

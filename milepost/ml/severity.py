@@ -11,6 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from milepost.files import FileSystem
 from milepost.ml.dataset import FEATURES, SEED, in_fixed_layout, is_complete, train_and_test
 from milepost.ml.metrics import accuracy_by
 from milepost.schema import SEVERITIES
@@ -39,7 +40,10 @@ class Forest:
         train_rows = train.count() if train_rows is None else train_rows
         if not train_rows:
             return None
-        classifier = RandomForestClassifier(numTrees=self.trees, maxDepth=self.max_depth, seed=self.seed)
+        # Remembering each row's nodes saves walking down every tree again at each level.
+        classifier = RandomForestClassifier(
+            numTrees=self.trees, maxDepth=self.max_depth, seed=self.seed, cacheNodeIds=True, checkpointInterval=20
+        )
         if self.weight_column:
             classifier.setWeightCol(self.weight_column)
         label = F.col("severity").cast("double").alias("label", metadata=_LABEL_METADATA)
@@ -64,31 +68,26 @@ class Evaluation:
 def score(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
     """Add `probability`, indexed by severity, and the likeliest severity as `prediction`, in batch or streaming.
 
-    Incomplete rows are kept with both null. So are all rows if there was nothing to fit a model on.
+    Incomplete rows are kept with both null. If there was nothing to fit a model on, all grades are equally likely.
     """
     if model is None:
-        scored = rows.withColumn("probability", F.lit(None).cast("array<double>"))
+        features, scored, probability = FEATURES, rows, F.lit([0.0] + [1 / len(SEVERITIES)] * len(SEVERITIES))
     else:
-        probability = F.when(is_complete(model.stages[0].getInputCols()), vector_to_array(F.col("probability")))
-        scored = model.transform(rows).select(*rows.columns, probability.alias("probability"))
+        features, scored = model.stages[0].getInputCols(), model.transform(rows)
+        probability = vector_to_array(F.col("probability"))
+    scored = scored.select(*rows.columns, F.when(is_complete(features), probability).alias("probability"))
     likeliest = F.array_position("probability", F.array_max("probability")) - 1
     return scored.withColumn("prediction", likeliest.cast("double"))
 
 
-def predictions(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
-    """The table of predictions for stored feature rows. Their number is logged."""
-    log.info("Severity model: making %d predictions", rows.count())
-    return score(model, rows).select(*PREDICTION_COLUMNS)
-
-
 def fit_and_evaluate(
     train: DataFrame, test: DataFrame, forest: Forest = Forest()
 ) -> tuple[PipelineModel | None, Evaluation]:
     train_rows = train.count()
     model = forest.fit(train, train_rows)
-    result = accuracy_by(score(model, test)).first()
-    majority_share = result["majority_share"] if model else None
-    return model, Evaluation(train_rows, result["test_rows"], result["accuracy"], majority_share)
+    if model is None:
+        return None, Evaluation(0, test.count(), None, None)
+    return model, Evaluation(train_rows, **accuracy_by(score(model, test)).first().asDict())
 
 
 def save_model(model: PipelineModel | None, model_dir: str, name: str = MODEL_NAME) -> None:
@@ -99,8 +98,16 @@ def save_model(model: PipelineModel | None, model_dir: str, name: str = MODEL_NA
         model.write().overwrite().save(f"{model_dir}/{name}")
 
 
-def load_model(model_dir: str, name: str = MODEL_NAME) -> PipelineModel:
-    return PipelineModel.load(f"{model_dir}/{name}")
+def load_model(
+    spark: SparkSession, model_dir: str, name: str = MODEL_NAME, missing_ok: bool = False
+) -> PipelineModel | None:
+    """The saved model. With `missing_ok`, a folder to which none was ever saved gives None instead of an error."""
+    path = f"{model_dir}/{name}"
+    if FileSystem(spark, path).exists(path):
+        return PipelineModel.load(path)
+    if missing_ok:
+        return None
+    raise FileNotFoundError(f"There is no model at {path}; train one first")
 
 
 def train_severity_model(spark: SparkSession, gold_dir: str, model_dir: str, forest: Forest = Forest()) -> Evaluation:
@@ -112,11 +119,17 @@ def train_severity_model(spark: SparkSession, gold_dir: str, model_dir: str, for
 
 
 def predict_severity(
-    spark: SparkSession, model_dir: str, gold_dir: str | None = None, rows: DataFrame | None = None
+    spark: SparkSession,
+    model_dir: str,
+    gold_dir: str | None = None,
+    rows: DataFrame | None = None,
+    missing_ok: bool = False,
 ) -> DataFrame:
     """Score the given feature rows with the saved model, or stored Gold if none are given."""
     if rows is None:
         if gold_dir is None:
             raise ValueError("Pass the rows to score or the folder of the Gold table")
         rows = Table.open(spark, gold_dir).read()
-    return predictions(load_model(model_dir), rows)
+    model = load_model(spark, model_dir, missing_ok=missing_ok)
+    log.info("Severity model: making %d predictions", rows.count())
+    return score(model, rows).select(*PREDICTION_COLUMNS)

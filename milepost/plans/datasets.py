@@ -1,11 +1,14 @@
-"""Silver, Gold and raw files derived on the fly from a data folder, for queries that start from the input tables."""
+"""Layers, models and raw files derived on the fly, for queries that start from the tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from milepost.ml.dataset import train_and_test
+from milepost.ml.severity import Forest, save_model
 from milepost.plans.gold import gold_rows
 from milepost.plans.silver import silver_columns, silver_rows
 from milepost.sources import inputs
 from milepost.sources.landing import lay_out_files
+from milepost.sources.tables import Table
 from milepost.workspace import new_folder
 
 
@@ -27,6 +30,14 @@ def gold_folder(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
+def model_folder(spark: SparkSession, gold_dir: str) -> str:
+    """A new folder that holds the severity model of stored Gold, unless that has no rows to train on."""
+    folder = new_folder(spark, "models")
+    train, _ = train_and_test(Table.open(spark, gold_dir).read())
+    save_model(Forest().fit(train), folder)
+    return folder
+
+
 def raw_folder(spark: SparkSession, data_dir: str) -> str:
     """A new raw folder that holds the landing lines as files."""
     return lay_out_files(inputs.landing_lines(spark, data_dir), new_folder(spark, "raw"))

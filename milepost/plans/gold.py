@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from milepost.operators.features import (
     add_infrastructure_count,
@@ -16,7 +15,6 @@ from milepost.operators.features import (
     select_feature_columns,
 )
 from milepost.plans.counts import RowCounts
-from milepost.plans.silver import latest_versions
 from milepost.sources.merge import upsert
 from milepost.sources.tables import Table, write_even_files
 
@@ -59,10 +57,7 @@ def build_gold(
     return RowCounts(read, written)
 
 
-def refresh_gold(feed: DataFrame, gold_dir: str, run_time: datetime | None = None) -> None:
-    """Bring stored Gold in line with a feed merge, deriving features only for the ids that the feed supplies.
-
-    Refreshed rows keep `received_at`, so that an older message cannot undo a newer one in a later refresh.
-    """
-    updates = add_processing_time(gold_rows(latest_versions(feed), ["received_at"]), PROCESSED_AT, run_time)
-    upsert(Table.open(feed.sparkSession, gold_dir), updates, ["id"], [F.desc_nulls_last("received_at")])
+def refresh_gold(merged: DataFrame, gold_dir: str, run_time: datetime | None = None) -> None:
+    """Bring stored Gold in line with the Silver rows that a feed merge brought, deriving features for those alone."""
+    updates = add_processing_time(gold_rows(merged), PROCESSED_AT, run_time)
+    upsert(Table.open(merged.sparkSession, gold_dir), updates, ["id"])

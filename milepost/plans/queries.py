@@ -1,12 +1,13 @@
 """The layer jobs, run from the input tables of a data folder into new folders of the shared workspace."""
 
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.severity import add_up
 from milepost.operators.cleaning import flag_valid_range
+from milepost.operators.features import add_processing_time
 from milepost.operators.literals import literal_rows
 from milepost.plans import bronze, datasets, gold, silver
 from milepost.plans.daily import run_daily
@@ -92,9 +93,10 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update stored Gold from the feed, and return it with a flag on the rows that were derived anew."""
     table = Table(spark, new_folder(spark, "gold"))
     history = datasets.gold(spark, data_dir)
-    table.replace(history.withColumn("received_at", F.lit(None).cast("timestamp")))
-    gold.refresh_gold(inputs.feed(spark, data_dir), table.path)
-    return table.read().select(*history.columns, F.isnotnull("received_at").alias("refreshed"))
+    table.replace(add_processing_time(history, gold.PROCESSED_AT))
+    refresh_time = datetime.now(UTC)
+    gold.refresh_gold(silver.latest_versions(inputs.feed(spark, data_dir)), table.path, refresh_time)
+    return table.read().select(*history.columns, (F.col(gold.PROCESSED_AT) == refresh_time).alias("refreshed"))
 
 
 def uncleaned_features(spark: SparkSession, data_dir: str) -> DataFrame:

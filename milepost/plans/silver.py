@@ -113,11 +113,12 @@ def read_merged(silver: Table) -> DataFrame:
 
 def change_log(silver: DataFrame, updates: DataFrame) -> DataFrame:
     """What storing `updates`, one per id, would insert into Silver or change in it. Mere resends give no row."""
-    is_update = F.isnotnull("old.id")
+    old, new = (F.struct(*RECORD_COLUMNS).alias(side) for side in ("old", "new"))
+    changed = updates.select("id", new).join(silver.select("id", old), "id", "left").where("NOT (old <=> new)")
+    is_update = F.isnotnull("old")
     differing = names_where({name: F.expr(f"NOT (old.`{name}` <=> new.`{name}`)") for name in RECORD_COLUMNS})
-    compared = updates.alias("new").join(silver.alias("old"), F.col("new.id") == F.col("old.id"), "left")
-    return compared.where(differing != "").select(
-        "new.id",
+    return changed.select(
+        "id",
         F.when(is_update, "update").otherwise("insert").alias("change_kind"),
         F.when(is_update, differing).alias("changed_columns"),
         F.col("old.severity").alias("old_severity"),

@@ -34,10 +34,13 @@ def zero_fill_flags(records: DataFrame) -> DataFrame:
 def fill_with_medians(records: DataFrame, readings: Sequence[str] = WEATHER_READINGS) -> DataFrame:
     """Replace readings that are not finite by the exact median for the state and the month of the year.
 
-    Where there is no such median, that of the whole table is used, and failing that 0. Adds `filled_count`.
+    Where there is no such median, that of the whole table is used, and failing that 0. Cleans `state`, so that its
+    spellings count as one, and adds `filled_count`.
     """
     season = ["state", "_month"]
-    rows = records.withColumns({"_month": F.month("start_time")} | {reading: finite(reading) for reading in readings})
+    rows = records.withColumns(
+        {"state": clean_code("state"), "_month": F.month("start_time")} | {name: finite(name) for name in readings}
+    )
     overall = {reading: F.max(F.when(F.isnull("state"), F.col(f"_medians.{reading}"))) for reading in readings}
     medians = Snapshot(_medians(rows, season, readings), **overall)
     filled = {

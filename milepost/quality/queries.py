@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.functions.quality import CRITICAL_COLUMNS
-from milepost.operators.cleaning import clean_strings
 from milepost.plans import datasets
 from milepost.plans.gold import gold_rows
 from milepost.quality import deliveries, imputation, losses
@@ -60,7 +59,7 @@ def zero_fill_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def median_fill_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing readings with the median for the state and the month of the year."""
     reports = inputs.reports(spark, data_dir).select("id", "start_time", "state", *WEATHER_READINGS)
-    return imputation.fill_with_medians(clean_strings(reports))
+    return imputation.fill_with_medians(reports)
 
 
 def station_fill_weather(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,8 +33,8 @@ def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 
 
 def task_count(rows: int) -> int:
-    """Tasks for work that adaptive execution cannot size: one per 500,000 rows, and up to eight for less.
+    """Tasks for work that adaptive execution cannot size: one per 500,000 rows, but up to eight for smaller inputs.
 
     The answer depends on the data alone, so a layout derived from it is the same on any cluster.
     """
-    return max(1, min(8, rows // 10_000), math.ceil(rows / 500_000))
+    return max(1, min(8, rows // 2_000), math.ceil(rows / 500_000))

@@ -17,9 +17,14 @@ SCHEMAS: dict[str, StructType] = {
 }
 
 
-def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_input(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """The table at `path`, with the columns of the named input. Times stored without a zone are read unshifted."""
     use_utc(spark)
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
+def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return read_input(spark, name, f"{data_dir}/{name}.parquet")
 
 
 def reports(spark: SparkSession, data_dir: str) -> DataFrame:

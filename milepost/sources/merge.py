@@ -1,8 +1,8 @@
 """Changing some rows of a stored table by rewriting only the partitions that hold them.
 
 Spark replaces a partition by removing its folder and moving the new one in, and a job that dies in between would
-lose the partition. So a merge first writes the partitions' new contents to a journal inside the table's folder,
-hidden from readers. Whichever merge comes next finishes a journal that was left half published.
+lose the partition. So a merge first writes the partitions' new contents to a journal that readers do not see, and
+publishes them from there. Whichever merge comes next finishes a journal that was left half published.
 
 One job at a time may merge into a table.
 """
@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from milepost.files import FileSystem, OwnFolder
 from milepost.operators.dedup import keep_first
 from milepost.operators.joins import join_groups
-from milepost.sources.tables import Table
+from milepost.sources.tables import Partition, Table, write_parquet
 from milepost.workspace import Snapshot
 
-REMOVED = "_removed"
-_JOURNALS, _READY, _PUBLISHED = "_journals", "_READY", "_PUBLISHED"
+_REMOVED = "_removed"
+_READY, _CLOSED = "_READY", "_CLOSED"
 
 
 def upsert(table: Table, updates: DataFrame, keys: Sequence[str], precedence: Sequence[Column] = ()) -> None:
@@ -36,56 +36,71 @@ def upsert(table: Table, updates: DataFrame, keys: Sequence[str], precedence: Se
         return
     table = replace(table, schema=table.read().unionByName(updates, allowMissingColumns=True).schema)
     with Snapshot(best) as incoming:
-        # Keys alone are read from the whole table; whole rows only from the partitions that hold a key.
-        affected = table.partitions_of(join_groups(table.read(), incoming.rows, keys, "left_semi"))
-        stored = join_groups(table.read_partitions(affected), incoming.rows, keys, "left_semi")
-        rivals = as_changes(added=incoming.rows, removed=stored)
-        order = [*precedence, F.desc(REMOVED)] if precedence else [F.asc(REMOVED)]
-        stored_wins = F.first(REMOVED).over(Window.partitionBy(*keys).orderBy(*order))
-        apply_changes(table, rivals.withColumn("_stays", stored_wins).where("NOT _stays").drop("_stays"), keys)
+        # Keys alone are read from the whole table.
+        matches = join_groups(table.read().select(*keys, *table.partition_by), incoming.rows, keys, "left_semi")
+        if precedence:
+            rivals = join_groups(table.read_partitions(table.partitions_of(matches)), incoming.rows, keys, "left_semi")
+            contest = Window.partitionBy(*keys).orderBy(*precedence, F.desc(_REMOVED))
+            contested = as_changes(incoming.rows, rivals).withColumn("_stored_wins", F.first(_REMOVED).over(contest))
+            changes = contested.where("NOT _stored_wins").drop("_stored_wins")
+        else:
+            changes = as_changes(incoming.rows, matches)
+        apply_changes(table, changes, keys)
 
 
 def as_changes(added: DataFrame, removed: DataFrame | None = None) -> DataFrame:
     """Rows to add and stored rows to remove, in the form that `apply_changes` takes."""
-    additions = added.withColumn(REMOVED, F.lit(False))
+    additions = added.withColumn(_REMOVED, F.lit(False))
     if removed is None:
         return additions
-    return removed.withColumn(REMOVED, F.lit(True)).unionByName(additions, allowMissingColumns=True)
+    return additions.unionByName(removed.withColumn(_REMOVED, F.lit(True)), allowMissingColumns=True)
 
 
 def apply_changes(table: Table, changes: DataFrame, keys: Sequence[str]) -> None:
-    """Apply all changes or none. An added row displaces the row with its key in its own partition."""
+    """Apply all changes or none. An added row displaces the row with its key in its own partition.
+
+    A table that is given without a schema is taken to have the columns of the changes.
+    """
     finish_interrupted_merges(table)
-    journal = OwnFolder(table.spark, f"{table.path}/{_JOURNALS}", "merge")
-    reader = table.spark.read.schema(changes.schema)
-    changes.write.parquet(journal.path)
-    if table.exists():
-        changes = reader.parquet(journal.path)
-        stored = replace(table, schema=changes.drop(REMOVED).schema).read_partitions(table.partitions_of(changes))
-        as_changes(join_groups(stored, changes, keys, "left_anti")).write.mode("append").parquet(journal.path)
-    journal.make_marker(f"{journal.path}/{_READY}")
-    _publish(table, journal.path, reader.parquet(journal.path))
+    if table.schema is None:
+        table = replace(table, schema=changes.drop(_REMOVED).schema)
+    else:
+        changes = as_changes(table.read().limit(0)).unionByName(changes, allowMissingColumns=True)
+    journal = OwnFolder(table.spark, _journals_of(table), "merge")
+    entries = Table(table.spark, journal.path, (), changes.schema)
+    touched = write_parquet(changes, journal.path, "append", track=table.partition_by).partitions
+    if touched and table.exists():
+        kept = join_groups(table.read_partitions(touched), entries.read(), keys, "left_anti")
+        write_parquet(as_changes(kept), journal.path, "append")
+    if touched or not table.exists():
+        journal.make_marker(f"{journal.path}/{_READY}")
+        _publish(table, entries.read(), touched)
+        _close(journal, journal.path)
     journal.remove()
 
 
 def finish_interrupted_merges(table: Table) -> None:
     """Publish the journal of a merge that stopped after deciding its outcome. Earlier stops changed nothing."""
     files = FileSystem(table.spark, table.path)
-    for name in files.names_in(f"{table.path}/{_JOURNALS}"):
-        journal = f"{table.path}/{_JOURNALS}/{name}"
-        if files.exists(f"{journal}/{_READY}"):
-            _publish(table, journal, table.spark.read.parquet(journal))
-
-
-def _publish(table: Table, journal: str, entries: DataFrame) -> None:
-    rows = entries.where(~F.col(REMOVED)).drop(REMOVED)
-    if table.exists():
-        partitions = entries.groupBy(*table.partition_by).agg(F.bool_and(REMOVED)).collect()
-        if any(is_emptied is False for *_, is_emptied in partitions):
-            table.replace_partitions(rows)
-        for *partition, is_emptied in partitions:
-            if is_emptied:
-                table.empty_partition(tuple(partition), rows)
-    elif not table.append(rows):
-        table.empty_partition((None,) * len(table.partition_by), rows)
-    FileSystem(table.spark, journal).move(f"{journal}/{_READY}", f"{journal}/{_PUBLISHED}")
+    for name in files.names_in(_journals_of(table)):
+        journal = f"{_journals_of(table)}/{name}"
+        if not files.exists(f"{journal}/{_READY}"):
+            continue
+        # An unpartitioned table that is whole needs no repair, and may have been rebuilt since.
+        if table.partition_by or not files.exists(f"{table.path}/_SUCCESS"):
+            entries = table.spark.read.parquet(journal)
+            _publish(table, entries, table.partitions_of(entries))
+        _close(files, journal)
+
+
+def _journals_of(table: Table) -> str:
+    """Inside a partitioned table, so that a rebuild discards them; beside another, which is replaced folder and all."""
+    return f"{table.path}/_journals" if table.partition_by else f"{table.path.rstrip('/')}_journals"
+
+
+def _publish(table: Table, entries: DataFrame, touched: set[Partition]) -> None:
+    table.replace_partitions(entries.where(~F.col(_REMOVED)).drop(_REMOVED), touched)
+
+
+def _close(files: FileSystem, journal: str) -> None:
+    files.move(f"{journal}/{_READY}", f"{journal}/{_CLOSED}")

@@ -2,6 +2,7 @@
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +19,21 @@ _SHUFFLED_PER_STORED_BYTE = 2.5
 # Many more than there are months, so that two months rarely share a partition and halve each other's files.
 _MONTH_SHUFFLE_PARTITIONS = 1009
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-# Spark's default encoding of timestamps has no statistics, so filters on time could skip nothing.
-_WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+_WRITE_SETTINGS = {
+    # Spark's default encoding of timestamps has no statistics, so filters on time could skip nothing.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Whole records can make a generated method longer than the JVM will compile. Spark then splits it up instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 
 Partition = tuple[int | None, ...]
 
 
+class Written(NamedTuple):
+    rows: int
+    partitions: set[Partition]
+
+
 @dataclass(frozen=True)
 class Table:
     """A Parquet folder, partitioned by integer columns or by none. Without a `schema`, the files supply it."""
@@ -75,34 +85,53 @@ class Table:
 
     def replace(self, rows: DataFrame) -> int:
         """Replace the whole table, and return the number of rows written."""
-        written = self._write_balanced(rows, "overwrite", partitionOverwriteMode="static")
-        if not written and self.partition_by:
-            self.empty_partition((None,) * len(self.partition_by), rows)
-        return written
+        return self._write(rows, "overwrite", partitionOverwriteMode="static").rows
 
-    def replace_partitions(self, rows: DataFrame) -> int:
-        """Replace the partitions that the rows belong to, and no others."""
-        return self._write_balanced(rows, "overwrite", partitionOverwriteMode="dynamic")
+    def replace_partitions(self, rows: DataFrame, partitions: set[Partition]) -> None:
+        """Make the rows the whole content of the partitions, also of those that no row belongs to."""
+        written = self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
+        for partition in partitions - written.partitions:
+            self.empty_partition(partition, like=rows)
 
     def append(self, rows: DataFrame) -> int:
-        return self._write_balanced(rows, "append")
+        return self._write(rows, "append").rows
 
     def empty_partition(self, partition: Partition, like: DataFrame) -> None:
-        """Leave a partition with columns but no rows, so that even an empty table stays readable."""
+        """Leave a partition with a file that has columns but no rows."""
         folders = [f"{column}={_folder_value(value)}" for column, value in zip(self.partition_by, partition)]
-        write_even_files(like.drop(*self.partition_by).limit(0), "/".join([self.path, *folders]), 1)
+        write_parquet(like.drop(*self.partition_by).limit(0), "/".join([self.path, *folders]), "overwrite")
 
-    def _write_balanced(self, rows: DataFrame, mode: str, **options: str) -> int:
+    def _write(self, rows: DataFrame, mode: str, **options: str) -> Written:
         """Write files near the target size: rebalancing gathers a small month and splits a large one."""
         task_bytes = int(self.target_file_mb * MEGABYTE * _SHUFFLED_PER_STORED_BYTE)
-        spread = (_MONTH_SHUFFLE_PARTITIONS, *self.partition_by) if self.partition_by else ()
+        columns = self.partition_by
+        balanced = rows.hint("rebalance", _MONTH_SHUFFLE_PARTITIONS, *columns) if columns else rows.hint("rebalance")
         with overriding(rows.sparkSession, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes)}):
-            return _write(rows.hint("rebalance", *spread), self.path, mode, self.partition_by, **options)
+            written = write_parquet(balanced, self.path, mode, partition_by=columns, track=columns, **options)
+        if not written.rows and not self.exists():
+            # Without a single file, the table would have no columns and could not be read.
+            self.empty_partition((None,) * len(columns), like=rows)
+        return written
+
+
+def write_parquet(
+    rows: DataFrame, path: str, mode: str, partition_by: Sequence[str] = (), track: Sequence[str] = (), **options: str
+) -> Written:
+    """Write the rows as they are laid out, and return their number and their values in the columns to `track`.
+
+    Both are gathered in the writing stage, which costs no second pass and counts a retried task once.
+    """
+    seen = Observation()
+    observed = rows.observe(seen, F.count("*").alias("rows"), F.collect_set(F.array(*track)).alias("partitions"))
+    with overriding(rows.sparkSession, _WRITE_SETTINGS):
+        observed.write.mode(mode).options(**options).partitionBy(*partition_by).parquet(path)
+    measures = seen.get
+    return Written(measures["rows"], set(map(tuple, measures["partitions"])))
 
 
 def write_even_files(rows: DataFrame, path: str, file_count: int, mode: str = "overwrite") -> int:
     """Write an unpartitioned table as `file_count` evenly filled files, one at least; return the rows written."""
-    return _write(rows.repartition(max(1, file_count)), path, mode)
+    return write_parquet(rows.repartition(max(1, file_count)), path, mode).rows
 
 
 def stored(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

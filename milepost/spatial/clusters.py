@@ -12,6 +12,7 @@ from milepost.session import task_count
 from milepost.workspace import Snapshot
 
 _SEED = 42
+_CELL = ("cell_y", "cell_x")
 _TOLERANCE_DEGREES = 0.05
 
 Point = tuple[float, float]
@@ -20,16 +21,19 @@ Point = tuple[float, float]
 def cluster_locations(silver: DataFrame, areas: int = 20) -> DataFrame:
     """Assign every accident to the nearest of `areas` centres; fewer only if there are fewer distinct points."""
     accidents = Snapshot(silver.select("id", *SPOT))
-    centres = [(0.0, 0.0)] if accidents.is_empty else _settle(accidents.rows, _fit(accidents, areas), areas)
+    centres = [(0.0, 0.0)] if accidents.is_empty else _settle(accidents.rows, _fit(accidents.rows, areas), areas)
     return _assign(accidents.rows, centres).drop("squared_distance")
 
 
-def _fit(accidents: Snapshot, areas: int) -> list[Point]:
-    spots = accidents.rows.groupBy(*SPOT).count()
-    # A fixed layout makes the seeded choice of starting centres the same on every run.
-    spots = spots.repartition(task_count(accidents.measures["rows"]), *SPOT).sortWithinPartitions(*SPOT)
-    vectors = VectorAssembler(inputCols=list(SPOT), outputCol="features").transform(spots)
-    model = KMeans(k=areas, seed=_SEED, weightCol="count", maxIter=50, tol=_TOLERANCE_DEGREES).fit(vectors)
+def _fit(accidents: DataFrame, areas: int) -> list[Point]:
+    """Cluster the weighted centres of small map cells, so that the many passes of k-means do not grow with the data."""
+    cell = [F.floor(F.col(angle) / _TOLERANCE_DEGREES).alias(name) for angle, name in zip(SPOT, _CELL)]
+    means = [F.avg(angle).alias(angle) for angle in SPOT]
+    with Snapshot(accidents.groupBy(*cell).agg(*means, F.count("*").alias("weight"))) as cells:
+        # A fixed layout makes the seeded choice of starting centres the same on every run.
+        points = cells.rows.repartition(task_count(cells.measures["rows"]), *_CELL).sortWithinPartitions(*_CELL)
+        vectors = VectorAssembler(inputCols=list(SPOT), outputCol="features").transform(points)
+        model = KMeans(k=areas, seed=_SEED, weightCol="weight", maxIter=50, tol=_TOLERANCE_DEGREES / 2).fit(vectors)
     return sorted((float(lat), float(lng)) for lat, lng in model.clusterCenters())
 
 

@@ -1,16 +1,16 @@
 """Where accidents gather: on exact spots, in grid cells and in zones of touching cells."""
 
 from collections.abc import Sequence
-from datetime import timedelta
 from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.severity import add_up, count_accidents, count_severe
-from milepost.functions.times import SECOND, micros_between, slot, whole
+from milepost.functions.times import SECOND, micros_between, whole
 from milepost.operators.graphs import connected_components
 from milepost.operators.joins import join_groups
+from milepost.operators.running import max_before, with_running
 from milepost.schema import SPOT
 from milepost.workspace import materialise
 
@@ -54,47 +54,22 @@ def join_into_zones(cells: DataFrame, min_accidents: int = MIN_DENSE_ACCIDENTS)
 
 
 def repeat_spots(silver: DataFrame) -> DataFrame:
-    """The exact start points with more than one accident, and how soon accidents there follow each other.
-
-    Gaps are measured within each day first and between days after that, so a busy spot is never sorted in one task.
-    """
-    moments = silver.groupBy(*SPOT, F.col("start_time").alias("first_time")).agg(
-        count_accidents(), count_severe(), F.min("id").alias("latest_id")
-    )
-    spans = moments.withColumns(
-        {
-            "last_time": F.col("first_time"),
-            "shortest_gap": F.when(F.col("accidents") > 1, 0),
-            "day": slot("first_time", timedelta(days=1)),
-        }
-    )
-    spots = _merge_spans(_merge_spans(spans, [*SPOT, "day"]), SPOT)
-    return spots.where("accidents > 1").select(
-        *SPOT,
-        "accidents",
-        "severe_accidents",
-        F.col("spans").alias("active_days"),
-        "first_time",
-        "last_time",
-        whole(SECOND, F.col("shortest_gap")).alias("shortest_gap_seconds"),
-        "latest_id",
-    )
-
-
-def _merge_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge summaries of disjoint time spans into one summary per key."""
-    gap_before = micros_between(F.lag("last_time").over(Window.partitionBy(*keys).orderBy("first_time")), "first_time")
+    """The exact start points with more than one accident, and how soon accidents there follow each other."""
+    moments = silver.groupBy(*SPOT, "start_time").agg(count_accidents(), count_severe(), F.min("id").alias("id"))
+    gap = F.when(F.col("accidents") > 1, 0).otherwise(micros_between("previous", "start_time"))
+    opens_day = ~F.equal_null(F.to_date("previous"), F.to_date("start_time"))
     return (
-        spans.withColumn("shortest_gap", F.least("shortest_gap", gap_before))
-        .groupBy(*keys)
+        with_running(moments, SPOT, "start_time", previous=max_before("start_time"))
+        .groupBy(*SPOT)
         .agg(
             *add_up("accidents", "severe_accidents"),
-            F.count("*").alias("spans"),
-            F.min("first_time").alias("first_time"),
-            F.max("last_time").alias("last_time"),
-            F.min("shortest_gap").alias("shortest_gap"),
-            F.max_by("latest_id", "last_time").alias("latest_id"),
+            F.count_if(opens_day).alias("active_days"),
+            F.min("start_time").alias("first_time"),
+            F.max("start_time").alias("last_time"),
+            whole(SECOND, F.min(gap)).alias("shortest_gap_seconds"),
+            F.max_by("id", "start_time").alias("latest_id"),
         )
+        .where("accidents > 1")
     )
 
 

@@ -16,15 +16,19 @@ from milepost.streaming.runner import Runner
 def start_city_surges(feed: DataFrame, table_dir: str, runner: Runner, min_accidents: int = 3) -> StreamingQuery:
     """Keep a table of the sliding hours in which a city had at least `min_accidents` distinct accidents.
 
-    Every id and every grade that a window sees is a state entry of its own, so no entry grows with a busy city.
+    Every id that a window sees is a state entry of its own, so no entry grows with a busy city.
     """
-    reports = clean_records(feed).where(has_text(*CITY)).select(*CITY, "start_time", "id", "severity")
-    # A stream deduplicates after the shuffle. Doing it per input split first spreads a flood of copies over tasks.
-    thinned = reports.withColumn("split", F.spark_partition_id()).dropDuplicates()
-    windowed = thinned.withColumn("window_start", F.window("start_time", "1 hour", "15 minutes")["start"])
     window = [*CITY, "window_start"]
-    firsts = windowed.selectExpr(*window, "stack(2, id, NULL, NULL, severity) AS (id, severity)").dropDuplicates()
-    totals = firsts.groupBy(*window).agg(F.count("id").alias("accidents"), F.max("severity").alias("max_severity"))
+    window_start = F.window("start_time", "1 hour", "15 minutes")["start"].alias("window_start")
+    reports = clean_records(feed).where(has_text(*CITY))
+    # A stream deduplicates after the shuffle. Doing it per input split first spreads a flood of copies over tasks.
+    thinned = reports.select(*CITY, "start_time", "id", F.spark_partition_id()).dropDuplicates()
+    new_ids = thinned.select(*CITY, window_start, "id").dropDuplicates()
+    totals = (
+        new_ids.unionByName(reports.select(*CITY, window_start, "severity"), allowMissingColumns=True)
+        .groupBy(*window)
+        .agg(F.count("id").alias("accidents"), F.max("severity").alias("max_severity"))
+    )
     return runner.upsert(totals.where(F.col("accidents") >= min_accidents), table_dir, window, time="window_start")
 
 

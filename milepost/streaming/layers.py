@@ -41,11 +41,16 @@ def start_silver(feed: DataFrame, silver_dir: str, runner: Runner) -> StreamingQ
     return runner.for_each_batch(feed, lambda batch, batch_no: merge_feed(batch, silver))
 
 
-def message_features(feed: DataFrame) -> DataFrame:
-    """The Gold features of every valid message, versions and repeats included."""
-    return gold_rows(clean_records(feed), ["received_at"])
+def start_features(feed: DataFrame, table_dir: str, runner: Runner) -> StreamingQuery:
+    """Append the Gold features of every valid message to a table, versions and repeats included."""
+    return runner.append(_message_features(feed), table_dir)
+
 
+def start_predictions(feed: DataFrame, table_dir: str, runner: Runner, model: PipelineModel | None) -> StreamingQuery:
+    """Append the severity model's prediction for every valid message to a table."""
+    scored = score(model, _message_features(feed))
+    return runner.append(scored.select("id", "received_at", *PREDICTION_COLUMNS[1:]), table_dir)
 
-def message_predictions(feed: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """The severity model's prediction for every valid message."""
-    return score(model, message_features(feed)).select("id", "received_at", *PREDICTION_COLUMNS[1:])
+
+def _message_features(feed: DataFrame) -> DataFrame:
+    return gold_rows(clean_records(feed), ["received_at"])

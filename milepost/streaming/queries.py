@@ -1,13 +1,11 @@
 """The streaming jobs, run to their end over the files and the recorded feed of a data folder."""
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from milepost.functions.quality import CRITICAL_COLUMNS
-from milepost.ml.queries import saved_model
+from milepost.ml.severity import load_model
 from milepost.operators.features import add_month
 from milepost.plans import bronze, datasets, silver
 from milepost.schema import CITY, FEED_SCHEMA, FLAGGED_READINGS, MONTH, STREAMED_BRONZE_SCHEMA, STREET
@@ -17,10 +15,8 @@ from milepost.sources.tables import Table
 from milepost.streaming import alerts, episodes, layers, monitors
 from milepost.streaming.feed import replay
 from milepost.streaming.resends import start_dropping_resends
-from milepost.streaming.runner import Runner
-from milepost.workspace import materialise, new_folder
-
-FeedJob = Callable[[DataFrame, str, Runner], StreamingQuery]
+from milepost.streaming.runner import FeedJob, Runner
+from milepost.workspace import new_folder
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,15 +62,14 @@ def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_gold_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the features of each valid message as it arrives, and return the stored rows."""
-    feed = replay(inputs.feed(spark, data_dir))
-    return _appended(layers.message_features(feed.stream), feed.runner)
+    return Table.open(spark, _replayed(layers.start_features, inputs.feed(spark, data_dir))).read()
 
 
 def stream_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each valid message as it arrives, with a saved model that was trained on the history."""
-    model = saved_model(materialise(datasets.gold(spark, data_dir)))
-    feed = replay(inputs.feed(spark, data_dir))
-    return _appended(layers.message_predictions(feed.stream, model), feed.runner)
+    model = load_model(spark, datasets.model_folder(spark, datasets.gold_folder(spark, data_dir)), missing_ok=True)
+    job = partial(layers.start_predictions, model=model)
+    return Table.open(spark, _replayed(job, inputs.feed(spark, data_dir))).read()
 
 
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,3 +58,7 @@ class Runner:
         # A stream copies the session's settings as it starts.
         with overriding(rows.sparkSession, _STATE_SETTINGS | partitions):
             return writer.option("checkpointLocation", self.checkpoint_dir).trigger(**trigger).start()
+
+
+# Starts a stream from the feed into the folder of a table.
+FeedJob = Callable[[DataFrame, str, Runner], StreamingQuery]

@@ -1,13 +1,17 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.files import OwnFolder
+from milepost.session import overriding
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_CURRENT_WORKSPACE = "milepost.workspace"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -22,8 +26,22 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@contextmanager
+def temporary_workspace(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate results of a block when it ends.
+
+    DataFrames are lazy and may read those results, so store or fetch what is wanted within the block.
+    """
+    folder = _own_folder(spark, "run")
+    try:
+        with overriding(spark, {_CURRENT_WORKSPACE: folder.path}):
+            yield
+    finally:
+        folder.remove()
+
+
 def _own_folder(spark: SparkSession, label: str) -> OwnFolder:
-    return OwnFolder(spark, f"{shared_root(spark)}/milepost/{spark.sparkContext.applicationId}", label)
+    return OwnFolder(spark, spark.conf.get(_CURRENT_WORKSPACE, None) or f"{shared_root(spark)}/milepost", label)
 
 
 def new_folder(spark: SparkSession, label: str) -> str:

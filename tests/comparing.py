@@ -1,5 +1,7 @@
 """Comparing a Spark result with the rows that a SQL statement gives in DuckDB."""
 
+import contextlib
+import io
 import math
 from collections.abc import Iterable, Sequence
 from datetime import datetime
@@ -43,6 +45,14 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     assert len(actual) == len(expected)
 
 
+def final_plan(df: DataFrame) -> str:
+    """The physical plan that adaptive execution ended up running."""
+    df.collect()
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue().split("\n+- == Initial Plan ==")[0]
+
+
 def _plain(value):
     if isinstance(value, datetime):
         return value.replace(tzinfo=None)
