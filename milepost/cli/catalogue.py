@@ -14,7 +14,7 @@ from milepost.ml.severity import score
 from milepost.plans.gold import gold_rows
 from milepost.plans.history import severity_versions
 from milepost.plans.silver import change_log, latest_versions, silver_rows
-from milepost.quality import imputation, losses
+from milepost.quality import imputation, losses, plausibility
 from milepost.quality.lateness import late_arrivals
 from milepost.quality.profile import profile_columns
 from milepost.reports import conditions, durations, places, sketches, terms, trends
@@ -40,6 +40,9 @@ REPORTS: dict[str, Callable[[Context], DataFrame]] = {
     "duplicate_conflicts": lambda job: losses.describe_duplicates(job.bronze),
     "silver_quarantine": lambda job: losses.rejected_rows(job.bronze),
     "layer_row_audit": lambda job: losses.reconcile_layers(job.bronze, job.silver, job.gold),
+    "swapped_coordinate_repairs": lambda job: plausibility.swapped_coordinates(job.bronze, job.stations),
+    "stale_weather_audit": lambda job: plausibility.weather_ages(job.bronze),
+    "severity_revisions": lambda job: plausibility.grade_revisions(job.feed),
     "zero_fill_impact": lambda job: imputation.zero_fill_flags(job.bronze),
     "median_fill_weather": lambda job: imputation.fill_with_medians(job.bronze),
     "station_fill_weather": lambda job: imputation.fill_from_stations(job.bronze),

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from milepost.schema import DOUBLE, FLAG, INT, STANDARD_HEADER, TEXT, TIME
+from milepost.schema import DOUBLE, FLAG, INT, RECORD_SCHEMA, STANDARD_HEADER, TEXT, TIME
 
 # A quoted or a bare cell, with the comma that ends it. Possessive repeats keep long texts off the regex stack.
 _CELL = r'("(?:[^"\\]++|\\.)*+"|[^,]*+),'
@@ -12,12 +12,26 @@ _WHOLE_SECONDS = r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
 _FRACTION = r"(\.\d{1,9})?"
 # Casts accept more spellings than the CSV reader does, such as "Y" for true. These are the reader's.
 _SPELLINGS = {INT: r"[+-]?\d+", FLAG: "(?i:true|false)", TIME: _WHOLE_SECONDS}
+# The usual spellings, which are readable beyond doubt. Days after the 28th are left to a real calendar.
+_PLAIN_SPELLINGS = {
+    TEXT: r'"[^"\\]*+"|[^,"]*+',
+    INT: r"\d{1,9}",
+    DOUBLE: r"-?\d++(?:\.\d++)?",
+    FLAG: "False|True|false|true",
+    TIME: r"\d{4}-(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8]) (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d",
+}
 
 
 def is_blank(line: str) -> Column:
     return F.trim(line) == ""
 
 
+def is_plain_record(line: str) -> Column:
+    """A quick test that passes most sound lines and no unsound one."""
+    cells = (f"(?>{_PLAIN_SPELLINGS[field.dataType]}|)" for field in RECORD_SCHEMA)
+    return F.col(line).rlike(rf"\A{','.join(cells)}\z")
+
+
 def split_cells(line: str) -> Column:
     """The cells of a line as written, quotes included."""
     return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL), 1)

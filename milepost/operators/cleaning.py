@@ -13,7 +13,7 @@ from milepost.functions.quality import (
     clean_code,
     within,
 )
-from milepost.schema import WEATHER_READINGS
+from milepost.schema import RECORD_COLUMNS, STANDARD_HEADER, WEATHER_READINGS
 
 # Address columns that are trimmed, and those that are upper-cased as well.
 NAME_COLUMNS = ("street", "city", "county", "timezone")
@@ -32,6 +32,12 @@ def require_columns(df: DataFrame, columns: Sequence[str]) -> None:
         raise ValueError(f"The source lacks required columns: {', '.join(absent)}")
 
 
+def with_record_names(df: DataFrame) -> DataFrame:
+    """Rename columns that still go by their name in the CSV header, such as `Humidity(%)`."""
+    names = dict(zip(STANDARD_HEADER, RECORD_COLUMNS))
+    return df.toDF(*(names.get(column, column) for column in df.columns))
+
+
 def clean_strings(df: DataFrame, names: Sequence[str] = NAME_COLUMNS, codes: Sequence[str] = CODE_COLUMNS) -> DataFrame:
     """Strip outer spaces, but not tabs, from names and codes, and put codes in upper case."""
     trimmed = {column: F.trim(column) for column in existing(df, names)}

@@ -62,18 +62,21 @@ class OrderedGroups:
     """Rows grouped by `keys` and ordered by `order`, which must not repeat within a group."""
 
     blocks: DataFrame
+    # The key with which each block begins. Only these groups can span a border.
+    leading_keys: DataFrame
     keys: Sequence[str]
     order: str
 
     @classmethod
     def of(cls, df: DataFrame, keys: Sequence[str], order: str) -> "OrderedGroups":
         # Block borders are sampled, so they are stored to be the same for the summaries and the scan.
-        blocks = df.repartitionByRange(*keys, order).withColumn(_BLOCK, F.spark_partition_id())
-        return cls(materialise(blocks), keys, order)
+        blocks = materialise(df.repartitionByRange(*keys, order).withColumn(_BLOCK, F.spark_partition_id()))
+        leading = blocks.groupBy(_BLOCK).agg(F.min(F.struct(_BLOCK, *keys)).alias("first")).select("first.*")
+        return cls(blocks, leading, keys, order)
 
     def with_columns(self, **folds: Fold) -> "OrderedGroups":
         """Add one column per fold."""
-        part = [_BLOCK, *self.keys]
+        part = [*self.keys, _BLOCK]
         block = Window.partitionBy(*part)
         scanned = self.blocks.withColumns({name: fold.over_rows(block, self.order) for name, fold in folds.items()})
         joined = join_groups(scanned, F.broadcast(self._carried(folds)), part, "left")
@@ -88,16 +91,15 @@ class OrderedGroups:
 
     def _carried(self, folds: dict[str, Fold]) -> DataFrame:
         """What other blocks add to a block's first and last group: two rows per shuffle partition at most."""
-        group = Window.partitionBy(*self.keys)
-        summaries = self.blocks.groupBy(_BLOCK, *self.keys).agg(
+        spanning = self.blocks
+        if self.keys:
+            spanning = join_groups(spanning, F.broadcast(self.leading_keys), self.keys, "left_semi")
+        summaries = spanning.groupBy(*self.keys, _BLOCK).agg(
             *(fold.aggregate(fold.value).alias(name) for name, fold in folds.items())
         )
+        group = Window.partitionBy(*self.keys)
         carried = F.struct(*(fold.over_blocks(group, name).alias(name) for name, fold in folds.items()))
-        return (
-            summaries.withColumns({"_carried": carried, "_blocks": F.count("*").over(group)})
-            .where("_blocks > 1")
-            .select(_BLOCK, *self.keys, "_carried")
-        )
+        return summaries.select(*self.keys, _BLOCK, carried.alias("_carried"))
 
 
 def with_running(df: DataFrame, keys: Sequence[str], order: str, **folds: Fold) -> DataFrame:

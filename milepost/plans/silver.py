@@ -16,6 +16,7 @@ from milepost.operators.cleaning import (
     fill_null_weather,
     filter_valid_ranges,
     flag_valid_range,
+    with_record_names,
 )
 from milepost.operators.dedup import keep_first
 from milepost.operators.features import add_month, add_processing_time
@@ -82,7 +83,7 @@ def build_silver(
     run_time: datetime | None = None,
 ) -> RowCounts:
     """Replace Silver from stored Bronze, and from streamed Bronze too if that is given. Neither is preferred."""
-    bronze = Table.open(spark, bronze_dir).read()
+    bronze = with_record_names(Table.open(spark, bronze_dir).read())
     if streamed_bronze_dir:
         streamed = Table(spark, streamed_bronze_dir, schema=STREAMED_BRONZE_SCHEMA).read()
         bronze = bronze.unionByName(streamed, allowMissingColumns=True)

@@ -1,5 +1,6 @@
 -- The valid rows of the relation `records`, cleaned, with the columns that Silver adds.
-SELECT *, year(start_time)::INT AS year, month(start_time)::INT AS month, temperature_f BETWEEN -50 AND 150 AS temp_valid
+SELECT
+    *, year(start_time)::INT AS year, month(start_time)::INT AS month, temperature_f BETWEEN -50 AND 150 AS temp_valid
 FROM (
     SELECT * EXCLUDE (is_valid) REPLACE (
         trim(street, ' ') AS street,

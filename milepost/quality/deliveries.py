@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.csv_cells import header_names, is_blank, read_cell, split_cells, standard_names
+from milepost.functions.csv_cells import header_names, is_blank, is_plain_record, read_cell, split_cells, standard_names
 from milepost.functions.quality import names_where
 from milepost.operators.joins import join_groups
 from milepost.schema import RECORD_COLUMNS, RECORD_SCHEMA, TEXT, schema_of
@@ -35,15 +35,16 @@ def find_bad_lines(lines: DataFrame) -> DataFrame:
     """The data lines of CSV files that loading by position would damage: wrong cell count or unreadable cells."""
     place = ["file_name", "line_no"]
     filled = lines.where(F.col("file_name").endswith(CSV_SUFFIX) & ~is_blank("line_text"))
+    suspects = filled.where(~is_plain_record("line_text")).withColumn("cell_count", F.size(split_cells("line_text")))
     cells = F.from_csv("line_text", schema_of(**dict.fromkeys(RECORD_COLUMNS, TEXT)).toDDL())
     # A generator keeps the filter below from being pushed down, where it would parse the line once per column.
-    parsed = filled.withColumn("cell_count", F.size(split_cells("line_text"))).select("*", F.inline(F.array(cells)))
+    parsed = suspects.select("*", F.inline(F.array(cells)))
     unreadable = {
         field.name: F.isnotnull(field.name) & F.isnull(read_cell(field.name, field.dataType))
         for field in RECORD_SCHEMA
         if field.dataType != TEXT
     }
-    judged = parsed.select(*place, "cell_count", names_where(unreadable).alias("bad_columns"), "line_text")
-    bad = judged.where((F.col("cell_count") != len(RECORD_COLUMNS)) | (F.col("bad_columns") != ""))
+    checked = parsed.select(*place, "cell_count", names_where(unreadable).alias("bad_columns"), "line_text")
+    bad = checked.where((F.col("cell_count") != len(RECORD_COLUMNS)) | (F.col("bad_columns") != ""))
     headers = filled.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
     return join_groups(bad, headers, place, "left_anti")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from milepost.functions.quality import CRITICAL_COLUMNS
 from milepost.plans import datasets
 from milepost.plans.gold import gold_rows
-from milepost.quality import deliveries, imputation, losses
+from milepost.quality import deliveries, imputation, losses, plausibility
 from milepost.quality.lateness import late_arrivals
 from milepost.quality.profile import profile_columns
 from milepost.schema import FLAGGED_READINGS, WEATHER_READINGS
@@ -51,6 +51,21 @@ def late_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_arrivals(inputs.feed(spark, data_dir))
 
 
+def swapped_coordinate_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find rejected reports that can be saved by exchanging their latitude and longitude."""
+    return plausibility.swapped_coordinates(inputs.reports(spark, data_dir), inputs.stations(spark, data_dir))
+
+
+def stale_weather_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per state the reports whose weather was observed more than two hours from the accident."""
+    return plausibility.weather_ages(inputs.reports(spark, data_dir))
+
+
+def severity_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how often the feed's first grade of a report is also its last."""
+    return plausibility.grade_revisions(inputs.feed(spark, data_dir))
+
+
 def zero_fill_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per state how many weather flags come only from filling missing readings with zero."""
     return imputation.zero_fill_flags(inputs.reports(spark, data_dir))

@@ -97,5 +97,5 @@ def approx_distinct_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_weather_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each state's distribution of weather readings, against which to judge the flags' limits."""
+    """Estimate each state's distribution of weather readings, against which to review the flags' limits."""
     return sketches.weather_distribution(inputs.reports(spark, data_dir))

@@ -1,11 +1,16 @@
 """The few session settings that results or file layouts depend on."""
 
 import math
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_lock = threading.Lock()
+# Per session and setting: the caller's value, followed by that of each open block.
+_overrides: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
+
 
 def use_utc(spark: SparkSession) -> None:
     """Pin the session to UTC.
@@ -18,18 +23,34 @@ def use_utc(spark: SparkSession) -> None:
 
 @contextmanager
 def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings for the length of a block, then put the caller's back."""
-    previous = {name: spark.conf.get(name, None) for name in settings}
+    """Apply session settings for the length of a block, then put the caller's back.
+
+    Blocks may overlap in any order, as they do when several streams of one session write at the same time.
+    """
+    block = object()
     try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
+        with _lock:
+            for name, value in settings.items():
+                _overrides.setdefault((spark, name), {None: spark.conf.get(name, None)})[block] = value
+                spark.conf.set(name, value)
         yield
     finally:
-        for name, value in previous.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _lock:
+            for name in settings:
+                _withdraw(spark, name, block)
+
+
+def _withdraw(spark: SparkSession, name: str, block: object) -> None:
+    values = _overrides.get((spark, name), {})
+    if values.pop(block, None) is None:
+        return
+    latest = next(reversed(values.values()))
+    if latest is None:
+        spark.conf.unset(name)
+    else:
+        spark.conf.set(name, latest)
+    if len(values) == 1:
+        del _overrides[spark, name]
 
 
 def task_count(rows: int) -> int:

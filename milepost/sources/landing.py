@@ -15,8 +15,8 @@ from milepost.files import FileSystem
 from milepost.functions.csv_cells import is_blank
 from milepost.workspace import new_folder
 
-# About 128 MB of accident records.
-LINES_PER_PIECE = 300_000
+# About 45 MB of accident records.
+LINES_PER_PIECE = 100_000
 
 
 class Piece(NamedTuple):

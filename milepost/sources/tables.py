@@ -6,10 +6,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampNTZType
 
 from milepost.files import FileSystem
-from milepost.schema import INT, MONTH, schema_of
+from milepost.schema import INT, MONTH, TIME, schema_of
 from milepost.session import overriding, use_utc
 
 MEGABYTE = 1024 * 1024
@@ -55,15 +55,7 @@ class Table:
 
     def read(self) -> DataFrame:
         use_utc(self.spark)
-        if self.schema is not None:
-            return self.spark.read.schema(self.schema).parquet(self.path)
-        # A merge may have added columns to some months only.
-        rows = self.spark.read.parquet(self.path, mergeSchema=True)
-        types = {field.name: field.dataType for field in rows.schema}
-        if all(types[column] == INT for column in self.partition_by):
-            return rows
-        # The folder names give no type if the null partition is the only one.
-        return self.spark.read.schema(schema_of(**types | dict.fromkeys(self.partition_by, INT))).parquet(self.path)
+        return self.spark.read.schema(self.schema or self._stored_schema()).parquet(self.path)
 
     def read_months(self, first: tuple[int, int], last: tuple[int, int]) -> DataFrame:
         """The rows from one (year, month) to another, both included. Other months' files are not scanned."""
@@ -101,6 +93,13 @@ class Table:
         folders = [f"{column}={_folder_value(value)}" for column, value in zip(self.partition_by, partition)]
         write_parquet(like.drop(*self.partition_by).limit(0), "/".join([self.path, *folders]), "overwrite")
 
+    def _stored_schema(self) -> StructType:
+        # A merge may have added columns to some months only.
+        found = self.spark.read.parquet(self.path, mergeSchema=True).schema
+        types = {field.name: TIME if field.dataType == TimestampNTZType() else field.dataType for field in found}
+        # The folder names give no type if the null partition is the only one.
+        return schema_of(**types | dict.fromkeys(self.partition_by, INT))
+
     def _write(self, rows: DataFrame, mode: str, **options: str) -> Written:
         """Write files near the target size: rebalancing gathers a small month and splits a large one."""
         task_bytes = int(self.target_file_mb * MEGABYTE * _SHUFFLED_PER_STORED_BYTE)

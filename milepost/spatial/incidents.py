@@ -9,7 +9,15 @@ from milepost.functions.geo import great_circle_miles
 from milepost.functions.times import SECOND, whole
 from milepost.operators.graphs import connected_components, tree_roots
 from milepost.operators.joins import join_groups
-from milepost.spatial.proximity import MAX_SITES_PER_BOX, SITE, Reach, clique_links, earlier_neighbours, with_clique
+from milepost.spatial.proximity import (
+    MAX_LINKED_SITES_PER_BOX,
+    MAX_SITES_PER_BOX,
+    SITE,
+    Reach,
+    clique_links,
+    earlier_neighbours,
+    with_clique,
+)
 from milepost.workspace import materialise
 
 SAME_INCIDENT = Reach(miles=0.1, min_age=timedelta(0), max_age=timedelta(minutes=5))
@@ -21,11 +29,11 @@ def find_secondaries(
     silver: DataFrame, reach: Reach = SECONDARY, max_sites_per_box: int = MAX_SITES_PER_BOX
 ) -> DataFrame:
     """The accidents that happened shortly after another one nearby. The latest candidate is taken as the primary."""
-    events = materialise(_events(silver).withColumnRenamed("id", "label"))
+    events = materialise(_events(silver))
     followers = join_groups(events, earlier_neighbours(events, reach, max_sites_per_box), SITE)
     return followers.select(
-        F.col("label").alias("id"),
-        F.col("latest.label").alias("primary_id"),
+        "id",
+        F.col("latest.id").alias("primary_id"),
         F.col("neighbours").alias("candidates"),
         whole(SECOND, F.col("at") - F.col("latest.at")).alias("gap_seconds"),
         great_circle_miles(*map(F.col, ("latest.lat", "latest.lng", "lat", "lng"))).alias("gap_miles"),
@@ -41,7 +49,7 @@ def trace_cascades(secondaries: DataFrame) -> DataFrame:
 
 
 def group_incidents(
-    silver: DataFrame, reach: Reach = SAME_INCIDENT, max_sites_per_box: int = MAX_SITES_PER_BOX
+    silver: DataFrame, reach: Reach = SAME_INCIDENT, max_sites_per_box: int = MAX_LINKED_SITES_PER_BOX
 ) -> DataFrame:
     """Group the reports that are joined by any chain of near neighbours, naming each group after its first report."""
     events = materialise(with_clique(_events(silver, "severity"), reach))

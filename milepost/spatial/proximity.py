@@ -3,7 +3,9 @@
 Events at the same point and moment are one *site*. Space and time are cut into boxes, and every site probes the few
 boxes within its reach. A box with few sites is searched site by site. A crowded box is halved along each axis: a
 part that lies wholly within a probe's reach answers with one summary row, a part out of reach is dropped, and only
-parts on the border are searched further. So no join has more than `MAX_SITES_PER_BOX` partners for a row.
+parts on the border are searched further. So a row meets at most `MAX_SITES_PER_BOX` partners in any join.
+
+Events have `lat` and `lng` in degrees and `at` in microseconds.
 """
 
 import math
@@ -20,7 +22,10 @@ from milepost.functions.times import micros
 from milepost.operators.joins import join_groups
 from milepost.workspace import Snapshot, materialise
 
-MAX_SITES_PER_BOX = 128
+# Testing this many sites in generated code costs about as much as splitting their box.
+MAX_SITES_PER_BOX = 512
+# A search for links gains more from splitting, because one find settles a whole pair of cliques.
+MAX_LINKED_SITES_PER_BOX = 64
 SITE = ("at", "lat", "lng")
 
 _SPACE = ("x", "y", "z")
@@ -70,40 +75,42 @@ class _Grid:
 
 
 def earlier_neighbours(events: DataFrame, reach: Reach, max_sites_per_box: int = MAX_SITES_PER_BOX) -> DataFrame:
-    """For each site that reaches an event: the number of `neighbours`, and the `latest` of them.
+    """For each site that reaches an event: the number of `neighbours`, and the `latest` of them with its `id`.
 
-    Events have `lat`, `lng`, `at` in microseconds and a `label`. Of simultaneous neighbours, the least label wins.
+    Of simultaneous neighbours, the one with the least id counts as the latest.
     """
-    sites = events.groupBy(*SITE).agg(F.count("*").alias("weight"), F.min("label").alias("label"))
-    grid = _Grid(8 * reach.miles, 2 * micros(reach.max_age))
-    found = _Search(reach, max_sites_per_box).run(sites, grid)
-    return found.groupBy(*(F.col(f"probe.{name}").alias(name) for name in SITE)).agg(
-        F.sum("weight").alias("neighbours"), F.min("latest").alias("latest")
+    # Numbering the sites in that order reduces finding the latest to a maximum of integers.
+    distinct = events.groupBy(*SITE).agg(F.count("*").alias("weight"), F.min("id").alias("id"))
+    sites = materialise(distinct.orderBy("at", F.desc("id")).withColumn("label", F.monotonically_increasing_id()))
+    found = _Search(reach, max_sites_per_box).run(sites.drop("id"), _Grid(8 * reach.miles, 2 * micros(reach.max_age)))
+    summaries = found.groupBy(*(F.col(f"probe.{name}").alias(name) for name in SITE)).agg(
+        F.sum("weight").alias("neighbours"), F.max("label").alias("label")
     )
+    return summaries.join(sites.select("label", F.struct("id", *SITE).alias("latest")), "label").drop("label")
 
 
 def with_clique(events: DataFrame, reach: Reach) -> DataFrame:
-    """Label each event with a box so small that any two events in it are within reach of each other."""
+    """Add a `label` that names a box so small that any two events in it are within reach of each other."""
     indexes = [index.cast("string") for index in _clique_grid(reach).box(_BOX).values()]
     return events.withColumns(cartesian("lat", "lng")).withColumn("label", F.concat_ws(",", *indexes)).drop(*_SPACE)
 
 
-def clique_links(events: DataFrame, reach: Reach, max_sites_per_box: int = MAX_SITES_PER_BOX) -> DataFrame:
+def clique_links(events: DataFrame, reach: Reach, max_sites_per_box: int = MAX_LINKED_SITES_PER_BOX) -> DataFrame:
     """The pairs of different labels from `with_clique` in which some event of one reaches some event of the other."""
-    sites = events.select(*SITE, "label").distinct().withColumn("weight", F.lit(1))
+    sites = materialise(events.select(*SITE, "label").distinct().withColumn("weight", F.lit(1)))
     found = _LinkSearch(reach, max_sites_per_box).run(sites, _clique_grid(reach).scaled(16))
-    return found.selectExpr("probe.label AS later", "latest.label AS earlier").where("later <> earlier")
+    return found.selectExpr("probe.label AS later", "label AS earlier").where("later <> earlier")
 
 
 @dataclass(frozen=True)
 class _Search:
-    """Gives rows of `probe`, `weight` and `latest` that together cover, once, every site that a probe reaches."""
+    """Covers, once, every site that a `probe` reaches by rows that give their total `weight` and greatest `label`."""
 
     reach: Reach
     max_sites_per_box: int
 
     def run(self, sites: DataFrame, grid: _Grid) -> DataFrame:
-        sites = materialise(sites.withColumns(cartesian("lat", "lng")))
+        sites = sites.withColumns(cartesian("lat", "lng"))
         probes = self._probes(sites, grid)
         found = []
         while True:
@@ -113,8 +120,8 @@ class _Search:
                 return reduce(DataFrame.unionByName, found, self._site_by_site(probes, sites))
             found.append(self._site_by_site(probes, sites.join(crowded.rows, _BOX, "left_anti")))
             sites, grid = materialise(sites.join(crowded.rows, _BOX, "left_semi")), grid.scaled(0.5)
-            met = materialise(self._meet_parts(probes, sites.withColumns(grid.box(_PART))))
-            found.append(met.where("is_answered").select("probe", "weight", "latest"))
+            met = materialise(_spread(self._meet_parts(probes, sites.withColumns(grid.box(_PART)))))
+            found.append(met.where("is_answered").select("probe", "weight", "label"))
             probes = self._still_open(met).select("probe", *_PART).toDF("probe", *_BOX)
 
     def _probes(self, sites: DataFrame, grid: _Grid) -> DataFrame:
@@ -131,7 +138,7 @@ class _Search:
         miles = great_circle_miles(*map(F.col, ("lat", "lng", "probe.lat", "probe.lng")))
         is_near = self.reach.may_span(offset) & (self.reach.surely_spans(offset) | (miles <= self.reach.miles))
         pairs = probes.join(sites, _BOX).where(F.col("at").between(*self.reach.bounds("at")) & is_near)
-        return pairs.select("probe", "weight", _latest_first().alias("latest"))
+        return pairs.select("probe", "weight", "label")
 
     def _meet_parts(self, probes: DataFrame, sites: DataFrame) -> DataFrame:
         """Pair each probe with the parts of its box that it may reach, at most 16, and mark those it reaches whole."""
@@ -139,7 +146,7 @@ class _Search:
             F.struct(*(F.min(axis).alias(axis) for axis in _AXES)).alias("low"),
             F.struct(*(F.max(axis).alias(axis) for axis in _AXES)).alias("high"),
             F.sum("weight").alias("weight"),
-            F.min(_latest_first()).alias("latest"),
+            F.max("label").alias("label"),
             (F.min("label") == F.max("label")).alias("has_one_label"),
         )
         earliest, latest = self.reach.bounds("at")
@@ -164,7 +171,7 @@ class _LinkSearch(_Search):
         return F.col("has_one_label")
 
     def _still_open(self, met: DataFrame) -> DataFrame:
-        pair = {"own": F.col("probe.label"), "other": F.when(F.col("has_one_label"), F.col("latest.label"))}
+        pair = {"own": F.col("probe.label"), "other": F.when(F.col("has_one_label"), F.col("label"))}
         met = met.withColumns(pair).where("NOT (own <=> other)")
         linked = met.where("is_answered").select(*pair).distinct()
         return join_groups(met.where("NOT is_answered"), linked, list(pair), "left_anti")
@@ -174,9 +181,10 @@ def _clique_grid(reach: Reach) -> _Grid:
     return _Grid(chord_miles(reach.miles) / math.sqrt(3), micros(reach.max_age)).scaled(0.999)
 
 
-def _latest_first() -> Column:
-    """A site, in a form whose minimum is the latest site and among those the one with the least label."""
-    return F.struct((-F.col("at")).alias("rank"), "label", *SITE)
+def _spread(probes: DataFrame) -> DataFrame:
+    """A crowd's probes are few bytes but much work, so they are dealt out over all partitions whatever their size."""
+    partitions = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return probes.repartition(partitions, *(f"probe.{name}" for name in SITE))
 
 
 def _squared_length(offset: Callable[[str], Column]) -> Column:

@@ -21,12 +21,17 @@ from milepost.workspace import materialise
 _TOP_DEGREES = 180
 _SPLIT = 6
 _CELL = ["cell_y", "cell_x"]
+_POSITION = ("station_lat", "station_lng")
+
+
+def located(stations: DataFrame) -> DataFrame:
+    """The listings whose position is on the globe."""
+    return filter_valid_ranges(stations, {angle: VALID_RANGES[like] for angle, like in zip(_POSITION, SPOT)})
 
 
 def nearest_stations(silver: DataFrame, stations: DataFrame) -> DataFrame:
     """Each accident's closest listed station, its distance, and whether it is the one that the report names."""
-    positions = {"station_lat": VALID_RANGES["start_lat"], "station_lng": VALID_RANGES["start_lng"]}
-    listings = filter_valid_ranges(stations, positions).groupBy(*positions).agg(F.min("airport_code").alias("code"))
+    listings = located(stations).groupBy(*_POSITION).agg(F.min("airport_code").alias("code"))
     depth = _depth(stations.count())
     accidents = materialise(silver.select("id", "airport_code", *SPOT, *_cell_of_accident(depth)))
     shortlists = (

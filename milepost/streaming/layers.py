@@ -1,5 +1,7 @@
 """The layers and the predictions, kept current by streams. They apply the same rules as the batch jobs."""
 
+from collections.abc import Sequence
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,11 +30,21 @@ def with_lateness(records: DataFrame, allowed: str = ALLOWED_LATENESS) -> DataFr
 
 
 def start_bronze(
-    spark: SparkSession, raw_dir: str, table_dir: str, runner: Runner, files_per_batch: int | None = 1
+    spark: SparkSession,
+    raw_dir: str,
+    table_dir: str,
+    runner: Runner,
+    files_per_batch: int | None = 1,
+    unique_by: Sequence[str] = (),
 ) -> StreamingQuery:
-    """Append every file that lands in the raw folder to streamed Bronze, once, however late its rows are."""
-    records = with_lineage(stream_by_position(spark, raw_dir, files_per_batch))
-    return runner.append(with_lateness(add_month(records)), table_dir, MONTH)
+    """Append every file that lands in the raw folder to streamed Bronze, once, however late its rows are.
+
+    With `unique_by`, repeats of that key within the allowed lateness are dropped, and so are rows that come later.
+    """
+    records = with_lateness(add_month(with_lineage(stream_by_position(spark, raw_dir, files_per_batch))))
+    if unique_by:
+        records = records.dropDuplicatesWithinWatermark(list(unique_by))
+    return runner.append(records, table_dir, MONTH)
 
 
 def start_silver(feed: DataFrame, silver_dir: str, runner: Runner) -> StreamingQuery:

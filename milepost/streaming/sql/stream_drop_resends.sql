@@ -3,6 +3,7 @@ WITH copies AS (
 ),
 kept AS (
     SELECT * FROM copies
-    QUALIFY coalesce(received_at > lag(received_at) OVER (PARTITION BY message ORDER BY received_at) + INTERVAL 1 HOUR, true)
+    WINDOW in_order AS (PARTITION BY message ORDER BY received_at)
+    QUALIFY coalesce(received_at > lag(received_at) OVER in_order + INTERVAL 1 HOUR, true)
 )
 SELECT unnest(message), received_at FROM kept

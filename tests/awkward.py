@@ -50,6 +50,7 @@ CHOICES = {
 def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     rng = random.Random(seed)
     reports = _with_versions(rng, [_report(rng) for _ in range(500)])
+    reports += [record("swapped", start_lat=-179.5, start_lng=lat) for lat in (11.0, 11.0, 20.0, 95.0)]
     sent = _with_versions(rng, [*rng.sample(reports, 60), *(_report(rng) for _ in range(200))])
     sent += [rng.choice(sent[:10]) for _ in range(80)]
     feed = [row | {"received_at": _time(rng, DAYS[3:6])} for row in sent]

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -94,6 +96,11 @@ def test_a_query_is_shown_if_no_output_is_named(spark, empty_dir, capsys):
     assert "duplicates_removed" in capsys.readouterr().out
 
 
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs/queries.md").read_text()
+    assert [name for name in catalogue.queries() if f"| `{name}` |" not in listing] == []
+
+
 def test_a_missing_table_option_is_named(spark, layers):
     with pytest.raises(SystemExit, match="--state-profiles"):
         run("report", "state_rates", "--root", layers)

@@ -71,7 +71,8 @@ def test_values_as_of_equal_a_search_of_all_observations(spark, many_partitions)
     moments = [(key, at(5 * step)) for key in "abc" for step in range(130)]
 
     def latest(key, time):
-        usable = [(time - seen, n) for of, seen, n in observations if of == key and n and time - max_age <= seen <= time]
+        ages = [(time - seen, n) for of, seen, n in observations if of == key and n is not None]
+        usable = [(age, n) for age, n in ages if timedelta(0) <= age <= max_age]
         return min(usable)[1] if usable else None
 
     asked = frame(spark, [*moments, *moments, (None, at()), ("a", None)], "key string, time timestamp")

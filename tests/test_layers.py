@@ -1,6 +1,7 @@
 import logging
 from datetime import date, datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,9 +11,10 @@ from milepost.plans.daily import Stage, run_daily, run_stages
 from milepost.plans.folders import Folders
 from milepost.plans.gold import build_gold, gold_rows, refresh_gold
 from milepost.plans.silver import build_silver, merge_feed, silver_columns, silver_rows, store_silver
+from milepost.schema import RECORD_SCHEMA, STANDARD_HEADER
 from milepost.sources import inputs
 from milepost.sources.tables import Table
-from tests.building import NAN, at, data_files, message, messages, record, records, write_csv
+from tests.building import NAN, arrow_table, at, data_files, message, messages, record, records, write_csv
 from tests.comparing import rows_of
 
 MONDAY, TUESDAY = date(2024, 3, 11), date(2024, 3, 12)
@@ -56,6 +58,15 @@ def test_the_silver_job_reports_what_it_removed(spark, tmp_path, caplog):
     assert caplog.messages == ["Silver: read 4 rows, kept 1, removed 3", "Silver: removed 2 duplicates"]
 
 
+def test_silver_is_built_from_any_parquet_table_of_records(spark, tmp_path):
+    elsewhere = arrow_table([record(humidity_pct=None)], RECORD_SCHEMA).rename_columns(list(STANDARD_HEADER))
+    pq.write_table(elsewhere, tmp_path / "bronze.parquet")
+    build_silver(spark, str(tmp_path / "bronze.parquet"), str(tmp_path / "silver"))
+    silver = spark.read.parquet(str(tmp_path / "silver"))
+    assert rows_of(silver, "id", "start_time", "humidity_pct") == [("A-1", at(), 0.0)]
+    assert ("start_time", "timestamp") in silver.dtypes
+
+
 def test_a_filled_zero_counts_as_extreme_weather(spark):
     gold = gold_rows(silver_rows(records(spark, record(temperature_f=None, visibility_mi=NAN, wind_speed_mph=NAN))))
     assert rows_of(gold, "extreme_temp", "poor_visibility", "heavy_wind") == [(1, 1, 0)]
@@ -104,7 +115,8 @@ def test_a_backfill_adds_each_unseen_record_once(spark, tmp_path):
 
 def test_the_daily_run_repeats_itself_and_trains_on_mondays_only(spark, tmp_path):
     folders = Folders.under(str(tmp_path))
-    write_csv(tmp_path / "raw/a.csv", *(record(f"A-{n}") for n in range(9)), record("A-1"), record("B", distance_mi=None))
+    complete = [record(f"A-{number}") for number in range(9)]
+    write_csv(tmp_path / "raw/a.csv", *complete, complete[0], record("incomplete", distance_mi=None))
     layers = [RowCounts(11, 11), RowCounts(11, 10), RowCounts(10, 10)]
     assert [stage.counts for stage in run_daily(spark, MONDAY, folders, retries=0)] == [*layers, RowCounts(10, 9)]
     model_files = data_files(folders.models)

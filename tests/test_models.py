@@ -55,7 +55,8 @@ def learnable(spark):
 
 def gain_over_guessing(predictions):
     pairs = [pair for pair in rows_of(predictions, "severity", "prediction") if pair[1] is not None]
-    return fmean(grade == guess for grade, guess in pairs) - max(Counter(pair[0] for pair in pairs).values()) / len(pairs)
+    commonest = max(Counter(grade for grade, _ in pairs).values())
+    return (sum(grade == guess for grade, guess in pairs) - commonest) / len(pairs)
 
 
 def test_a_fifth_of_the_ids_are_test_rows_whatever_else_the_table_holds(spark):

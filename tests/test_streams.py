@@ -69,6 +69,14 @@ def test_bronze_takes_one_file_a_batch_and_loads_none_twice(spark, tmp_path):
     assert len(set(rows_of(stored, "ingestion_timestamp"))) == 3
 
 
+def test_bronze_can_drop_repeats_within_the_allowed_lateness(spark, tmp_path):
+    write_csv(tmp_path / "raw/a.csv", record("a"), record("a"))
+    write_csv(tmp_path / "raw/b.csv", record("a"), record("b"))
+    runner, table = Runner(str(tmp_path / "checkpoint"), until_done=True, state_partitions=1), str(tmp_path / "table")
+    layers.start_bronze(spark, str(tmp_path / "raw"), table, runner, unique_by=["id"]).awaitTermination()
+    assert rows_of(spark.read.parquet(table), "id") == [("a",), ("b",)]
+
+
 def test_a_stream_on_an_interval_keeps_running(spark, tmp_path):
     write_csv(tmp_path / "raw/a.csv", record())
     runner = Runner(str(tmp_path / "checkpoint"), interval="100 milliseconds")

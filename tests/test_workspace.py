@@ -1,3 +1,4 @@
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -45,6 +46,15 @@ def test_overridden_settings_are_restored_after_an_error(spark):
     assert (spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get("some.setting", None)) == ("8", None)
 
 
+def test_overrides_may_end_in_any_order(spark):
+    first, second = (overriding(spark, {"some.setting": value}) for value in ("first", "second"))
+    with ExitStack() as longer:
+        with first:
+            longer.enter_context(second)
+        assert spark.conf.get("some.setting") == "second"
+    assert spark.conf.get("some.setting", None) is None
+
+
 def test_wall_clock_times_do_not_shift_with_the_session(spark, tmp_path):
     with overriding(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
         reports = inputs.reports(spark, write_inputs(tmp_path, accident_reports=[record()]))
