@@ -5,9 +5,13 @@ Only names and times pass through here. File contents are always read and writte
 
 import posixpath
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
+# Spark's readers skip files and folders whose names begin like this.
+HIDDEN_PREFIXES = ("_", ".")
+
 
 class FileSystem:
     """The file system that holds `location`."""
@@ -19,12 +23,18 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
-    def names_in(self, folder: str) -> list[str]:
-        """The sorted entries of a folder that Spark's readers see; none if there is no such folder."""
+    def names_in(self, folder: str) -> Iterator[str]:
+        """The entries of a folder that Spark's readers see, in no order; none if there is no such folder."""
         if not self.exists(folder):
-            return []
-        names = (status.getPath().getName() for status in self._hadoop.listStatus(self._path(folder)))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+            return
+        entries = self._hadoop.listStatusIterator(self._path(folder))
+        while entries.hasNext():
+            name = entries.next().getPath().getName()
+            if not name.startswith(HIDDEN_PREFIXES):
+                yield name
+
+    def paths_matching(self, pattern: str) -> list[str]:
+        return [status.getPath().toString() for status in self._hadoop.globStatus(self._path(pattern))]
 
     def make_folder(self, path: str) -> None:
         self._hadoop.mkdirs(self._path(path))

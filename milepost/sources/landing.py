@@ -11,7 +11,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.files import FileSystem
+from milepost.files import HIDDEN_PREFIXES, FileSystem
 from milepost.functions.csv_cells import is_blank
 from milepost.workspace import new_folder
 
@@ -53,7 +53,7 @@ def write_pieces(lines: DataFrame, lines_per_piece: int = LINES_PER_PIECE) -> li
         .option("maxRecordsPerFile", 0)
         .text(staging, compression="none")
     )
-    return list(_list_pieces(FileSystem(lines.sparkSession, staging), staging))
+    return list(map(_piece_at, FileSystem(lines.sparkSession, staging).paths_matching(f"{staging}/*/*/part-*")))
 
 
 def deliver(spark: SparkSession, pieces: Iterable[Piece], raw_dir: str) -> str:
@@ -65,12 +65,8 @@ def deliver(spark: SparkSession, pieces: Iterable[Piece], raw_dir: str) -> str:
     return f"{raw_dir}/piece-*"
 
 
-def _list_pieces(files: FileSystem, staging: str) -> Iterable[Piece]:
-    for piece_folder in files.names_in(staging):
-        for name_folder in files.names_in(f"{staging}/{piece_folder}"):
-            name = unquote(name_folder.removeprefix("file_name="))
-            if name.startswith(("_", ".")) or "/" in name:
-                raise ValueError(f"Spark would not read a raw file named {name!r}")
-            folder = f"{staging}/{piece_folder}/{name_folder}"
-            (part,) = files.names_in(folder)
-            yield Piece(name, int(piece_folder.removeprefix("piece=")), f"{folder}/{part}")
+def _piece_at(path: str) -> Piece:
+    number, name = (unquote(folder.partition("=")[2]) for folder in path.split("/")[-3:-1])
+    if name.startswith(HIDDEN_PREFIXES) or {"/", ":"} & set(name):
+        raise ValueError(f"Spark would not read a raw file named {name!r}")
+    return Piece(name, int(number), path)

@@ -47,11 +47,11 @@ class Table:
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "Table":
         """A stored table, whether or not it is partitioned by month."""
-        by_month = any(name.startswith(f"{MONTH[0]}=") for name in FileSystem(spark, path).names_in(path))
-        return cls(spark, path, MONTH if by_month else ())
+        some_entry = next(FileSystem(spark, path).names_in(path), "")
+        return cls(spark, path, MONTH if some_entry.startswith(f"{MONTH[0]}=") else ())
 
     def exists(self) -> bool:
-        return bool(FileSystem(self.spark, self.path).names_in(self.path))
+        return any(FileSystem(self.spark, self.path).names_in(self.path))
 
     def read(self) -> DataFrame:
         use_utc(self.spark)

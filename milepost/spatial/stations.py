@@ -2,7 +2,8 @@
 
 Comparing every accident with every station is avoided by shortlisting stations per map cell. A station cannot be
 the nearest to any point of a cell if, seen from the cell's centre, it is more than the cell's diameter farther away
-than the nearest one. Shortlists are narrowed from large cells to small ones, for occupied cells only.
+than the nearest one. Shortlists are narrowed from large cells to small ones, for occupied cells only, until they are
+short.
 """
 
 import math
@@ -13,13 +14,17 @@ from pyspark.sql import functions as F
 from milepost.functions.geo import EARTH_RADIUS_MILES, great_circle_miles
 from milepost.functions.quality import VALID_RANGES
 from milepost.operators.cleaning import filter_valid_ranges
+from milepost.operators.dedup import keep_first
 from milepost.operators.joins import lookup_join
 from milepost.schema import SPOT
-from milepost.workspace import materialise
+from milepost.workspace import Snapshot, materialise
 
-# At level 0 the globe is two cells of 180 degrees. Each further level cuts a cell into 6 by 6.
+MAX_SHORTLIST = 64
+
+# At level 0 the globe is two cells of 180 degrees. Each further level cuts a cell into 6 by 6, down to 0.3 miles.
 _TOP_DEGREES = 180
 _SPLIT = 6
+_FIRST_CHECKED_LEVEL, _LAST_LEVEL = 3, 6
 _CELL = ["cell_y", "cell_x"]
 _POSITION = ("station_lat", "station_lng")
 
@@ -29,23 +34,21 @@ def located(stations: DataFrame) -> DataFrame:
     return filter_valid_ranges(stations, {angle: VALID_RANGES[like] for angle, like in zip(_POSITION, SPOT)})
 
 
-def nearest_stations(silver: DataFrame, stations: DataFrame) -> DataFrame:
+def nearest_stations(silver: DataFrame, stations: DataFrame, max_shortlist: int = MAX_SHORTLIST) -> DataFrame:
     """Each accident's closest listed station, its distance, and whether it is the one that the report names."""
+    accidents = materialise(silver.select("id", "airport_code", *SPOT))
     listings = located(stations).groupBy(*_POSITION).agg(F.min("airport_code").alias("code"))
-    depth = _depth(stations.count())
-    accidents = materialise(silver.select("id", "airport_code", *SPOT, *_cell_of_accident(depth)))
-    shortlists = (
-        _shortlists(accidents.select(*_CELL).distinct(), listings, depth)
-        .groupBy(*_CELL)
-        .agg(F.collect_list(F.struct(*listings.columns)).alias("shortlist"))
-    )
+    level, shortlists = _shortlists(accidents, listings, max_shortlist)
 
     def by_distance(station: Column) -> Column:
         miles = great_circle_miles(*map(F.col, SPOT), station["station_lat"], station["station_lng"])
         return F.struct(miles.alias("miles"), station["code"].alias("code"))
 
-    matched = lookup_join(accidents, materialise(shortlists), _CELL)
-    return matched.withColumn("nearest", F.array_min(F.transform("shortlist", by_distance))).select(
+    matched = lookup_join(accidents.select("*", *_cell(level)), shortlists.rows, _CELL)
+    nearest = matched.select("id", "airport_code", F.array_min(F.transform("stations", by_distance)).alias("nearest"))
+    if shortlists.measures["has_overflow"]:
+        nearest = keep_first(nearest, ["id"], ["nearest"])
+    return nearest.select(
         "id",
         "airport_code",
         F.col("nearest.code").alias("nearest_code"),
@@ -54,33 +57,41 @@ def nearest_stations(silver: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def _depth(station_count: int) -> int:
-    """The first level with a hundred cells per station, at which shortlists are a few stations long."""
-    return math.ceil(math.log(max(station_count, 1) * 100 / 2, _SPLIT**2))
-
-
-def _cell_of_accident(level: int) -> list[Column]:
-    rows = _SPLIT**level
-    cell_y = F.least(F.floor((F.col("start_lat") + 90) * rows / _TOP_DEGREES), F.lit(rows - 1))
-    cell_x = F.least(F.floor((F.col("start_lng") + 180) * rows / _TOP_DEGREES), F.lit(2 * rows - 1))
-    return [cell_y.alias("cell_y"), cell_x.alias("cell_x")]
+def _shortlists(accidents: DataFrame, listings: DataFrame, max_shortlist: int) -> tuple[int, Snapshot]:
+    """The first level at which each cell's `stations` fit on one page, or else the last, with one row per page."""
+    candidates = listings.select("*", F.lit(0).alias("cell_y"), F.explode(F.lit([0, 1])).alias("cell_x"))
+    page = F.floor((F.col("rank") - 1) / max_shortlist).alias("page")
+    for level in range(1, _LAST_LEVEL + 1):
+        candidates = _narrow(candidates, accidents.select(*_cell(level)).distinct(), level)
+        if level >= _FIRST_CHECKED_LEVEL:
+            pages = candidates.groupBy(*_CELL, page).agg(F.collect_list(F.struct(*listings.columns)).alias("stations"))
+            shortlists = Snapshot(pages, has_overflow=F.max("page") > 0)
+            if not shortlists.measures["has_overflow"]:
+                break
+            candidates = shortlists.rows.select(*_CELL, F.inline("stations"))
+    return level, shortlists
 
 
-def _shortlists(cells: DataFrame, listings: DataFrame, level: int) -> DataFrame:
-    """One row per cell and station that may be the nearest to some point of it."""
-    if level == 0:
-        return listings.select("*", F.lit(0).alias("cell_y"), F.explode(F.lit([0, 1])).alias("cell_x"))
+def _narrow(candidates: DataFrame, cells: DataFrame, level: int) -> DataFrame:
+    """Hand the candidates of the level above down to the cells, and keep those that may be nearest to some point."""
     parent = {f"parent_{name}": F.expr(f"{name} DIV {_SPLIT}") for name in _CELL}
-    children = cells.withColumns(parent)
-    inherited = _shortlists(children.select(*parent).distinct().toDF(*_CELL), listings, level - 1)
-    pairs = children.join(inherited.withColumnsRenamed(dict(zip(_CELL, parent))), list(parent))
-
+    inherited = cells.withColumns(parent).join(candidates.withColumnsRenamed(dict(zip(_CELL, parent))), list(parent))
     degrees = _TOP_DEGREES / _SPLIT**level
     centre = (F.col("cell_y") + 0.5) * degrees - 90, (F.col("cell_x") + 0.5) * degrees - 180
     diameter = 1.001 * math.sqrt(2) * math.radians(degrees) * EARTH_RADIUS_MILES
+    outward = Window.partitionBy(*_CELL).orderBy("miles")
     return (
-        pairs.withColumn("miles", great_circle_miles(*centre, F.col("station_lat"), F.col("station_lng")))
-        .withColumn("max_miles", F.min("miles").over(Window.partitionBy(*_CELL)) + diameter)
+        inherited.withColumn("miles", great_circle_miles(*centre, *map(F.col, _POSITION)))
+        .withColumns({"rank": F.row_number().over(outward), "max_miles": F.first("miles").over(outward) + diameter})
         .where("miles <= max_miles")
-        .select(*_CELL, *listings.columns)
+        .select(*_CELL, *_POSITION, "code", "rank")
     )
+
+
+def _cell(level: int) -> list[Column]:
+    """An accident's cell. Every level is derived from the last, so that rounding cannot move a point between them."""
+    rows = _SPLIT**_LAST_LEVEL
+    cell_y = F.least(F.floor((F.col("start_lat") + 90) * rows / _TOP_DEGREES), F.lit(rows - 1))
+    cell_x = F.least(F.floor((F.col("start_lng") + 180) * rows / _TOP_DEGREES), F.lit(2 * rows - 1))
+    span = _SPLIT ** (_LAST_LEVEL - level)
+    return [F.floor(cell_y / span).alias("cell_y"), F.floor(cell_x / span).alias("cell_x")]

@@ -11,8 +11,9 @@ from milepost.plans import datasets
 from milepost.spatial import queries
 from milepost.spatial.clusters import cluster_locations
 from milepost.spatial.incidents import find_secondaries, group_incidents
+from milepost.spatial.stations import nearest_stations
 from milepost.sqltext import load_sql
-from tests.building import at, record, records, write_inputs
+from tests.building import at, frame, record, records, write_inputs
 from tests.comparing import assert_matches_sql, rows_of
 
 MILE = math.degrees(1 / 3958.8)
@@ -75,6 +76,13 @@ def test_nearest_stations_are_exact_all_over_the_globe(spark, tmp_path):
     assert_matches_sql(queries.nearest_station(spark, data_dir), load_sql("spatial/nearest_station"), data_dir)
 
 
+def test_stations_that_no_cell_can_tell_apart_are_all_compared(spark):
+    ring = [(f"Q{n:02}", 80.0 + (n == 17) * 1e-5, n * 10.0 - 180) for n in range(36)]
+    stations = frame(spark, ring, "airport_code string, station_lat double, station_lng double")
+    at_pole = records(spark, record(start_lat=90.0, airport_code="Q17"))
+    assert rows_of(nearest_stations(at_pole, stations, max_shortlist=4), "code_matches") == [(True,)]
+
+
 def test_every_accident_has_its_nearest_centre_and_every_centre_is_a_mean(spark, data_dir):
     members = defaultdict(list)
     for _, lat, lng, number, *centre in rows_of(queries.location_clusters(spark, data_dir)):
