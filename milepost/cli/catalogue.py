@@ -14,11 +14,12 @@ from milepost.ml.severity import score
 from milepost.plans.gold import gold_rows
 from milepost.plans.history import severity_versions
 from milepost.plans.silver import change_log, latest_versions, silver_rows
-from milepost.quality import imputation, losses, plausibility
+from milepost.quality import deliveries, imputation, losses, plausibility
 from milepost.quality.lateness import late_arrivals
 from milepost.quality.profile import profile_columns
 from milepost.reports import conditions, durations, places, sketches, terms, trends
 from milepost.schema import MONTH
+from milepost.sources.raw_csv import read_lines
 from milepost.spatial import hotspots, incidents
 from milepost.spatial.clusters import cluster_locations
 from milepost.spatial.stations import nearest_stations
@@ -36,6 +37,8 @@ def _scored_test_rows(job: Context) -> DataFrame:
 
 # Reports read the stored layers, so cleaning is paid for once and not by each of them.
 REPORTS: dict[str, Callable[[Context], DataFrame]] = {
+    "csv_header_check": lambda job: deliveries.check_headers(read_lines(job.spark, job.folders.raw)),
+    "csv_bad_lines": lambda job: deliveries.find_bad_lines(read_lines(job.spark, job.folders.raw)),
     "column_profile": lambda job: profile_columns(job.bronze.drop(*MONTH)),
     "duplicate_conflicts": lambda job: losses.describe_duplicates(job.bronze),
     "silver_quarantine": lambda job: losses.rejected_rows(job.bronze),

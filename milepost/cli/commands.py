@@ -92,7 +92,7 @@ def query(job: Context) -> None:
 
 def stream_bronze(job: Context) -> None:
     """Watch the raw folder and append each new file to streamed Bronze."""
-    folders, limit = job.folders, job.options.files_per_batch or None
+    folders, limit = job.folders, job.options.files_per_batch
     start_bronze(job.spark, folders.raw, folders.streamed_bronze, job.runner("bronze"), limit).awaitTermination()
 
 

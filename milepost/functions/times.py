@@ -1,10 +1,9 @@
 """Time arithmetic in whole microseconds, which is exact where differences in seconds would be truncated."""
 
-import zoneinfo
+from collections.abc import Iterable
 from datetime import timedelta
-from functools import cache
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SECOND, MINUTE = timedelta(seconds=1), timedelta(minutes=1)
@@ -34,16 +33,16 @@ def slot(time: Column | str, length: timedelta) -> Column:
     return whole(length, F.unix_micros(time))
 
 
-@cache
-def _zone_list() -> str:
-    return ", ".join(f"'{name}'" for name in sorted(zoneinfo.available_timezones()))
+def known_zones(spark: SparkSession) -> list[str]:
+    """The IANA zones that Spark can convert from. They depend on its Java version, and any other name fails a job."""
+    names = spark._jvm.java.time.ZoneId.getAvailableZoneIds().toString().strip("[]").split(", ")
+    return sorted(name for name in names if not name.startswith("SystemV/"))
 
 
-def wall_clock_to_utc(time: str, zone: str) -> Column:
-    """The UTC time of a wall-clock time in an IANA zone; null if the zone is unknown.
+def wall_clock_to_utc(time: str, zone: str, zones: Iterable[str]) -> Column:
+    """The UTC time of a wall-clock time in its row's zone; null if that is not among `zones`.
 
     A time that a clock change repeats or skips takes the offset in force before the change.
     """
-    fields = [field(time) for field in (F.year, F.month, F.day, F.hour, F.minute)]
-    moment = F.try_make_timestamp(*fields, F.extract(F.lit("SECOND"), time), F.col(zone))
-    return F.when(F.expr(f"`{zone}` IN ({_zone_list()})"), moment)
+    is_known = F.expr(f"`{zone}` IN ({', '.join(map(repr, zones))})")
+    return F.to_utc_timestamp(time, F.when(is_known, F.col(zone)))

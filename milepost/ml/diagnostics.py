@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.severity import add_up
@@ -22,13 +22,13 @@ def correlations(gold: DataFrame, variables: Sequence[str] = (*FEATURES, "severi
     extents = {name: F.struct(F.min(name), F.max(name), F.avg(name)) for name in variables}
     values = Snapshot(complete_rows(gold).select(*variables), **extents)
 
-    def standardised(name: str) -> str:
+    def standardised(name: str) -> Column:
         least, greatest, mean = values.measures[name]
-        return f"(`{name}` - {mean!r}D) / {greatest - least!r}D" if least != greatest else "0D"
+        return (F.col(name) - mean) / (greatest - least) if least != greatest else F.lit(0.0)
 
     # Each row of the matrix of products is summed as a group of its own, which keeps the generated code small.
     products = (
-        values.rows.selectExpr(*(f"{standardised(name)} AS `{name}`" for name in variables))
+        values.rows.withColumns({name: standardised(name) for name in variables})
         .select("*", F.posexplode(F.array(*variables)).alias("position", "factor"))
         .groupBy("position")
         .agg(F.array(*(F.expr(f"sum(factor * `{name}`)") for name in variables)).alias("sums"))
@@ -38,7 +38,7 @@ def correlations(gold: DataFrame, variables: Sequence[str] = (*FEATURES, "severi
 
     def pearson(a: int, b: int) -> float | None:
         spread = math.sqrt(matrix[a][a] * matrix[b][b]) if matrix else 0
-        return max(-1.0, min(1.0, matrix[a][b] / spread)) if spread else None
+        return max(-1.0, min(1.0, matrix[a][b] / spread)) if spread > 0 else None
 
     pairs = combinations(range(len(variables)), 2)
     return literal_rows(

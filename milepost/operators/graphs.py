@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from milepost.operators.joins import join_groups
 from milepost.workspace import Snapshot
 
+# A further hop costs one join, which is less than the share of a pass that it saves.
+_HOPS_PER_PASS = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of an undirected graph, given as two columns, with the least node that each can reach.
@@ -42,11 +45,14 @@ def _until_settled(start: DataFrame, step: Callable[[DataFrame], DataFrame]) ->
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    """Move the low end of every link on to that end's own least neighbour."""
+    """Move the low end of every link on to that end's own least neighbour, and so on for a few hops."""
     least = links.groupBy("high").agg(F.min("low").alias("least")).withColumnRenamed("high", "low")
-    return join_groups(links, least, ["low"], "left").select(
-        "high", F.coalesce("least", "low").alias("low"), F.isnotnull("least").alias("moving")
-    )
+    links = links.withColumn("moving", F.lit(False))
+    for _ in range(_HOPS_PER_PASS):
+        links = join_groups(links, least, ["low"], "left").selectExpr(
+            "high", "coalesce(least, low) AS low", "moving OR least IS NOT NULL AS moving"
+        )
+    return links
 
 
 def _small_star(links: DataFrame) -> DataFrame:

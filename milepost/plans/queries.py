@@ -15,7 +15,7 @@ from milepost.plans.folders import Folders
 from milepost.plans.history import severity_versions
 from milepost.schema import BRONZE_SCHEMA, MONTH
 from milepost.sources import inputs
-from milepost.sources.tables import Table, stored
+from milepost.sources.tables import Table, store_and_read
 from milepost.workspace import materialise, new_folder
 
 
@@ -79,7 +79,7 @@ def silver_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def severity_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the periods in which each report of the feed had one severity, and return them."""
-    return stored(severity_versions(inputs.feed(spark, data_dir)), new_folder(spark, "severity-history"))
+    return store_and_read(severity_versions(inputs.feed(spark, data_dir)), new_folder(spark, "severity-history"))
 
 
 def gold_features(spark: SparkSession, data_dir: str) -> DataFrame:

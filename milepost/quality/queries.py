@@ -10,7 +10,7 @@ from milepost.quality.lateness import late_arrivals
 from milepost.quality.profile import profile_columns
 from milepost.schema import FLAGGED_READINGS, WEATHER_READINGS
 from milepost.sources import inputs
-from milepost.sources.tables import stored
+from milepost.sources.tables import store_and_read
 from milepost.workspace import new_folder
 
 
@@ -21,7 +21,8 @@ def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the delivered lines that loading would damage, and return the quarantine table."""
-    return stored(deliveries.find_bad_lines(inputs.landing_lines(spark, data_dir)), new_folder(spark, "bad-lines"))
+    bad_lines = deliveries.find_bad_lines(inputs.landing_lines(spark, data_dir))
+    return store_and_read(bad_lines, new_folder(spark, "bad-lines"))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +32,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the whole rows that Silver drops, and return their critical columns with the reason."""
-    quarantine = stored(losses.rejected_rows(inputs.reports(spark, data_dir)), new_folder(spark, "quarantine"))
+    quarantine = store_and_read(losses.rejected_rows(inputs.reports(spark, data_dir)), new_folder(spark, "quarantine"))
     return quarantine.select(*CRITICAL_COLUMNS, "reason")
 
 

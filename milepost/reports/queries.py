@@ -7,7 +7,7 @@ from milepost.plans.gold import gold_rows
 from milepost.reports import conditions, durations, places, sketches, terms, trends
 from milepost.schema import CITY, FLAGGED_READINGS, MONTH, ROAD_FLAGS, STREET
 from milepost.sources import inputs
-from milepost.sources.tables import stored
+from milepost.sources.tables import store_and_read
 from milepost.workspace import new_folder
 
 
@@ -93,7 +93,7 @@ def description_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one sketch of accident spots per state and month, and estimate distinct spots from the stored ones."""
     monthly = sketches.monthly_spot_sketches(inputs.reports(spark, data_dir))
-    return sketches.distinct_spots(stored(monthly, new_folder(spark, "spot-sketches")))
+    return sketches.distinct_spots(store_and_read(monthly, new_folder(spark, "spot-sketches")))
 
 
 def approx_weather_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

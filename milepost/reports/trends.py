@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from milepost.functions.severity import GRADE_COLUMNS, add_up, count_accidents, count_each_grade
-from milepost.functions.times import SECOND, micros_between, wall_clock_to_utc, whole
+from milepost.functions.times import SECOND, known_zones, micros_between, wall_clock_to_utc, whole
 from milepost.schema import MONTH
 
 
@@ -50,7 +50,7 @@ def on_utc_clock(silver: DataFrame) -> DataFrame:
     """Each accident's start as a UTC time, by its own time zone; null where the zone is unknown."""
     return (
         silver.select("id", "start_time", "timezone")
-        .withColumn("start_utc", wall_clock_to_utc("start_time", "timezone"))
+        .withColumn("start_utc", wall_clock_to_utc("start_time", "timezone", known_zones(silver.sparkSession)))
         .withColumn("offset_seconds", whole(SECOND, micros_between("start_utc", "start_time")).cast("int"))
     )
 

@@ -7,6 +7,7 @@ publishes them from there. Whichever merge comes next finishes a journal that wa
 One job at a time may merge into a table.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -19,6 +20,8 @@ from milepost.operators.joins import join_groups
 from milepost.sources.tables import Partition, Table, write_parquet
 from milepost.workspace import Snapshot
 
+log = logging.getLogger(__name__)
+
 _REMOVED = "_removed"
 _READY, _CLOSED = "_READY", "_CLOSED"
 
@@ -34,8 +37,9 @@ def upsert(table: Table, updates: DataFrame, keys: Sequence[str], precedence: Se
     if not table.exists():
         table.replace(best)
         return
-    table = replace(table, schema=table.read().unionByName(updates, allowMissingColumns=True).schema)
-    with Snapshot(best) as incoming:
+    with_all_columns = table.read().limit(0).unionByName(best, allowMissingColumns=True)
+    table = replace(table, schema=with_all_columns.schema)
+    with Snapshot(with_all_columns) as incoming:
         # Keys alone are read from the whole table.
         matches = join_groups(table.read().select(*keys, *table.partition_by), incoming.rows, keys, "left_semi")
         if precedence:
@@ -59,13 +63,10 @@ def as_changes(added: DataFrame, removed: DataFrame | None = None) -> DataFrame:
 def apply_changes(table: Table, changes: DataFrame, keys: Sequence[str]) -> None:
     """Apply all changes or none. An added row displaces the row with its key in its own partition.
 
-    A table that is given without a schema is taken to have the columns of the changes.
+    The changes must have every column of the table.
     """
     finish_interrupted_merges(table)
-    if table.schema is None:
-        table = replace(table, schema=changes.drop(_REMOVED).schema)
-    else:
-        changes = as_changes(table.read().limit(0)).unionByName(changes, allowMissingColumns=True)
+    table = replace(table, schema=changes.drop(_REMOVED).schema)
     journal = OwnFolder(table.spark, _journals_of(table), "merge")
     entries = Table(table.spark, journal.path, (), changes.schema)
     touched = write_parquet(changes, journal.path, "append", track=table.partition_by).partitions
@@ -77,6 +78,7 @@ def apply_changes(table: Table, changes: DataFrame, keys: Sequence[str]) -> None
         _publish(table, entries.read(), touched)
         _close(journal, journal.path)
     journal.remove()
+    log.info("Merged into %s: %d partitions changed", table.path, len(touched))
 
 
 def finish_interrupted_merges(table: Table) -> None:

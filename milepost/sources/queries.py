@@ -7,7 +7,7 @@ from milepost.schema import MONTH
 from milepost.sources import inputs
 from milepost.sources.landing import lay_out_files
 from milepost.sources.raw_csv import read_by_position
-from milepost.sources.tables import Table, stored, write_even_files
+from milepost.sources.tables import Table, store_and_read, write_even_files
 from milepost.workspace import new_folder
 
 
@@ -18,7 +18,7 @@ def csv_scan_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partitioned_parquet_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the reports by month, and count the rows that each partition then holds."""
-    layer = stored(add_month(inputs.reports(spark, data_dir)), new_folder(spark, "layer"), MONTH)
+    layer = store_and_read(add_month(inputs.reports(spark, data_dir)), new_folder(spark, "layer"), MONTH)
     return layer.groupBy(*MONTH).count().withColumnRenamed("count", "row_count")
 
 

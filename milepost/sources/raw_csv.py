@@ -1,17 +1,18 @@
 """Delivered CSV files as typed records.
 
-Every reader skips blank lines and each file's header, and gives one row for every other line. A cell that is empty,
-missing or unreadable becomes null.
+The readers of records skip blank lines and each file's header, and give one row for every other line. A cell that is
+empty, missing or unreadable becomes null.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from milepost.functions.csv_cells import header_names, is_blank, read_cell, standard_names
-from milepost.operators.joins import lookup_join
+from milepost.functions.csv_cells import header_names, read_cell, standard_names
+from milepost.operators.joins import join_groups, lookup_join
 from milepost.schema import RECORD_COLUMNS, RECORD_SCHEMA, STANDARD_HEADER, TEXT, schema_of
 from milepost.session import use_utc
-from milepost.workspace import Snapshot
+from milepost.sources.watching import watch_files
+from milepost.workspace import Snapshot, materialise
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 CSV_SUFFIX = ".csv"
@@ -42,11 +43,8 @@ def stream_by_position(
     spark: SparkSession, raw_dir: str, files_per_batch: int | None = 1, time_format: str = TIME_FORMAT
 ) -> DataFrame:
     """Every file that lands in the folder, whatever its suffix. With no limit, a batch takes all waiting files."""
-    use_utc(spark)
-    reader = spark.readStream.schema(RECORD_SCHEMA).options(**_DIALECT)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.csv(raw_dir, timestampFormat=time_format)
+    reader = watch_files(spark, RECORD_SCHEMA, files_per_batch)
+    return reader.options(**_DIALECT).csv(raw_dir, timestampFormat=time_format)
 
 
 def read_by_header(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -62,9 +60,9 @@ def read_by_header(spark: SparkSession, raw_dir: str) -> DataFrame:
         spark.read.schema(untyped)
         .options(**_DIALECT, **_CSV_FILES)
         .csv(raw_dir)
-        .select(F.array(*untyped.names).alias("cells"), F.col("_metadata.file_path").alias("path"))
+        .select(F.array(*untyped.names).alias("cells"), "_metadata.file_path")
     )
-    bound = lookup_join(lines, layouts.rows, ["path"]).selectExpr(
+    bound = lookup_join(lines, layouts.rows, ["file_path"]).selectExpr(
         *(f"get(cells, positions[{index}] - 1) AS `{name}`" for index, name in enumerate(RECORD_COLUMNS)), "source_file"
     )
     return bound.withColumns(
@@ -72,18 +70,39 @@ def read_by_header(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
 
 
+def read_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every line of every file in the folder, unparsed, as `file_name`, `line_no` and `line_text`.
+
+    A split of a file is read in order, so a line's number is its place in its split plus the lines of earlier splits.
+    """
+    split = ["file_path", "file_block_start"]
+    lines = materialise(_in_read_order(spark.read.text(raw_dir)))
+    splits = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.max("read_order").alias("last_read"))
+    last_line_no = F.sum("lines").over(Window.partitionBy("file_path").orderBy("file_block_start"))
+    shifts = splits.select(*split, (last_line_no - F.col("last_read")).alias("shift"))
+    return join_groups(lines, shifts, split).selectExpr("file_name", "read_order + shift AS line_no", "line_text")
+
+
 def _layouts(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per file, the position in its header of each record column: counted from 1, and 0 if it is absent."""
+    # The same test by which the CSV reader finds the header that it skips.
+    is_filled = F.col("line_text").rlike(r"[^\x00-\x20]")
     headers = (
-        spark.read.options(**_CSV_FILES)
-        .text(raw_dir)
-        .where((F.col("_metadata.file_block_start") == 0) & ~is_blank("value"))
-        .select("value", "_metadata", F.monotonically_increasing_id().alias("read_order"))
-        .groupBy(F.struct("_metadata.file_path", "_metadata.file_name").alias("_metadata"))
-        .agg(F.min_by("value", "read_order").alias("header"))
+        _in_read_order(spark.read.options(**_CSV_FILES).text(raw_dir))
+        .where((F.col("file_block_start") == 0) & is_filled)
+        .groupBy("file_path", F.col("file_name").alias("source_file"))
+        .agg(F.min_by("line_text", "read_order").alias("header"))
         .withColumn("names", header_names("header"))
     )
     positions = F.transform(standard_names(), lambda name: F.array_position("names", name).cast("int"))
-    return headers.select(
-        F.col("_metadata.file_path").alias("path"), source_file().alias("source_file"), positions.alias("positions")
+    return headers.select("file_path", "source_file", positions.alias("positions"))
+
+
+def _in_read_order(text: DataFrame) -> DataFrame:
+    return text.select(
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        source_file().alias("file_name"),
+        F.monotonically_increasing_id().alias("read_order"),
+        F.col("value").alias("line_text"),
     )

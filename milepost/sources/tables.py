@@ -1,5 +1,6 @@
 """Stored layers: plain Parquet folders that any engine can read."""
 
+import math
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -18,6 +19,8 @@ TARGET_FILE_MB = 128
 _SHUFFLED_PER_STORED_BYTE = 2.5
 # Many more than there are months, so that two months rarely share a partition and halve each other's files.
 _MONTH_SHUFFLE_PARTITIONS = 1009
+MAX_DEALT_FILES = 1000
+_FILES_PER_TASK = 16
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _WRITE_SETTINGS = {
     # Spark's default encoding of timestamps has no statistics, so filters on time could skip nothing.
@@ -129,25 +132,23 @@ def write_parquet(
 
 
 def write_even_files(rows: DataFrame, path: str, file_count: int, mode: str = "overwrite") -> int:
-    """Write an unpartitioned table as `file_count` evenly filled files, one at least; return the rows written."""
-    return write_parquet(rows.repartition(max(1, file_count)), path, mode).rows
+    """Write an unpartitioned table as `file_count` evenly filled files, one at least; return the rows written.
+
+    Dealing rows out one by one makes every task send to every file, which stops paying with many files. Then nothing
+    is shuffled: each task fills one file after another, and only its last is short.
+    """
+    if file_count <= MAX_DEALT_FILES:
+        return write_parquet(rows.repartition(max(1, file_count)), path, mode).rows
+    limit = str(math.ceil(rows.count() / file_count))
+    return write_parquet(rows.coalesce(file_count // _FILES_PER_TASK), path, mode, maxRecordsPerFile=limit).rows
 
 
-def stored(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def store_and_read(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace a table by the rows, and return what it then holds."""
     table = Table(rows.sparkSession, path, partition_by, rows.schema)
     table.replace(rows)
     return table.read().select(*rows.columns)
 
 
-def _write(rows: DataFrame, path: str, mode: str, partition_by: Sequence[str] = (), **options: str) -> int:
-    # Counting in the writing stage costs no second pass, and a task that is retried there is counted once.
-    written = Observation()
-    writer = rows.observe(written, F.count("*").alias("rows")).write.mode(mode).options(**options)
-    with overriding(rows.sparkSession, _WRITE_SETTINGS):
-        writer.partitionBy(*partition_by).parquet(path)
-    return written.get["rows"]
-
-
 def _folder_value(value: int | None) -> str:
     return _NULL_FOLDER if value is None else str(value)

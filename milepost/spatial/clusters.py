@@ -33,7 +33,9 @@ def _fit(accidents: DataFrame, areas: int) -> list[Point]:
         # A fixed layout makes the seeded choice of starting centres the same on every run.
         points = cells.rows.repartition(task_count(cells.measures["rows"]), *_CELL).sortWithinPartitions(*_CELL)
         vectors = VectorAssembler(inputCols=list(SPOT), outputCol="features").transform(points)
-        model = KMeans(k=areas, seed=_SEED, weightCol="weight", maxIter=50, tol=_TOLERANCE_DEGREES / 2).fit(vectors)
+        # The default solver fails if there are fewer points than centres.
+        k_means = KMeans(k=areas, seed=_SEED, weightCol="weight", maxIter=50, tol=_TOLERANCE_DEGREES / 2, solver="row")
+        model = k_means.fit(vectors)
     return sorted((float(lat), float(lng)) for lat, lng in model.clusterCenters())
 
 

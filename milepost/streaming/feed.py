@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 
 from milepost.files import FileSystem
 from milepost.schema import FEED_SCHEMA
-from milepost.session import task_count, use_utc
+from milepost.session import task_count
+from milepost.sources.watching import watch_files
 from milepost.streaming.runner import Runner
 from milepost.workspace import new_folder
 
@@ -18,9 +19,7 @@ def read_feed(
     spark: SparkSession, feed_dir: str, files_per_batch: int | None = None, schema: StructType = FEED_SCHEMA
 ) -> DataFrame:
     """The messages in the Parquet files that land in a folder, oldest file first."""
-    use_utc(spark)
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(schema).options(**limit).parquet(feed_dir)
+    return watch_files(spark, schema, files_per_batch).parquet(feed_dir)
 
 
 @dataclass(frozen=True)

@@ -30,7 +30,8 @@ def shared_root(spark: SparkSession) -> str:
 def temporary_workspace(spark: SparkSession) -> Iterator[None]:
     """Remove the intermediate results of a block when it ends.
 
-    DataFrames are lazy and may read those results, so store or fetch what is wanted within the block.
+    DataFrames are lazy and may read those results, so store or fetch what is wanted within the block. The block
+    covers the whole session: streams and other threads that use it must have finished when it ends.
     """
     folder = _own_folder(spark, "run")
     try:

@@ -34,7 +34,11 @@ def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyRelation:
 def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
     expected = run_sql(sql, data_dir)
     assert df.columns == expected.columns
-    assert_same_rows(rows_of(df), expected.fetchall())
+    try:
+        assert_same_rows(rows_of(df), expected.fetchall())
+    except AssertionError as mismatch:
+        mismatch.add_note(f"on the tables in {data_dir}")
+        raise
 
 
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:

@@ -1,5 +1,6 @@
 """Every query that has a SQL statement gives the same rows as that statement, on usual, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
 
 import pytest
@@ -25,18 +26,34 @@ STAMPED = {
 }
 
 
+@pytest.fixture
+def on_all_tables(sample_dir, awkward_dir, empty_dir):
+    """Runs a check on the three data folders side by side, since such small jobs leave most cores idle."""
+
+    def run(check):
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(check, [sample_dir, awkward_dir, empty_dir]))
+
+    return run
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), load_sql(STATEMENTS[name]), data_dir)
+def test_query_matches_its_statement(spark, on_all_tables, name):
+    sql = load_sql(STATEMENTS[name])
+    on_all_tables(lambda data_dir: assert_matches_sql(QUERIES[name](spark, data_dir), sql, data_dir))
 
 
 @pytest.mark.parametrize("name", STAMPED)
-def test_stamped_query_matches_its_statement_and_has_one_time(spark, data_dir, name):
+def test_stamped_query_matches_its_statement_and_has_one_time(spark, on_all_tables, name):
     stamp, statement = STAMPED[name]
-    result = QUERIES[name](spark, data_dir)
-    assert_matches_sql(result.drop(stamp), load_sql(statement), data_dir)
-    stamps = set(rows_of(result, stamp))
-    assert len(stamps) <= 1 and (None,) not in stamps
+
+    def check(data_dir):
+        result = QUERIES[name](spark, data_dir)
+        assert_matches_sql(result.drop(stamp), load_sql(statement), data_dir)
+        stamps = set(rows_of(result, stamp))
+        assert len(stamps) <= 1 and (None,) not in stamps
+
+    on_all_tables(check)
 
 
 def test_awkward_tables_give_every_statement_some_rows(awkward_dir):

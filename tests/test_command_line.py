@@ -8,6 +8,7 @@ from milepost.cli.main import main
 from milepost.plans.bronze import store_bronze
 from milepost.schema import FEED_SCHEMA
 from milepost.sources import inputs
+from milepost.sources.landing import lay_out_files
 from milepost.sqltext import load_sql
 from tests.building import arrow_table, at, data_files, message, record, write_csv
 from tests.comparing import assert_same_rows, rows_of, run_sql
@@ -24,6 +25,7 @@ def run(*arguments):
 @pytest.fixture(scope="module")
 def layers(spark, awkward_dir, tmp_path_factory):
     root = tmp_path_factory.mktemp("layers")
+    lay_out_files(inputs.landing_lines(spark, awkward_dir), str(root / "raw"))
     store_bronze(inputs.reports(spark, awkward_dir), str(root / "bronze"))
     for command in ("silver", "gold", "train"):
         run(command, "--root", root)
@@ -75,7 +77,8 @@ def test_the_daily_run_describes_its_stages(spark, tmp_path):
 def test_a_report_from_stored_layers(spark, awkward_dir, layers, tmp_path, name):
     tables = {"feed": "accident_feed", "stations": "weather_stations", "state-profiles": "state_profiles"}
     options = [f"--{option}={awkward_dir}/{table}.parquet" for option, table in tables.items()]
-    run("report", name, "--root", layers, "--output", tmp_path, "--cut-off", "2023-07-01", *options)
+    options += ["--raw", layers / "raw/piece-0", "--cut-off", "2023-07-01"]
+    run("report", name, "--root", layers, "--output", tmp_path, *options)
     report = spark.read.parquet(str(tmp_path))
     assert not report.isEmpty()
     if name in STATEMENTS:

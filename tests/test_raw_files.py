@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 
 from milepost.session import overriding
 from milepost.sources.landing import lay_out_files
-from milepost.sources.raw_csv import read_by_header, read_by_position
+from milepost.sources.raw_csv import read_by_header, read_by_position, read_lines
 from tests.building import HEADER, csv_line, frame, record, records, write_csv
 from tests.comparing import rows_of
 
@@ -28,6 +28,13 @@ def test_lines_become_the_exact_files(spark, tmp_path):
         assert (tmp_path / "piece-0" / name).read_text(encoding="utf-8") == "\n".join(texts) + "\n"
 
 
+def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_path):
+    lines = numbered("long.csv", ["é" * (n % 9) for n in range(2000)]) + numbered("short.txt", ["", "x"])
+    raw_dir = lay_out_files(frame(spark, lines, LINES), str(tmp_path))
+    with overriding(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        assert rows_of(read_lines(spark, raw_dir)) == lines
+
+
 def test_a_long_file_is_cut_into_pieces_that_read_as_the_whole(spark, tmp_path):
     rows = [record(f"A-{number}") for number in range(20)]
     lines = frame(spark, numbered("long.csv", [""] * 5 + [HEADER, *map(csv_line, rows)]), LINES)

@@ -100,6 +100,7 @@ def test_every_accident_has_its_nearest_centre_and_every_centre_is_a_mean(spark,
     assert within <= 0.2 * sum(math.dist(point, middle) ** 2 for point in points.elements())
 
 
-def test_there_are_no_more_areas_than_distinct_points(spark):
-    rows = records(spark, *(record(f"A-{n}", start_lat=lat) for n, lat in enumerate([0.0, -0.0, 0.1, 0.1, 0.1, 5.0])))
-    assert set(rows_of(cluster_locations(rows), "cluster_no", "start_lat")) == {(0, 0.0), (1, 0.1), (2, 5.0)}
+@pytest.mark.parametrize("lats", [[7.0], [0.0, -0.0, 0.1, 0.1, 0.1, 5.0], [1.001, 1.002, 1.003]])
+def test_few_distinct_points_each_get_an_area(spark, lats):
+    rows = records(spark, *(record(f"A-{n}", start_lat=lat) for n, lat in enumerate(lats)))
+    assert set(rows_of(cluster_locations(rows), "cluster_no", "start_lat")) == set(enumerate(sorted(set(lats))))

@@ -48,6 +48,14 @@ def test_a_small_month_is_one_file_and_a_large_month_is_split(spark, tmp_path):
     assert len(data_files(tmp_path / "year=2023/month=2")) > 2
 
 
+def test_very_many_even_files_are_written_without_a_shuffle(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("milepost.sources.tables.MAX_DEALT_FILES", 20)
+    assert write_even_files(spark.range(0, 3250, numPartitions=10), str(tmp_path), 33) == 3250
+    files = [pq.read_table(tmp_path / file)["id"].to_pylist() for file in data_files(tmp_path)]
+    assert sorted(map(len, files)) == [41] * 2 + [99] * 32
+    assert all(ids == list(range(ids[0], ids[-1] + 1)) for ids in files)
+
+
 def test_reading_months_opens_no_file_of_other_months(spark, table):
     typed = Table(spark, table.path, schema=table.read().schema)
     for file in Path(table.path).glob("year=2023/month=1/*.parquet"):

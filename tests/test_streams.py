@@ -1,5 +1,6 @@
 """Streams across restarts. Every delivery here is handled by a new start on the same checkpoint."""
 
+import os
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -61,6 +62,7 @@ def test_bronze_takes_one_file_a_batch_and_loads_none_twice(spark, tmp_path):
     first_files = load()
     write_csv(tmp_path / "raw/late.txt", record("months late", start_time=at(days=-90)))
     write_csv(tmp_path / "raw/undated.csv", record("undated", start_time=None))
+    os.utime(tmp_path / "raw/late.txt", (86_400, 86_400))
     assert first_files < load() == load()
 
     stored = spark.read.parquet(str(table))
