@@ -60,7 +60,13 @@ def group_incidents(
         F.count("*").alias("group_size"),
         F.max("severity").alias("max_severity"),
     )
-    return join_groups(members, incidents, ["label"]).select("id", "incident_id", "group_size", "max_severity")
+    # Most reports are alone and need no summary, which keeps this join small.
+    return join_groups(members, incidents.where("group_size > 1"), ["label"], "left").selectExpr(
+        "id",
+        "coalesce(incident_id, id) AS incident_id",
+        "coalesce(group_size, 1) AS group_size",
+        "coalesce(max_severity, severity) AS max_severity",
+    )
 
 
 def _events(silver: DataFrame, *carry: str) -> DataFrame:

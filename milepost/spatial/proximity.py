@@ -118,8 +118,8 @@ class _Search:
             crowded = Snapshot(sites.groupBy(*_BOX).count().where(F.col("count") > self.max_sites_per_box))
             if crowded.is_empty or grid.miles < _MARGIN_MILES:
                 return reduce(DataFrame.unionByName, found, self._site_by_site(probes, sites))
-            found.append(self._site_by_site(probes, sites.join(crowded.rows, _BOX, "left_anti")))
-            sites, grid = materialise(sites.join(crowded.rows, _BOX, "left_semi")), grid.scaled(0.5)
+            found.append(self._site_by_site(probes, join_groups(sites, crowded.rows, _BOX, "left_anti")))
+            sites, grid = materialise(join_groups(sites, crowded.rows, _BOX, "left_semi")), grid.scaled(0.5)
             met = materialise(_spread(self._meet_parts(probes, sites.withColumns(grid.box(_PART)))))
             found.append(met.where("is_answered").select("probe", "weight", "label"))
             probes = self._still_open(met).select("probe", *_PART).toDF("probe", *_BOX)
