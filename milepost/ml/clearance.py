@@ -2,14 +2,14 @@
 
 from datetime import timedelta
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml import PipelineModel
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.times import micros, micros_between, minutes_between
-from milepost.ml.dataset import FEATURES, SEED, complete_rows, in_fixed_layout, with_split
+from milepost.ml.dataset import FEATURES, SEED, complete_rows, with_split
+from milepost.ml.fitting import fit_repeatably
 from milepost.ml.severity import save_model
 from milepost.plans.gold import gold_rows
 from milepost.workspace import materialise
@@ -40,12 +40,10 @@ def fit_clearance_model(train: DataFrame) -> PipelineModel | None:
     train_rows = train.count()
     if not train_rows:
         return None
-    assembler = VectorAssembler(inputCols=list(_INPUTS), outputCol="features")
     forest = RandomForestRegressor(
         numTrees=20, maxDepth=6, minInstancesPerNode=10, featureSubsetStrategy="0.7", seed=SEED
     )
-    labelled = in_fixed_layout(train, train_rows).withColumn("label", F.log1p("minutes"))
-    return Pipeline(stages=[assembler, forest]).fit(labelled)
+    return fit_repeatably(forest, _INPUTS, train.withColumn("label", F.log1p("minutes")), train_rows)
 
 
 def predict_minutes(model: PipelineModel | None, rows: DataFrame) -> DataFrame:

@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.session import task_count
-
 # The inputs of the severity model, in the order of its feature vector.
 FEATURES = (
     "hour_of_day",
@@ -56,12 +54,3 @@ def train_and_test(gold: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The complete rows, divided by `with_split`."""
     rows = with_split(complete_rows(gold))
     return rows.where("split_name = 'train'"), rows.where("split_name = 'test'")
-
-
-def in_fixed_layout(rows: DataFrame, row_count: int) -> DataFrame:
-    """Partition and order the rows by id alone.
-
-    MLlib draws its samples by position. With a fixed layout, the same rows give the same model on any cluster, also
-    when a lost partition has to be computed again.
-    """
-    return rows.repartition(task_count(row_count), "id").sortWithinPartitions("id")

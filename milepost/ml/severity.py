@@ -4,15 +4,15 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.files import FileSystem
-from milepost.ml.dataset import FEATURES, SEED, in_fixed_layout, is_complete, train_and_test
+from milepost.ml.dataset import FEATURES, SEED, is_complete, train_and_test
+from milepost.ml.fitting import fit_repeatably
 from milepost.ml.metrics import accuracy_by
 from milepost.schema import SEVERITIES
 from milepost.sources.tables import Table
@@ -33,7 +33,8 @@ class Forest:
     trees: int = 50
     max_depth: int = 10
     seed: int = SEED
-    weight_column: str | None = None
+    # Whether each train row counts as much as its column `weight` says.
+    is_weighted: bool = False
 
     def fit(self, train: DataFrame, train_rows: int | None = None) -> PipelineModel | None:
         """Fit on complete rows, whose number may be passed if it is known. Without rows there is no model."""
@@ -44,11 +45,10 @@ class Forest:
         classifier = RandomForestClassifier(
             numTrees=self.trees, maxDepth=self.max_depth, seed=self.seed, cacheNodeIds=True, checkpointInterval=20
         )
-        if self.weight_column:
-            classifier.setWeightCol(self.weight_column)
+        if self.is_weighted:
+            classifier.setWeightCol("weight")
         label = F.col("severity").cast("double").alias("label", metadata=_LABEL_METADATA)
-        assembler = VectorAssembler(inputCols=list(self.features), outputCol="features", handleInvalid="keep")
-        return Pipeline(stages=[assembler, classifier]).fit(in_fixed_layout(train, train_rows).select("*", label))
+        return fit_repeatably(classifier, self.features, train.select("*", label), train_rows)
 
 
 @dataclass(frozen=True)

@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.operators.joins import join_groups
-
 
 def top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], size: int, rank: str) -> DataFrame:
     """The first `size` rows of each group, numbered from 1 in the column `rank`.
@@ -22,11 +20,9 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     return top_per_group(df, keys, order or keys, 1, "_position").drop("_position")
 
 
-def rows_of_repeated_keys(df: DataFrame, key: str) -> DataFrame:
-    """The rows whose key is not null and occurs more than once. Repeats are found on the key column alone."""
-    keyed = df.where(F.isnotnull(key))
-    repeated = keyed.groupBy(key).agg(F.count("*").alias("_rows")).where("_rows > 1")
-    return join_groups(keyed, repeated, [key], "left_semi")
+def repeated_keys(df: DataFrame, key: str) -> DataFrame:
+    """The keys other than null that occur more than once, with their number of `copies`."""
+    return df.where(F.isnotnull(key)).groupBy(key).agg(F.count("*").alias("copies")).where("copies > 1")
 
 
 def count_duplicates(df: DataFrame, keys: Sequence[str]) -> DataFrame:

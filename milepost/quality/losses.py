@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from milepost.functions.quality import is_valid, names_where, rejection_reason
 from milepost.functions.severity import add_up
-from milepost.operators.dedup import keep_first, rows_of_repeated_keys
+from milepost.operators.dedup import keep_first, repeated_keys
 from milepost.operators.features import add_month
+from milepost.operators.joins import join_groups
 from milepost.plans.silver import clean_records, survivor_order
 from milepost.schema import MONTH, RECORD_COLUMNS
 from milepost.workspace import materialise
@@ -16,14 +17,16 @@ def rejected_rows(bronze: DataFrame) -> DataFrame:
     """Every row that Silver drops, uncleaned, with the `reason`.
 
     `bronze` must come straight from Parquet files. A row's place in its file tells the surviving copy from equal
-    ones, without ranking all rows of an id in one task.
+    ones, without ranking all rows of an id in one task. Whole records are read once, and only the few that are
+    invalid or share their id are looked at again.
     """
     place = ["row_index", "file_path"]
     rows = bronze.select(*RECORD_COLUMNS, *(f"_metadata.{part}" for part in place), rejection_reason().alias("reason"))
-    rivals = materialise(rows_of_repeated_keys(rows.where(F.isnull("reason")), "id"))
-    survivors = keep_first(clean_records(rivals), ["id"], [*survivor_order(rivals), *place])
-    duplicates = rivals.join(survivors.select(*place), place, "left_anti").withColumn("reason", F.lit("duplicate"))
-    return rows.where(F.isnotnull("reason")).unionByName(duplicates).drop(*place)
+    counted = join_groups(rows, repeated_keys(bronze.where(is_valid()), "id"), ["id"], "left")
+    at_risk = materialise(counted.where(F.isnotnull("reason") | F.isnotnull("copies")))
+    survivors = keep_first(clean_records(at_risk), ["id"], [*survivor_order(at_risk), *place])
+    rejected = at_risk.join(survivors.select(*place), place, "left_anti")
+    return rejected.select(*RECORD_COLUMNS, F.coalesce("reason", F.lit("duplicate")).alias("reason"))
 
 
 def reconcile_layers(bronze: DataFrame, silver: DataFrame, gold: DataFrame) -> DataFrame:
@@ -45,7 +48,8 @@ def reconcile_layers(bronze: DataFrame, silver: DataFrame, gold: DataFrame) -> D
 
 def describe_duplicates(records: DataFrame) -> DataFrame:
     """For each repeated id, how many copies and distinct versions it has and in which columns they disagree."""
-    versions = rows_of_repeated_keys(records, "id").groupBy(*RECORD_COLUMNS).agg(F.count("*").alias("copies"))
+    repeats = join_groups(records.where(F.isnotnull("id")), repeated_keys(records, "id"), ["id"], "left_semi")
+    versions = repeats.groupBy(*RECORD_COLUMNS).agg(F.count("*").alias("copies"))
     return versions.groupBy("id").agg(
         F.sum("copies").alias("copies"),
         F.count("*").alias("versions"),

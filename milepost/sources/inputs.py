@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructType
 
 from milepost.schema import DOUBLE, FEED_SCHEMA, INT, RECORD_SCHEMA, TEXT, schema_of
-from milepost.session import use_utc
+from milepost.session import prepare_session
 
 SCHEMAS: dict[str, StructType] = {
     "accident_reports": RECORD_SCHEMA,
@@ -19,7 +19,7 @@ SCHEMAS: dict[str, StructType] = {
 
 def read_input(spark: SparkSession, name: str, path: str) -> DataFrame:
     """The table at `path`, with the columns of the named input. Times stored without a zone are read unshifted."""
-    use_utc(spark)
+    prepare_session(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 

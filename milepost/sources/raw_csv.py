@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from milepost.functions.csv_cells import header_names, read_cell, standard_names
 from milepost.operators.joins import join_groups, lookup_join
 from milepost.schema import RECORD_COLUMNS, RECORD_SCHEMA, STANDARD_HEADER, TEXT, schema_of
-from milepost.session import use_utc
+from milepost.session import prepare_session
 from milepost.sources.watching import watch_files
 from milepost.workspace import Snapshot, materialise
 
@@ -33,7 +33,7 @@ def read_by_position(
 
     With `check_headers`, a file whose header is not the standard one fails the read instead of shifting its values.
     """
-    use_utc(spark)
+    prepare_session(spark)
     as_delivered = schema_of(**{header: field.dataType for header, field in zip(STANDARD_HEADER, RECORD_SCHEMA)})
     reader = spark.read.schema(as_delivered).options(**_DIALECT, **_CSV_FILES)
     return reader.csv(raw_dir, timestampFormat=time_format, enforceSchema=not check_headers).toDF(*RECORD_COLUMNS)
@@ -53,7 +53,7 @@ def read_by_header(spark: SparkSession, raw_dir: str) -> DataFrame:
     Columns that a header lacks are null, unknown ones are ignored, and times may have fractional seconds. Layouts
     are joined to the rows as data, so the plan is the same however many different ones there are.
     """
-    use_utc(spark)
+    prepare_session(spark)
     layouts = Snapshot(_layouts(spark, raw_dir), width=F.max(F.array_max("positions")))
     untyped = schema_of(**{f"cell_{index}": TEXT for index in range(layouts.measures["width"] or 1)})
     lines = (

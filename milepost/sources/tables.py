@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType, TimestampNTZType
 
 from milepost.files import FileSystem
 from milepost.schema import INT, MONTH, TIME, schema_of
-from milepost.session import overriding, use_utc
+from milepost.session import overriding, prepare_session
 
 MEGABYTE = 1024 * 1024
 TARGET_FILE_MB = 128
@@ -22,12 +22,8 @@ _MONTH_SHUFFLE_PARTITIONS = 1009
 MAX_DEALT_FILES = 1000
 _FILES_PER_TASK = 16
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-_WRITE_SETTINGS = {
-    # Spark's default encoding of timestamps has no statistics, so filters on time could skip nothing.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Whole records can make a generated method longer than the JVM will compile. Spark then splits it up instead.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
-}
+# Spark's default encoding of timestamps has no statistics, so filters on time could skip nothing.
+WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 Partition = tuple[int | None, ...]
 
@@ -57,7 +53,7 @@ class Table:
         return any(FileSystem(self.spark, self.path).names_in(self.path))
 
     def read(self) -> DataFrame:
-        use_utc(self.spark)
+        prepare_session(self.spark)
         return self.spark.read.schema(self.schema or self._stored_schema()).parquet(self.path)
 
     def read_months(self, first: tuple[int, int], last: tuple[int, int]) -> DataFrame:
@@ -125,7 +121,7 @@ def write_parquet(
     """
     seen = Observation()
     observed = rows.observe(seen, F.count("*").alias("rows"), F.collect_set(F.array(*track)).alias("partitions"))
-    with overriding(rows.sparkSession, _WRITE_SETTINGS):
+    with overriding(rows.sparkSession, WRITE_SETTINGS):
         observed.write.mode(mode).options(**options).partitionBy(*partition_by).parquet(path)
     measures = seen.get
     return Written(measures["rows"], set(map(tuple, measures["partitions"])))

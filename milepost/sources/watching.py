@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from milepost.session import use_utc
+from milepost.session import prepare_session
 
 # By default Spark silently skips a file dated a week before the newest, such as one copied in with its old date.
 _MAX_FILE_AGE = "100000d"
@@ -12,6 +12,6 @@ _MAX_FILE_AGE = "100000d"
 
 def watch_files(spark: SparkSession, schema: StructType, files_per_batch: int | None) -> DataStreamReader:
     """A reader that takes every new file once, oldest first. With no limit, a batch takes all waiting files."""
-    use_utc(spark)
+    prepare_session(spark)
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     return spark.readStream.schema(schema).options(maxFileAge=_MAX_FILE_AGE, **limit)

@@ -3,12 +3,11 @@
 import math
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from milepost.ml.fitting import fit_repeatably
 from milepost.schema import SPOT
-from milepost.session import task_count
 from milepost.workspace import Snapshot
 
 _SEED = 42
@@ -30,12 +29,9 @@ def _fit(accidents: DataFrame, areas: int) -> list[Point]:
     cell = [F.floor(F.col(angle) / _TOLERANCE_DEGREES).alias(name) for angle, name in zip(SPOT, _CELL)]
     means = [F.avg(angle).alias(angle) for angle in SPOT]
     with Snapshot(accidents.groupBy(*cell).agg(*means, F.count("*").alias("weight"))) as cells:
-        # A fixed layout makes the seeded choice of starting centres the same on every run.
-        points = cells.rows.repartition(task_count(cells.measures["rows"]), *_CELL).sortWithinPartitions(*_CELL)
-        vectors = VectorAssembler(inputCols=list(SPOT), outputCol="features").transform(points)
         # The default solver fails if there are fewer points than centres.
         k_means = KMeans(k=areas, seed=_SEED, weightCol="weight", maxIter=50, tol=_TOLERANCE_DEGREES / 2, solver="row")
-        model = k_means.fit(vectors)
+        model = fit_repeatably(k_means, SPOT, cells.rows, cells.measures["rows"], keys=_CELL).stages[-1]
     return sorted((float(lat), float(lng)) for lat, lng in model.clusterCenters())
 
 

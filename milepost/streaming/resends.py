@@ -7,15 +7,18 @@ of the messages of the last hour.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from milepost.functions.times import micros, micros_between, slot
+from milepost.functions.times import micros
+from milepost.session import overriding
 from milepost.streaming.runner import Runner
 from milepost.workspace import Snapshot
 
 QUIET_PERIOD = timedelta(hours=1)
+# Each task joins its own copies into runs before the shuffle, so a flood of one message does not meet in one task.
+_JOIN_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
 
 def start_dropping_resends(
@@ -35,21 +38,20 @@ def start_dropping_resends(
             remembered = spark.read.schema(feed.schema).parquet(memory_dir(batch_no - 1))
             copies = copies.unionByName(remembered.withColumn("is_new", F.lit(False)))
         with Snapshot(_bursts(copies, message, quiet_period), now=F.max(F.unix_micros("last_at"))) as bursts:
-            kept = bursts.rows.where("is_kept").withColumnRenamed("first_at", "received_at")
+            kept = bursts.rows.where("is_new").withColumnRenamed("first_at", "received_at")
             kept.select(*feed.columns).write.mode("overwrite").parquet(f"{table_dir}/batch_no={batch_no}")
             is_recent = F.unix_micros("last_at") + micros(quiet_period) >= bursts.measures["now"]
             recent = bursts.rows.where(is_recent).withColumnRenamed("last_at", "received_at")
             recent.select(*feed.columns).write.mode("overwrite").parquet(memory_dir(batch_no))
 
-    return runner.for_each_batch(feed, handle)
+    with overriding(spark, _JOIN_BEFORE_SHUFFLE):
+        return runner.for_each_batch(feed, handle)
 
 
 def _bursts(copies: DataFrame, message: list[str], quiet_period: timedelta) -> DataFrame:
-    """Reduce a message's copies to one row per quiet period on the clock, of which only the first can be kept."""
-    bursts = copies.groupBy(*message, slot("received_at", quiet_period).alias("period")).agg(
+    """One row per run of a message's copies that has no silence of more than the quiet period."""
+    return copies.groupBy(*message, F.session_window("received_at", f"{micros(quiet_period)} microseconds")).agg(
         F.min("received_at").alias("first_at"),
         F.max("received_at").alias("last_at"),
         F.bool_and("is_new").alias("is_new"),
     )
-    silence = micros_between(F.lag("last_at").over(Window.partitionBy(*message).orderBy("period")), "first_at")
-    return bursts.withColumn("is_kept", F.col("is_new") & F.coalesce(silence > micros(quiet_period), F.lit(True)))

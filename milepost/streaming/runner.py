@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from milepost.operators.features import add_month
 from milepost.session import overriding
 from milepost.sources.merge import apply_changes, as_changes
-from milepost.sources.tables import Table
+from milepost.sources.tables import WRITE_SETTINGS, Table
 
 # State that no watermark clears grows with the history, so it is kept on disk and not on the heap.
 _STATE_SETTINGS = {
@@ -56,7 +56,7 @@ class Runner:
         trigger = {"availableNow": True} if self.until_done else {"processingTime": self.interval}
         partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
         # A stream copies the session's settings as it starts.
-        with overriding(rows.sparkSession, _STATE_SETTINGS | partitions):
+        with overriding(rows.sparkSession, WRITE_SETTINGS | _STATE_SETTINGS | partitions):
             return writer.option("checkpointLocation", self.checkpoint_dir).trigger(**trigger).start()
 
 
