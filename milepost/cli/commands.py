@@ -9,7 +9,8 @@ from milepost.plans.bronze import backfill_bronze, build_bronze
 from milepost.plans.daily import describe_run, run_daily
 from milepost.plans.gold import build_gold, gold_rows, refresh_gold
 from milepost.plans.silver import build_silver, merge_feed, silver_rows
-from milepost.sources import compaction, inputs
+from milepost.sources import compaction
+from milepost.sources.naming import read_layer
 from milepost.sources.tables import Table
 from milepost.streaming.feed import read_feed
 from milepost.streaming.layers import start_bronze
@@ -75,8 +76,7 @@ def predict(job: Context) -> None:
     """Score Gold, or a table of new reports, with the saved severity model."""
     rows = None
     if job.options.reports:
-        reports = inputs.read_input(job.spark, "accident_reports", job.options.reports)
-        rows = materialise(gold_rows(silver_rows(reports)))
+        rows = materialise(gold_rows(silver_rows(read_layer(job.spark, job.options.reports))))
     job.deliver(severity.predict_severity(job.spark, job.folders.models, job.folders.gold, rows))
 
 

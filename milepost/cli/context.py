@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from milepost.ml.severity import load_model
 from milepost.plans.folders import Folders
 from milepost.sources import inputs
+from milepost.sources.naming import read_layer, with_header_names
 from milepost.sources.tables import Table
 from milepost.streaming.runner import Runner
 
@@ -31,15 +32,15 @@ class Context:
 
     @cached_property
     def bronze(self) -> DataFrame:
-        return Table.open(self.spark, self.folders.bronze).read()
+        return read_layer(self.spark, self.folders.bronze)
 
     @cached_property
     def silver(self) -> DataFrame:
-        return Table.open(self.spark, self.folders.silver).read()
+        return read_layer(self.spark, self.folders.silver)
 
     @cached_property
     def gold(self) -> DataFrame:
-        return Table.open(self.spark, self.folders.gold).read()
+        return read_layer(self.spark, self.folders.gold)
 
     @cached_property
     def model(self) -> PipelineModel:
@@ -57,6 +58,11 @@ class Context:
     def state_profiles(self) -> DataFrame:
         return inputs.read_input(self.spark, "state_profiles", self.required("state_profiles"))
 
+    def paths(self, *options: str) -> list[str]:
+        """The layers' folders and the other paths that go by these option names, as far as they are given."""
+        paths = (getattr(self.folders if option in FOLDER_NAMES else self.options, option) for option in options)
+        return [path for path in paths if path]
+
     def required(self, option: str) -> str:
         """An option that only some choices of a command need."""
         value = getattr(self.options, option)
@@ -69,6 +75,8 @@ class Context:
 
     def deliver(self, result: DataFrame) -> None:
         """Write a result to the new folder `--output`, or show its first rows if that is not given."""
+        if self.options.header_names:
+            result = with_header_names(result)
         if self.options.output is None:
             result.show(truncate=40)
             return

@@ -10,10 +10,13 @@ from pyspark.sql import SparkSession
 from milepost.cli import catalogue, commands
 from milepost.cli.context import FOLDER_NAMES, Context
 from milepost.plans.daily import RETRIES, RETRY_PAUSE
+from milepost.session import shuffles_sized_for
 from milepost.sources.tables import TARGET_FILE_MB
 from milepost.streaming.runner import Runner
 from milepost.workspace import temporary_workspace
 
+OptionGroup = Callable[[ArgumentParser], None]
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. The cluster and its settings come from `spark-submit` or Spark's defaults file."""
@@ -21,8 +24,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("milepost").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"milepost {options.command}").getOrCreate()
-    with temporary_workspace(spark):
-        options.run(Context(spark, options))
+    job = Context(spark, options)
+    with temporary_workspace(spark), shuffles_sized_for(spark, *job.paths(*options.reads)):
+        options.run(job)
 
 
 def build_parser() -> ArgumentParser:
@@ -34,10 +38,10 @@ def build_parser() -> ArgumentParser:
     )
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-    def add(run: Callable[[Context], None], *option_groups: Callable[[ArgumentParser], None]) -> Callable:
-        """Register a command, and return the function that adds its own options."""
+    def add(run: Callable[[Context], None], *option_groups: OptionGroup, reads: Sequence[str] = ()) -> Callable:
+        """Register a command, and return the function that adds its own options. `reads` names its large inputs."""
         command = subparsers.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
+        command.set_defaults(run=run, reads=reads)
         for add_options in option_groups:
             add_options(command)
         return command.add_argument
@@ -46,19 +50,19 @@ def build_parser() -> ArgumentParser:
     option("--by-header", action="store_true", help="bind cells by each file's header instead of by position")
     option("--check-headers", action="store_true", help="when binding by position, fail on a header that differs")
 
-    option = add(commands.silver, _folders)
+    option = add(commands.silver, _folders, reads=["bronze", "streamed_bronze"])
     option("--with-stream", action="store_true", help="read streamed Bronze as well")
 
     option = add(commands.gold, _folders)
     option("--by-month", action="store_true", help="partition Gold, so that merges rewrite only some months")
 
-    option = add(commands.daily, _folders, _output)
+    option = add(commands.daily, _folders, _output, reads=["raw"])
     option("--date", type=date.fromisoformat, default=date.today(), help="the day of the run (default: today)")
     option("--retries", type=int, default=RETRIES, help="further attempts at a failed stage (default: %(default)s)")
     option("--pause-seconds", type=int, default=RETRY_PAUSE.seconds, help="wait before each (default: %(default)s)")
 
-    for command in (commands.backfill, commands.merge):
-        option = add(command, _folders)
+    for command, layer in ((commands.backfill, "bronze"), (commands.merge, "silver")):
+        option = add(command, _folders, reads=[layer, "feed"])
         option("feed", help="Parquet table of feed messages")
 
     option = add(commands.compact, _file_size)
@@ -69,15 +73,15 @@ def build_parser() -> ArgumentParser:
     add(commands.tune, _folders, _output)
     add(commands.train_clearance, _folders, _output)
 
-    option = add(commands.predict, _folders, _output)
+    option = add(commands.predict, _folders, _output, reads=["reports"])
     option("--reports", metavar="PATH", help="Parquet table of raw reports to score instead of Gold")
 
-    option = add(commands.report, _one_of(catalogue.REPORTS), _folders, _output)
+    option = add(commands.report, _one_of(catalogue.REPORTS), _folders, _output, reads=["silver", "feed"])
     for table in ("feed", "stations", "state-profiles"):
         option(f"--{table}", metavar="PATH", help="Parquet table, for the reports that need it")
     option("--cut-off", type=date.fromisoformat, metavar="DATE", help="first day that a backtest does not train on")
 
-    option = add(commands.query, _one_of(catalogue.queries()), _output)
+    option = add(commands.query, _one_of(catalogue.queries()), _output, reads=["data_dir"])
     option("data_dir", help="folder of the input tables")
 
     add(commands.stream_bronze, _folders, _streaming(files_per_batch=1))
@@ -98,17 +102,18 @@ def _folders(command: ArgumentParser) -> None:
 
 def _output(command: ArgumentParser) -> None:
     command.add_argument("--output", metavar="DIR", help="new folder for the result (default: show its first rows)")
+    command.add_argument("--header-names", action="store_true", help="name its record columns as the CSV header does")
 
 
 def _file_size(command: ArgumentParser) -> None:
     command.add_argument("--file-mb", type=float, default=TARGET_FILE_MB, help="size to aim at (default: %(default)s)")
 
 
-def _one_of(names: Iterable[str]) -> Callable[[ArgumentParser], None]:
+def _one_of(names: Iterable[str]) -> OptionGroup:
     return lambda command: command.add_argument("name", choices=sorted(names), metavar="NAME", help="%(choices)s")
 
 
-def _streaming(files_per_batch: int) -> Callable[[ArgumentParser], None]:
+def _streaming(files_per_batch: int) -> OptionGroup:
     def add_options(command: ArgumentParser) -> None:
         option = command.add_argument
         option("--files-per-batch", type=int, default=files_per_batch, help="0 for no limit (default: %(default)s)")

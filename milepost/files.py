@@ -1,16 +1,20 @@
 """Folder bookkeeping through Hadoop, so that it works on every file system that Spark can read.
 
-Only names and times pass through here. File contents are always read and written by Spark tasks.
+Only names, sizes and times pass through here. File contents are always read and written by Spark tasks.
 """
 
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
 # Spark's readers skip files and folders whose names begin like this.
 HIDDEN_PREFIXES = ("_", ".")
+# A call to a remote file system is mostly waiting, so many are made at once where there are many to make.
+_CONCURRENT_CALLS = 32
+_CALLS_PER_THREAD = 16
 
 
 class FileSystem:
@@ -36,22 +40,36 @@ class FileSystem:
     def paths_matching(self, pattern: str) -> list[str]:
         return [status.getPath().toString() for status in self._hadoop.globStatus(self._path(pattern))]
 
+    def size(self, path: str) -> int:
+        """The bytes in a file or below a folder; 0 if there is none."""
+        return self._hadoop.getContentSummary(self._path(path)).getLength() if self.exists(path) else 0
+
     def make_folder(self, path: str) -> None:
         self._hadoop.mkdirs(self._path(path))
 
     def make_marker(self, path: str) -> None:
         self._hadoop.createNewFile(self._path(path))
 
-    def move(self, source: str, target: str) -> None:
-        self.make_folder(posixpath.dirname(target))
-        if not self._hadoop.rename(self._path(source), self._path(target)):
-            raise OSError(f"Could not move {source} to {target}")
+    def move(self, targets: Mapping[str, str]) -> None:
+        """Move each path to its target."""
+
+        def move_one(source: str, target: str) -> None:
+            if not self._hadoop.rename(self._path(source), self._path(target)):
+                raise OSError(f"Could not move {source} to {target}")
+
+        for folder in set(map(posixpath.dirname, targets.values())):
+            self.make_folder(folder)
+        _call_for_each(move_one, targets)
+
+    def set_modified(self, epoch_millis: Mapping[str, int]) -> None:
+        """Give each file its modification time."""
 
-    def set_modified(self, path: str, epoch_millis: int) -> None:
-        file = self._path(path)
-        self._hadoop.setTimes(file, epoch_millis, -1)
-        if self._hadoop.getFileStatus(file).getModificationTime() != epoch_millis:
-            raise OSError(f"The file system of {path} does not let modification times be set")
+        def date_one(path: str, millis: int) -> None:
+            self._hadoop.setTimes(self._path(path), millis, -1)
+            if self._hadoop.getFileStatus(self._path(path)).getModificationTime() != millis:
+                raise OSError(f"The file system of {path} does not let modification times be set")
+
+        _call_for_each(date_one, epoch_millis)
 
 
 class OwnFolder(FileSystem):
@@ -67,3 +85,8 @@ class OwnFolder(FileSystem):
 
     def remove(self) -> None:
         self._hadoop.delete(self._path(self._own_path), True)
+
+
+def _call_for_each(call: Callable, arguments: Mapping) -> None:
+    with ThreadPoolExecutor(min(_CONCURRENT_CALLS, 1 + len(arguments) // _CALLS_PER_THREAD)) as pool:
+        list(pool.map(call, arguments.keys(), arguments.values()))

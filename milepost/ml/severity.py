@@ -14,8 +14,8 @@ from milepost.files import FileSystem
 from milepost.ml.dataset import FEATURES, SEED, is_complete, train_and_test
 from milepost.ml.fitting import fit_repeatably
 from milepost.ml.metrics import accuracy_by
-from milepost.schema import SEVERITIES
-from milepost.sources.tables import Table
+from milepost.schema import COLUMN_OF_HEADER_NAME, SEVERITIES
+from milepost.sources.naming import read_layer, with_record_names
 
 log = logging.getLogger(__name__)
 
@@ -104,7 +104,7 @@ def load_model(
     """The saved model. With `missing_ok`, a folder to which none was ever saved gives None instead of an error."""
     path = f"{model_dir}/{name}"
     if FileSystem(spark, path).exists(path):
-        return PipelineModel.load(path)
+        return _for_library_rows(PipelineModel.load(path))
     if missing_ok:
         return None
     raise FileNotFoundError(f"There is no model at {path}; train one first")
@@ -112,7 +112,7 @@ def load_model(
 
 def train_severity_model(spark: SparkSession, gold_dir: str, model_dir: str, forest: Forest = Forest()) -> Evaluation:
     """Fit on four fifths of stored Gold's complete rows, measure accuracy on the rest, and save that model."""
-    model, evaluation = fit_and_evaluate(*train_and_test(Table.open(spark, gold_dir).read()), forest)
+    model, evaluation = fit_and_evaluate(*train_and_test(read_layer(spark, gold_dir)), forest)
     log.info("Severity model: %s", evaluation)
     save_model(model, model_dir)
     return evaluation
@@ -129,7 +129,15 @@ def predict_severity(
     if rows is None:
         if gold_dir is None:
             raise ValueError("Pass the rows to score or the folder of the Gold table")
-        rows = Table.open(spark, gold_dir).read()
+        rows = read_layer(spark, gold_dir)
     model = load_model(spark, model_dir, missing_ok=missing_ok)
     log.info("Severity model: making %d predictions", rows.count())
-    return score(model, rows).select(*PREDICTION_COLUMNS)
+    return score(model, with_record_names(rows)).select(*PREDICTION_COLUMNS)
+
+
+def _for_library_rows(model: PipelineModel) -> PipelineModel:
+    """A model fitted elsewhere may name its features as the CSV header does, and may fail on incomplete rows."""
+    assembler = model.stages[0]
+    features = [COLUMN_OF_HEADER_NAME.get(name, name) for name in assembler.getInputCols()]
+    assembler.setParams(inputCols=features, handleInvalid="keep")
+    return model

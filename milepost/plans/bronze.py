@@ -10,6 +10,7 @@ from milepost.operators.joins import join_groups
 from milepost.plans.counts import RowCounts
 from milepost.schema import BRONZE_SCHEMA, RECORD_COLUMNS
 from milepost.sources import raw_csv
+from milepost.sources.naming import require_record_names
 from milepost.sources.tables import TARGET_FILE_MB, Table
 
 log = logging.getLogger(__name__)
@@ -48,6 +49,7 @@ def backfill_bronze(records: DataFrame, bronze_dir: str) -> int:
 
     Only the records' months are read and no stored file is rewritten. A run that was stopped can be repeated.
     """
+    require_record_names(records.sparkSession.read.parquet(bronze_dir))
     table = bronze_table(records.sparkSession, bronze_dir)
     fingerprint = F.xxhash64(*RECORD_COLUMNS).alias("fingerprint")
     late = records.select(*RECORD_COLUMNS)

@@ -16,7 +16,7 @@ from milepost.plans.counts import RowCounts
 from milepost.plans.folders import Folders
 from milepost.plans.gold import build_gold
 from milepost.plans.silver import build_silver
-from milepost.sources.tables import Table
+from milepost.sources.naming import read_layer
 
 log = logging.getLogger(__name__)
 
@@ -55,7 +55,7 @@ def run_daily(
 def daily_stages(spark: SparkSession, run_date: date, folders: Folders) -> list[Stage]:
     def train() -> RowCounts:
         evaluation = train_severity_model(spark, folders.gold, folders.models)
-        return RowCounts(Table.open(spark, folders.gold).read().count(), evaluation.complete_rows)
+        return RowCounts(read_layer(spark, folders.gold).count(), evaluation.complete_rows)
 
     return [
         Stage("bronze", lambda: build_bronze(spark, folders.raw, folders.bronze)),
@@ -76,7 +76,7 @@ def describe_run(spark: SparkSession, results: Sequence[StageResult], folders: F
     def contents(stage: str) -> tuple[int | None, int | None]:
         if stage == "model":
             return None, None
-        return Table.open(spark, getattr(folders, stage)).read().agg(F.count("*"), F.count_distinct("id")).first()
+        return read_layer(spark, getattr(folders, stage)).agg(F.count("*"), F.count_distinct("id")).first()
 
     rows = [(result.name, result.status, result.attempts, *contents(result.name)) for result in results]
     return literal_rows(spark, rows, "stage string, status string, attempts int, row_count bigint, id_count bigint")

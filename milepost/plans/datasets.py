@@ -8,7 +8,7 @@ from milepost.plans.gold import gold_rows
 from milepost.plans.silver import silver_columns, silver_rows
 from milepost.sources import inputs
 from milepost.sources.landing import lay_out_files
-from milepost.sources.tables import Table
+from milepost.sources.naming import read_layer
 from milepost.workspace import new_folder
 
 
@@ -33,7 +33,7 @@ def gold_folder(spark: SparkSession, data_dir: str) -> str:
 def model_folder(spark: SparkSession, gold_dir: str) -> str:
     """A new folder that holds the severity model of stored Gold, unless that has no rows to train on."""
     folder = new_folder(spark, "models")
-    train, _ = train_and_test(Table.open(spark, gold_dir).read())
+    train, _ = train_and_test(read_layer(spark, gold_dir))
     save_model(Forest().fit(train), folder)
     return folder
 

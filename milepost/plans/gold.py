@@ -16,6 +16,7 @@ from milepost.operators.features import (
 )
 from milepost.plans.counts import RowCounts
 from milepost.sources.merge import upsert
+from milepost.sources.naming import read_layer
 from milepost.sources.tables import Table, write_even_files
 
 log = logging.getLogger(__name__)
@@ -46,7 +47,7 @@ def build_gold(
 
     Partition it `by_month` instead if it is kept current by `refresh_gold`, which then rewrites only some months.
     """
-    silver = Table.open(spark, silver_dir).read()
+    silver = read_layer(spark, silver_dir)
     gold = add_processing_time(gold_rows(silver), PROCESSED_AT, run_time)
     read = silver.count()
     if by_month:

@@ -16,13 +16,13 @@ from milepost.operators.cleaning import (
     fill_null_weather,
     filter_valid_ranges,
     flag_valid_range,
-    with_record_names,
 )
 from milepost.operators.dedup import keep_first
 from milepost.operators.features import add_month, add_processing_time
 from milepost.plans.counts import RowCounts
 from milepost.schema import FLAG, INT, MONTH, RECORD_COLUMNS, STREAMED_BRONZE_SCHEMA, TIME, record_schema_with
 from milepost.sources.merge import upsert
+from milepost.sources.naming import read_layer
 from milepost.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -83,7 +83,7 @@ def build_silver(
     run_time: datetime | None = None,
 ) -> RowCounts:
     """Replace Silver from stored Bronze, and from streamed Bronze too if that is given. Neither is preferred."""
-    bronze = with_record_names(Table.open(spark, bronze_dir).read())
+    bronze = read_layer(spark, bronze_dir)
     if streamed_bronze_dir:
         streamed = Table(spark, streamed_bronze_dir, schema=STREAMED_BRONZE_SCHEMA).read()
         bronze = bronze.unionByName(streamed, allowMissingColumns=True)

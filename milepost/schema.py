@@ -64,6 +64,7 @@ _CELLS = (
 
 STANDARD_HEADER = tuple(header for header, _, _ in _CELLS)
 RECORD_COLUMNS = tuple(name for _, name, _ in _CELLS)
+COLUMN_OF_HEADER_NAME = dict(zip(STANDARD_HEADER, RECORD_COLUMNS))
 RECORD_SCHEMA = StructType([StructField(name, data_type) for _, name, data_type in _CELLS])
 
 ROAD_FLAGS = tuple(name for _, name, data_type in _CELLS if data_type == FLAG)

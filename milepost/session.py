@@ -1,12 +1,19 @@
-"""The few session settings that results or file layouts depend on."""
+"""The few session settings that results, file layouts or speed depend on."""
 
 import math
 import threading
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+from milepost.files import FileSystem
+
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# Accident records that take this much as Parquet take about 250 MB in the memory of the task that sorts them.
+_STORED_BYTES_PER_PARTITION = 32 * 1024 * 1024
+# Beyond this, keeping track of the shuffle's pieces costs more than letting larger partitions spill.
+_MAX_SHUFFLE_PARTITIONS = 200_000
 # These change speed, never results. Fusing the work on all 45 columns of a record into one generated method makes
 # every executor run slowly for seconds while the JVM compiles it, and for good if it is too long to be compiled.
 _TUNING = {"spark.sql.codegen.maxFields": "32", "spark.sql.codegen.hugeMethodLimit": "8000"}
@@ -60,6 +67,18 @@ def _withdraw(spark: SparkSession, name: str, block: object) -> None:
         del _overrides[spark, name]
 
 
+def shuffles_sized_for(spark: SparkSession, *paths: str) -> AbstractContextManager[None]:
+    """Within a block, use enough shuffle partitions for the data at these paths, unless a number was chosen.
+
+    Adaptive execution merges partitions that are too small, but for a window or an aggregate it never splits one.
+    """
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is not None:
+        return overriding(spark, {})
+    needed = sum(FileSystem(spark, path).size(path) for path in paths) // _STORED_BYTES_PER_PARTITION
+    partitions = max(int(spark.conf.get(SHUFFLE_PARTITIONS)), min(needed, _MAX_SHUFFLE_PARTITIONS))
+    return overriding(spark, {SHUFFLE_PARTITIONS: str(partitions)})
+
+
 def task_count(rows: int) -> int:
     """Tasks for work that adaptive execution cannot size: one per 500,000 rows, but up to eight for smaller inputs.
 

@@ -60,8 +60,7 @@ def deliver(spark: SparkSession, pieces: Iterable[Piece], raw_dir: str) -> str:
     """Move staged pieces into the raw folder, and return the folder pattern to read them from."""
     files = FileSystem(spark, raw_dir)
     files.make_folder(f"{raw_dir}/piece-0")
-    for piece in pieces:
-        files.move(piece.path, f"{raw_dir}/piece-{piece.number}/{piece.file_name}")
+    files.move({piece.path: f"{raw_dir}/piece-{piece.number}/{piece.file_name}" for piece in pieces})
     return f"{raw_dir}/piece-*"
 
 

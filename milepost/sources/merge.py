@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from milepost.files import FileSystem, OwnFolder
 from milepost.operators.dedup import keep_first
 from milepost.operators.joins import join_groups
+from milepost.sources.naming import require_record_names
 from milepost.sources.tables import Partition, Table, write_parquet
 from milepost.workspace import Snapshot
 
@@ -37,11 +38,13 @@ def upsert(table: Table, updates: DataFrame, keys: Sequence[str], precedence: Se
     if not table.exists():
         table.replace(best)
         return
-    with_all_columns = table.read().limit(0).unionByName(best, allowMissingColumns=True)
+    stored = table.read()
+    require_record_names(stored)
+    with_all_columns = stored.limit(0).unionByName(best, allowMissingColumns=True)
     table = replace(table, schema=with_all_columns.schema)
     with Snapshot(with_all_columns) as incoming:
         # Keys alone are read from the whole table.
-        matches = join_groups(table.read().select(*keys, *table.partition_by), incoming.rows, keys, "left_semi")
+        matches = join_groups(stored.select(*keys, *table.partition_by), incoming.rows, keys, "left_semi")
         if precedence:
             rivals = join_groups(table.read_partitions(table.partitions_of(matches)), incoming.rows, keys, "left_semi")
             contest = Window.partitionBy(*keys).orderBy(*precedence, F.desc(_REMOVED))
@@ -105,4 +108,4 @@ def _publish(table: Table, entries: DataFrame, touched: set[Partition]) -> None:
 
 
 def _close(files: FileSystem, journal: str) -> None:
-    files.move(f"{journal}/{_READY}", f"{journal}/{_CLOSED}")
+    files.move({f"{journal}/{_READY}": f"{journal}/{_CLOSED}"})

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from milepost.functions.geo import cartesian, chord_miles, great_circle_miles
 from milepost.functions.times import micros
 from milepost.operators.joins import join_groups
+from milepost.session import SHUFFLE_PARTITIONS
 from milepost.workspace import Snapshot, materialise
 
 # Testing this many sites in generated code costs about as much as splitting their box.
@@ -183,7 +184,7 @@ def _clique_grid(reach: Reach) -> _Grid:
 
 def _spread(probes: DataFrame) -> DataFrame:
     """A crowd's probes are few bytes but much work, so they are dealt out over all partitions whatever their size."""
-    partitions = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(probes.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     return probes.repartition(partitions, *(f"probe.{name}" for name in SITE))
 
 

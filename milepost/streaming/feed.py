@@ -45,7 +45,7 @@ def replay(messages: DataFrame, batches: int = 3) -> Replay:
     # A file stream goes by modification time, so the files are dated in the order of their range numbers.
     files = FileSystem(spark, feed_dir)
     names = sorted(files.names_in(feed_dir), key=lambda name: int(name.split("-")[1]))
-    for millis, name in enumerate(names, start=int(time.time() * 1000) - len(names)):
-        files.set_modified(f"{feed_dir}/{name}", millis)
+    first_millis = int(time.time() * 1000) - len(names)
+    files.set_modified({f"{feed_dir}/{name}": millis for millis, name in enumerate(names, first_millis)})
     runner = Runner(new_folder(spark, "checkpoint"), until_done=True, state_partitions=files_per_batch)
     return Replay(read_feed(spark, feed_dir, files_per_batch, messages.schema), runner)

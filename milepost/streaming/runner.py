@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from milepost.operators.features import add_month
-from milepost.session import overriding
+from milepost.session import SHUFFLE_PARTITIONS, overriding
 from milepost.sources.merge import apply_changes, as_changes
 from milepost.sources.tables import WRITE_SETTINGS, Table
 
@@ -54,7 +54,7 @@ class Runner:
 
     def _start(self, rows: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"availableNow": True} if self.until_done else {"processingTime": self.interval}
-        partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
+        partitions = {SHUFFLE_PARTITIONS: str(self.state_partitions)} if self.state_partitions else {}
         # A stream copies the session's settings as it starts.
         with overriding(rows.sparkSession, WRITE_SETTINGS | _STATE_SETTINGS | partitions):
             return writer.option("checkpointLocation", self.checkpoint_dir).trigger(**trigger).start()

@@ -6,7 +6,8 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from milepost.session import overriding
+from milepost.files import FileSystem
+from milepost.session import SHUFFLE_PARTITIONS, overriding, prepare_session, shuffles_sized_for
 from milepost.sources import inputs
 from milepost.workspace import Snapshot, materialise, shared_root, temporary_workspace
 from tests.building import record, write_inputs
@@ -59,3 +60,35 @@ def test_wall_clock_times_do_not_shift_with_the_session(spark, tmp_path):
     with overriding(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
         reports = inputs.reports(spark, write_inputs(tmp_path, accident_reports=[record()]))
         assert rows_of(reports.select(F.hour("start_time"))) == [(12,)]
+
+
+def test_tuning_leaves_the_callers_choices_alone(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.codegen.maxFields", "100")
+    prepare_session(session)
+    assert session.conf.get("spark.sql.codegen.maxFields") == "100"
+    assert session.conf.get("spark.sql.codegen.hugeMethodLimit") == "8000"
+
+
+@pytest.mark.parametrize(
+    ("chosen", "gigabytes", "partitions"),
+    [(None, 1, "200"), (None, 100, "3200"), (None, 10**5, "200000"), ("8", 100, "8")],
+)
+def test_shuffles_grow_with_the_input_unless_a_number_was_chosen(spark, monkeypatch, chosen, gigabytes, partitions):
+    monkeypatch.setattr("milepost.files.FileSystem.size", lambda self, path: gigabytes * 2**30)
+    session = spark.newSession()
+    session.conf.unset(SHUFFLE_PARTITIONS)
+    if chosen:
+        session.conf.set(SHUFFLE_PARTITIONS, chosen)
+    with shuffles_sized_for(session, "bronze"):
+        assert session.conf.get(SHUFFLE_PARTITIONS) == partitions
+    assert session.conf.get(SHUFFLE_PARTITIONS, None) == chosen
+
+
+def test_many_files_are_moved_and_measured(spark, tmp_path):
+    files, names = FileSystem(spark, str(tmp_path)), [f"file-{number}" for number in range(100)]
+    for name in names:
+        (tmp_path / name).write_text("abc")
+    files.move({f"{tmp_path}/{name}": f"{tmp_path}/moved/{name}" for name in names})
+    assert sorted(files.names_in(f"{tmp_path}/moved")) == sorted(names)
+    assert (files.size(f"{tmp_path}/moved"), files.size(f"{tmp_path}/absent")) == (300, 0)
