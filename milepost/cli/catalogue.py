@@ -11,12 +11,13 @@ from milepost.cli.context import Context
 from milepost.ml import diagnostics, experiments, metrics
 from milepost.ml.dataset import complete_rows, train_and_test
 from milepost.ml.severity import score
-from milepost.plans.gold import gold_rows
+from milepost.plans.gold import gold_rows, stale_rows
 from milepost.plans.history import severity_versions
 from milepost.plans.silver import change_log, latest_versions, silver_rows
 from milepost.quality import deliveries, imputation, losses, plausibility
 from milepost.quality.lateness import late_arrivals
 from milepost.quality.profile import profile_columns
+from milepost.quality.spellings import spelling_variants
 from milepost.reports import conditions, durations, places, sketches, terms, trends
 from milepost.schema import MONTH
 from milepost.sources.raw_csv import read_lines
@@ -43,6 +44,10 @@ REPORTS: dict[str, Callable[[Context], DataFrame]] = {
     "duplicate_conflicts": lambda job: losses.describe_duplicates(job.bronze),
     "silver_quarantine": lambda job: losses.rejected_rows(job.bronze),
     "layer_row_audit": lambda job: losses.reconcile_layers(job.bronze, job.silver, job.gold),
+    "stale_gold_rows": lambda job: stale_rows(job.silver, job.gold),
+    "id_spelling_variants": lambda job: spelling_variants(job.bronze, "id"),
+    "city_spelling_variants": lambda job: spelling_variants(job.silver, "city", within=["state"]),
+    "implausible_values_audit": lambda job: plausibility.implausible_values(job.silver),
     "swapped_coordinate_repairs": lambda job: plausibility.swapped_coordinates(job.bronze, job.stations),
     "stale_weather_audit": lambda job: plausibility.weather_ages(job.bronze),
     "severity_revisions": lambda job: plausibility.grade_revisions(job.feed),

@@ -7,7 +7,7 @@ from milepost.cli.context import Context
 from milepost.ml import clearance, experiments, severity
 from milepost.plans.bronze import backfill_bronze, build_bronze
 from milepost.plans.daily import describe_run, run_daily
-from milepost.plans.gold import build_gold, gold_rows, refresh_gold
+from milepost.plans.gold import build_gold, catch_up_gold, gold_rows, refresh_gold
 from milepost.plans.silver import build_silver, merge_feed, silver_rows
 from milepost.sources import compaction
 from milepost.sources.naming import read_layer
@@ -34,6 +34,11 @@ def gold(job: Context) -> None:
     build_gold(job.spark, job.folders.silver, job.folders.gold, by_month=job.options.by_month)
 
 
+def catch_up(job: Context) -> None:
+    """Correct the rows of Gold that no longer agree with Silver, such as after a stream has changed that."""
+    catch_up_gold(job.spark, job.folders.silver, job.folders.gold)
+
+
 def daily(job: Context) -> None:
     """Rebuild Bronze, Silver and Gold, and on a Monday the severity model, retrying a stage that fails."""
     pause = timedelta(seconds=job.options.pause_seconds)

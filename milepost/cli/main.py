@@ -65,6 +65,8 @@ def build_parser() -> ArgumentParser:
         option = add(command, _folders, reads=[layer, "feed"])
         option("feed", help="Parquet table of feed messages")
 
+    add(commands.catch_up, _folders, reads=["silver"])
+
     option = add(commands.compact, _file_size)
     option("source", help="folder of the table")
     option("target", help="new folder")

@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from milepost.operators.differences import differences
 from milepost.operators.features import (
     add_infrastructure_count,
     add_month,
@@ -15,9 +17,10 @@ from milepost.operators.features import (
     select_feature_columns,
 )
 from milepost.plans.counts import RowCounts
-from milepost.sources.merge import upsert
-from milepost.sources.naming import read_layer
+from milepost.sources.merge import apply_changes, as_changes, finish_interrupted_merges, upsert
+from milepost.sources.naming import read_layer, require_record_names
 from milepost.sources.tables import Table, write_even_files
+from milepost.workspace import Snapshot
 
 log = logging.getLogger(__name__)
 
@@ -62,3 +65,29 @@ def refresh_gold(merged: DataFrame, gold_dir: str, run_time: datetime | None = N
     """Bring stored Gold in line with the Silver rows that a feed merge brought, deriving features for those alone."""
     updates = add_processing_time(gold_rows(merged), PROCESSED_AT, run_time)
     upsert(Table.open(merged.sparkSession, gold_dir), updates, ["id"])
+
+
+def stale_rows(silver: DataFrame, gold: DataFrame) -> DataFrame:
+    """The ids for which Gold does not hold what a rebuild from Silver would give, and what would have to change."""
+    return _pending_changes(silver, gold).drop("old", "new")
+
+
+def catch_up_gold(spark: SparkSession, silver_dir: str, gold_dir: str, run_time: datetime | None = None) -> int:
+    """Correct the `stale_rows` of stored Gold, and return how many there were. Other rows keep their processing time.
+
+    This needs no record of what happened to Silver, so it also follows a stream, or a merge that stopped halfway.
+    """
+    gold = Table.open(spark, gold_dir)
+    finish_interrupted_merges(gold)
+    stored = gold.read()
+    require_record_names(stored)
+    with Snapshot(_pending_changes(read_layer(spark, silver_dir), stored)) as pending:
+        old, new = (pending.rows.where(F.isnotnull(side)).select(f"{side}.*") for side in ("old", "new"))
+        apply_changes(gold, as_changes(add_processing_time(new, PROCESSED_AT, run_time), removed=old), ["id"])
+    log.info("Gold: corrected %d stale rows", pending.measures["rows"])
+    return pending.measures["rows"]
+
+
+def _pending_changes(silver: DataFrame, gold: DataFrame) -> DataFrame:
+    rebuilt = gold_rows(silver)
+    return differences(gold, rebuilt, "id", rebuilt.columns)

@@ -99,6 +99,14 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select(*history.columns, (F.col(gold.PROCESSED_AT) == refresh_time).alias("refreshed"))
 
 
+def stale_gold_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the feed into stored Silver alone, and list the rows in which stored Gold has then fallen behind."""
+    table, gold_dir = _stored_silver(spark, data_dir), new_folder(spark, "gold")
+    gold.build_gold(spark, table.path, gold_dir)
+    silver.merge_feed(inputs.feed(spark, data_dir), table)
+    return gold.stale_rows(table.read(), Table.open(spark, gold_dir).read())
+
+
 def uncleaned_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the features from raw reports, where a missing reading raises no flag because it is not filled."""
     reports = inputs.reports(spark, data_dir)

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.functions.quality import CRITICAL_COLUMNS, is_valid, names_where
+from milepost.functions.quality import CRITICAL_COLUMNS, is_valid
 from milepost.operators.cleaning import (
     clean_strings,
     drop_null_critical,
@@ -18,6 +18,7 @@ from milepost.operators.cleaning import (
     flag_valid_range,
 )
 from milepost.operators.dedup import keep_first
+from milepost.operators.differences import differences
 from milepost.operators.features import add_month, add_processing_time
 from milepost.plans.counts import RowCounts
 from milepost.schema import FLAG, INT, MONTH, RECORD_COLUMNS, STREAMED_BRONZE_SCHEMA, TIME, record_schema_with
@@ -114,14 +115,11 @@ def read_merged(silver: Table) -> DataFrame:
 
 def change_log(silver: DataFrame, updates: DataFrame) -> DataFrame:
     """What storing `updates`, one per id, would insert into Silver or change in it. Mere resends give no row."""
-    old, new = (F.struct(*RECORD_COLUMNS).alias(side) for side in ("old", "new"))
-    changed = updates.select("id", new).join(silver.select("id", old), "id", "left").where("NOT (old <=> new)")
-    is_update = F.isnotnull("old")
-    differing = names_where({name: F.expr(f"NOT (old.`{name}` <=> new.`{name}`)") for name in RECORD_COLUMNS})
+    changed = differences(silver, updates, "id", RECORD_COLUMNS).where(F.isnotnull("new"))
     return changed.select(
         "id",
-        F.when(is_update, "update").otherwise("insert").alias("change_kind"),
-        F.when(is_update, differing).alias("changed_columns"),
+        "change_kind",
+        "changed_columns",
         F.col("old.severity").alias("old_severity"),
         F.col("new.severity").alias("new_severity"),
         F.col("old.start_time").alias("old_start_time"),

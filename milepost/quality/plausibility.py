@@ -1,18 +1,48 @@
-"""Values that pass or fail validation for the wrong reason: swapped coordinates, old weather and unsettled grades."""
+"""Values that pass or fail validation for the wrong reason, such as absurd readings and swapped coordinates."""
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.functions.geo import great_circle_miles
-from milepost.functions.quality import clean_code, is_graded, is_valid, rejection_reason
+from milepost.functions.quality import PLAUSIBLE_TEMPERATURE_F, clean_code, is_graded, is_valid, rejection_reason
 from milepost.functions.times import MINUTE, minutes_between
 from milepost.operators.dedup import keep_first
 from milepost.operators.joins import lookup_join
 from milepost.schema import SPOT
 from milepost.spatial.stations import located
 
+# Inclusive bounds of what can be measured on a road.
+PLAUSIBLE_RANGES = {
+    "distance_mi": (0, 500),
+    "temperature_f": PLAUSIBLE_TEMPERATURE_F,
+    "humidity_pct": (0, 100),
+    "visibility_mi": (0, 100),
+    "wind_speed_mph": (0, 200),
+}
+MAX_CLOSURE = timedelta(days=7)
+
+
+def implausible_values(silver: DataFrame) -> DataFrame:
+    """Per kind of value that is hard to believe, the accidents that have one and the least id as an example.
+
+    Validation looks at none of these, so they reach the reports and the models as they are.
+    """
+    findings = {f"{column}_out_of_range": ~F.col(column).between(*ends) for column, ends in PLAUSIBLE_RANGES.items()}
+    findings |= {
+        "starts_at_origin": F.expr("start_lat = 0 AND start_lng = 0"),
+        "ends_before_start": F.expr("end_time < start_time"),
+        "lasts_too_long": minutes_between("start_time", "end_time") > MAX_CLOSURE / MINUTE,
+    }
+
+    def summary(name: str, applies: Column) -> Column:
+        accidents, example = F.count_if(applies), F.min(F.when(applies, F.col("id")))
+        return F.struct(F.lit(name), accidents, F.try_divide(accidents, F.count("*")), example)
+
+    summaries = silver.agg(F.array(*(summary(*finding) for finding in findings.items())).alias("summaries"))
+    return summaries.select(F.inline("summaries")).toDF("finding", "accidents", "share", "example_id")
+
 
 def swapped_coordinates(records: DataFrame, stations: DataFrame, max_miles: float = 100) -> DataFrame:
     """Reports that Silver rejects for their start point, but that can be saved by exchanging latitude and longitude.

@@ -8,7 +8,8 @@ from milepost.plans.gold import gold_rows
 from milepost.quality import deliveries, imputation, losses, plausibility
 from milepost.quality.lateness import late_arrivals
 from milepost.quality.profile import profile_columns
-from milepost.schema import FLAGGED_READINGS, WEATHER_READINGS
+from milepost.quality.spellings import spelling_variants
+from milepost.schema import CITY, FLAGGED_READINGS, WEATHER_READINGS
 from milepost.sources import inputs
 from milepost.sources.tables import store_and_read
 from milepost.workspace import new_folder
@@ -52,6 +53,22 @@ def late_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_arrivals(inputs.feed(spark, data_dir))
 
 
+def id_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find ids that differ from another only in case or padding, and so count as accidents of their own."""
+    return spelling_variants(inputs.reports(spark, data_dir), "id")
+
+
+def city_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the spellings that split a city's accidents in the reports, each with the usual one."""
+    return spelling_variants(datasets.silver(spark, data_dir, *CITY), "city", within=["state"])
+
+
+def implausible_values_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the accidents that pass validation with readings, places or durations that are hard to believe."""
+    silver = datasets.silver(spark, data_dir, *CRITICAL_COLUMNS, "end_time", *plausibility.PLAUSIBLE_RANGES)
+    return plausibility.implausible_values(silver)
+
+
 def swapped_coordinate_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find rejected reports that can be saved by exchanging their latitude and longitude."""
     return plausibility.swapped_coordinates(inputs.reports(spark, data_dir), inputs.stations(spark, data_dir))

@@ -22,8 +22,12 @@ _MONTH_SHUFFLE_PARTITIONS = 1009
 MAX_DEALT_FILES = 1000
 _FILES_PER_TASK = 16
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-# Spark's default encoding of timestamps has no statistics, so filters on time could skip nothing.
-WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+WRITE_SETTINGS = {
+    # Spark's default encoding of timestamps has no statistics, so filters on time could skip nothing.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # With several row groups, a file of the target size can be read by several tasks, and is written in less memory.
+    "parquet.block.size": str(32 * MEGABYTE),
+}
 
 Partition = tuple[int | None, ...]
 

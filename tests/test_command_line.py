@@ -16,6 +16,8 @@ from tests.test_against_sql import STATEMENTS
 
 # These fit forests of their own, which the tests of the models cover.
 EXPERIMENTS = {"severity_balanced_forest", "severity_feature_sets"}
+# This one is empty for layers that were just built, and has a test of its own below.
+STALE_ROWS = "stale_gold_rows"
 
 
 def run(*arguments):
@@ -62,6 +64,19 @@ def test_from_raw_files_to_merged_layers(spark, tmp_path, feed_dir):
     assert len(data_files(tmp_path / "compacted")) == 1
 
 
+def test_gold_catches_up_with_a_streamed_silver(spark, tmp_path, feed_dir):
+    def stale(output):
+        run("report", STALE_ROWS, "--root", tmp_path, "--output", tmp_path / output)
+        return rows_of(spark.read.parquet(str(tmp_path / output)))
+
+    write_csv(tmp_path / "raw/a.csv", record("A-1"), record("A-2"))
+    run("daily", "--root", tmp_path, "--date", "2024-03-12", "--retries", 0)
+    run("stream", "silver_upsert", feed_dir, tmp_path / "silver", "--until-done", "--root", tmp_path)
+    assert stale("before") == [("A-1", "update", "severity"), ("A-3", "insert", None)]
+    run("catch-up", "--root", tmp_path)
+    assert stale("after") == []
+
+
 def test_the_daily_run_describes_its_stages(spark, tmp_path):
     write_csv(tmp_path / "raw/a.csv", record(), record())
     run("daily", "--root", tmp_path, "--date", "2024-03-12", "--retries", 0, "--output", tmp_path / "run")
@@ -73,7 +88,7 @@ def test_the_daily_run_describes_its_stages(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("name", sorted(catalogue.REPORTS.keys() - EXPERIMENTS))
+@pytest.mark.parametrize("name", sorted(catalogue.REPORTS.keys() - EXPERIMENTS - {STALE_ROWS}))
 def test_a_report_from_stored_layers(spark, awkward_dir, layers, tmp_path, name):
     tables = {"feed": "accident_feed", "stations": "weather_stations", "state-profiles": "state_profiles"}
     options = [f"--{option}={awkward_dir}/{table}.parquet" for option, table in tables.items()]

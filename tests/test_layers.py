@@ -9,7 +9,7 @@ from milepost.plans.bronze import backfill_bronze, bronze_table, store_bronze
 from milepost.plans.counts import RowCounts
 from milepost.plans.daily import Stage, run_daily, run_stages
 from milepost.plans.folders import Folders
-from milepost.plans.gold import build_gold, gold_rows, refresh_gold
+from milepost.plans.gold import build_gold, catch_up_gold, gold_rows, refresh_gold
 from milepost.plans.silver import build_silver, merge_feed, silver_columns, silver_rows, store_silver
 from milepost.schema import RECORD_SCHEMA, STANDARD_HEADER
 from milepost.sources import inputs
@@ -103,6 +103,20 @@ def test_refreshed_gold_equals_gold_rebuilt_from_merged_silver(spark, tmp_path,
     assert rows_of(Table.open(spark, folders.gold).read(), *rebuilt.columns) == rows_of(rebuilt)
 
 
+@pytest.mark.parametrize("by_month", [False, True])
+def test_catching_up_corrects_stale_gold_rows_and_no_others(spark, tmp_path, by_month):
+    folders, same = Folders.under(str(tmp_path)), record("same", distance_mi=NAN, state=None)
+    store_silver(records(spark, same, record("moved"), record("gone", start_time=at(days=90))), folders.silver)
+    build_gold(spark, folders.silver, folders.gold, run_time=at(1), by_month=by_month)
+    store_silver(records(spark, same, record("moved", start_time=APRIL), record("new")), folders.silver)
+
+    assert catch_up_gold(spark, folders.silver, folders.gold, run_time=at(2)) == 3
+    stored = rows_of(Table.open(spark, folders.gold).read(), "id", "month", "gold_processed_at")
+    assert stored == [("moved", 4, at(2)), ("new", 5, at(2)), ("same", 5, at(1))]
+    files = data_files(folders.gold)
+    assert catch_up_gold(spark, folders.silver, folders.gold) == 0 and data_files(folders.gold) == files
+
+
 def test_a_backfill_adds_each_unseen_record_once(spark, tmp_path):
     held = record(distance_mi=NAN, city=None)
     store_bronze(records(spark, held, held), str(tmp_path))

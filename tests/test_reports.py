@@ -6,6 +6,8 @@ from fractions import Fraction
 from milepost.plans.silver import silver_rows
 from milepost.quality.imputation import fill_from_stations, fill_with_medians
 from milepost.quality.lateness import late_arrivals
+from milepost.quality.plausibility import implausible_values
+from milepost.quality.spellings import spelling_variants
 from milepost.reports import conditions, durations, places, terms, trends
 from milepost.spatial import hotspots
 from tests.building import INFINITY, NAN, at, frame, message, messages, record, records
@@ -108,3 +110,23 @@ def test_only_messages_received_earlier_make_a_message_late(spark):
     arrivals = [(0, 0), (0, -500), (1, -60), (1, -60.5)]
     feed = messages(spark, *(message("a", received, start_time=at(start)) for received, start in arrivals))
     assert rows_of(late_arrivals(feed)) == [(date(2023, 5, 10), 4, 0, 1, 3630)]
+
+
+def test_the_commonest_spelling_in_a_state_is_the_usual_one(spark):
+    cities = {"ZN": ["Ashby", "Ashby", "ASHBY", "\tAshby", "Ashbury", "\t", ""], None: ["ashby", "Ashby", None]}
+    rows = records(spark, *(record(state=state, city=city) for state, names in cities.items() for city in names))
+    assert rows_of(spelling_variants(rows, "city", ["state"])) == [
+        ("ZN", "\tAshby", 1, "Ashby", 2),
+        ("ZN", "ASHBY", 1, "Ashby", 2),
+        (None, "ashby", 1, "Ashby", 1),
+    ]
+
+
+def test_bounds_and_nulls_are_plausible(spark):
+    rows = records(
+        spark,
+        record("a", wind_speed_mph=200.0, distance_mi=None, end_time=at(days=7)),
+        record("b", wind_speed_mph=999.0, end_time=at(days=7, microseconds=1)),
+    )
+    found = rows_of(implausible_values(rows).where("accidents > 0"))
+    assert found == [("lasts_too_long", 1, 0.5, "b"), ("wind_speed_mph_out_of_range", 1, 0.5, "b")]
