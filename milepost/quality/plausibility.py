@@ -13,7 +13,7 @@ from milepost.operators.joins import lookup_join
 from milepost.schema import SPOT
 from milepost.spatial.stations import located
 
-# Inclusive bounds of what can be measured on a road.
+# Inclusive bounds of what can be measured on a road. NaN lies outside them; null is no finding.
 PLAUSIBLE_RANGES = {
     "distance_mi": (0, 500),
     "temperature_f": PLAUSIBLE_TEMPERATURE_F,

@@ -1,7 +1,8 @@
 WITH findings AS (
     SELECT
         id,
-        distance_mi NOT BETWEEN 0 AND 500 AS distance_mi_out_of_range,
+        -- DuckDB may settle a comparison from Parquet statistics, which leave NaN out.
+        isnan(distance_mi) OR distance_mi NOT BETWEEN 0 AND 500 AS distance_mi_out_of_range,
         temperature_f NOT BETWEEN -50 AND 150 AS temperature_f_out_of_range,
         humidity_pct NOT BETWEEN 0 AND 100 AS humidity_pct_out_of_range,
         visibility_mi NOT BETWEEN 0 AND 100 AS visibility_mi_out_of_range,
