@@ -10,7 +10,7 @@ from milepost.plans.daily import describe_run, run_daily
 from milepost.plans.gold import build_gold, catch_up_gold, gold_rows, refresh_gold
 from milepost.plans.silver import build_silver, merge_feed, silver_rows
 from milepost.sources import compaction
-from milepost.sources.naming import read_layer
+from milepost.sources.layers import read_layer
 from milepost.sources.tables import Table
 from milepost.streaming.feed import read_feed
 from milepost.streaming.layers import start_bronze
@@ -19,6 +19,7 @@ from milepost.workspace import materialise
 
 def bronze(job: Context) -> None:
     """Replace Bronze by the records in the raw folder's CSV files."""
+    job.require_deliveries()
     folders, options = job.folders, job.options
     build_bronze(job.spark, folders.raw, folders.bronze, options.by_header, options.check_headers, options.file_mb)
 
@@ -41,6 +42,7 @@ def catch_up(job: Context) -> None:
 
 def daily(job: Context) -> None:
     """Rebuild Bronze, Silver and Gold, and on a Monday the severity model, retrying a stage that fails."""
+    job.require_deliveries()
     pause = timedelta(seconds=job.options.pause_seconds)
     results = run_daily(job.spark, job.options.date, job.folders, job.options.retries, pause)
     job.deliver(describe_run(job.spark, results, job.folders))

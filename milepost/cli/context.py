@@ -8,10 +8,13 @@ from functools import cached_property
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from milepost.files import FileSystem
 from milepost.ml.severity import load_model
 from milepost.plans.folders import Folders
 from milepost.sources import inputs
-from milepost.sources.naming import read_layer, with_header_names
+from milepost.sources.layers import read_layer
+from milepost.sources.naming import with_header_names
+from milepost.sources.raw_csv import CSV_SUFFIX
 from milepost.sources.tables import Table
 from milepost.streaming.runner import Runner
 
@@ -70,6 +73,11 @@ class Context:
             raise SystemExit(f"milepost: error: this needs --{option.replace('_', '-')}")
         return value
 
+    def require_deliveries(self) -> None:
+        """Stop a rebuild from a raw folder without CSV files, such as a wrong one, which would empty the layers."""
+        if not FileSystem(self.spark, self.folders.raw).has_match(f"{self.folders.raw}/*{CSV_SUFFIX}"):
+            raise FileNotFoundError(f"There are no CSV files in {self.folders.raw}")
+
     def runner(self, stream_name: str) -> Runner:
         return Runner(f"{self.folders.checkpoints}/{stream_name}", self.options.until_done, self.options.interval)
 

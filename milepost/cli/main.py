@@ -25,8 +25,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("milepost").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"milepost {options.command}").getOrCreate()
     job = Context(spark, options)
-    with temporary_workspace(spark), shuffles_sized_for(spark, *job.paths(*options.reads)):
-        options.run(job)
+    try:
+        with temporary_workspace(spark), shuffles_sized_for(spark, *job.paths(*options.reads)):
+            options.run(job)
+    except (FileExistsError, FileNotFoundError) as error:
+        raise SystemExit(f"milepost: error: {error}") from error
 
 
 def build_parser() -> ArgumentParser:

@@ -40,6 +40,9 @@ class FileSystem:
     def paths_matching(self, pattern: str) -> list[str]:
         return [status.getPath().toString() for status in self._hadoop.globStatus(self._path(pattern))]
 
+    def has_match(self, pattern: str) -> bool:
+        return bool(self._hadoop.globStatus(self._path(pattern)))
+
     def size(self, path: str) -> int:
         """The bytes in a file or below a folder; 0 if there is none."""
         return self._hadoop.getContentSummary(self._path(path)).getLength() if self.exists(path) else 0

@@ -15,7 +15,8 @@ from milepost.ml.dataset import FEATURES, SEED, is_complete, train_and_test
 from milepost.ml.fitting import fit_repeatably
 from milepost.ml.metrics import accuracy_by
 from milepost.schema import COLUMN_OF_HEADER_NAME, SEVERITIES
-from milepost.sources.naming import read_layer, with_record_names
+from milepost.sources.layers import read_layer
+from milepost.sources.naming import with_record_names
 
 log = logging.getLogger(__name__)
 

@@ -16,7 +16,7 @@ from milepost.plans.counts import RowCounts
 from milepost.plans.folders import Folders
 from milepost.plans.gold import build_gold
 from milepost.plans.silver import build_silver
-from milepost.sources.naming import read_layer
+from milepost.sources.layers import read_layer
 
 log = logging.getLogger(__name__)
 

@@ -8,7 +8,7 @@ from milepost.plans.gold import gold_rows
 from milepost.plans.silver import silver_columns, silver_rows
 from milepost.sources import inputs
 from milepost.sources.landing import lay_out_files
-from milepost.sources.naming import read_layer
+from milepost.sources.layers import read_layer
 from milepost.workspace import new_folder
 
 

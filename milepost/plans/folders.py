@@ -1,6 +1,9 @@
 """Where the layers are kept."""
 
-from dataclasses import dataclass, fields
+from dataclasses import asdict, dataclass, fields
+from itertools import permutations
+from pathlib import PurePosixPath
+from posixpath import abspath
 
 
 @dataclass(frozen=True)
@@ -14,6 +17,12 @@ class Folders:
     models: str
     checkpoints: str
 
+    def __post_init__(self) -> None:
+        """Refuse folders that lie in one another, since replacing a layer replaces everything in its folder."""
+        for (inner, inner_path), (outer, outer_path) in permutations(asdict(self).items(), 2):
+            if outer != "raw" and PurePosixPath(abspath(inner_path)).is_relative_to(abspath(outer_path)):
+                raise ValueError(f"The {inner} folder {inner_path} must not lie in the {outer} folder {outer_path}")
+
     @classmethod
     def under(cls, root: str, **elsewhere: str) -> "Folders":
         """One subfolder of `root` for each, except those given by name."""

@@ -17,8 +17,9 @@ from milepost.operators.features import (
     select_feature_columns,
 )
 from milepost.plans.counts import RowCounts
+from milepost.sources.layers import read_layer
 from milepost.sources.merge import apply_changes, as_changes, finish_interrupted_merges, upsert
-from milepost.sources.naming import read_layer, require_record_names
+from milepost.sources.naming import require_record_names
 from milepost.sources.tables import Table, write_even_files
 from milepost.workspace import Snapshot
 

@@ -22,8 +22,8 @@ from milepost.operators.differences import differences
 from milepost.operators.features import add_month, add_processing_time
 from milepost.plans.counts import RowCounts
 from milepost.schema import FLAG, INT, MONTH, RECORD_COLUMNS, STREAMED_BRONZE_SCHEMA, TIME, record_schema_with
+from milepost.sources.layers import read_layer
 from milepost.sources.merge import upsert
-from milepost.sources.naming import read_layer
 from milepost.sources.tables import Table
 
 log = logging.getLogger(__name__)

@@ -87,17 +87,25 @@ def apply_changes(table: Table, changes: DataFrame, keys: Sequence[str]) -> None
 def finish_interrupted_merges(table: Table) -> None:
     """Publish the journal of a merge that stopped after deciding its outcome. Earlier stops changed nothing."""
     files = FileSystem(table.spark, table.path)
-    for name in files.names_in(_journals_of(table)):
-        journal = f"{_journals_of(table)}/{name}"
-        if not files.exists(f"{journal}/{_READY}"):
-            continue
-        # An unpartitioned table that is whole needs no repair, and may have been rebuilt since.
-        if table.partition_by or not files.exists(f"{table.path}/_SUCCESS"):
+    for journal in _open_journals(table):
+        if is_half_merged(table):
             entries = table.spark.read.parquet(journal)
             _publish(table, entries, table.partitions_of(entries))
         _close(files, journal)
 
 
+def is_half_merged(table: Table) -> bool:
+    """Whether a merge has decided its outcome and may have published only part of it."""
+    # An unpartitioned table that is whole needs no repair, and may have been rebuilt since.
+    is_whole = not table.partition_by and FileSystem(table.spark, table.path).exists(f"{table.path}/_SUCCESS")
+    return not is_whole and bool(_open_journals(table))
+
+
+def _open_journals(table: Table) -> list[str]:
+    files, folder = FileSystem(table.spark, table.path), _journals_of(table)
+    return [f"{folder}/{name}" for name in files.names_in(folder) if files.exists(f"{folder}/{name}/{_READY}")]
+
+
 def _journals_of(table: Table) -> str:
     """Inside a partitioned table, so that a rebuild discards them; beside another, which is replaced folder and all."""
     return f"{table.path}/_journals" if table.partition_by else f"{table.path.rstrip('/')}_journals"

@@ -127,3 +127,17 @@ def test_a_missing_table_option_is_named(spark, layers):
 def test_a_result_never_replaces_existing_data(spark, layers):
     with pytest.raises(SystemExit, match="holds data already"):
         run("report", "top_streets", "--root", layers, "--output", layers / "gold")
+
+
+def test_a_missing_layer_is_named(spark, tmp_path):
+    with pytest.raises(SystemExit, match="no table at .*silver"):
+        run("gold", "--root", tmp_path)
+
+
+@pytest.mark.parametrize("command", ["bronze", "daily"])
+@pytest.mark.parametrize("raw", [".", "absent"])
+def test_a_raw_folder_without_deliveries_does_not_empty_the_layers(spark, layers, tmp_path, command, raw):
+    before = data_files(layers)
+    with pytest.raises(SystemExit, match="no CSV files"):
+        run(command, "--root", layers, "--raw", tmp_path / raw)
+    assert data_files(layers) == before

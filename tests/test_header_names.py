@@ -12,7 +12,8 @@ from milepost.plans.bronze import backfill_bronze
 from milepost.plans.gold import build_gold, gold_rows
 from milepost.plans.silver import merge_feed, silver_rows
 from milepost.schema import STANDARD_HEADER
-from milepost.sources.naming import read_layer, with_header_names, with_record_names
+from milepost.sources.layers import read_layer
+from milepost.sources.naming import with_header_names, with_record_names
 from milepost.sources.tables import Table
 from tests.building import data_files, message, messages, record, records
 from tests.comparing import rows_of

@@ -163,3 +163,13 @@ def test_no_stage_starts_after_one_that_keeps_failing():
     with pytest.raises(OSError):
         run_stages(flaky_stages(started, failures=3), pause=timedelta(0))
     assert started == ["first", "flaky", "flaky", "flaky"]
+
+
+@pytest.mark.parametrize("elsewhere", [{"bronze": "data"}, {"gold": "./data/silver/"}, {"raw": "data/bronze/raw"}])
+def test_no_folder_may_lie_in_that_of_a_layer(elsewhere):
+    with pytest.raises(ValueError, match="must not lie in"):
+        Folders.under("data", **elsewhere)
+
+
+def test_folders_may_have_similar_names_or_lie_beside_the_raw_files():
+    assert Folders.under("s3a://data", raw="s3a://data", gold="s3a://data/silver-2").silver == "s3a://data/silver"

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from milepost.schema import MONTH
 from milepost.sources.compaction import CompactionReport, compact
+from milepost.sources.layers import read_layer
 from milepost.sources.merge import upsert
 from milepost.sources.tables import MEGABYTE, Table, write_even_files
 from tests.building import data_files, frame
@@ -107,10 +108,13 @@ def test_a_merge_that_dies_while_replacing_a_month_loses_no_row(table, monkeypat
         patch.setattr(Table, "replace_partitions", die_with_the_month_gone)
         merge(table, ("a", 2, 2023, 1))
     assert rows_of(table.read()) == STORED[2:]
+    with pytest.raises(RuntimeError, match="has not finished"):
+        read_layer(table.spark, table.path)
 
     merge(table, ("a", 3, 2023, 1))
     merge(table, ("d", 2, 2024, 1))
     assert rows_of(table.read(), "id", "version") == [("a", 3), ("b", 1), ("c", 1), ("d", 2), ("e", 1)]
+    assert read_layer(table.spark, table.path).count() == 5
 
 
 @pytest.mark.parametrize("partition_by", [MONTH, ()])
