@@ -9,19 +9,11 @@ from tests.building import write_inputs
 
 pytest.register_assert_rewrite("tests.comparing")
 
-# The tests run thousands of tiny jobs, whose time goes into compiling code and not into running it.
-QUICK_TO_COMPILE = {
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-    "spark.sql.codegen.cache.maxEntries": "5000",
-    "spark.sql.artifact.isolation.enabled": "false",
-}
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = (
         SparkSession.builder.master("local[*]")
-        .config(map=QUICK_TO_COMPILE)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
