@@ -12,6 +12,8 @@ from milepost.session import overriding
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _CURRENT_WORKSPACE = "milepost.workspace"
+# Nothing reads a snapshot's shuffles once it is written. Without this they stay until the next garbage collection.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -62,7 +64,8 @@ class Snapshot:
         self._folder = _own_folder(spark, "snapshot")
         observation = Observation()
         aggregates = [value.alias(name) for name, value in {"rows": F.count("*"), **measures}.items()]
-        df.observe(observation, *aggregates).write.parquet(self._folder.path)
+        with overriding(spark, _RELEASE_SHUFFLES):
+            df.observe(observation, *aggregates).write.parquet(self._folder.path)
         self.measures = observation.get
         self.rows = spark.read.schema(df.schema).parquet(self._folder.path)
 
