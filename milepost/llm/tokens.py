@@ -48,7 +48,7 @@ class TextEncoder:
         """The ids of all the texts in a row, and the bounds of each text's."""
         fragments, text_bounds = _fragments(texts, self._cuts)
         encoded = pc.dictionary_encode(fragments)
-        packed = self._packed_ids(encoded.dictionary.to_pylist())
+        packed = self._packed_ids(encoded.dictionary.to_numpy(zero_copy_only=False).tolist())
         bounds, numbers = bounds_of(list(map(len, packed))) // 4, encoded.indices.to_numpy().astype(np.intp)
         lengths = np.diff(bounds)[numbers]
         ids = np.frombuffer(b"".join(packed), np.int32)[ranges(bounds[numbers], lengths)]

@@ -21,8 +21,11 @@ from milepost.workspace import Snapshot
 
 _SENTENCE_ENDS = [ord(mark) for mark in "\n.!?。！？"]
 _VERDICT = "score double, n_sentences int, offending array<struct<start: int, end: int, score: double>>"
-# Where fitting starts: the log-odds of a sentence without cue words, and the weight of a cue word.
-_FIRST_BIAS, _FIRST_WEIGHT = -8.0, 4.0
+_BAGS = "digest long, toxic boolean, n_sentences long, sentences array<int>, cues array<int>, before array<long>"
+# Fitting starts from these log-odds for a sentence without cue words.
+_FIRST_BIAS = -10.0
+# The log-odds that a word is toxic before anything is known of it: about one in 20,000.
+_CUE_ODDS = -10.0
 
 
 @dataclass(frozen=True)
@@ -31,7 +34,7 @@ class Training:
 
     At most `max_documents` labelled documents are used, chosen by a hash of their id. Spark counts their words and
     picks as cues the `max_cues` that most clearly go with toxic documents. Only the places of those cues are
-    fetched. `penalty` is the log-likelihood that each unit of a cue's weight has to earn.
+    fetched. `penalty` is the log-likelihood that a cue has to earn for each unit that its weight strays from its prior.
     """
 
     max_documents: int = 30_000
@@ -111,7 +114,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     """Learn from the documents that have a row in `labels`, with `doc_id` and `toxic` as 0 or 1.
 
     Labels with a null in either are ignored. Copies of a text count once, and as toxic if any is labelled so.
-    Without any labelled document, the model calls everything clean.
+    Without any toxic document, the model calls everything clean.
     """
     known = labels.select(F.col("doc_id").cast("long"), (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
     by_id = known.groupBy("doc_id").agg(F.bool_or("toxic").alias("toxic"))
@@ -119,9 +122,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     examples = texts_of(docs).join(F.broadcast(chosen), "doc_id").groupBy("text").agg(F.bool_or("toxic").alias("toxic"))
     with Snapshot(examples, toxic=F.count_if("toxic")) as stored:
         n_toxic = stored.measures["toxic"]
+        if not n_toxic:
+            return ToxicityModel(np.empty(0, np.int64), np.empty(0), bias=-np.inf, leak=-np.inf)
         cues = _cue_words(stored.rows, n_toxic, stored.measures["rows"] - n_toxic, training.max_cues)
-        columns = "digest long, toxic boolean, n_sentences long, sentences array<int>, cues array<int>"
-        bags = map_blocks(stored.rows.withColumn("digest", F.xxhash64("text")), partial(_bags, cues=cues), columns)
+        bags = map_blocks(stored.rows.withColumn("digest", F.xxhash64("text")), partial(_bags, cues=cues), _BAGS)
         return _maximise_likelihood(bags.toArrow().sort_by("digest"), cues, training)
 
 
@@ -139,25 +143,26 @@ def _cue_words(examples: DataFrame, n_toxic: int, n_clean: int, limit: int) -> n
 
     counted = map_blocks(examples, count_block, "word long, toxic long, clean long")
     counts = counted.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    toxic_share, clean_share = F.col("toxic") / max(n_toxic, 1), F.col("clean") / max(n_clean, 1)
+    toxic_share, clean_share = F.col("toxic") / n_toxic, F.col("clean") / max(n_clean, 1)
     evidence = (toxic_share - clean_share) / F.sqrt(F.col("toxic") + F.col("clean"))
     best = counts.where((F.col("toxic") >= 2) & (toxic_share >= 2 * clean_share)).orderBy(evidence.desc(), "word")
     return np.sort(best.limit(limit).toArrow()["word"].to_numpy())
 
 
 def _bags(block: pa.RecordBatch, cues: np.ndarray) -> Columns:
-    """Each document as its number of sentences, and for each cue in it the number of the cue and of its sentence."""
+    """Each document as its number of sentences, and for each cue in it the sentence and the word before it."""
     sentences = Sentences.of(block["text"])
     found, numbers = find_sorted(cues, sentences.words)
     first_sentences = np.searchsorted(sentences.texts, np.arange(len(block) + 1))
     holders = sentences.word_sentences[found]
-    bounds = np.searchsorted(holders, first_sentences)
+    bounds, earlier = np.searchsorted(holders, first_sentences), np.roll(sentences.words, 1)
     return {
         "digest": block["digest"],
         "toxic": block["toxic"],
         "n_sentences": np.diff(first_sentences),
         "sentences": as_lists(holders - first_sentences[sentences.texts[holders]], bounds),
         "cues": as_lists(numbers, bounds),
+        "before": as_lists(np.where(np.diff(sentences.word_sentences, prepend=-1), 0, earlier)[found], bounds),
     }
 
 
@@ -166,8 +171,33 @@ def _hazard(odds: np.ndarray | float) -> np.ndarray:
     return np.logaddexp(0, odds)
 
 
+def _chances_of_being_toxic(bags: pa.Table, n_cues: int) -> np.ndarray:
+    """For each cue, by the likelihood ratio of how it divides between toxic and clean documents.
+
+    Near copies of one toxic document repeat its harmless words after the same words, so a cue counts in no more
+    toxic documents than it has different words before it.
+    """
+    toxic, (cues, bounds) = bags["toxic"].to_numpy(), from_lists(bags["cues"])
+    documents = np.repeat(np.arange(len(bags)), np.diff(bounds))
+
+    def count_distinct(values: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        return np.bincount(np.unique(np.stack([cues[rows], values[rows]]), axis=1)[0], minlength=n_cues)
+
+    is_toxic = toxic[documents]
+    in_toxic = np.minimum(count_distinct(documents, is_toxic), count_distinct(from_lists(bags["before"])[0], is_toxic))
+    in_clean = count_distinct(documents, ~is_toxic)
+    usual, own = (toxic.sum() + 0.5) / (len(toxic) + 1), (in_toxic + 0.5) / (in_toxic + in_clean + 1)
+    evidence = in_toxic * np.log(own / usual) + in_clean * np.log((1 - own) / (1 - usual))
+    return np.where(own > 0.5, np.exp(-_hazard(-_CUE_ODDS - evidence)), 0)
+
+
 def _maximise_likelihood(bags: pa.Table, cues: np.ndarray, training: Training) -> ToxicityModel:
-    """Fit by Adam, with weights that are never negative: no word makes a sentence less toxic."""
+    """Fit by Adam, with weights that are never negative: no word makes a sentence less toxic.
+
+    The penalty draws a doubtful cue's weight to 0, and a clear one's to even odds. Otherwise an insult that is only
+    ever seen beside other insults would have nothing left to explain, and would be forgotten.
+    """
+    prior = -_FIRST_BIAS * _chances_of_being_toxic(bags, len(cues))
     toxic = bags["toxic"].to_numpy()
     cue_numbers, bounds = from_lists(bags["cues"])
     cue_documents = np.repeat(np.arange(len(bags)), np.diff(bounds))
@@ -182,10 +212,10 @@ def _maximise_likelihood(bags: pa.Table, cues: np.ndarray, training: Training) -
         by_sentence = by_document[documents] * -np.expm1(-hazards)
         by_bias = by_sentence.sum() - (by_document * n_plain).sum() * np.expm1(-_hazard(bias))
         by_leak = -by_document.sum() * np.expm1(-_hazard(leak))
-        by_weight = np.bincount(cue_numbers, by_sentence[cue_sentences], len(cues)) + training.penalty
-        return np.concatenate([[by_bias, by_leak], by_weight])
+        by_weight = np.bincount(cue_numbers, by_sentence[cue_sentences], len(cues))
+        return np.concatenate([[by_bias, by_leak], by_weight + training.penalty * np.sign(weights - prior)])
 
-    values = np.concatenate([[_FIRST_BIAS, _FIRST_BIAS], np.full(len(cues), _FIRST_WEIGHT)])
+    values = np.concatenate([[_FIRST_BIAS, _FIRST_BIAS], np.maximum(prior, -_FIRST_BIAS / 2)])
     mean, square = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, training.steps + 1):
         slope = gradient(values[0], values[1], values[2:])
