@@ -47,14 +47,14 @@ def text_function(work: Callable[[pa.Array], Columns], columns: str) -> Callable
     return F.arrow_udf(run, schema)
 
 
-def text_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_blocks(batches: Iterable[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows in _block_rows(batch["text"]):
+        for rows in _block_rows(batch["text"], size):
             yield batch[rows]
 
 
-def _block_rows(texts: pa.Array) -> Iterator[slice]:
-    block = bounds_of(pc.binary_length(texts).to_numpy() + 1)[:-1] // BLOCK_BYTES
+def _block_rows(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[slice]:
+    block = bounds_of(pc.binary_length(texts).to_numpy() + 1)[:-1] // size
     edges = np.flatnonzero(np.diff(block, prepend=-1, append=-1)).tolist()
     return map(slice, edges, edges[1:])
 

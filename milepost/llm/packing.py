@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from milepost.llm.blocks import Columns, as_lists, bounds_of, map_batches, text_blocks
 from milepost.llm.corpus import texts_of
-from milepost.llm.tokens import TextEncoder
+from milepost.llm.tokens import ENCODING_BLOCK_BYTES, TextEncoder
 
 _SEQUENCES = "ids array<int>, pieces array<struct<doc_id: long, piece: int, start: long, length: long, offset: long>>"
 _TOKENS_PER_BATCH = 1 << 19
@@ -41,7 +41,6 @@ class OpenBins:
 
     def place(self, item: object, size: int) -> list[list]:
         """Put an item in its bin, and return the contents of the bins that this closes."""
-        closed = []
         if self._bitset >> size:
             free = self._least_free(size)
             contents = self._take(free)
@@ -50,12 +49,10 @@ class OpenBins:
         contents.append(item)
         if free == size:
             return [contents]
-        if self._count == self._limit:
-            closed.append(self._take(self._least_free(0)))
         self._by_free[free - size].append(contents)
         self._bitset |= 1 << (free - size)
         self._count += 1
-        return closed
+        return [self._take(self._least_free(0))] if self._count > self._limit else []
 
     def close_all(self) -> list[list]:
         return [self._take(self._least_free(0)) for _ in range(self._count)]
@@ -94,7 +91,7 @@ def _pack_partition(
 ) -> Iterator[Columns]:
     def closed_sequences() -> Iterator[list[Piece]]:
         bins = OpenBins(length, open_sequences)
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, ENCODING_BLOCK_BYTES):
             for piece in _pieces(block, encoder, length):
                 yield from bins.place(piece, len(piece.ids))
         yield from bins.close_all()

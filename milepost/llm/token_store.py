@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from milepost.llm.blocks import Columns, as_lists, map_batches, text_blocks
 from milepost.llm.corpus import texts_of
-from milepost.llm.tokens import TextEncoder
+from milepost.llm.tokens import ENCODING_BLOCK_BYTES, TextEncoder
 from milepost.operators.joins import lookup_join
 
 _ENCODED = "doc_id long, start_in_shard long, n_tokens long, ids array<int>"
@@ -76,7 +76,7 @@ def _stored_rows(spark: SparkSession, path: str) -> DataFrame:
 
 def _encode_shard(batches: Iterator[pa.RecordBatch], encoder: TextEncoder) -> Iterator[Columns]:
     written = 0
-    for block in text_blocks(batches):
+    for block in text_blocks(batches, ENCODING_BLOCK_BYTES):
         ids, bounds = encoder.encode(block["text"])
         yield {
             "doc_id": block["doc_id"],

@@ -1,12 +1,13 @@
 """Token ids for blocks of texts, from a file of the `tokenizers` library.
 
 Most of a corpus is the same words over and over. Texts are therefore cut where no token can span the cut, the
-library encodes each distinct fragment once, and a bounded memo supplies the repeats. The ids are those of encoding
-each text whole.
+library encodes each distinct fragment once, and a bounded memo supplies the repeats. A fragment that is one plain
+word goes straight to the tokenizer's model. The ids are those of encoding each text whole.
 """
 
 import os
-from itertools import islice, product
+import re
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -15,14 +16,17 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from milepost.llm.blocks import bounds_of, ranges, utf8_of
+from milepost.llm.blocks import as_lists, bounds_of, from_lists, ranges, utf8_of
 
-# About 80 MB in each Python worker.
-_MEMO_FRAGMENTS = 500_000
-_MEMO_FRAGMENT_BYTES = 32
-_FRAGMENTS_PER_CALL = 2048
+# Every block costs one pass over the memo, so blocks are larger here than for other work.
+ENCODING_BLOCK_BYTES = 4 << 20
+_MEMO_BYTES = 64 << 20
+_MEMO_COLUMNS = pa.schema({"fragment": pa.binary(), "ids": pa.list_(pa.int32())})
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x250), *range(0x388, 0x460)])))
+# Latin, Greek or Cyrillic letters, perhaps after a space.
+_PLAIN_WORD = re.compile(f" ?[{_PLAIN_LETTERS}]+")
 # Every three of these in a row make the text on which a tokenizer has to show that cuts do not change its ids.
-_PROBE_PARTS = ("the", "A", "é", "7", ".", ",", "'s", " ", "  ", "\n", " ", "́", "中")
+_PROBE_PARTS = ("the", "A", "é", "7", ".", ",", "'s", " ", "  ", "\n", "\N{NBSP}", "\N{COMBINING ACUTE ACCENT}", "中")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -33,88 +37,108 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class TextEncoder:
     """Encodes texts in tasks, each followed by `end_id`. The file is read once and sent to the executors.
 
-    No special token is added, and the spelling of one in a text is ordinary text. A tokenizer whose tokens can span
-    a cut, or that adds a space to what it is given, is found out by a probe and gets whole texts instead.
+    No special token is added, and the spelling of one in a text is ordinary text. A tokenizer for which fragments
+    would give other ids, such as one that adds a space to what it is given, is found out by a probe and gets whole
+    texts instead.
     """
 
     def __init__(self, spark: SparkSession, path: str, end_id: int):
         definition = Path(path).read_text(encoding="utf-8")
         self._end_id = end_id
-        self._cuts = _tolerates_cuts(_load(definition))
+        self._cuts = _FragmentTokenizer(definition).tolerates_cuts()
         # A worker keeps a broadcast value from task to task, and with it the tokenizer and the memo put into it.
-        self._state = spark.sparkContext.broadcast({"definition": definition, "memo": {}})
+        self._state = spark.sparkContext.broadcast({"definition": definition})
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts in a row, and the bounds of each text's."""
         fragments, text_bounds = _fragments(texts, self._cuts)
         encoded = pc.dictionary_encode(fragments)
-        packed = self._packed_ids(encoded.dictionary.to_numpy(zero_copy_only=False).tolist())
-        bounds, numbers = bounds_of(list(map(len, packed))) // 4, encoded.indices.to_numpy().astype(np.intp)
-        lengths = np.diff(bounds)[numbers]
-        ids = np.frombuffer(b"".join(packed), np.int32)[ranges(bounds[numbers], lengths)]
-        id_bounds = bounds_of(lengths)[text_bounds]
-        return np.insert(ids, id_bounds[1:], self._end_id), id_bounds + np.arange(len(id_bounds))
-
-    def _packed_ids(self, fragments: list[bytes]) -> list[bytes]:
+        values, starts, lengths = self._ids_of(encoded.dictionary)
+        numbers = encoded.indices.to_numpy().astype(np.intp)
+        starts, lengths = starts[numbers], lengths[numbers]
+        bounds = bounds_of(lengths)[text_bounds]
+        return np.insert(values[ranges(starts, lengths)], bounds[1:], self._end_id), bounds + np.arange(len(bounds))
+
+    def _ids_of(self, fragments: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids, and for each of the distinct fragments the start and the length of its own among them."""
         state = self._state.value
-        if "tokenizer" not in state:
-            state["tokenizer"] = _load(state["definition"])
-        if len(state["memo"]) > _MEMO_FRAGMENTS:
-            # Frequent fragments turn up early, so the older half is the one worth keeping.
-            state["memo"] = dict(islice(state["memo"].items(), _MEMO_FRAGMENTS // 2))
-        memo = state["memo"]
-        packed = list(map(memo.get, fragments))
-        missing = [number for number, ids in enumerate(packed) if ids is None]
-        for first in range(0, len(missing), _FRAGMENTS_PER_CALL):
-            numbers = missing[first : first + _FRAGMENTS_PER_CALL]
-            for number, ids in zip(numbers, _encode_apart(state["tokenizer"], [fragments[n] for n in numbers])):
-                packed[number] = ids
-                if len(fragments[number]) <= _MEMO_FRAGMENT_BYTES:
-                    memo[fragments[number]] = ids
-        return packed
-
-
-def _load(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-def _encode_apart(tokenizer: Tokenizer, fragments: list[bytes]) -> list[bytes]:
-    """The ids of each fragment on its own, as packed 32-bit integers."""
-    parts = [fragment.decode(errors="replace") for fragment in fragments]
-    encoding = tokenizer.encode(parts, is_pretokenized=True, add_special_tokens=False)
-    ids = np.array(encoding.ids, np.int32).tobytes()
-    bounds = (4 * np.searchsorted(encoding.word_ids, np.arange(len(parts) + 1))).tolist()
-    return [ids[start:end] for start, end in zip(bounds, bounds[1:])]
+        if "memo" not in state:
+            state.update(tokenizer=_FragmentTokenizer(state["definition"]), memo=_MEMO_COLUMNS.empty_table())
+        memo, tokenizer = state["memo"], state["tokenizer"]
+        places = pc.index_in(memo["fragment"], value_set=fragments)
+        known = places.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(fragments)), known)
+
+        encode = tokenizer.fragment_ids if self._cuts else tokenizer.text_ids
+        new, ids, bounds = fragments.take(unknown), [], [0]
+        for fragment in new.to_numpy(zero_copy_only=False):
+            ids += encode(fragment.decode(errors="replace"))
+            bounds.append(len(ids))
+        learned = pa.table([new, as_lists(np.array(ids, np.int32), bounds)], _MEMO_COLUMNS.names)
+
+        values, bounds = from_lists(pa.concat_tables([memo.filter(places.is_valid()), learned])["ids"])
+        state["memo"] = _within_bound(pa.concat_tables([memo, learned]))
+        rows = np.empty(len(fragments), np.intp)
+        rows[np.concatenate([known, unknown])] = np.arange(len(fragments))
+        return values, bounds[rows], np.diff(bounds)[rows]
+
+
+def _within_bound(memo: pa.Table) -> pa.Table:
+    """Frequent fragments turn up early, so of a full memo the older half is the one worth keeping."""
+    while memo.nbytes > _MEMO_BYTES:
+        batches = memo.to_batches()
+        memo = pa.Table.from_batches(batches[: len(batches) // 2], memo.schema)
+    return memo
+
+
+class _FragmentTokenizer:
+    def __init__(self, definition: str):
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
+        self._spellings = {ord(character): self._as_the_model_sees(character) for character in f" {_PLAIN_LETTERS}"}
+
+    def text_ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def fragment_ids(self, fragment: str) -> list[int]:
+        """Normalising and splitting take most of the library's time, and for a plain word only respell its letters."""
+        if _PLAIN_WORD.fullmatch(fragment):
+            return [token.id for token in self._model.tokenize(fragment.translate(self._spellings))]
+        return self.text_ids(fragment)
+
+    def tolerates_cuts(self) -> bool:
+        added = [f"a {token.content} a" for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = "".join([*added, _PLAIN_LETTERS, *map("".join, product(_PROBE_PARTS, repeat=3))])
+        fragments = _fragments(pa.array([probe]), cuts=True)[0].to_pylist()
+        return [id_ for fragment in fragments for id_ in self.fragment_ids(fragment.decode())] == self.text_ids(probe)
+
+    def _as_the_model_sees(self, text: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer is not None else text
+        return "".join(part for part, _ in splitter.pre_tokenize_str(text)) if splitter is not None else text
 
 
 def _fragments(texts: pa.Array, cuts: bool) -> tuple[pa.Array, np.ndarray]:
     """The fragments of the texts, and the bounds of each text's.
 
-    Cuts lie between a visible character and a space or line break, and between a letter from A to Z and a full stop
-    or comma. Visible here are printable ASCII and U+00C0 to U+07FF, where no character is white space.
+    Cuts lie between a visible character and a space or line break, after a single line break, and between a letter
+    from A to Z and a full stop or comma. Visible here are printable ASCII and U+00C0 to U+07FF, where no character
+    is white space.
     """
     encoded = utf8_of(texts)
     data, text_starts = np.frombuffer(b"".join(encoded), np.uint8), bounds_of(list(map(len, encoded)))
     is_start = np.zeros(len(data) + 1, bool)
     if cuts:
-        before, after = data[:-1], data[1:]
-        visible = (before > 0x20) & (before < 0x7F)
-        visible[1:] |= (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
-        letter = ((before | 0x20) >= ord("a")) & ((before | 0x20) <= ord("z"))
-        is_start[1:-1] = visible & ((after == ord(" ")) | (after == ord("\n")))
-        is_start[1:-1] |= letter & ((after == ord(".")) | (after == ord(",")))
+        letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+        visible, line_break = (data > 0x20) & (data < 0x7F), data == ord("\n")
+        visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+        is_start[1:-1] = visible[:-1] & (line_break | (data == ord(" ")))[1:]
+        is_start[2:-1] |= visible[:-2] & line_break[1:-1] & letter[2:]
+        is_start[1:-1] |= letter[:-1] & ((data == ord(".")) | (data == ord(",")))[1:]
     is_start[text_starts] = True
-    starts = np.flatnonzero(is_start).astype(np.int64)
-    buffers = [None, pa.py_buffer(starts), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, buffers), np.searchsorted(starts, text_starts)
-
-
-def _tolerates_cuts(tokenizer: Tokenizer) -> bool:
-    added = [f"a {token.content} a" for token in tokenizer.get_added_tokens_decoder().values()]
-    probe = "".join([*added, *map("".join, product(_PROBE_PARTS, repeat=3))])
-    apart = b"".join(_encode_apart(tokenizer, _fragments(pa.array([probe]), cuts=True)[0].to_pylist()))
-    return np.frombuffer(apart, np.int32).tolist() == tokenizer.encode(probe, add_special_tokens=False).ids
+    starts = np.flatnonzero(is_start)
+    buffers = [None, pa.py_buffer(starts.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(starts) - 1, buffers), np.searchsorted(starts, text_starts)
