@@ -1,8 +1,8 @@
 """Toxicity by multiple-instance learning: labels are known for documents, and scores are learned for sentences.
 
-A sentence's score is a logistic function of its words. A document is clean only if each of its sentences is, so its
-score is their noisy-or, 1 - (1 - leak) * product of (1 - sentence score). The leak stands for toxic documents that
-no word explains; without it they would raise the score of every sentence, and with that of every long document.
+A sentence's score is a logistic function of the weights of its words, shifted to be 0 without any. A document is clean
+only if each of its sentences is, so its score is their noisy-or, 1 - (1 - leak) * product of (1 - sentence score).
+The leak stands for toxic documents that no word explains. Length alone therefore makes no document toxic.
 """
 
 from dataclasses import dataclass
@@ -21,9 +21,10 @@ from milepost.workspace import Snapshot
 
 _SENTENCE_ENDS = [ord(mark) for mark in "\n.!?。！？"]
 _VERDICT = "score double, n_sentences int, offending array<struct<start: int, end: int, score: double>>"
-_BAGS = "digest long, toxic boolean, n_sentences long, sentences array<int>, cues array<int>, before array<long>"
-# Fitting starts from these log-odds for a sentence without cue words.
-_FIRST_BIAS = -10.0
+_BAGS = "digest long, toxic boolean, sentences array<int>, cues array<int>, before array<long>"
+# The weight at which a sentence is as likely toxic as not. A clearly toxic word is expected just below it, so that it
+# takes two of them to condemn a document unless the labels show that one is enough.
+_EVEN_WEIGHT, _CLEAR_WEIGHT = 8.0, 7.7
 # The log-odds that a word is toxic before anything is known of it: about one in 20,000.
 _CUE_ODDS = -10.0
 
@@ -34,12 +35,12 @@ class Training:
 
     At most `max_documents` labelled documents are used, chosen by a hash of their id. Spark counts their words and
     picks as cues the `max_cues` that most clearly go with toxic documents. Only the places of those cues are
-    fetched. `penalty` is the log-likelihood that a cue has to earn for each unit that its weight strays from its prior.
+    fetched. `penalty` is the log-likelihood that a weight has to earn for each unit that it strays from its prior.
     """
 
     max_documents: int = 30_000
     max_cues: int = 4096
-    penalty: float = 0.5
+    penalty: float = 0.3
     steps: int = 300
 
 
@@ -67,18 +68,17 @@ class Sentences(NamedTuple):
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted hashes of the cue words with their weights; `bias` and `leak` are log-odds."""
+    """The sorted hashes of the cue words with their weights, and the log-odds of the leak."""
 
     cues: np.ndarray
     weights: np.ndarray
-    bias: float
     leak: float
 
     def judge(self, texts: pa.Array, threshold: float) -> Columns:
         sentences = Sentences.of(texts)
         found, cues = find_sorted(self.cues, sentences.words)
-        odds = self.bias + np.bincount(sentences.word_sentences[found], self.weights[cues], len(sentences.texts))
-        hazards = _hazard(odds)
+        weights = np.bincount(sentences.word_sentences[found], self.weights[cues], len(sentences.texts))
+        hazards = _sentence_hazard(weights)
         scores = -np.expm1(-_hazard(self.leak) - np.bincount(sentences.texts, hazards, len(texts)))
 
         own_scores, worst = -np.expm1(-hazards), np.zeros(len(texts))
@@ -123,7 +123,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     with Snapshot(examples, toxic=F.count_if("toxic")) as stored:
         n_toxic = stored.measures["toxic"]
         if not n_toxic:
-            return ToxicityModel(np.empty(0, np.int64), np.empty(0), bias=-np.inf, leak=-np.inf)
+            return ToxicityModel(np.empty(0, np.int64), np.empty(0), leak=-np.inf)
         cues = _cue_words(stored.rows, n_toxic, stored.measures["rows"] - n_toxic, training.max_cues)
         bags = map_blocks(stored.rows.withColumn("digest", F.xxhash64("text")), partial(_bags, cues=cues), _BAGS)
         return _maximise_likelihood(bags.toArrow().sort_by("digest"), cues, training)
@@ -150,7 +150,7 @@ def _cue_words(examples: DataFrame, n_toxic: int, n_clean: int, limit: int) -> n
 
 
 def _bags(block: pa.RecordBatch, cues: np.ndarray) -> Columns:
-    """Each document as its number of sentences, and for each cue in it the sentence and the word before it."""
+    """For each cue in each document: its sentence, its number and the word before it."""
     sentences = Sentences.of(block["text"])
     found, numbers = find_sorted(cues, sentences.words)
     first_sentences = np.searchsorted(sentences.texts, np.arange(len(block) + 1))
@@ -159,7 +159,6 @@ def _bags(block: pa.RecordBatch, cues: np.ndarray) -> Columns:
     return {
         "digest": block["digest"],
         "toxic": block["toxic"],
-        "n_sentences": np.diff(first_sentences),
         "sentences": as_lists(holders - first_sentences[sentences.texts[holders]], bounds),
         "cues": as_lists(numbers, bounds),
         "before": as_lists(np.where(np.diff(sentences.word_sentences, prepend=-1), 0, earlier)[found], bounds),
@@ -171,6 +170,14 @@ def _hazard(odds: np.ndarray | float) -> np.ndarray:
     return np.logaddexp(0, odds)
 
 
+def _sentence_hazard(weights: np.ndarray) -> np.ndarray:
+    return _hazard(weights - _EVEN_WEIGHT) - _hazard(-_EVEN_WEIGHT)
+
+
+def _logistic(odds: np.ndarray | float) -> np.ndarray:
+    return np.exp(-_hazard(-odds))
+
+
 def _chances_of_being_toxic(bags: pa.Table, n_cues: int) -> np.ndarray:
     """For each cue, by the likelihood ratio of how it divides between toxic and clean documents.
 
@@ -188,40 +195,37 @@ def _chances_of_being_toxic(bags: pa.Table, n_cues: int) -> np.ndarray:
     in_clean = count_distinct(documents, ~is_toxic)
     usual, own = (toxic.sum() + 0.5) / (len(toxic) + 1), (in_toxic + 0.5) / (in_toxic + in_clean + 1)
     evidence = in_toxic * np.log(own / usual) + in_clean * np.log((1 - own) / (1 - usual))
-    return np.where(own > 0.5, np.exp(-_hazard(-_CUE_ODDS - evidence)), 0)
+    return np.where(own > 0.5, _logistic(_CUE_ODDS + evidence), 0)
 
 
 def _maximise_likelihood(bags: pa.Table, cues: np.ndarray, training: Training) -> ToxicityModel:
     """Fit by Adam, with weights that are never negative: no word makes a sentence less toxic.
 
-    The penalty draws a doubtful cue's weight to 0, and a clear one's to even odds. Otherwise an insult that is only
+    The penalty draws a doubtful cue's weight to 0, and a clear one's to a high one. Otherwise an insult that is only
     ever seen beside other insults would have nothing left to explain, and would be forgotten.
     """
-    prior = -_FIRST_BIAS * _chances_of_being_toxic(bags, len(cues))
+    prior = _CLEAR_WEIGHT * _chances_of_being_toxic(bags, len(cues))
     toxic = bags["toxic"].to_numpy()
     cue_numbers, bounds = from_lists(bags["cues"])
     cue_documents = np.repeat(np.arange(len(bags)), np.diff(bounds))
     places, cue_sentences = np.unique((cue_documents << 32) + from_lists(bags["sentences"])[0], return_inverse=True)
     documents = places >> 32
-    n_plain = bags["n_sentences"].to_numpy() - np.bincount(documents, minlength=len(bags))
 
-    def gradient(bias: float, leak: float, weights: np.ndarray) -> np.ndarray:
-        hazards = _hazard(bias + np.bincount(cue_sentences, weights[cue_numbers]))
-        total = _hazard(leak) + n_plain * _hazard(bias) + np.bincount(documents, hazards, len(bags))
+    def gradient(leak: float, weights: np.ndarray) -> np.ndarray:
+        sums = np.bincount(cue_sentences, weights[cue_numbers])
+        total = _hazard(leak) + np.bincount(documents, _sentence_hazard(sums), len(bags))
         by_document = np.where(toxic, np.exp(-total) / np.expm1(-total), 1.0)
-        by_sentence = by_document[documents] * -np.expm1(-hazards)
-        by_bias = by_sentence.sum() - (by_document * n_plain).sum() * np.expm1(-_hazard(bias))
-        by_leak = -by_document.sum() * np.expm1(-_hazard(leak))
+        by_sentence = by_document[documents] * _logistic(sums - _EVEN_WEIGHT)
         by_weight = np.bincount(cue_numbers, by_sentence[cue_sentences], len(cues))
-        return np.concatenate([[by_bias, by_leak], by_weight + training.penalty * np.sign(weights - prior)])
+        return np.append(by_document.sum() * _logistic(leak), by_weight + training.penalty * np.sign(weights - prior))
 
-    values = np.concatenate([[_FIRST_BIAS, _FIRST_BIAS], np.maximum(prior, -_FIRST_BIAS / 2)])
+    values = np.append(-_EVEN_WEIGHT, np.maximum(prior, _EVEN_WEIGHT / 2))
     mean, square = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, training.steps + 1):
-        slope = gradient(values[0], values[1], values[2:])
+        slope = gradient(values[0], values[1:])
         mean, square = 0.8 * mean + 0.2 * slope, 0.9 * square + 0.1 * slope**2
         rate = 0.3 * (1 - step / (training.steps + 1))
         values -= rate * (mean / (1 - 0.8**step)) / (np.sqrt(square / (1 - 0.9**step)) + 1e-3)
-        values[2:] = np.maximum(values[2:], 0)
-    used = values[2:] > 0
-    return ToxicityModel(cues[used], values[2:][used], float(values[0]), float(values[1]))
+        values[1:] = np.maximum(values[1:], 0)
+    used = values[1:] > 0
+    return ToxicityModel(cues[used], values[1:][used], float(values[0]))
