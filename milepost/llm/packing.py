@@ -8,7 +8,7 @@ Bin Packing: Best is Better than First, 1991). Nothing is shuffled, and a task's
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
-from itertools import accumulate, islice
+from itertools import accumulate, batched
 from typing import NamedTuple
 
 import numpy as np
@@ -69,35 +69,38 @@ class OpenBins:
         return contents
 
 
-def pack_sequences(docs: DataFrame, encoder: TextEncoder, length: int = 1024, open_sequences: int = 1024) -> DataFrame:
+def pack_sequences(
+    docs: DataFrame, encoder: TextEncoder, length: int = 1024, open_sequences: int = 1024, look_ahead: int = 2048
+) -> DataFrame:
     """One row per sequence of at most `length` tokens: `sequence_id`, its `ids` and the `pieces` that they are.
 
     A piece has `doc_id`, its number `piece` and its `start` in that document, its `length`, and its `offset` in the
     sequence. Only a document that is longer than a sequence is cut: into full pieces, after a first that may be
-    shorter. Which pieces share a sequence depends on the order of the rows, so store the result before using it twice.
+    shorter. Every `look_ahead` pieces are offered longest first, which leaves short ones to fill the gaps; with 1
+    they come as they are read. Which pieces share a sequence depends on the order of the rows, so store the result
+    before using it twice.
 
     Every row is packed, also repeated ones and those without an id. A null or empty text is the end id alone. Other
     columns are ignored.
     """
-    if length < 1 or open_sequences < 1:
-        raise ValueError("length and open_sequences must be positive")
-    pack = partial(_pack_partition, encoder=encoder, length=length, open_sequences=open_sequences)
+    if min(length, open_sequences, look_ahead) < 1:
+        raise ValueError("length, open_sequences and look_ahead must be positive")
+    pack = partial(_pack_partition, encoder=encoder, length=length, limit=open_sequences, look_ahead=look_ahead)
     sequences = map_batches(texts_of(docs), pack, _SEQUENCES)
     return sequences.select(F.monotonically_increasing_id().alias("sequence_id"), "ids", "pieces")
 
 
 def _pack_partition(
-    batches: Iterator[pa.RecordBatch], encoder: TextEncoder, length: int, open_sequences: int
+    batches: Iterator[pa.RecordBatch], encoder: TextEncoder, length: int, limit: int, look_ahead: int
 ) -> Iterator[Columns]:
     def closed_sequences() -> Iterator[list[Piece]]:
-        bins = OpenBins(length, open_sequences)
-        for block in text_blocks(batches, ENCODING_BLOCK_BYTES):
-            for piece in _pieces(block, encoder, length):
+        bins, blocks = OpenBins(length, limit), text_blocks(batches, ENCODING_BLOCK_BYTES)
+        for waiting in batched((piece for block in blocks for piece in _pieces(block, encoder, length)), look_ahead):
+            for piece in sorted(waiting, key=lambda piece: -len(piece.ids)):
                 yield from bins.place(piece, len(piece.ids))
         yield from bins.close_all()
 
-    closed = closed_sequences()
-    while sequences := list(islice(closed, 1 + _TOKENS_PER_BATCH // length)):
+    for sequences in batched(closed_sequences(), 1 + _TOKENS_PER_BATCH // length):
         ids = np.concatenate([piece.ids for pieces in sequences for piece in pieces])
         offsets = [list(accumulate((len(piece.ids) for piece in pieces), initial=0)) for pieces in sequences]
         described = [
