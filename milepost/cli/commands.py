@@ -4,10 +4,12 @@ from datetime import timedelta
 
 from milepost.cli import catalogue
 from milepost.cli.context import Context
-from milepost.ml import clearance, experiments, severity
+from milepost.ml import clearance, experiments, promotion, severity
 from milepost.plans.bronze import backfill_bronze, build_bronze
 from milepost.plans.daily import describe_run, run_daily
 from milepost.plans.gold import build_gold, catch_up_gold, gold_rows, refresh_gold
+from milepost.plans.releases import publish_if_sound
+from milepost.plans.retention import archive_layers
 from milepost.plans.silver import build_silver, merge_feed, silver_rows
 from milepost.sources import compaction
 from milepost.sources.layers import read_layer
@@ -20,19 +22,43 @@ from milepost.workspace import materialise
 def bronze(job: Context) -> None:
     """Replace Bronze by the records in the raw folder's CSV files."""
     job.require_deliveries()
-    folders, options = job.folders, job.options
-    build_bronze(job.spark, folders.raw, folders.bronze, options.by_header, options.check_headers, options.file_mb)
+    options = job.options
+    build_bronze(
+        job.spark,
+        job.folders.raw,
+        job.folders.bronze,
+        by_header=options.by_header,
+        check_headers=options.check_headers,
+        target_file_mb=options.file_mb,
+        time_format=options.time_format,
+        header_names=options.header_names,
+    )
 
 
 def silver(job: Context) -> None:
     """Replace Silver by one cleaned, valid row per accident in Bronze."""
-    streamed = job.folders.streamed_bronze if job.options.with_stream else None
-    build_silver(job.spark, job.folders.bronze, job.folders.silver, streamed)
+    folders, options = job.folders, job.options
+    streamed = folders.streamed_bronze if options.with_stream else None
+    settings = {"fill_value": options.fill_value, "header_names": options.header_names}
+    build_silver(job.spark, folders.bronze, folders.silver, streamed, **settings)
 
 
 def gold(job: Context) -> None:
     """Replace Gold by the features of Silver."""
-    build_gold(job.spark, job.folders.silver, job.folders.gold, by_month=job.options.by_month)
+    folders, options = job.folders, job.options
+    build_gold(job.spark, folders.silver, folders.gold, by_month=options.by_month, header_names=options.header_names)
+
+
+def publish(job: Context) -> None:
+    """Rebuild Silver and Gold from Bronze as a new release, and publish it unless it has lost too many reports."""
+    verdict = publish_if_sound(job.bronze, job.folders.releases, job.options.max_loss, job.options.header_names)
+    if verdict.refusal:
+        raise SystemExit(f"milepost: not published: {verdict.refusal}")
+
+
+def archive(job: Context) -> None:
+    """Move the reports that started before a cut-off from Bronze, Silver and Gold to their archives."""
+    archive_layers(job.spark, job.folders, job.options.cut_off)
 
 
 def catch_up(job: Context) -> None:
@@ -44,8 +70,8 @@ def daily(job: Context) -> None:
     """Rebuild Bronze, Silver and Gold, and on a Monday the severity model, retrying a stage that fails."""
     job.require_deliveries()
     pause = timedelta(seconds=job.options.pause_seconds)
-    results = run_daily(job.spark, job.options.date, job.folders, job.options.retries, pause)
-    job.deliver(describe_run(job.spark, results, job.folders))
+    results = run_daily(job.spark, job.options.date, job.folders, job.options.retries, pause, job.options.header_names)
+    job.deliver(describe_run(job.spark, results, job.folders, job.options.count_ids))
 
 
 def backfill(job: Context) -> None:
@@ -55,13 +81,16 @@ def backfill(job: Context) -> None:
 
 def merge(job: Context) -> None:
     """Merge a feed's new reports and corrections into Silver and Gold."""
-    merge_feed(job.feed, Table(job.spark, job.folders.silver))
+    merge_feed(job.feed, Table(job.spark, job.folders.silver), fill_value=job.options.fill_value)
     refresh_gold(job.silver.join(job.feed.select("id").distinct(), "id", "left_semi"), job.folders.gold)
 
 
 def compact(job: Context) -> None:
-    """Copy a table of many small files to a new folder as a few large ones."""
-    compaction.compact(job.spark, job.options.source, job.options.target, job.options.file_mb)
+    """Rewrite a table of many small files as a few large ones, in place or in a new folder."""
+    if job.options.target:
+        compaction.compact(job.spark, job.options.source, job.options.target, job.options.file_mb)
+    else:
+        compaction.gather_small_files(job.spark, job.options.source, job.options.file_mb)
 
 
 def train(job: Context) -> None:
@@ -69,6 +98,16 @@ def train(job: Context) -> None:
     severity.train_severity_model(job.spark, job.folders.gold, job.folders.models)
 
 
+def promote(job: Context) -> None:
+    """Retrain the severity model on Gold, and replace the saved one only if the new one does at least as well."""
+    promotion.promote_if_better(job.spark, job.folders.gold, job.folders.models)
+
+
+def restore_model(job: Context) -> None:
+    """Bring back the severity model that was replaced last."""
+    promotion.restore_replaced(job.spark, job.folders.models)
+
+
 def tune(job: Context) -> None:
     """Choose the severity model's size by cross-validation and save the best."""
     job.deliver(experiments.tune_forest(job.gold, job.folders.models))
@@ -99,8 +138,8 @@ def query(job: Context) -> None:
 
 def stream_bronze(job: Context) -> None:
     """Watch the raw folder and append each new file to streamed Bronze."""
-    folders, limit = job.folders, job.options.files_per_batch
-    start_bronze(job.spark, folders.raw, folders.streamed_bronze, job.runner("bronze"), limit).awaitTermination()
+    folders, limit, keys = job.folders, job.options.files_per_batch, job.options.unique_by
+    start_bronze(job.spark, folders.raw, folders.streamed_bronze, job.runner("bronze"), limit, keys).awaitTermination()
 
 
 def stream(job: Context) -> None:

@@ -2,21 +2,23 @@
 
 import logging
 from argparse import Namespace
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 from functools import cached_property
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.files import FileSystem
+from milepost.functions.file_names import CSV_SUFFIX
 from milepost.ml.severity import load_model
 from milepost.plans.folders import Folders
+from milepost.plans.releases import current_release
 from milepost.sources import inputs
 from milepost.sources.layers import read_layer
 from milepost.sources.naming import with_header_names
-from milepost.sources.raw_csv import CSV_SUFFIX
 from milepost.sources.tables import Table
 from milepost.streaming.runner import Runner
+from milepost.workspace import is_single_machine
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +33,13 @@ class Context:
     @cached_property
     def folders(self) -> Folders:
         named = {name: getattr(self.options, name) for name in FOLDER_NAMES}
-        return Folders.under(self.options.root, **{name: path for name, path in named.items() if path})
+        folders = Folders.under(self.options.root, **{name: path for name, path in named.items() if path})
+        if not getattr(self.options, "published", False):
+            return folders
+        release = current_release(self.spark, folders.releases)
+        if release is None:
+            raise FileNotFoundError(f"Nothing has been published in {folders.releases}")
+        return replace(folders, silver=release.silver, gold=release.gold)
 
     @cached_property
     def bronze(self) -> DataFrame:
@@ -79,7 +87,12 @@ class Context:
             raise FileNotFoundError(f"There are no CSV files in {self.folders.raw}")
 
     def runner(self, stream_name: str) -> Runner:
-        return Runner(f"{self.folders.checkpoints}/{stream_name}", self.options.until_done, self.options.interval)
+        """On a cluster, a local path has to be written as file://... to say that every machine mounts it."""
+        folder = self.folders.checkpoints
+        is_local = FileSystem(self.spark, folder).is_local and not folder.startswith("file:")
+        if is_local and not is_single_machine(self.spark):
+            raise SystemExit(f"milepost: error: {folder} is on this machine only; name shared storage as --checkpoints")
+        return Runner(f"{folder}/{stream_name}", self.options.until_done, self.options.interval)
 
     def deliver(self, result: DataFrame) -> None:
         """Write a result to the new folder `--output`, or show its first rows if that is not given."""

@@ -1,12 +1,13 @@
 """Folder bookkeeping through Hadoop, so that it works on every file system that Spark can read.
 
-Only names, sizes and times pass through here. File contents are always read and written by Spark tasks.
+Only names, sizes and short notes pass through here. Rows are always read and written by Spark tasks.
 """
 
 import posixpath
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -21,9 +22,22 @@ class FileSystem:
     """The file system that holds `location`."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._gateway = spark.sparkContext._gateway
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._hadoop = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        return self._hadoop.getUri().toString()
+
+    @property
+    def is_local(self) -> bool:
+        return self.uri.startswith("file:")
+
+    def qualified(self, path: str) -> str:
+        """The path in a form that means the same from any working folder."""
+        return self._hadoop.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
@@ -37,8 +51,13 @@ class FileSystem:
             if not name.startswith(HIDDEN_PREFIXES):
                 yield name
 
-    def paths_matching(self, pattern: str) -> list[str]:
-        return [status.getPath().toString() for status in self._hadoop.globStatus(self._path(pattern))]
+    def names_below(self, folder: str, depth: int) -> Iterator[str]:
+        """The entries that lie `depth` subfolders deep, as paths relative to the folder."""
+        for name in self.names_in(folder):
+            if depth:
+                yield from (f"{name}/{inner}" for inner in self.names_below(f"{folder}/{name}", depth - 1))
+            else:
+                yield name
 
     def has_match(self, pattern: str) -> bool:
         return bool(self._hadoop.globStatus(self._path(pattern)))
@@ -50,13 +69,29 @@ class FileSystem:
     def make_folder(self, path: str) -> None:
         self._hadoop.mkdirs(self._path(path))
 
-    def make_marker(self, path: str) -> None:
-        self._hadoop.createNewFile(self._path(path))
+    def read_note(self, path: str) -> str | None:
+        """The text of a small file, if it exists."""
+        if not self.exists(path):
+            return None
+        with closing(self._hadoop.open(self._path(path))) as stream:
+            return stream.readAllBytes().decode()
 
-    def move(self, targets: Mapping[str, str]) -> None:
-        """Move each path to its target."""
+    def write_note(self, path: str, text: str) -> None:
+        with closing(self._hadoop.create(self._path(path), True)) as stream:
+            stream.write(text.encode())
+
+    def publish_note(self, path: str, text: str) -> None:
+        """Write a new small file so that it appears whole or not at all."""
+        draft = posixpath.join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}")
+        self.write_note(draft, text)
+        self.move({draft: path})
+
+    def move(self, targets: Mapping[str, str], repeatable: bool = False) -> None:
+        """Move each path to its target. If `repeatable`, a path that is gone is taken to have been moved before."""
 
         def move_one(source: str, target: str) -> None:
+            if repeatable and not self.exists(source):
+                return
             if not self._hadoop.rename(self._path(source), self._path(target)):
                 raise OSError(f"Could not move {source} to {target}")
 
@@ -64,15 +99,24 @@ class FileSystem:
             self.make_folder(folder)
         _call_for_each(move_one, targets)
 
-    def set_modified(self, epoch_millis: Mapping[str, int]) -> None:
-        """Give each file its modification time."""
+    def can_concatenate(self, folder: str) -> bool:
+        return self._without_checksums().hasPathCapability(self._path(folder), "fs.capability.paths.concat")
+
+    def concatenate(self, parts: Mapping[str, Sequence[str]]) -> None:
+        """Have the file system make each new file out of parts that lie beside it. The parts may be used up."""
+        hadoop = self._without_checksums()
 
-        def date_one(path: str, millis: int) -> None:
-            self._hadoop.setTimes(self._path(path), millis, -1)
-            if self._hadoop.getFileStatus(self._path(path)).getModificationTime() != millis:
-                raise OSError(f"The file system of {path} does not let modification times be set")
+        def join_one(target: str, sources: Sequence[str]) -> None:
+            paths = self._gateway.new_array(self._path, len(sources))
+            for index, source in enumerate(sources):
+                paths[index] = self._path(source)
+            hadoop.createNewFile(self._path(target))
+            hadoop.concat(self._path(target), paths)
 
-        _call_for_each(date_one, epoch_millis)
+        _call_for_each(join_one, parts)
+
+    def _without_checksums(self):
+        return self._hadoop.getRawFileSystem() if self.is_local else self._hadoop
 
 
 class OwnFolder(FileSystem):
@@ -89,6 +133,9 @@ class OwnFolder(FileSystem):
     def remove(self) -> None:
         self._hadoop.delete(self._path(self._own_path), True)
 
+    def remove_at_exit(self) -> None:
+        self._hadoop.deleteOnExit(self._path(self._own_path))
+
 
 def _call_for_each(call: Callable, arguments: Mapping) -> None:
     with ThreadPoolExecutor(min(_CONCURRENT_CALLS, 1 + len(arguments) // _CALLS_PER_THREAD)) as pool:

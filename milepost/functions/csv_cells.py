@@ -23,7 +23,8 @@ _PLAIN_SPELLINGS = {
 
 
 def is_blank(line: str) -> Column:
-    return F.trim(line) == ""
+    """Whether a line has nothing but spaces, tabs and control characters. Spark's CSV reader skips the same lines."""
+    return ~F.col(line).rlike(r"[^\x00-\x20]")
 
 
 def is_plain_record(line: str) -> Column:

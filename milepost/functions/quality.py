@@ -36,7 +36,7 @@ def is_missing(column: str) -> Column:
 
 def finite(column: str) -> Column:
     """The number, with NaN and the infinities turned into null."""
-    return F.when(F.abs(column) < math.inf, F.col(column))
+    return F.when(F.abs(F.col(column).cast("double")) < math.inf, F.col(column))
 
 
 def within(column: str, bounds: tuple[float, float]) -> Column:

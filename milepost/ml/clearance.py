@@ -1,5 +1,6 @@
 """A model of how long an accident will affect traffic."""
 
+import logging
 from datetime import timedelta
 
 from pyspark.ml import PipelineModel
@@ -14,6 +15,8 @@ from milepost.ml.severity import save_model
 from milepost.plans.gold import gold_rows
 from milepost.workspace import materialise
 
+log = logging.getLogger(__name__)
+
 MODEL_NAME = "clearance_model"
 # Longer closures are road works rather than accidents being cleared.
 MAX_DURATION = timedelta(hours=24)
@@ -49,5 +52,6 @@ def fit_clearance_model(train: DataFrame) -> PipelineModel | None:
 def predict_minutes(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
     """Add `predicted_minutes` to complete feature rows; 0 if there was nothing to fit a model on."""
     if model is None:
+        log.warning("There is no clearance model, so every prediction is 0 minutes")
         return rows.withColumn("predicted_minutes", F.lit(0.0))
     return model.transform(rows).select(*rows.columns, F.expm1("prediction").alias("predicted_minutes"))

@@ -4,11 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milepost.ml import clearance, dataset, diagnostics, experiments, metrics, severity
+from milepost.ml import clearance, dataset, diagnostics, experiments, metrics, promotion, severity
 from milepost.operators.literals import literal_rows
 from milepost.plans import datasets
-from milepost.plans.gold import gold_rows
-from milepost.plans.silver import silver_rows
+from milepost.plans.gold import gold_rows, refresh_gold
+from milepost.plans.silver import latest_versions, silver_rows
 from milepost.sources import inputs
 from milepost.workspace import materialise, new_folder
 
@@ -30,7 +30,9 @@ def ml_random_forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ml_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the severity model, and compare its accuracy on the test rows with guessing the commonest grade."""
-    return metrics.accuracy_by(_scored_test_rows(_stored_gold(spark, data_dir)))
+    _, result = severity.fit_and_evaluate(*dataset.train_and_test(_stored_gold(spark, data_dir)))
+    row = result.test_rows, result.majority_share, result.accuracy
+    return literal_rows(spark, [row], "test_rows bigint, majority_share double, accuracy double")
 
 
 def train_and_save_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +45,24 @@ def train_and_save_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def severity_model_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a model on the history, retrain once the feed is merged, and show which of the two ends up live."""
+    gold_dir, model_dir = datasets.gold_folder(spark, data_dir), new_folder(spark, "models")
+    current = severity.train_severity_model(spark, gold_dir, model_dir)
+    refresh_gold(latest_versions(inputs.feed(spark, data_dir)), gold_dir)
+    trial = promotion.promote_if_better(spark, gold_dir, model_dir)
+    tested, wins = (trial.test_rows, trial.majority_share), trial.candidate_wins
+    return literal_rows(
+        spark,
+        [
+            ("current", current.complete_rows, current.train_rows, *tested, trial.current_accuracy, not wins),
+            ("candidate", trial.train_rows + trial.test_rows, trial.train_rows, *tested, trial.candidate_accuracy, wins),
+        ],
+        "model_name string, complete_rows bigint, train_rows bigint, test_rows bigint, majority_share double,"
+        " accuracy double, is_live boolean",
+    )
+
+
 def ml_batch_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the severity model, load it again and score every stored Gold row."""
     gold_dir = datasets.gold_folder(spark, data_dir)

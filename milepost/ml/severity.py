@@ -72,6 +72,7 @@ def score(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
     Incomplete rows are kept with both null. If there was nothing to fit a model on, all grades are equally likely.
     """
     if model is None:
+        log.warning("There is no severity model, so every grade is scored as equally likely")
         features, scored, probability = FEATURES, rows, F.lit([0.0] + [1 / len(SEVERITIES)] * len(SEVERITIES))
     else:
         features, scored = model.stages[0].getInputCols(), model.transform(rows)
@@ -106,11 +107,20 @@ def load_model(
     path = f"{model_dir}/{name}"
     if FileSystem(spark, path).exists(path):
         return _for_library_rows(PipelineModel.load(path))
+    if replaced := replaced_models(spark, model_dir, name):
+        log.warning("A promotion stopped before its new model was in place, so the one before it is used")
+        return _for_library_rows(PipelineModel.load(replaced[max(replaced)]))
     if missing_ok:
         return None
     raise FileNotFoundError(f"There is no model at {path}; train one first")
 
 
+def replaced_models(spark: SparkSession, model_dir: str, name: str = MODEL_NAME) -> dict[int, str]:
+    """The folders of the models that promotions have replaced, by rising number."""
+    folder = f"{model_dir}/{name}_replaced"
+    return {int(number): f"{folder}/{number}" for number in FileSystem(spark, folder).names_in(folder)}
+
+
 def train_severity_model(spark: SparkSession, gold_dir: str, model_dir: str, forest: Forest = Forest()) -> Evaluation:
     """Fit on four fifths of stored Gold's complete rows, measure accuracy on the rest, and save that model."""
     model, evaluation = fit_and_evaluate(*train_and_test(read_layer(spark, gold_dir)), forest)

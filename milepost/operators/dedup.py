@@ -20,6 +20,14 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     return top_per_group(df, keys, order or keys, 1, "_position").drop("_position")
 
 
+def original_doubles(df: DataFrame) -> tuple[Column, dict[str, Column]]:
+    """Grouping by a double turns -0.0 into 0.0. This gives the doubles as a struct, to aggregate under the name
+    `original`, and the columns that then put them back.
+    """
+    names = [name for name, kind in df.dtypes if kind == "double"]
+    return F.struct(*names), {name: F.col("original")[name] for name in names}
+
+
 def repeated_keys(df: DataFrame, key: str) -> DataFrame:
     """The keys other than null that occur more than once, with their number of `copies`."""
     return df.where(F.isnotnull(key)).groupBy(key).agg(F.count("*").alias("copies")).where("copies > 1")

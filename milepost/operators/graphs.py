@@ -41,7 +41,7 @@ def _until_settled(start: DataFrame, step: Callable[[DataFrame], DataFrame]) ->
     while current.measures["moving"]:
         with current as previous:
             current = Snapshot(step(previous.rows), moving=moving)
-    return current.rows.drop("moving")
+    return current.keep().drop("moving")
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -5,12 +5,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from milepost.operators.dedup import original_doubles
 from milepost.operators.features import add_month
 from milepost.operators.joins import join_groups
 from milepost.plans.counts import RowCounts
 from milepost.schema import BRONZE_SCHEMA, RECORD_COLUMNS
 from milepost.sources import raw_csv
-from milepost.sources.naming import require_record_names
+from milepost.sources.naming import has_header_names, named, with_record_names
 from milepost.sources.tables import TARGET_FILE_MB, Table
 
 log = logging.getLogger(__name__)
@@ -20,9 +21,12 @@ def bronze_table(spark: SparkSession, bronze_dir: str, target_file_mb: float = T
     return Table(spark, bronze_dir, schema=BRONZE_SCHEMA, target_file_mb=target_file_mb)
 
 
-def store_bronze(records: DataFrame, bronze_dir: str, target_file_mb: float = TARGET_FILE_MB) -> int:
+def store_bronze(
+    records: DataFrame, bronze_dir: str, target_file_mb: float = TARGET_FILE_MB, header_names: bool = False
+) -> int:
     """Replace Bronze by the records and return their number. Those without a time go to a null partition."""
-    return bronze_table(records.sparkSession, bronze_dir, target_file_mb).replace(add_month(records))
+    table = bronze_table(records.sparkSession, bronze_dir, target_file_mb)
+    return table.replace(named(add_month(records), header_names))
 
 
 def build_bronze(
@@ -32,13 +36,19 @@ def build_bronze(
     by_header: bool = False,
     check_headers: bool = False,
     target_file_mb: float = TARGET_FILE_MB,
+    time_format: str = raw_csv.TIME_FORMAT,
+    header_names: bool = False,
 ) -> RowCounts:
-    """Replace Bronze by the records of the raw folder's CSV files, bound by position or by each file's header."""
+    """Replace Bronze by the records of the raw folder's CSV files, bound by position or by each file's header.
+
+    `check_headers` and `time_format` apply to binding by position. With `header_names`, the columns are stored under
+    their names in the standard header.
+    """
     if by_header:
         records = raw_csv.read_by_header(spark, raw_dir)
     else:
-        records = raw_csv.read_by_position(spark, raw_dir, check_headers=check_headers)
-    data_lines = store_bronze(records, bronze_dir, target_file_mb)
+        records = raw_csv.read_by_position(spark, raw_dir, time_format, check_headers)
+    data_lines = store_bronze(records, bronze_dir, target_file_mb, header_names)
     counts = RowCounts(data_lines, bronze_table(spark, bronze_dir).read().count())
     log.info("Bronze: loaded %d rows from %s", counts.rows_out, raw_dir)
     return counts
@@ -49,19 +59,22 @@ def backfill_bronze(records: DataFrame, bronze_dir: str) -> int:
 
     Only the records' months are read and no stored file is rewritten. A run that was stopped can be repeated.
     """
-    require_record_names(records.sparkSession.read.parquet(bronze_dir))
-    table = bronze_table(records.sparkSession, bronze_dir)
+    table = Table(records.sparkSession, bronze_dir)
     fingerprint = F.xxhash64(*RECORD_COLUMNS).alias("fingerprint")
     late = records.select(*RECORD_COLUMNS)
-    stored = table.read_partitions(table.partitions_of(add_month(late))).select(*RECORD_COLUMNS, fingerprint)
+    months = table.read_partitions(table.partitions_of(add_month(late)))
+    stored = with_record_names(months).select(*RECORD_COLUMNS, fingerprint)
     # The fingerprint only narrows down the stored rows. Equality is decided on the columns themselves.
     lookalikes = join_groups(stored, late.select(fingerprint).distinct(), ["fingerprint"], "left_semi")
+    doubles, restored = original_doubles(late)
     unseen = (
         lookalikes.unionByName(late, allowMissingColumns=True)
         .groupBy(*RECORD_COLUMNS)
-        .agg(F.count("fingerprint").alias("stored_copies"))
+        .agg(F.count("fingerprint").alias("stored_copies"), F.first(doubles).alias("original"))
         .where("stored_copies = 0")
     )
-    added = table.append(add_month(unseen.drop("stored_copies")))
+    rows = add_month(unseen.withColumns(restored).select(*RECORD_COLUMNS))
+    with_all_columns = with_record_names(months).limit(0).unionByName(rows, allowMissingColumns=True)
+    added = table.append(named(with_all_columns, has_header_names(months)))
     log.info("Bronze: added %d late records", added)
     return added

@@ -46,21 +46,26 @@ class StageResult:
 
 
 def run_daily(
-    spark: SparkSession, run_date: date, folders: Folders, retries: int = RETRIES, pause: timedelta = RETRY_PAUSE
+    spark: SparkSession,
+    run_date: date,
+    folders: Folders,
+    retries: int = RETRIES,
+    pause: timedelta = RETRY_PAUSE,
+    header_names: bool = False,
 ) -> list[StageResult]:
     """Refresh every layer from the raw folder. Each stage reads what the one before it stored."""
-    return run_stages(daily_stages(spark, run_date, folders), retries, pause)
+    return run_stages(daily_stages(spark, run_date, folders, header_names), retries, pause)
 
 
-def daily_stages(spark: SparkSession, run_date: date, folders: Folders) -> list[Stage]:
+def daily_stages(spark: SparkSession, run_date: date, folders: Folders, header_names: bool = False) -> list[Stage]:
     def train() -> RowCounts:
         evaluation = train_severity_model(spark, folders.gold, folders.models)
         return RowCounts(read_layer(spark, folders.gold).count(), evaluation.complete_rows)
 
     return [
-        Stage("bronze", lambda: build_bronze(spark, folders.raw, folders.bronze)),
-        Stage("silver", lambda: build_silver(spark, folders.bronze, folders.silver)),
-        Stage("gold", lambda: build_gold(spark, folders.silver, folders.gold)),
+        Stage("bronze", lambda: build_bronze(spark, folders.raw, folders.bronze, header_names=header_names)),
+        Stage("silver", lambda: build_silver(spark, folders.bronze, folders.silver, header_names=header_names)),
+        Stage("gold", lambda: build_gold(spark, folders.silver, folders.gold, header_names=header_names)),
         Stage("model", train, is_due=run_date.weekday() == _MONDAY),
     ]
 
@@ -70,15 +75,20 @@ def run_stages(stages: Sequence[Stage], retries: int = RETRIES, pause: timedelta
     return [_run_stage(stage, retries, pause) if stage.is_due else StageResult(stage.name, 0, None) for stage in stages]
 
 
-def describe_run(spark: SparkSession, results: Sequence[StageResult], folders: Folders) -> DataFrame:
-    """Each stage's status and attempts, with the rows and distinct ids that its layer holds after the run."""
+def describe_run(spark: SparkSession, results: Sequence[StageResult], folders: Folders, count_ids: bool = True) -> DataFrame:
+    """Each stage's status and attempts, with the rows and distinct ids that its layer holds after the run.
 
-    def contents(stage: str) -> tuple[int | None, int | None]:
-        if stage == "model":
+    Without `count_ids` no layer is read again: the rows are as each stage reported them, and the ids are null.
+    """
+
+    def contents(result: StageResult) -> tuple[int | None, int | None]:
+        if result.name == "model":
             return None, None
-        return read_layer(spark, getattr(folders, stage)).agg(F.count("*"), F.count_distinct("id")).first()
+        if not count_ids:
+            return result.counts.rows_out, None
+        return read_layer(spark, getattr(folders, result.name)).agg(F.count("*"), F.count_distinct("id")).first()
 
-    rows = [(result.name, result.status, result.attempts, *contents(result.name)) for result in results]
+    rows = [(result.name, result.status, result.attempts, *contents(result)) for result in results]
     return literal_rows(spark, rows, "stage string, status string, attempts int, row_count bigint, id_count bigint")
 
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from milepost.ml.dataset import train_and_test
 from milepost.ml.severity import Forest, save_model
-from milepost.plans.gold import gold_rows
-from milepost.plans.silver import silver_columns, silver_rows
+from milepost.plans.gold import SOURCE_COLUMNS, gold_rows
+from milepost.plans.silver import narrow_survivors, silver_columns, silver_rows
 from milepost.sources import inputs
 from milepost.sources.landing import lay_out_files
 from milepost.sources.layers import read_layer
@@ -20,7 +20,7 @@ def silver(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 def gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Gold rows of the report history."""
-    return gold_rows(silver(spark, data_dir))
+    return gold_rows(narrow_survivors(inputs.reports(spark, data_dir), SOURCE_COLUMNS))
 
 
 def gold_folder(spark: SparkSession, data_dir: str) -> str:

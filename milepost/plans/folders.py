@@ -5,6 +5,8 @@ from itertools import permutations
 from pathlib import PurePosixPath
 from posixpath import abspath
 
+LAYERS = ("bronze", "silver", "gold")
+
 
 @dataclass(frozen=True)
 class Folders:
@@ -16,11 +18,14 @@ class Folders:
     gold: str
     models: str
     checkpoints: str
+    archive: str
+    releases: str
 
     def __post_init__(self) -> None:
         """Refuse folders that lie in one another, since replacing a layer replaces everything in its folder."""
         for (inner, inner_path), (outer, outer_path) in permutations(asdict(self).items(), 2):
-            if outer != "raw" and PurePosixPath(abspath(inner_path)).is_relative_to(abspath(outer_path)):
+            is_replaced = outer not in ("raw", "releases")
+            if is_replaced and PurePosixPath(abspath(inner_path)).is_relative_to(abspath(outer_path)):
                 raise ValueError(f"The {inner} folder {inner_path} must not lie in the {outer} folder {outer_path}")
 
     @classmethod

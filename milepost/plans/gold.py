@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from milepost.operators.differences import differences
 from milepost.operators.features import (
+    FEATURE_TABLE_COLUMNS,
+    INFRASTRUCTURE_FLAGS,
     add_infrastructure_count,
     add_month,
     add_processing_time,
@@ -17,9 +19,11 @@ from milepost.operators.features import (
     select_feature_columns,
 )
 from milepost.plans.counts import RowCounts
+from milepost.schema import RECORD_COLUMNS
+from milepost.sources.journal import FILE
 from milepost.sources.layers import read_layer
-from milepost.sources.merge import apply_changes, as_changes, finish_interrupted_merges, upsert
-from milepost.sources.naming import require_record_names
+from milepost.sources.merge import Merge, upsert
+from milepost.sources.naming import named
 from milepost.sources.tables import Table, write_even_files
 from milepost.workspace import Snapshot
 
@@ -27,6 +31,8 @@ log = logging.getLogger(__name__)
 
 ROWS_PER_FILE = 500_000
 PROCESSED_AT = "gold_processed_at"
+# The record columns that Gold is derived from.
+SOURCE_COLUMNS = [name for name in RECORD_COLUMNS if name in ("start_time", *FEATURE_TABLE_COLUMNS, *INFRASTRUCTURE_FLAGS)]
 
 
 def add_features(records: DataFrame) -> DataFrame:
@@ -46,13 +52,15 @@ def build_gold(
     run_time: datetime | None = None,
     rows_per_file: int = ROWS_PER_FILE,
     by_month: bool = False,
+    header_names: bool = False,
 ) -> RowCounts:
-    """Replace Gold from stored Silver, as evenly filled files.
+    """Replace Gold from stored Silver, as evenly filled files or partitioned `by_month`.
 
-    Partition it `by_month` instead if it is kept current by `refresh_gold`, which then rewrites only some months.
+    Corrections are mostly to recent reports, so by month they lie in fewer files for `refresh_gold` to rewrite. With
+    `header_names`, the record columns are stored under their names in the standard header.
     """
     silver = read_layer(spark, silver_dir)
-    gold = add_processing_time(gold_rows(silver), PROCESSED_AT, run_time)
+    gold = named(add_processing_time(gold_rows(silver), PROCESSED_AT, run_time), header_names)
     read = silver.count()
     if by_month:
         written = Table(spark, gold_dir).replace(gold)
@@ -78,13 +86,10 @@ def catch_up_gold(spark: SparkSession, silver_dir: str, gold_dir: str, run_time:
 
     This needs no record of what happened to Silver, so it also follows a stream, or a merge that stopped halfway.
     """
-    gold = Table.open(spark, gold_dir)
-    finish_interrupted_merges(gold)
-    stored = gold.read()
-    require_record_names(stored)
-    with Snapshot(_pending_changes(read_layer(spark, silver_dir), stored)) as pending:
-        old, new = (pending.rows.where(F.isnotnull(side)).select(f"{side}.*") for side in ("old", "new"))
-        apply_changes(gold, as_changes(add_processing_time(new, PROCESSED_AT, run_time), removed=old), ["id"])
+    merge = Merge(Table.open(spark, gold_dir))
+    with Snapshot(_pending_changes(read_layer(spark, silver_dir), read_layer(spark, gold_dir))) as pending:
+        new = add_processing_time(pending.rows.where(F.isnotnull("new")).select("new.*"), PROCESSED_AT, run_time)
+        merge.apply(new, merge.stored.select("id", FILE).join(pending.rows, "id", "left_semi"), ["id"])
     log.info("Gold: corrected %d stale rows", pending.measures["rows"])
     return pending.measures["rows"]
 

@@ -1,20 +1,24 @@
 """The layer jobs, run from the input tables of a data folder into new folders of the shared workspace."""
 
 from datetime import UTC, date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.severity import add_up
 from milepost.operators.cleaning import flag_valid_range
-from milepost.operators.features import add_processing_time
+from milepost.operators.features import add_month, add_processing_time
 from milepost.operators.literals import literal_rows
 from milepost.plans import bronze, datasets, gold, silver
 from milepost.plans.daily import run_daily
-from milepost.plans.folders import Folders
+from milepost.plans.folders import LAYERS, Folders
 from milepost.plans.history import severity_versions
+from milepost.plans.retention import archive_layers
+from milepost.quality.profile import describe_columns
 from milepost.schema import BRONZE_SCHEMA, MONTH
 from milepost.sources import inputs
+from milepost.sources.layers import read_layer
 from milepost.sources.tables import Table, store_and_read
 from milepost.workspace import materialise, new_folder
 
@@ -91,7 +95,7 @@ def gold_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update stored Gold from the feed, and return it with a flag on the rows that were derived anew."""
-    table = Table(spark, new_folder(spark, "gold"))
+    table = Table(spark, new_folder(spark, "gold"), partition_by=())
     history = datasets.gold(spark, data_dir)
     table.replace(add_processing_time(history, gold.PROCESSED_AT))
     refresh_time = datetime.now(UTC)
@@ -117,12 +121,46 @@ def uncleaned_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def medallion_refresh(spark: SparkSession, data_dir: str, run_date: date = date(2024, 3, 11)) -> DataFrame:
     """Do the daily run over the delivered files, by default for a Monday, and return each stage's row counts."""
     folders = Folders.under(new_folder(spark, "layers"), raw=datasets.raw_folder(spark, data_dir))
-    ran = [(stage.name, stage.counts) for stage in run_daily(spark, run_date, folders) if stage.counts]
-    return literal_rows(
-        spark,
-        [(name, counts.rows_in, counts.rows_out, counts.rows_removed) for name, counts in ran],
-        "stage string, rows_in bigint, rows_out bigint, rows_removed bigint",
-    )
+    ran = {stage.name: stage.counts for stage in run_daily(spark, run_date, folders) if stage.counts}
+    stored = [counts.rows_out for counts in ran.values()]
+    rows = zip(ran, [ran["bronze"].rows_in, *stored], stored)
+    counted = literal_rows(spark, rows, "stage string, rows_in bigint, rows_out bigint")
+    return counted.withColumn("rows_removed", F.col("rows_in") - F.col("rows_out"))
+
+
+def header_named_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the layers under the CSV header's column names, merge the feed, and describe every stored column."""
+    folders, feed = Folders.under(new_folder(spark, "layers")), inputs.feed(spark, data_dir)
+    bronze.build_bronze(spark, datasets.raw_folder(spark, data_dir), folders.bronze, header_names=True)
+    silver.build_silver(spark, folders.bronze, folders.silver, header_names=True)
+    gold.build_gold(spark, folders.silver, folders.gold, header_names=True)
+    silver.merge_feed(feed, Table(spark, folders.silver))
+    gold.refresh_gold(silver.latest_versions(feed), folders.gold)
+
+    def described(layer: str) -> DataFrame:
+        stored = Table.open(spark, getattr(folders, layer)).read()
+        columns = describe_columns(stored.drop(silver.PROCESSED_AT, gold.PROCESSED_AT, "received_at"))
+        return columns.select(F.lit(layer).alias("layer"), "*")
+
+    return reduce(DataFrame.unionByName, map(described, LAYERS))
+
+
+def layer_retention(spark: SparkSession, data_dir: str, cut_off: datetime = datetime(2022, 9, 11)) -> DataFrame:
+    """Store the layers, move the reports before the cut-off to archives, and account for every month's rows."""
+    folders = Folders.under(new_folder(spark, "layers"))
+    bronze.store_bronze(inputs.reports(spark, data_dir), folders.bronze)
+    silver.build_silver(spark, folders.bronze, folders.silver)
+    gold.build_gold(spark, folders.silver, folders.gold)
+
+    def rows_per_month(root: Folders, count: str) -> DataFrame:
+        layers = (read_layer(spark, getattr(root, name)).select(F.lit(name).alias("layer"), "start_time") for name in LAYERS)
+        return add_month(reduce(DataFrame.union, layers)).groupBy("layer", *MONTH).agg(F.count("*").alias(count))
+
+    before = materialise(rows_per_month(folders, "rows_before"))
+    archive_layers(spark, folders, cut_off)
+    archived, kept = rows_per_month(Folders.under(folders.archive), "rows_archived"), rows_per_month(folders, "rows_kept")
+    counts = before.unionByName(archived, allowMissingColumns=True).unionByName(kept, allowMissingColumns=True)
+    return counts.groupBy("layer", *MONTH).agg(*add_up("rows_before", "rows_archived", "rows_kept"))
 
 
 def _stored_silver(spark: SparkSession, data_dir: str) -> Table:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.quality import CRITICAL_COLUMNS, is_valid
@@ -24,7 +24,9 @@ from milepost.plans.counts import RowCounts
 from milepost.schema import FLAG, INT, MONTH, RECORD_COLUMNS, STREAMED_BRONZE_SCHEMA, TIME, record_schema_with
 from milepost.sources.layers import read_layer
 from milepost.sources.merge import upsert
+from milepost.sources.naming import named
 from milepost.sources.tables import Table
+from milepost.workspace import Snapshot
 
 log = logging.getLogger(__name__)
 
@@ -32,12 +34,14 @@ SILVER_COLUMNS = (*RECORD_COLUMNS, *MONTH, "temp_valid")
 PROCESSED_AT = "silver_processed_at"
 # Columns that say where a Bronze row came from. Silver keeps those that Bronze has.
 LINEAGE_COLUMNS = ("source_file", "ingestion_timestamp")
+# The short columns before the description. They decide nearly every choice among the rows of an id.
+_LEADING_COLUMNS = RECORD_COLUMNS[: RECORD_COLUMNS.index("description")]
 _MERGED_SCHEMA = record_schema_with(year=INT, month=INT, temp_valid=FLAG, received_at=TIME)
 
 
-def clean_records(records: DataFrame) -> DataFrame:
+def clean_records(records: DataFrame, fill_value: float = 0.0) -> DataFrame:
     """The valid records, cleaned. Each row is treated alone, so `records` may be a stream."""
-    return fill_null_weather(clean_strings(filter_valid_ranges(drop_null_critical(records))))
+    return fill_null_weather(clean_strings(filter_valid_ranges(drop_null_critical(records))), value=fill_value)
 
 
 def survivor_order(records: DataFrame) -> list[Column]:
@@ -51,7 +55,7 @@ def feed_order(records: DataFrame) -> list[Column]:
     return [F.desc_nulls_last("received_at"), *survivor_order(records)]
 
 
-def silver_rows(bronze: DataFrame) -> DataFrame:
+def silver_rows(bronze: DataFrame, fill_value: float = 0.0) -> DataFrame:
     """Clean and validate the records, and keep one per id.
 
     Validation comes first, so that an invalid copy never displaces a valid one. The survivor is the same whatever
@@ -59,7 +63,7 @@ def silver_rows(bronze: DataFrame) -> DataFrame:
     """
     lineage = existing(bronze, LINEAGE_COLUMNS)
     order = [*survivor_order(bronze), *map(F.asc_nulls_first, lineage)]
-    return _as_silver(keep_first(clean_records(bronze), ["id"], order), lineage)
+    return _as_silver(keep_first(clean_records(bronze, fill_value), ["id"], order), lineage)
 
 
 def silver_columns(bronze: DataFrame, *columns: str) -> DataFrame:
@@ -71,6 +75,32 @@ def silver_columns(bronze: DataFrame, *columns: str) -> DataFrame:
     return silver_rows(bronze.select(*existing(bronze, RECORD_COLUMNS[: last + 1]))).select(*columns)
 
 
+def narrow_survivors(bronze: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Some record columns of `silver_rows`, without shuffling the long texts that stand between them.
+
+    A first pass over hashes finds the few ids with rows that tie on the leading columns and yet differ in those asked
+    for. Only these are decided on whole records.
+    """
+
+    def digest(names: Sequence[str]) -> Column:
+        return F.xxhash64(*names, *map(F.isnull, names))
+
+    cleaned = clean_records(bronze)
+    leading, wanted = existing(cleaned, _LEADING_COLUMNS), existing(cleaned, columns)
+    narrow = cleaned.select(*dict.fromkeys([*leading, *wanted]))
+    ties = narrow.select("id", digest(leading).alias("leading"), digest(wanted).alias("wanted")).groupBy("id", "leading")
+    disputed = Snapshot(ties.agg(F.expr("min(wanted) <> max(wanted) AS differ")).where("differ").select("id"))
+    if disputed.is_empty:
+        disputed.discard()
+        return keep_first(narrow, ["id"], survivor_order(narrow)).select(*wanted)
+    ids = disputed.keep()
+    plain, hard = (
+        keep_first(rows, ["id"], survivor_order(rows)).select(*wanted)
+        for rows in (narrow.join(ids, "id", "left_anti"), cleaned.join(ids, "id", "left_semi"))
+    )
+    return plain.unionByName(hard)
+
+
 def latest_versions(feed: DataFrame) -> DataFrame:
     """Each id's last valid message as a Silver row, with `received_at`."""
     return _as_silver(keep_first(clean_records(feed), ["id"], feed_order(feed)), ["received_at"])
@@ -82,29 +112,44 @@ def build_silver(
     silver_dir: str,
     streamed_bronze_dir: str | None = None,
     run_time: datetime | None = None,
+    fill_value: float = 0.0,
+    header_names: bool = False,
 ) -> RowCounts:
-    """Replace Silver from stored Bronze, and from streamed Bronze too if that is given. Neither is preferred."""
+    """Replace Silver from stored Bronze, and from streamed Bronze too if that is given. Neither is preferred.
+
+    `fill_value` stands in for missing weather readings. With `header_names`, the record columns are stored under
+    their names in the standard header.
+    """
     bronze = read_layer(spark, bronze_dir)
     if streamed_bronze_dir:
         streamed = Table(spark, streamed_bronze_dir, schema=STREAMED_BRONZE_SCHEMA).read()
         bronze = bronze.unionByName(streamed, allowMissingColumns=True)
-    return store_silver(bronze, silver_dir, run_time)
+    return store_silver(bronze, silver_dir, run_time, fill_value, header_names)
 
 
-def store_silver(bronze: DataFrame, silver_dir: str, run_time: datetime | None = None) -> RowCounts:
-    """Replace Silver by the cleaned records, and report what was dropped."""
-    silver = add_processing_time(silver_rows(bronze), PROCESSED_AT, run_time)
-    kept = Table(bronze.sparkSession, silver_dir).replace(silver)
-    read, valid = bronze.agg(F.count("*"), F.count_if(is_valid())).first()
+def store_silver(
+    bronze: DataFrame,
+    silver_dir: str,
+    run_time: datetime | None = None,
+    fill_value: float = 0.0,
+    header_names: bool = False,
+) -> RowCounts:
+    """Replace Silver by the cleaned records, and report what was dropped. They are counted as they are read."""
+    seen = Observation()
+    counted = bronze.observe(seen, F.count("*").alias("read"), F.count_if(is_valid()).alias("valid"))
+    silver = add_processing_time(silver_rows(counted, fill_value), PROCESSED_AT, run_time)
+    kept = Table(bronze.sparkSession, silver_dir).replace(named(silver, header_names))
+    # Spark drops a stage that has no output from its plan, and the counts with it.
+    read, valid = (seen.get["read"], seen.get["valid"]) if kept else (bronze.count(), 0)
     log.info("Silver: read %d rows, kept %d, removed %d", read, kept, read - kept)
     if valid > kept:
         log.warning("Silver: removed %d duplicates", valid - kept)
     return RowCounts(read, kept)
 
 
-def merge_feed(feed: DataFrame, silver: Table, run_time: datetime | None = None) -> None:
+def merge_feed(feed: DataFrame, silver: Table, run_time: datetime | None = None, fill_value: float = 0.0) -> None:
     """Merge new reports and corrections into stored Silver. A message older than the stored one changes nothing."""
-    versions = add_processing_time(_as_silver(clean_records(feed), ["received_at"]), PROCESSED_AT, run_time)
+    versions = add_processing_time(_as_silver(clean_records(feed, fill_value), ["received_at"]), PROCESSED_AT, run_time)
     upsert(silver, versions, ["id"], feed_order(feed))
 
 

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.csv_cells import header_names, is_blank, is_plain_record, read_cell, split_cells, standard_names
+from milepost.functions.file_names import CSV_SUFFIX
 from milepost.functions.quality import names_where
 from milepost.operators.joins import join_groups
 from milepost.schema import RECORD_COLUMNS, RECORD_SCHEMA, TEXT, schema_of
-from milepost.sources.raw_csv import CSV_SUFFIX
 
 
 def check_headers(lines: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
-from milepost.functions.quality import all_of
+from milepost.functions.quality import all_of, finite
 from milepost.schema import FLAG, TIME
 
 # A value is compared in one of these forms, so that numbers and times need not be written out as text.
@@ -40,6 +40,23 @@ def profile_columns(df: DataFrame) -> DataFrame:
     )
 
 
+def describe_columns(df: DataFrame) -> DataFrame:
+    """One row per column with its name and type, its nulls and the mean of its finite numbers, from one scan."""
+
+    def described(field: StructField) -> Column:
+        column = f"`{field.name}`"
+        mean = F.avg(finite(column)) if isinstance(field.dataType, NumericType) else F.lit(None).cast("double")
+        return F.struct(
+            F.lit(field.name).alias("column_name"),
+            F.lit(field.dataType.simpleString()).alias("column_type"),
+            F.count("*").alias("row_count"),
+            (F.count("*") - F.count(column)).alias("null_count"),
+            mean.alias("mean_value"),
+        )
+
+    return df.agg(F.array(*map(described, df.schema)).alias("columns")).select(F.inline("columns"))
+
+
 def _rows_where(condition: Column) -> Column:
     return F.coalesce(F.sum(F.when(condition, F.col("occurrences"))), F.lit(0))
 

@@ -14,9 +14,6 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _STORED_BYTES_PER_PARTITION = 32 * 1024 * 1024
 # Beyond this, keeping track of the shuffle's pieces costs more than letting larger partitions spill.
 _MAX_SHUFFLE_PARTITIONS = 200_000
-# These change speed, never results. Fusing the work on all 45 columns of a record into one generated method makes
-# every executor run slowly for seconds while the JVM compiles it, and for good if it is too long to be compiled.
-_TUNING = {"spark.sql.codegen.maxFields": "32", "spark.sql.codegen.hugeMethodLimit": "8000"}
 
 _lock = threading.Lock()
 # Per session and setting: the caller's value, followed by that of each open block.
@@ -24,15 +21,12 @@ _overrides: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
 
 
 def prepare_session(spark: SparkSession) -> None:
-    """Pin the session to UTC, and tune it for wide records where the caller has made no choice.
+    """Pin the session to UTC. No other setting of the caller's is changed beyond the length of a job.
 
     Accident times are wall-clock values. In any other zone, hours and months would shift and the hour skipped by
     daylight saving could not be represented, so every reader in the library calls this.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    for name, value in _TUNING.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
 
 
 @contextmanager

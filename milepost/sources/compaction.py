@@ -3,9 +3,11 @@
 import logging
 from dataclasses import dataclass, replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import SparkSession, Window
 from pyspark.sql import functions as F
 
+from milepost.files import FileSystem
+from milepost.sources.journal import FILE, changing, files_of, finish_interrupted_changes, in_files, with_files
 from milepost.sources.tables import MEGABYTE, TARGET_FILE_MB, Table, write_even_files
 
 log = logging.getLogger(__name__)
@@ -30,6 +32,27 @@ def compact(
         target.replace(source.read())
     else:
         write_even_files(source.read(), target_dir, int(stored_bytes / (target_file_mb * MEGABYTE)), mode="append")
-    report = CompactionReport(files_before, target.file_sizes().count())
+    return _report(files_before, target)
+
+
+def gather_small_files(spark: SparkSession, table_dir: str, target_file_mb: float = TARGET_FILE_MB) -> CompactionReport:
+    """Combine, in place, the small files that merges and backfills leave. Files of half the target or more stay."""
+    table = replace(Table.open(spark, table_dir), target_file_mb=target_file_mb)
+    if FileSystem(spark, table_dir).exists(f"{table_dir}/_spark_metadata"):
+        raise FileExistsError(f"A stream keeps a log of the files in {table_dir}; compact it to a new folder instead")
+    finish_interrupted_changes(table)
+    sizes = table.file_sizes()
+    small = sizes.where(F.col("length") < target_file_mb * MEGABYTE / 2).withColumnRenamed("path", FILE)
+    files = files_of(small.withColumn("peers", F.count("*").over(Window.partitionBy(*table.partition_by))).where("peers > 1"))
+    files_before = sizes.count()
+    if files:
+        with changing(table) as journal:
+            journal.add(in_files(with_files(table.read()), files).drop(FILE))
+            journal.retire(files)
+    return _report(files_before, table)
+
+
+def _report(files_before: int, table: Table) -> CompactionReport:
+    report = CompactionReport(files_before, table.file_sizes().count())
     log.info("Compacted %d files into %d", report.files_before, report.files_after)
     return report

@@ -1,71 +1,39 @@
-"""Turning a table of numbered lines back into the files that were delivered.
+"""Turning a table of numbered lines back into the files that were delivered: one file each, however long.
 
-One task writes one file, so a long delivery is cut into pieces that each begin with its header. A piece keeps the
-delivery's name and lies in a subfolder of its own: `<raw folder>/piece-<number>/<file name>`.
+The lines are sorted and written in even ranges by many tasks, and the file system then joins each file's parts. On
+one that cannot join files, such as S3, a single task has to write each file. The files are the same either way.
 """
 
-from collections.abc import Iterable
-from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from milepost.files import HIDDEN_PREFIXES, FileSystem
-from milepost.functions.csv_cells import is_blank
-from milepost.workspace import new_folder
-
-# About 45 MB of accident records.
-LINES_PER_PIECE = 100_000
-
-
-class Piece(NamedTuple):
-    file_name: str
-    number: int
-    path: str
-
-
-def lay_out_files(lines: DataFrame, raw_dir: str, lines_per_piece: int = LINES_PER_PIECE) -> str:
-    """Write `file_name`, `line_no` and `line_text` rows as files, and return the folder pattern to read them from."""
-    return deliver(lines.sparkSession, write_pieces(lines, lines_per_piece), raw_dir)
-
-
-def write_pieces(lines: DataFrame, lines_per_piece: int = LINES_PER_PIECE) -> list[Piece]:
-    """Write the files to a staging folder, where no reader sees them half-written."""
-    pieces = lines.withColumn("piece", F.floor((F.col("line_no") - 1) / lines_per_piece))
-    repeated_headers = (
-        pieces.where(~is_blank("line_text"))
-        .groupBy("file_name")
-        .agg(
-            F.min("line_no").alias("line_no"),
-            F.min_by("line_text", "line_no").alias("line_text"),
-            F.array_remove(F.collect_set("piece"), F.min("piece")).alias("piece"),
-        )
-        .withColumn("piece", F.explode("piece"))
-    )
-    staging = new_folder(lines.sparkSession, "landing")
-    (
-        pieces.unionByName(repeated_headers)
-        .repartition("piece", "file_name")
-        .sortWithinPartitions("piece", "file_name", "line_no")
-        .drop("line_no")
-        .write.partitionBy("piece", "file_name")
-        .option("maxRecordsPerFile", 0)
-        .text(staging, compression="none")
-    )
-    return list(map(_piece_at, FileSystem(lines.sparkSession, staging).paths_matching(f"{staging}/*/*/part-*")))
-
-
-def deliver(spark: SparkSession, pieces: Iterable[Piece], raw_dir: str) -> str:
-    """Move staged pieces into the raw folder, and return the folder pattern to read them from."""
-    files = FileSystem(spark, raw_dir)
-    files.make_folder(f"{raw_dir}/piece-0")
-    files.move({piece.path: f"{raw_dir}/piece-{piece.number}/{piece.file_name}" for piece in pieces})
-    return f"{raw_dir}/piece-*"
-
-
-def _piece_at(path: str) -> Piece:
-    number, name = (unquote(folder.partition("=")[2]) for folder in path.split("/")[-3:-1])
-    if name.startswith(HIDDEN_PREFIXES) or {"/", ":"} & set(name):
-        raise ValueError(f"Spark would not read a raw file named {name!r}")
-    return Piece(name, int(number), path)
+from pyspark.sql import DataFrame
+
+from milepost.files import OwnFolder
+from milepost.functions.file_names import name_on_disk
+
+
+def lay_out_files(lines: DataFrame, raw_dir: str) -> str:
+    """Add `file_name`, `line_no` and `line_text` rows to the raw folder as files, and return that folder.
+
+    No reader sees a file half written. A name that Spark would skip or misread is escaped on disk.
+    """
+    staging = OwnFolder(lines.sparkSession, raw_dir, "_staging")
+    named = lines.select(name_on_disk("file_name").alias("name"), "line_no", "line_text")
+    dealt = named.repartitionByRange("name", "line_no") if staging.can_concatenate(raw_dir) else named.repartition("name")
+    try:
+        writer = dealt.sortWithinPartitions("name", "line_no").drop("line_no").write.partitionBy("name")
+        writer.option("maxRecordsPerFile", 0).text(staging.path, compression="none")
+
+        joins, targets = {}, {}
+        for entry in staging.names_in(staging.path):
+            folder = f"{staging.path}/{entry}"
+            parts = sorted(staging.names_in(folder), key=lambda part: int(part.split("-")[1]))
+            whole = f"{folder}/{parts[0] if len(parts) == 1 else 'whole'}"
+            if len(parts) > 1:
+                joins[whole] = [f"{folder}/{part}" for part in parts]
+            targets[whole] = f"{raw_dir}/{unquote(entry.removeprefix('name='))}"
+        staging.concatenate(joins)
+        staging.move(targets)
+    finally:
+        staging.remove()
+    return raw_dir

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milepost.sources.merge import is_half_merged
+from milepost.sources.journal import is_half_changed
 from milepost.sources.naming import with_record_names
 from milepost.sources.tables import Table
 
@@ -10,10 +10,10 @@ from milepost.sources.tables import Table
 def read_layer(spark: SparkSession, path: str) -> DataFrame:
     """A whole layer, partitioned by month or not, with the library's column names.
 
-    A layer that a merge has left half published may lack months. It is refused, so that nothing is built on it.
+    A layer that a merge has left half published may hold rows twice. It is refused, so that nothing is built on it.
     """
     table = Table.open(spark, path)
-    if is_half_merged(table):
+    if is_half_changed(table):
         raise RuntimeError(f"A merge into {path} has not finished; wait for it, or run it again if it was stopped")
     if not table.exists():
         raise FileNotFoundError(f"There is no table at {path}; build it first")

@@ -1,119 +1,98 @@
-"""Changing some rows of a stored table by rewriting only the partitions that hold them.
+"""Changing some rows of a stored table at the cost of the files that hold them.
 
-Spark replaces a partition by removing its folder and moving the new one in, and a job that dies in between would
-lose the partition. So a merge first writes the partitions' new contents to a journal that readers do not see, and
-publishes them from there. Whichever merge comes next finishes a journal that was left half published.
-
-One job at a time may merge into a table.
+New rows are appended. A file is rewritten, once, only if one of its rows has to go. The files are exchanged through a
+journal, so a merge that is stopped can be run again.
 """
 
 import logging
-from collections.abc import Sequence
-from dataclasses import replace
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.files import FileSystem, OwnFolder
 from milepost.operators.dedup import keep_first
 from milepost.operators.joins import join_groups
-from milepost.sources.naming import require_record_names
-from milepost.sources.tables import Partition, Table, write_parquet
+from milepost.sources.journal import FILE, changing, files_of, finish_interrupted_changes, in_files, with_files
+from milepost.sources.naming import has_header_names, named, with_record_names
+from milepost.sources.tables import Table
 from milepost.workspace import Snapshot
 
 log = logging.getLogger(__name__)
 
-_REMOVED = "_removed"
-_READY, _CLOSED = "_READY", "_CLOSED"
 
+class Merge:
+    """One merge into a table, which need not exist yet.
 
-def upsert(table: Table, updates: DataFrame, keys: Sequence[str], precedence: Sequence[Column] = ()) -> None:
-    """Insert or replace whole rows by key, also where an update moves a row to another partition.
-
-    An update replaces the stored row only if it comes strictly before it in `precedence`, so old and repeated
-    updates change nothing. Without a precedence, updates always win. Columns new to the table are added.
+    Rows go in and come out under the library's column names; the table keeps the names that it has. `stored` are the
+    table's rows with their `FILE`, or None.
     """
-    finish_interrupted_merges(table)
-    best = keep_first(updates, keys, precedence)
-    if not table.exists():
-        table.replace(best)
-        return
-    stored = table.read()
-    require_record_names(stored)
-    with_all_columns = stored.limit(0).unionByName(best, allowMissingColumns=True)
-    table = replace(table, schema=with_all_columns.schema)
-    with Snapshot(with_all_columns) as incoming:
-        # Keys alone are read from the whole table.
-        matches = join_groups(stored.select(*keys, *table.partition_by), incoming.rows, keys, "left_semi")
-        if precedence:
-            rivals = join_groups(table.read_partitions(table.partitions_of(matches)), incoming.rows, keys, "left_semi")
-            contest = Window.partitionBy(*keys).orderBy(*precedence, F.desc(_REMOVED))
-            contested = as_changes(incoming.rows, rivals).withColumn("_stored_wins", F.first(_REMOVED).over(contest))
-            changes = contested.where("NOT _stored_wins").drop("_stored_wins")
-        else:
-            changes = as_changes(incoming.rows, matches)
-        apply_changes(table, changes, keys)
-
-
-def as_changes(added: DataFrame, removed: DataFrame | None = None) -> DataFrame:
-    """Rows to add and stored rows to remove, in the form that `apply_changes` takes."""
-    additions = added.withColumn(_REMOVED, F.lit(False))
-    if removed is None:
-        return additions
-    return additions.unionByName(removed.withColumn(_REMOVED, F.lit(True)), allowMissingColumns=True)
-
-
-def apply_changes(table: Table, changes: DataFrame, keys: Sequence[str]) -> None:
-    """Apply all changes or none. An added row displaces the row with its key in its own partition.
-
-    The changes must have every column of the table.
-    """
-    finish_interrupted_merges(table)
-    table = replace(table, schema=changes.drop(_REMOVED).schema)
-    journal = OwnFolder(table.spark, _journals_of(table), "merge")
-    entries = Table(table.spark, journal.path, (), changes.schema)
-    touched = write_parquet(changes, journal.path, "append", track=table.partition_by).partitions
-    if touched and table.exists():
-        kept = join_groups(table.read_partitions(touched), entries.read(), keys, "left_anti")
-        write_parquet(as_changes(kept), journal.path, "append")
-    if touched or not table.exists():
-        journal.make_marker(f"{journal.path}/{_READY}")
-        _publish(table, entries.read(), touched)
-        _close(journal, journal.path)
-    journal.remove()
-    log.info("Merged into %s: %d partitions changed", table.path, len(touched))
-
-
-def finish_interrupted_merges(table: Table) -> None:
-    """Publish the journal of a merge that stopped after deciding its outcome. Earlier stops changed nothing."""
-    files = FileSystem(table.spark, table.path)
-    for journal in _open_journals(table):
-        if is_half_merged(table):
-            entries = table.spark.read.parquet(journal)
-            _publish(table, entries, table.partitions_of(entries))
-        _close(files, journal)
-
 
-def is_half_merged(table: Table) -> bool:
-    """Whether a merge has decided its outcome and may have published only part of it."""
-    # An unpartitioned table that is whole needs no repair, and may have been rebuilt since.
-    is_whole = not table.partition_by and FileSystem(table.spark, table.path).exists(f"{table.path}/_SUCCESS")
-    return not is_whole and bool(_open_journals(table))
+    def __init__(self, table: Table):
+        finish_interrupted_changes(table)
+        as_stored = table.read() if table.exists() else None
+        self._table = table
+        self._header_names = as_stored is not None and has_header_names(as_stored)
+        self.stored = None if as_stored is None else with_record_names(with_files(as_stored))
+
+    def apply(
+        self, added: DataFrame, removed: DataFrame | None, keys: Sequence[str], notes: Mapping[str, str] | None = None
+    ) -> None:
+        """Add some rows and remove others, which are rows of `stored` with at least their keys and `FILE`."""
+        changes = added.withColumn(FILE, F.lit(None).cast("string"))
+        if removed is not None:
+            changes = changes.unionByName(removed.select(*keys, FILE), allowMissingColumns=True)
+        self.apply_changes(changes, keys, notes)
+
+    def apply_changes(self, changes: DataFrame, keys: Sequence[str], notes: Mapping[str, str] | None = None) -> None:
+        """Remove the rows that name a `FILE`, and add those that do not. Columns that are new to the table are added."""
+        with Snapshot(changes, files=F.collect_set(FILE)) as decided:
+            if decided.is_empty and self.stored is not None:
+                return
+            added, files = decided.rows.where(F.isnull(FILE)), decided.measures["files"]
+            self.exchange(added, decided.rows.where(F.isnotnull(FILE)).select(*keys, FILE), files, notes)
+
+    def exchange(
+        self, added: DataFrame, gone: DataFrame, files: Collection[str], notes: Mapping[str, str] | None = None
+    ) -> None:
+        """Add rows, and rewrite some files without the rows that agree with one of `gone` in all of its columns."""
+        if self.stored is not None:
+            kept = join_groups(in_files(self.stored, files), gone, gone.columns, "left_anti")
+            added = kept.unionByName(added, allowMissingColumns=True)
+        with changing(self._table) as journal:
+            written = journal.add(named(added.drop(FILE), self._header_names))
+            journal.retire(files)
+            for name, text in (notes or {}).items():
+                journal.note(name, text)
+        log.info("Merged into %s: replaced %d files, wrote %d rows", self._table.path, len(files), written)
 
 
-def _open_journals(table: Table) -> list[str]:
-    files, folder = FileSystem(table.spark, table.path), _journals_of(table)
-    return [f"{folder}/{name}" for name in files.names_in(folder) if files.exists(f"{folder}/{name}/{_READY}")]
-
-
-def _journals_of(table: Table) -> str:
-    """Inside a partitioned table, so that a rebuild discards them; beside another, which is replaced folder and all."""
-    return f"{table.path}/_journals" if table.partition_by else f"{table.path.rstrip('/')}_journals"
-
-
-def _publish(table: Table, entries: DataFrame, touched: set[Partition]) -> None:
-    table.replace_partitions(entries.where(~F.col(_REMOVED)).drop(_REMOVED), touched)
-
+def upsert(table: Table, updates: DataFrame, keys: Sequence[str], precedence: Sequence[Column] = ()) -> None:
+    """Insert or replace whole rows by key, also where an update moves a row to another partition.
 
-def _close(files: FileSystem, journal: str) -> None:
-    files.move({f"{journal}/{_READY}": f"{journal}/{_CLOSED}"})
+    An update replaces the stored row only if it comes strictly before it in `precedence`, so old and repeated
+    updates change nothing. Without a precedence, updates always win. Only the keys are read from files that hold no
+    updated key, and where the keys include the partition columns, only from the partitions of the updates.
+    """
+    merge = Merge(table)
+    partitions = F.collect_set(F.array(*table.partition_by))
+    with Snapshot(keep_first(updates, keys, precedence), partitions=partitions) as incoming:
+        updated = incoming.rows.select(*keys)
+        if merge.stored is None:
+            merge.exchange(incoming.rows, updated, files=())
+        elif not incoming.is_empty:
+            searched = merge.stored
+            if table.partition_by and set(table.partition_by) <= set(keys):
+                searched = searched.where(table.is_in(incoming.measures["partitions"]))
+            files = files_of(join_groups(searched, updated, keys, "left_semi"))
+            if precedence and files:
+                rivals = join_groups(in_files(merge.stored, files), updated, keys, "left_semi")
+                merge.apply_changes(_won_contests(incoming.rows, rivals, keys, precedence), keys)
+            else:
+                merge.exchange(incoming.rows, updated, files)
+
+
+def _won_contests(updates: DataFrame, rivals: DataFrame, keys: Sequence[str], precedence: Sequence[Column]) -> DataFrame:
+    """The updates that no stored row beats or ties with, and the stored rows that they displace."""
+    contest = Window.partitionBy(*keys).orderBy(*precedence, F.asc_nulls_last(FILE))
+    both = updates.unionByName(rivals, allowMissingColumns=True)
+    return both.withColumn("_winner", F.first(FILE).over(contest)).where(F.isnull("_winner")).drop("_winner")

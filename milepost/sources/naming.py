@@ -16,7 +16,10 @@ def with_header_names(df: DataFrame) -> DataFrame:
     return df.toDF(*(header_names.get(column, column) for column in df.columns))
 
 
-def require_record_names(stored: DataFrame) -> None:
-    """Refuse to add rows to a table under the header's names, which would leave it with both kinds of column."""
-    if COLUMN_OF_HEADER_NAME.keys() & set(stored.columns):
-        raise ValueError("The table's columns are named as in the CSV header; rebuild it before adding rows to it")
+def has_header_names(stored: DataFrame) -> bool:
+    return not COLUMN_OF_HEADER_NAME.keys().isdisjoint(stored.columns)
+
+
+def named(rows: DataFrame, header_names: bool) -> DataFrame:
+    """Rows with the library's names, under the names that a table is to be stored with."""
+    return with_header_names(rows) if header_names else rows

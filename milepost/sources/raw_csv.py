@@ -7,7 +7,8 @@ empty, missing or unreadable becomes null.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from milepost.functions.csv_cells import header_names, read_cell, standard_names
+from milepost.functions.csv_cells import header_names, is_blank, read_cell, standard_names
+from milepost.functions.file_names import CSV_SUFFIX, source_file
 from milepost.operators.joins import join_groups, lookup_join
 from milepost.schema import RECORD_COLUMNS, RECORD_SCHEMA, STANDARD_HEADER, TEXT, schema_of
 from milepost.session import prepare_session
@@ -15,17 +16,10 @@ from milepost.sources.watching import watch_files
 from milepost.workspace import Snapshot, materialise
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-CSV_SUFFIX = ".csv"
 _DIALECT = {"header": True, "mode": "PERMISSIVE", "enableDateTimeParsingFallback": False}
 _CSV_FILES = {"pathGlobFilter": f"*{CSV_SUFFIX}"}
 
 
-def source_file() -> Column:
-    """The base name of the file that a row was read from."""
-    # Spark reports the name as part of a URI, where a plus sign is literal and not an encoded space.
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-
-
 def read_by_position(
     spark: SparkSession, raw_dir: str, time_format: str = TIME_FORMAT, check_headers: bool = False
 ) -> DataFrame:
@@ -62,7 +56,7 @@ def read_by_header(spark: SparkSession, raw_dir: str) -> DataFrame:
         .csv(raw_dir)
         .select(F.array(*untyped.names).alias("cells"), "_metadata.file_path")
     )
-    bound = lookup_join(lines, layouts.rows, ["file_path"]).selectExpr(
+    bound = lookup_join(lines, layouts.keep(), ["file_path"]).selectExpr(
         *(f"get(cells, positions[{index}] - 1) AS `{name}`" for index, name in enumerate(RECORD_COLUMNS)), "source_file"
     )
     return bound.withColumns(
@@ -85,11 +79,9 @@ def read_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def _layouts(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per file, the position in its header of each record column: counted from 1, and 0 if it is absent."""
-    # The same test by which the CSV reader finds the header that it skips.
-    is_filled = F.col("line_text").rlike(r"[^\x00-\x20]")
     headers = (
         _in_read_order(spark.read.options(**_CSV_FILES).text(raw_dir))
-        .where((F.col("file_block_start") == 0) & is_filled)
+        .where((F.col("file_block_start") == 0) & ~is_blank("line_text"))
         .groupBy("file_path", F.col("file_name").alias("source_file"))
         .agg(F.min_by("line_text", "read_order").alias("header"))
         .withColumn("names", header_names("header"))

@@ -7,4 +7,4 @@ SELECT
         lambda cell: CASE WHEN cell LIKE '"%"' THEN regexp_replace(cell[2:-2], '\\(["\\])', '\1', 'g') ELSE cell END
     ) AS cells
 FROM landing_lines
-WHERE trim(line_text, ' ') <> ''
+WHERE regexp_matches(line_text, '[^\x00-\x20]')

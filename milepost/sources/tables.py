@@ -1,11 +1,10 @@
 """Stored layers: plain Parquet folders that any engine can read."""
 
-import math
+import json
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampNTZType
 
@@ -19,8 +18,8 @@ TARGET_FILE_MB = 128
 _SHUFFLED_PER_STORED_BYTE = 2.5
 # Many more than there are months, so that two months rarely share a partition and halve each other's files.
 _MONTH_SHUFFLE_PARTITIONS = 1009
-MAX_DEALT_FILES = 1000
-_FILES_PER_TASK = 16
+# Holds the columns of a table, so that no file has to be opened for them and a merge can add one to some files only.
+SCHEMA_NOTE = "_schema.json"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 WRITE_SETTINGS = {
     # Spark's default encoding of timestamps has no statistics, so filters on time could skip nothing.
@@ -32,14 +31,9 @@ WRITE_SETTINGS = {
 Partition = tuple[int | None, ...]
 
 
-class Written(NamedTuple):
-    rows: int
-    partitions: set[Partition]
-
-
 @dataclass(frozen=True)
 class Table:
-    """A Parquet folder, partitioned by integer columns or by none. Without a `schema`, the files supply it."""
+    """A Parquet folder, partitioned by integer columns or by none. Without a `schema`, the table supplies it."""
 
     spark: SparkSession
     path: str
@@ -66,9 +60,12 @@ class Table:
         return self.read().where((F.col("year") * 12 + F.col("month")).between(*bounds))
 
     def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
+        return self.read().where(self.is_in(partitions))
+
+    def is_in(self, partitions: Collection[Partition]) -> Column:
+        """A filter for the rows of some partitions, by which a scan skips the others."""
         names = [F.coalesce(F.col(column).cast("string"), F.lit(_NULL_FOLDER)) for column in self.partition_by]
-        wanted = ["/".join(map(_folder_value, partition)) for partition in partitions]
-        return self.read().where(F.concat_ws("/", *names).isin(wanted))
+        return F.concat_ws("/", *names).isin(["/".join(map(_folder_value, partition)) for partition in partitions])
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that the rows belong to: no more than the calendar has months."""
@@ -76,71 +73,57 @@ class Table:
 
     def file_sizes(self) -> DataFrame:
         """`path`, `length` and partition of every data file. No file is opened."""
-        return self.spark.read.format("binaryFile").load(self.path).select("path", "length", *self.partition_by)
+        files = self.spark.read.format("binaryFile").load(self.path)
+        return files.select(F.col("_metadata.file_path").alias("path"), "length", *self.partition_by)
 
     def replace(self, rows: DataFrame) -> int:
         """Replace the whole table, and return the number of rows written."""
-        return self._write(rows, "overwrite", partitionOverwriteMode="static").rows
-
-    def replace_partitions(self, rows: DataFrame, partitions: set[Partition]) -> None:
-        """Make the rows the whole content of the partitions, also of those that no row belongs to."""
-        written = self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
-        for partition in partitions - written.partitions:
-            self.empty_partition(partition, like=rows)
+        return self._write(rows, "overwrite")
 
     def append(self, rows: DataFrame) -> int:
-        return self._write(rows, "append").rows
-
-    def empty_partition(self, partition: Partition, like: DataFrame) -> None:
-        """Leave a partition with a file that has columns but no rows."""
-        folders = [f"{column}={_folder_value(value)}" for column, value in zip(self.partition_by, partition)]
-        write_parquet(like.drop(*self.partition_by).limit(0), "/".join([self.path, *folders]), "overwrite")
+        """Add rows that have the table's columns, and return their number."""
+        return self._write(rows, "append")
 
-    def _stored_schema(self) -> StructType:
-        # A merge may have added columns to some months only.
-        found = self.spark.read.parquet(self.path, mergeSchema=True).schema
-        types = {field.name: TIME if field.dataType == TimestampNTZType() else field.dataType for field in found}
-        # The folder names give no type if the null partition is the only one.
+    def layout_of(self, rows: DataFrame) -> StructType:
+        """The columns of these rows once they are stored and read again: those of the folders come last."""
+        types = {field.name: field.dataType for field in rows.schema if field.name not in self.partition_by}
         return schema_of(**types | dict.fromkeys(self.partition_by, INT))
 
-    def _write(self, rows: DataFrame, mode: str, **options: str) -> Written:
+    def _stored_schema(self) -> StructType:
+        """As noted, or for a table that was written elsewhere, as one of its files has it."""
+        if noted := FileSystem(self.spark, self.path).read_note(f"{self.path}/{SCHEMA_NOTE}"):
+            found = StructType.fromJson(json.loads(noted))
+        else:
+            found = self.layout_of(self.spark.read.parquet(self.path))
+        return schema_of(**{f.name: TIME if f.dataType == TimestampNTZType() else f.dataType for f in found})
+
+    def _write(self, rows: DataFrame, mode: str) -> int:
         """Write files near the target size: rebalancing gathers a small month and splits a large one."""
         task_bytes = int(self.target_file_mb * MEGABYTE * _SHUFFLED_PER_STORED_BYTE)
         columns = self.partition_by
         balanced = rows.hint("rebalance", _MONTH_SHUFFLE_PARTITIONS, *columns) if columns else rows.hint("rebalance")
         with overriding(rows.sparkSession, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes)}):
-            written = write_parquet(balanced, self.path, mode, partition_by=columns, track=columns, **options)
-        if not written.rows and not self.exists():
-            # Without a single file, the table would have no columns and could not be read.
-            self.empty_partition((None,) * len(columns), like=rows)
+            written = self.write_as_laid_out(balanced, mode)
+        if not written and not self.exists():
+            # Without a single file, other readers would find no columns.
+            null_partition = "/".join([self.path, *(f"{column}={_NULL_FOLDER}" for column in columns)])
+            with overriding(rows.sparkSession, WRITE_SETTINGS):
+                rows.drop(*columns).limit(0).write.parquet(null_partition)
         return written
 
-
-def write_parquet(
-    rows: DataFrame, path: str, mode: str, partition_by: Sequence[str] = (), track: Sequence[str] = (), **options: str
-) -> Written:
-    """Write the rows as they are laid out, and return their number and their values in the columns to `track`.
-
-    Both are gathered in the writing stage, which costs no second pass and counts a retried task once.
-    """
-    seen = Observation()
-    observed = rows.observe(seen, F.count("*").alias("rows"), F.collect_set(F.array(*track)).alias("partitions"))
-    with overriding(rows.sparkSession, WRITE_SETTINGS):
-        observed.write.mode(mode).options(**options).partitionBy(*partition_by).parquet(path)
-    measures = seen.get
-    return Written(measures["rows"], set(map(tuple, measures["partitions"])))
+    def write_as_laid_out(self, rows: DataFrame, mode: str) -> int:
+        """Write a file per task and partition. The rows are counted in that stage, where a retried task counts once."""
+        seen = Observation()
+        writer = rows.observe(seen, F.count("*").alias("rows")).write.option("partitionOverwriteMode", "static")
+        with overriding(rows.sparkSession, WRITE_SETTINGS):
+            writer.parquet(self.path, mode, list(self.partition_by))
+        FileSystem(self.spark, self.path).write_note(f"{self.path}/{SCHEMA_NOTE}", self.layout_of(rows).json())
+        return seen.get["rows"]
 
 
 def write_even_files(rows: DataFrame, path: str, file_count: int, mode: str = "overwrite") -> int:
-    """Write an unpartitioned table as `file_count` evenly filled files, one at least; return the rows written.
-
-    Dealing rows out one by one makes every task send to every file, which stops paying with many files. Then nothing
-    is shuffled: each task fills one file after another, and only its last is short.
-    """
-    if file_count <= MAX_DEALT_FILES:
-        return write_parquet(rows.repartition(max(1, file_count)), path, mode).rows
-    limit = str(math.ceil(rows.count() / file_count))
-    return write_parquet(rows.coalesce(file_count // _FILES_PER_TASK), path, mode, maxRecordsPerFile=limit).rows
+    """Write an unpartitioned table as `file_count` evenly filled files, one at least; return the rows written."""
+    return Table(rows.sparkSession, path, partition_by=()).write_as_laid_out(rows.repartition(max(1, file_count)), mode)
 
 
 def store_and_read(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -44,7 +44,7 @@ def nearest_stations(silver: DataFrame, stations: DataFrame, max_shortlist: int
         miles = great_circle_miles(*map(F.col, SPOT), station["station_lat"], station["station_lng"])
         return F.struct(miles.alias("miles"), station["code"].alias("code"))
 
-    matched = lookup_join(accidents.select("*", *_cell(level)), shortlists.rows, _CELL)
+    matched = lookup_join(accidents.select("*", *_cell(level)), shortlists.keep(), _CELL)
     nearest = matched.select("id", "airport_code", F.array_min(F.transform("stations", by_distance)).alias("nearest"))
     if shortlists.measures["has_overflow"]:
         nearest = keep_first(nearest, ["id"], ["nearest"])
@@ -61,11 +61,14 @@ def _shortlists(accidents: DataFrame, listings: DataFrame, max_shortlist: int) -
     """The first level at which each cell's `stations` fit on one page, or else the last, with one row per page."""
     candidates = listings.select("*", F.lit(0).alias("cell_y"), F.explode(F.lit([0, 1])).alias("cell_x"))
     page = F.floor((F.col("rank") - 1) / max_shortlist).alias("page")
+    shortlists = None
     for level in range(1, _LAST_LEVEL + 1):
         candidates = _narrow(candidates, accidents.select(*_cell(level)).distinct(), level)
         if level >= _FIRST_CHECKED_LEVEL:
             pages = candidates.groupBy(*_CELL, page).agg(F.collect_list(F.struct(*listings.columns)).alias("stations"))
-            shortlists = Snapshot(pages, has_overflow=F.max("page") > 0)
+            coarser, shortlists = shortlists, Snapshot(pages, has_overflow=F.max("page") > 0)
+            if coarser:
+                coarser.discard()
             if not shortlists.measures["has_overflow"]:
                 break
             candidates = shortlists.rows.select(*_CELL, F.inline("stations"))

@@ -1,8 +1,9 @@
 """Alerts from the feed. No message is too late for them, so their state is never cleared."""
 
 import operator
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,9 +22,7 @@ def start_city_surges(feed: DataFrame, table_dir: str, runner: Runner, min_accid
     window = [*CITY, "window_start"]
     window_start = F.window("start_time", "1 hour", "15 minutes")["start"].alias("window_start")
     reports = clean_records(feed).where(has_text(*CITY))
-    # A stream deduplicates after the shuffle. Doing it per input split first spreads a flood of copies over tasks.
-    thinned = reports.select(*CITY, "start_time", "id", F.spark_partition_id()).dropDuplicates()
-    new_ids = thinned.select(*CITY, window_start, "id").dropDuplicates()
+    new_ids = _thinned(reports.select(*CITY, window_start, "id")).dropDuplicates()
     totals = (
         new_ids.unionByName(reports.select(*CITY, window_start, "severity"), allowMissingColumns=True)
         .groupBy(*window)
@@ -53,3 +52,17 @@ def start_escalations(feed: DataFrame, table_dir: str, runner: Runner) -> Stream
         F.array_min("reached_at").alias("first_received_at"),
     )
     return runner.upsert(alerts.where("old_severity > 0"), table_dir, ["id", "received_at"], time="received_at")
+
+
+def _thinned(rows: DataFrame) -> DataFrame:
+    """Drop repeats within each Arrow batch, without state or shuffle.
+
+    A stream deduplicates only after its shuffle, where a flood of copies would otherwise meet in one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).cast(batch.schema).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)

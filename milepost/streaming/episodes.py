@@ -10,24 +10,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from milepost.files import FileSystem
 from milepost.functions.quality import has_text
 from milepost.functions.times import slot
 from milepost.operators.features import add_month
 from milepost.plans.silver import clean_records
 from milepost.schema import STREET
-from milepost.sources.merge import apply_changes, as_changes, finish_interrupted_merges
+from milepost.sources.merge import Merge
 from milepost.sources.tables import Table
 from milepost.streaming.runner import Runner
 from milepost.workspace import Snapshot
 
 MAX_GAP = timedelta(minutes=30)
 EPISODE_COLUMNS = (*STREET, "first_time", "last_time", "reports", "max_severity")
+_LAST_BATCH_NOTE = "_last_batch"
 
 
 def start_street_episodes(
     feed: DataFrame, table_dir: str, runner: Runner, max_gap: timedelta = MAX_GAP
 ) -> StreamingQuery:
-    """Keep a table of episodes. Each also names the batch that last changed it, so that none is counted twice."""
+    """Keep a table of episodes. A note that changes with it names the last batch, so that none is counted twice."""
     table = Table(feed.sparkSession, table_dir)
     reports = clean_records(feed).where(has_text(*STREET)).select(*STREET, "start_time", "severity")
     return runner.for_each_batch(reports, lambda batch, batch_no: add_reports(table, batch, batch_no, max_gap))
@@ -35,30 +37,33 @@ def start_street_episodes(
 
 def add_reports(table: Table, reports: DataFrame, batch_no: int, max_gap: timedelta = MAX_GAP) -> None:
     """Work one batch of cleaned reports into the stored episodes, unless they hold it already."""
-    finish_interrupted_merges(table)
-    stored = table.read() if table.exists() else None
-    if stored is not None and not stored.where(F.col("batch_no") >= batch_no).isEmpty():
+    merge = Merge(table)
+    if int(FileSystem(table.spark, table.path).read_note(f"{table.path}/{_LAST_BATCH_NOTE}") or -1) >= batch_no:
         return
     singles = reports.select(*STREET, "start_time", "start_time", F.lit(1), "severity").toDF(*EPISODE_COLUMNS)
     # Reports in one slot of the gap's length always share an episode, which bounds the rows that a street has left.
     slots = singles.groupBy(*STREET, slot("first_time", max_gap)).agg(*_totals()).select(*EPISODE_COLUMNS)
     with Snapshot(slots, earliest=F.min(F.unix_micros("first_time"))) as fresh:
         spans, touched = fresh.rows, None
-        if stored is not None:
+        if merge.stored is not None:
+            # Episodes are stored by the month in which they end.
             since = F.timestamp_micros(F.lit(fresh.measures["earliest"]).cast("long")) - max_gap
-            touched = _touched(stored.where(F.col("last_time") >= since), spans, max_gap)
+            recent = merge.stored.where(F.make_date("year", "month", F.lit(1)) >= F.trunc(since, "month"))
+            touched = _touched(recent, spans, max_gap)
             spans = spans.unionByName(touched.select(*EPISODE_COLUMNS))
-        episodes = _join_spans(spans, max_gap).withColumn("batch_no", F.lit(batch_no).cast("long"))
-        apply_changes(table, as_changes(add_month(episodes, "last_time"), removed=touched), [*STREET, "first_time"])
+        episodes = add_month(_join_spans(spans, max_gap), "last_time")
+        merge.apply(episodes, touched, [*STREET, "first_time"], notes={_LAST_BATCH_NOTE: str(batch_no)})
 
 
 def _touched(stored: DataFrame, spans: DataFrame, max_gap: timedelta) -> DataFrame:
-    """The stored episodes that lie within the time that the new spans of their street cover."""
-    covered = spans.groupBy(*STREET).agg(
-        (F.min("first_time") - max_gap).alias("since"), (F.max("last_time") + max_gap).alias("until")
-    )
-    overlaps = (F.col("last_time") >= F.col("since")) & (F.col("first_time") <= F.col("until"))
-    return stored.join(covered, list(STREET)).where(overlaps).drop("since", "until")
+    """The stored episodes that lie within the gap of a new span. They meet by street and slot of time."""
+
+    def in_each_slot(rows: DataFrame, first: str, last: str) -> DataFrame:
+        return rows.withColumn("slot", F.explode(F.sequence(slot(first, max_gap), slot(last, max_gap))))
+
+    reach = spans.select(*STREET, (F.col("first_time") - max_gap).alias("since"), (F.col("last_time") + max_gap).alias("until"))
+    met = in_each_slot(stored, "first_time", "last_time").join(in_each_slot(reach, "since", "until"), [*STREET, "slot"])
+    return met.where("last_time >= since AND first_time <= until").select(*stored.columns).distinct()
 
 
 def _join_spans(spans: DataFrame, max_gap: timedelta) -> DataFrame:

@@ -1,10 +1,11 @@
 """The live feed as a stream: from a folder of Parquet files, or replayed from a recording."""
 
-import time
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from milepost.files import FileSystem
@@ -30,22 +31,44 @@ class Replay:
     runner: Runner
 
 
+@dataclass(frozen=True)
+class _ReleasingRunner(Runner):
+    """Moves one waiting folder after the other into the feed, and runs the stream to its end after each.
+
+    The stream is not running during a move, so this needs neither file times nor atomic moves of folders.
+    """
+
+    releases: Mapping[str, str] = field(default_factory=dict)
+
+    def _start(self, rows: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
+        query = None
+        for waiting, released in self.releases.items():
+            if query:
+                query.awaitTermination()
+            FileSystem(rows.sparkSession, waiting).move({waiting: released}, repeatable=True)
+            query = super()._start(rows, writer)
+        return query
+
+
 def replay(messages: DataFrame, batches: int = 3) -> Replay:
     """Replay messages in order of `received_at`, to catch up on a recording or to try a job out.
 
     Batches are of even size and spread over several tasks. Messages of one moment may fall into adjoining batches.
     """
-    spark = messages.sparkSession
-    files_per_batch = task_count(messages.count() // batches)
-    feed_dir = new_folder(spark, "feed")
-    numbered = messages.withColumn("_arrival", F.monotonically_increasing_id())
-    in_order = numbered.repartitionByRange(batches * files_per_batch, "received_at", "_arrival")
-    in_order.drop("_arrival").write.option("maxRecordsPerFile", 0).parquet(feed_dir)
-
-    # A file stream goes by modification time, so the files are dated in the order of their range numbers.
-    files = FileSystem(spark, feed_dir)
-    names = sorted(files.names_in(feed_dir), key=lambda name: int(name.split("-")[1]))
-    first_millis = int(time.time() * 1000) - len(names)
-    files.set_modified({f"{feed_dir}/{name}": millis for millis, name in enumerate(names, first_millis)})
-    runner = Runner(new_folder(spark, "checkpoint"), until_done=True, state_partitions=files_per_batch)
-    return Replay(read_feed(spark, feed_dir, files_per_batch, messages.schema), runner)
+    spark, count = messages.sparkSession, messages.count()
+    tasks, folder = task_count(count // batches), new_folder(spark, "feed")
+    if count:
+        numbered = messages.withColumn("_arrival", F.monotonically_increasing_id())
+        in_order = numbered.repartitionByRange(batches * tasks, "received_at", "_arrival").drop("_arrival")
+        batched = in_order.withColumn("batch", F.expr(f"spark_partition_id() DIV {tasks}"))
+        batched.write.partitionBy("batch").parquet(f"{folder}/waiting")
+    else:
+        messages.write.parquet(f"{folder}/waiting/batch=0")
+
+    files = FileSystem(spark, folder)
+    numbers = sorted(int(name.removeprefix("batch=")) for name in files.names_in(f"{folder}/waiting"))
+    releases = {f"{folder}/waiting/batch={number}": f"{folder}/released/{number}" for number in numbers}
+    # A pattern has to match something when the stream is defined.
+    files.make_folder(f"{folder}/released/start")
+    runner = _ReleasingRunner(f"{folder}/checkpoint", until_done=True, state_partitions=tasks, releases=releases)
+    return Replay(read_feed(spark, f"{folder}/released/*", schema=messages.schema), runner)

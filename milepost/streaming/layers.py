@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from milepost.functions.file_names import source_file
 from milepost.ml.severity import PREDICTION_COLUMNS, score
 from milepost.operators.features import add_month
 from milepost.plans.gold import gold_rows
 from milepost.plans.silver import clean_records, merge_feed
 from milepost.schema import MONTH
-from milepost.sources.raw_csv import source_file, stream_by_position
+from milepost.sources.raw_csv import stream_by_position
 from milepost.sources.tables import Table
 from milepost.streaming.runner import Runner
 

@@ -19,9 +19,12 @@ from milepost.streaming.runner import FeedJob, Runner
 from milepost.workspace import new_folder
 
 
-def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream every delivered file into streamed Bronze, and return the stored rows with their file and load time."""
-    return _streamed_bronze(spark, data_dir).read()
+def stream_bronze_ingest(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream every delivered file into streamed Bronze, and return the stored rows with their file and load time.
+
+    The files are a backlog, so unless `files_per_batch` is given, one batch takes them all and uses the whole cluster.
+    """
+    return _streamed_bronze(spark, data_dir, files_per_batch).read()
 
 
 def silver_from_batch_and_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,11 +120,10 @@ def _raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_by_position(spark, datasets.raw_folder(spark, data_dir), files_per_batch=None)
 
 
-def _streamed_bronze(spark: SparkSession, data_dir: str) -> Table:
+def _streamed_bronze(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> Table:
     table = Table(spark, new_folder(spark, "streamed-bronze"), schema=STREAMED_BRONZE_SCHEMA)
     raw_dir = datasets.raw_folder(spark, data_dir)
-    # A backlog is loaded in one batch: that uses the whole cluster and gives all pieces of a file one load time.
-    layers.start_bronze(spark, raw_dir, table.path, _runner(spark), files_per_batch=None).awaitTermination()
+    layers.start_bronze(spark, raw_dir, table.path, _runner(spark), files_per_batch).awaitTermination()
     return table
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from milepost.functions.times import micros
+from milepost.operators.dedup import original_doubles
 from milepost.session import overriding
 from milepost.streaming.runner import Runner
 from milepost.workspace import Snapshot
@@ -50,8 +51,11 @@ def start_dropping_resends(
 
 def _bursts(copies: DataFrame, message: list[str], quiet_period: timedelta) -> DataFrame:
     """One row per run of a message's copies that has no silence of more than the quiet period."""
-    return copies.groupBy(*message, F.session_window("received_at", f"{micros(quiet_period)} microseconds")).agg(
+    doubles, restored = original_doubles(copies)
+    bursts = copies.groupBy(*message, F.session_window("received_at", f"{micros(quiet_period)} microseconds")).agg(
         F.min("received_at").alias("first_at"),
         F.max("received_at").alias("last_at"),
         F.bool_and("is_new").alias("is_new"),
+        F.min_by(doubles, "received_at").alias("original"),
     )
+    return bursts.withColumns(restored).drop("original")

@@ -4,11 +4,13 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from milepost.operators.features import add_month
+from milepost.schema import MONTH
 from milepost.session import SHUFFLE_PARTITIONS, overriding
-from milepost.sources.merge import apply_changes, as_changes
+from milepost.sources.merge import upsert
 from milepost.sources.tables import WRITE_SETTINGS, Table
 
 # State that no watermark clears grows with the history, so it is kept on disk and not on the heap.
@@ -18,6 +20,8 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# So many input splits, about 1 GB of CSV, fill about one Parquet file of the usual size.
+_SPLITS_PER_WRITER = 8
 
 
 @dataclass(frozen=True)
@@ -33,7 +37,13 @@ class Runner:
     state_partitions: int | None = None
 
     def append(self, rows: DataFrame, table_dir: str, partition_by: Sequence[str] = ()) -> StreamingQuery:
-        """Append every row exactly once to a Parquet table."""
+        """Append every row exactly once to a Parquet table.
+
+        A batch writes one file per partition for every eight of its input splits: a small batch does not scatter
+        small files, and a large one does not send a month to one task.
+        """
+        if partition_by:
+            rows = rows.repartition(*partition_by, F.expr(f"spark_partition_id() DIV {_SPLITS_PER_WRITER}"))
         writer = rows.writeStream.format("parquet").option("path", table_dir).partitionBy(*partition_by)
         return self._start(rows, writer)
 
@@ -42,7 +52,7 @@ class Runner:
         table = Table(totals.sparkSession, table_dir)
 
         def merge(batch: DataFrame, batch_no: int) -> None:
-            apply_changes(table, as_changes(add_month(batch, time)), keys)
+            upsert(table, add_month(batch, time), [*keys, *MONTH])
 
         return self.for_each_batch(totals, merge, "update")
 

@@ -1,6 +1,6 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
 
-import tempfile
+import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -11,21 +11,25 @@ from milepost.files import OwnFolder
 from milepost.session import overriding
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Names the folder for a single-machine session that was started without that setting.
+LOCAL_CHECKPOINT_VARIABLE = "MILEPOST_LOCAL_CHECKPOINT_DIR"
 _CURRENT_WORKSPACE = "milepost.workspace"
 # Nothing reads a snapshot's shuffles once it is written. Without this they stay until the next garbage collection.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a single-machine session may go without one being named."""
-    context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    """The session's checkpoint folder. The library never picks one by itself."""
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not root and is_single_machine(spark):
+        root = os.environ.get(LOCAL_CHECKPOINT_VARIABLE)
+    if not root:
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="milepost-"))
-    return context.getCheckpointDir()
+    return root.rstrip("/")
 
 
 @contextmanager
@@ -73,6 +77,11 @@ class Snapshot:
     def is_empty(self) -> bool:
         return self.measures["rows"] == 0
 
+    def keep(self) -> DataFrame:
+        """The rows, for a result that reads them lazily. They stay until their workspace or the application ends."""
+        self._folder.remove_at_exit()
+        return self.rows
+
     def discard(self) -> None:
         self._folder.remove()
 
@@ -85,4 +94,4 @@ class Snapshot:
 
 def materialise(df: DataFrame) -> DataFrame:
     """Compute `df` once, for a result that is read several times or whose partitioning must not change."""
-    return Snapshot(df).rows
+    return Snapshot(df).keep()

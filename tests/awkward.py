@@ -112,10 +112,11 @@ def _landing_lines(rng: random.Random, reports: list[dict]) -> list[dict]:
         return [csv_line(row, columns) for row in rows]
 
     whole = csv_line(record("B-1", description="one, two"))
-    odd_lines = ["", "   ", HEADER, "-- remark --", "#B-2,3", ",", whole + ",surplus", whole[:-40], whole, whole]
+    blank_lines = ["", "   ", "\t", " \t\x01"]
+    odd_lines = ["\N{NBSP}", HEADER, "-- remark --", "#B-2,3", ",", whole + ",surplus", whole[:-40], whole, whole]
     order = [4, 0, 5, 1, 2, 13, 9, 28, 3]
     files = {
-        "plain.csv": ["", "  ", HEADER, *lines(60), *odd_lines, whole.replace("Main St", '""')],
+        "plain.csv": [*blank_lines, HEADER, *lines(60), *blank_lines, *odd_lines, whole.replace("Main St", '""')],
         "spaced +50% é.csv": [",".join(f'"{name.upper()}"' for name in STANDARD_HEADER), *lines(10), whole],
         "reordered.csv": [
             ",".join(STANDARD_HEADER[index].lower() for index in order),
@@ -128,6 +129,9 @@ def _landing_lines(rng: random.Random, reports: list[dict]) -> list[dict]:
         "blank.csv": ["", " "],
         "other.txt": [HEADER, *lines(10), whole],
         "upper.CSV": [HEADER, *lines(3)],
+        "_notes.txt": ["a remark", whole],
+        "a.csv.gz": [HEADER, whole],
+        ".hidden 12:30.csv": [HEADER, whole],
     }
     rows = [
         {"file_name": name, "line_no": number, "line_text": text}

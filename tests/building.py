@@ -1,15 +1,19 @@
 """Building small inputs. All records, places and files here are made up."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
+from itertools import count
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from milepost.files import FileSystem
 from milepost.schema import FEED_SCHEMA, RECORD_COLUMNS, RECORD_SCHEMA, ROAD_FLAGS, STANDARD_HEADER
 from milepost.sources.inputs import SCHEMAS
 
@@ -75,6 +79,21 @@ def write_inputs(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+@contextmanager
+def dying_after_moves(moves_done: int) -> Iterator[None]:
+    """Make the job in the block die when it has moved so many sets of files."""
+    move, calls = FileSystem.move, count()
+
+    def move_or_die(self, targets, **options):
+        if next(calls) == moves_done:
+            raise OSError("made-up crash")
+        move(self, targets, **options)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
+        patch.setattr(FileSystem, "move", move_or_die)
+        yield
+
+
 def data_files(folder: Path | str) -> set[str]:
     """The Parquet files that a reader of the table sees, relative to its folder."""
     paths = (path.relative_to(folder) for path in Path(folder).rglob("*.parquet"))

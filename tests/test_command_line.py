@@ -1,3 +1,4 @@
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -64,6 +65,36 @@ def test_from_raw_files_to_merged_layers(spark, tmp_path, feed_dir):
     assert len(data_files(tmp_path / "compacted")) == 1
 
 
+def test_the_time_format_and_the_fill_value_reach_the_layers(spark, tmp_path):
+    write_csv(tmp_path / "raw/a.csv", record(start_time="2023-05-10 12:00:00.5", temperature_f=None))
+    run("bronze", "--root", tmp_path, "--time-format", "yyyy-MM-dd HH:mm:ss[.S]")
+    run("silver", "--root", tmp_path, "--fill-value", 55)
+    silver = spark.read.parquet(str(tmp_path / "silver"))
+    assert rows_of(silver, "start_time", "temperature_f") == [(at() + timedelta(seconds=0.5), 55.0)]
+
+
+def test_streamed_bronze_can_be_kept_unique(spark, tmp_path):
+    write_csv(tmp_path / "raw/a.csv", record("a"), record("a", severity=3), record("b"))
+    run("stream-bronze", "--root", tmp_path, "--until-done", "--unique-by", "id")
+    assert rows_of(spark.read.parquet(str(tmp_path / "streamed_bronze")), "id") == [("a",), ("b",)]
+
+
+def test_a_cluster_refuses_a_local_folder_for_checkpoints(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("milepost.cli.context.is_single_machine", lambda spark: False)
+    with pytest.raises(SystemExit, match="this machine only"):
+        run("stream-bronze", "--root", tmp_path, "--until-done")
+
+
+def test_reports_keep_reading_the_published_release_when_a_rebuild_is_refused(spark, tmp_path):
+    write_csv(tmp_path / "raw/a.csv", record("old", start_time=at(days=-400)), record("new"))
+    for command in (["daily", "--date", "2024-03-12", "--retries", 0], ["publish"], ["archive", "2023-01-01"]):
+        run(*command, "--root", tmp_path)
+    with pytest.raises(SystemExit, match="lacks 1 published ids"):
+        run("publish", "--root", tmp_path)
+    run("report", "utc_start_times", "--published", "--root", tmp_path, "--output", tmp_path / "report")
+    assert rows_of(spark.read.parquet(str(tmp_path / "report")), "id") == [("new",), ("old",)]
+
+
 def test_gold_catches_up_with_a_streamed_silver(spark, tmp_path, feed_dir):
     def stale(output):
         run("report", STALE_ROWS, "--root", tmp_path, "--output", tmp_path / output)
@@ -77,14 +108,15 @@ def test_gold_catches_up_with_a_streamed_silver(spark, tmp_path, feed_dir):
     assert stale("after") == []
 
 
-def test_the_daily_run_describes_its_stages(spark, tmp_path):
+@pytest.mark.parametrize(("options", "ids"), [([], None), (["--count-ids"], 1)])
+def test_the_daily_run_describes_its_stages(spark, tmp_path, options, ids):
     write_csv(tmp_path / "raw/a.csv", record(), record())
-    run("daily", "--root", tmp_path, "--date", "2024-03-12", "--retries", 0, "--output", tmp_path / "run")
+    run("daily", "--root", tmp_path, "--date", "2024-03-12", "--retries", 0, "--output", tmp_path / "run", *options)
     assert rows_of(spark.read.parquet(str(tmp_path / "run"))) == [
-        ("bronze", "done", 1, 2, 1),
-        ("gold", "done", 1, 1, 1),
+        ("bronze", "done", 1, 2, ids),
+        ("gold", "done", 1, 1, ids),
         ("model", "skipped", 0, None, None),
-        ("silver", "done", 1, 1, 1),
+        ("silver", "done", 1, 1, ids),
     ]
 
 
@@ -92,7 +124,7 @@ def test_the_daily_run_describes_its_stages(spark, tmp_path):
 def test_a_report_from_stored_layers(spark, awkward_dir, layers, tmp_path, name):
     tables = {"feed": "accident_feed", "stations": "weather_stations", "state-profiles": "state_profiles"}
     options = [f"--{option}={awkward_dir}/{table}.parquet" for option, table in tables.items()]
-    options += ["--raw", layers / "raw/piece-0", "--cut-off", "2023-07-01"]
+    options += ["--raw", layers / "raw", "--cut-off", "2023-07-01"]
     run("report", name, "--root", layers, "--output", tmp_path, *options)
     report = spark.read.parquet(str(tmp_path))
     assert not report.isEmpty()

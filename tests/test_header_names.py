@@ -1,5 +1,9 @@
-"""Layers and models that were made elsewhere, with columns named as in the CSV header."""
+"""Layers and models with columns named as in the CSV header."""
 
+import math
+from statistics import fmean
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
@@ -8,15 +12,16 @@ from pyspark.ml.feature import VectorAssembler
 from milepost.cli.main import main
 from milepost.ml.severity import Forest, predict_severity, train_severity_model
 from milepost.operators.features import add_month
-from milepost.plans.bronze import backfill_bronze
 from milepost.plans.gold import build_gold, gold_rows
-from milepost.plans.silver import merge_feed, silver_rows
-from milepost.schema import STANDARD_HEADER
+from milepost.plans.queries import header_named_layers
+from milepost.plans.silver import silver_rows
+from milepost.schema import RECORD_COLUMNS, STANDARD_HEADER
 from milepost.sources.layers import read_layer
 from milepost.sources.naming import with_header_names, with_record_names
 from milepost.sources.tables import Table
-from tests.building import data_files, message, messages, record, records
-from tests.comparing import rows_of
+from milepost.sqltext import load_sql
+from tests.building import data_files, message, messages, record, records, write_csv
+from tests.comparing import assert_same_rows, rows_of, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -56,12 +61,35 @@ def test_such_a_model_predicts_the_same_and_keeps_incomplete_rows(spark, reports
     assert rows_of(predict_severity(spark, str(tmp_path), rows=gold), "id", "prediction") == expected
 
 
-def test_rows_are_not_added_to_such_a_table(spark, reports, tmp_path):
-    table, feed = Table(spark, str(tmp_path)), messages(spark, message("new", 0))
-    table.replace(with_header_names(add_month(reports)))
-    before = data_files(tmp_path)
-    with pytest.raises(ValueError, match="rebuild it"):
-        merge_feed(feed, table)
-    with pytest.raises(ValueError, match="rebuild it"):
-        backfill_bronze(feed, table.path)
-    assert data_files(tmp_path) == before
+def test_every_file_keeps_the_names_through_a_rebuild_and_all_changes(spark, tmp_path):
+    write_csv(tmp_path / "raw/a.csv", record("kept"), record("revised"))
+    messages(spark, message("revised", 0, humidity_pct=9.0), message("new", 0)).write.parquet(f"{tmp_path}/feed")
+    rebuild = [[layer, "--header-names"] for layer in ("bronze", "silver", "gold")]
+    for command in [*rebuild, ["merge", f"{tmp_path}/feed"], ["backfill", f"{tmp_path}/feed"], ["catch-up"]]:
+        main([*command, f"--root={tmp_path}"])
+
+    for layer in ("bronze", "silver", "gold"):
+        for file in data_files(tmp_path / layer):
+            names = set(pq.read_schema(tmp_path / layer / file).names)
+            assert {"ID", "Humidity(%)"} <= names and names.isdisjoint(RECORD_COLUMNS)
+    merged = [("kept", 50.0), ("new", 50.0), ("revised", 9.0)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/gold"), "ID", "Humidity(%)") == merged
+
+
+def test_the_merged_layers_are_described_as_sql_gives_them(spark, data_dir):
+    records_sql = load_sql("sources/csv_scan_typed")
+    statements = {
+        "bronze": load_sql("plans/bronze_ingest"),
+        "silver": f"SELECT * EXCLUDE (received_at) FROM ({load_sql('plans/silver_upsert')})",
+        "gold": f"SELECT * EXCLUDE (refreshed) FROM ({load_sql('plans/gold_incremental_refresh')})",
+    }
+    header_names, expected = dict(zip(RECORD_COLUMNS, STANDARD_HEADER)), []
+    for layer, sql in statements.items():
+        table = run_sql(f"WITH accident_reports AS ({records_sql}) FROM ({sql})", data_dir)
+        rows = table.fetchall()
+        for place, name in enumerate(table.columns):
+            values = [row[place] for row in rows]
+            numbers = [value for value in values if type(value) in (int, float) and math.isfinite(value)]
+            mean = fmean(numbers) if numbers else None
+            expected.append((layer, header_names.get(name, name), len(values), values.count(None), mean))
+    assert_same_rows(rows_of(header_named_layers(spark, data_dir).drop("column_type")), expected)

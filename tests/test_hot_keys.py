@@ -18,7 +18,7 @@ from milepost.plans.history import severity_versions
 from milepost.session import overriding
 from milepost.sources import inputs
 from milepost.sqltext import load_sql
-from tests.building import at, frame
+from tests.building import at, frame, record, write_inputs
 from tests.comparing import assert_matches_sql, assert_same_rows, final_plan, rows_of
 
 
@@ -123,6 +123,17 @@ def test_a_hot_id_is_thinned_before_the_shuffle(spark, sample_dir):
     assert "WindowGroupLimit" in before_shuffle and "WindowGroupLimit" in after_shuffle
 
 
+def test_on_the_way_to_gold_only_disputed_ids_shuffle_their_description(spark, tmp_path):
+    tied = [record("tied", description="b", state="AA"), record("tied", description="a", state="BB")]
+    others = [record(f"A-{number % 50}", description=str(number)) for number in range(60)]
+    with overriding(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        assert "description#" not in final_plan(datasets.gold(spark, write_inputs(tmp_path, accident_reports=others)))
+        gold = datasets.gold(spark, write_inputs(tmp_path, accident_reports=others + tied))
+        _, plain, disputed = final_plan(gold).split("Exchange hashpartitioning")
+    assert "description#" not in plain.split("BroadcastQueryStage")[0] and "LeftSemi" in disputed
+    assert rows_of(gold, "id", "state")[49:] == [("A-9", "ZN"), ("tied", "BB")]
+
+
 def test_narrow_silver_reads_few_columns_and_filters_in_the_scan(spark, sample_dir):
     with overriding(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         plan = final_plan(datasets.silver(spark, sample_dir, "severity"))

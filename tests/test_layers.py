@@ -10,11 +10,25 @@ from milepost.plans.counts import RowCounts
 from milepost.plans.daily import Stage, run_daily, run_stages
 from milepost.plans.folders import Folders
 from milepost.plans.gold import build_gold, catch_up_gold, gold_rows, refresh_gold
+from milepost.plans.releases import current_release, publish_if_sound
+from milepost.plans.retention import archive_layers, archive_rows
 from milepost.plans.silver import build_silver, merge_feed, silver_columns, silver_rows, store_silver
 from milepost.schema import RECORD_SCHEMA, STANDARD_HEADER
 from milepost.sources import inputs
+from milepost.sources.layers import read_layer
 from milepost.sources.tables import Table
-from tests.building import NAN, arrow_table, at, data_files, message, messages, record, records, write_csv
+from tests.building import (
+    NAN,
+    arrow_table,
+    at,
+    data_files,
+    dying_after_moves,
+    message,
+    messages,
+    record,
+    records,
+    write_csv,
+)
 from tests.comparing import rows_of
 
 MONDAY, TUESDAY = date(2024, 3, 11), date(2024, 3, 12)
@@ -58,6 +72,14 @@ def test_the_silver_job_reports_what_it_removed(spark, tmp_path, caplog):
     assert caplog.messages == ["Silver: read 4 rows, kept 1, removed 3", "Silver: removed 2 duplicates"]
 
 
+@pytest.mark.parametrize(("severity", "kept"), [(2, 1), (0, 0)])
+def test_the_silver_job_reads_each_record_once(spark, tmp_path, severity, kept):
+    reads = spark.sparkContext.accumulator(0)
+    counting = F.udf(lambda value: reads.add(1) or value, "int").asNondeterministic()
+    bronze = records(spark, *[record(severity=severity)] * 3).withColumn("severity", counting("severity"))
+    assert (store_silver(bronze, str(tmp_path)), reads.value) == (RowCounts(3, kept), 3)
+
+
 def test_silver_is_built_from_any_parquet_table_of_records(spark, tmp_path):
     elsewhere = arrow_table([record(humidity_pct=None)], RECORD_SCHEMA).rename_columns(list(STANDARD_HEADER))
     pq.write_table(elsewhere, tmp_path / "bronze.parquet")
@@ -127,6 +149,56 @@ def test_a_backfill_adds_each_unseen_record_once(spark, tmp_path):
     assert before < data_files(tmp_path)
 
 
+def test_a_rebuild_is_published_only_if_it_loses_few_ids_and_gets_to_its_end(spark, tmp_path):
+    def offer(count):
+        bronze = records(spark, *(record(f"A-{number}") for number in range(count)))
+        verdict = publish_if_sound(bronze, str(tmp_path), max_loss=0.29)
+        return verdict.lost_ids, verdict.refusal is None
+
+    def live_rows():
+        release = current_release(spark, str(tmp_path))
+        return release and [read_layer(spark, layer).count() for layer in (release.silver, release.gold)]
+
+    assert (offer(0), live_rows()) == ((0, False), None)
+    assert offer(100) == (0, True)
+    files = data_files(tmp_path)
+    assert offer(70) == (30, False) and data_files(tmp_path) == files
+    with dying_after_moves(0):
+        offer(120)
+    assert live_rows() == [100, 100]
+    assert (offer(71), live_rows()) == ((29, True), [71, 71])
+
+
+def test_archiving_keeps_the_layers_consistent_and_later_months_untouched(spark, tmp_path):
+    folders, cut_off = Folders.under(str(tmp_path)), at()
+    old = [record("old", start_time=APRIL)] * 2 + [record("revised", start_time=at(-1))]
+    new = [record("revised"), record("june", start_time=at(days=30)), record("undated", start_time=None)]
+    store_bronze(records(spark, *old, *new), folders.bronze, header_names=True)
+    build_silver(spark, folders.bronze, folders.silver)
+    build_gold(spark, folders.silver, folders.gold)
+    june = {file for file in data_files(tmp_path) if "month=6" in file}
+
+    archive_layers(spark, folders, cut_off)
+    files = data_files(tmp_path)
+    archive_layers(spark, folders, cut_off)
+    assert june < files == data_files(tmp_path)
+    for path, rows in ((f"{folders.archive}/bronze", old), (folders.bronze, new)):
+        assert rows_of(read_layer(spark, path), *RECORD_SCHEMA.names) == rows_of(records(spark, *rows))
+    rebuilt = gold_rows(silver_rows(read_layer(spark, folders.bronze)))
+    assert rows_of(read_layer(spark, folders.gold), *rebuilt.columns) == rows_of(rebuilt)
+
+
+@pytest.mark.parametrize(("moves_done", "minutes"), [(0, 5), (2, 5), (4, 5), (2, 60)])
+def test_archiving_that_was_stopped_neither_loses_nor_repeats_a_row(spark, tmp_path, moves_done, minutes):
+    times, table, archive = [APRIL, at(0), at(0), at(10)], Table(spark, str(tmp_path / "bronze")), f"{tmp_path}/archive"
+    store_bronze(records(spark, *(record(start_time=time) for time in times)), table.path)
+    with dying_after_moves(moves_done):
+        archive_rows(table, archive, at(minutes))
+    archive_rows(table, archive, at(minutes))
+    assert rows_of(spark.read.parquet(archive), "start_time") == [(time,) for time in times if time < at(minutes)]
+    assert rows_of(spark.read.parquet(table.path), "start_time") == [(time,) for time in times if time >= at(minutes)]
+
+
 def test_the_daily_run_repeats_itself_and_trains_on_mondays_only(spark, tmp_path):
     folders = Folders.under(str(tmp_path))
     complete = [record(f"A-{number}") for number in range(9)]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from milepost.ml import experiments, metrics, queries
 from milepost.ml.dataset import FEATURES, complete_rows, train_and_test, with_split
+from milepost.ml.promotion import promote_if_better, restore_replaced
 from milepost.ml.severity import Evaluation, Forest, load_model, predict_severity, score, train_severity_model
 from milepost.plans import datasets
 from milepost.plans.folders import Folders
@@ -19,7 +20,7 @@ from milepost.plans.silver import clean_records
 from milepost.sources import inputs
 from milepost.sqltext import load_sql
 from milepost.streaming.queries import stream_predict
-from tests.building import INFINITY, NAN, at, data_files, frame, record, records
+from tests.building import INFINITY, NAN, at, data_files, dying_after_moves, frame, record, records, write_inputs
 from tests.comparing import assert_matches_sql, rows_of
 
 SMALL_FOREST = Forest(trees=5, max_depth=4)
@@ -209,6 +210,58 @@ def test_tuning_refits_and_saves_the_best_setting(spark, gold, evaluation, tmp_p
     assert load_model(spark, str(tmp_path)).stages[-1].getMaxDepth() == 5
 
 
+def test_the_whole_grid_of_settings_has_one_best_that_beats_guessing(spark, sample_dir, evaluation):
+    settings = queries.severity_forest_tuning(spark, sample_dir).collect()
+    (best,) = (setting for setting in settings if setting["is_best"])
+    assert len(settings) == 4 and best["cv_accuracy"] == max(setting["cv_accuracy"] for setting in settings)
+    assert best["test_accuracy"] >= evaluation.majority_share + 0.05
+
+
+def test_feature_importances_are_ranked_shares(spark, sample_dir):
+    ranks, features, shares = zip(*rows_of(queries.severity_feature_importance(spark, sample_dir)))
+    assert ranks == tuple(range(1, 14)) and set(features) == set(FEATURES)
+    assert list(shares) == sorted(shares, reverse=True) and sum(shares) == pytest.approx(1)
+
+
+def test_batch_predictions_beat_guessing_the_commonest_grade(spark, sample_dir):
+    scored = queries.ml_batch_predict(spark, sample_dir).where("prediction IS NOT NULL")
+    pairs = rows_of(scored, "severity", "prediction")
+    commonest = max(Counter(grade for grade, _ in pairs).values()) / len(pairs)
+    assert fmean(grade == predicted for grade, predicted in pairs) >= commonest + 0.05
+
+
+def test_without_train_rows_there_is_no_accuracy_and_scoring_warns(spark, gold, tmp_path, caplog):
+    held_out = train_and_test(gold)[1].first()["id"]
+    data_dir = write_inputs(tmp_path, accident_reports=[record(held_out, severity=1)])
+    assert rows_of(queries.ml_accuracy(spark, data_dir)) == [(1, None, None)]
+    queries.ml_batch_predict(spark, data_dir)
+    assert "There is no severity model" in caplog.text
+
+
+def test_a_retrained_model_goes_live_only_if_it_is_no_worse_and_can_be_undone(spark, folders, tmp_path):
+    def promote(depth):
+        return promote_if_better(spark, folders.gold, str(tmp_path), Forest(trees=3, max_depth=depth)).candidate_wins
+
+    def live_depth():
+        return load_model(spark, str(tmp_path)).stages[-1].getMaxDepth()
+
+    assert promote(0)
+    with dying_after_moves(1):
+        promote(5)
+    assert live_depth() == 0
+    assert (promote(5), promote(0), live_depth()) == (True, False, 5)
+    restore_replaced(spark, str(tmp_path))
+    assert live_depth() == 0
+
+
+def test_both_models_of_a_promotion_are_measured_on_the_same_rows(spark, sample_dir, evaluation):
+    candidate, current = queries.severity_model_promotion(spark, sample_dir).orderBy("model_name").collect()
+    assert (current.complete_rows, current.train_rows) == (evaluation.complete_rows, evaluation.train_rows)
+    assert current.test_rows == candidate.test_rows == candidate.complete_rows - candidate.train_rows
+    assert min(current.accuracy, candidate.accuracy) >= current.majority_share + 0.05
+    assert candidate.is_live == (candidate.accuracy >= current.accuracy) != current.is_live
+
+
 def test_tied_settings_go_to_the_smallest_forest(spark, empty_dir):
     settings = rows_of(queries.severity_forest_tuning(spark, empty_dir), "trees", "max_depth", "is_best")
     assert settings == [(20, 5, True), (20, 10, False), (50, 5, False), (50, 10, False)]
@@ -218,6 +271,7 @@ def test_tied_settings_go_to_the_smallest_forest(spark, empty_dir):
     ("query", "row_count"),
     [
         (queries.train_and_save_model, 1),
+        (queries.severity_model_promotion, 2),
         (queries.ml_batch_predict, 0),
         (queries.severity_confusion_matrix, 16),
         (queries.severity_calibration, 10),

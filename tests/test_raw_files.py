@@ -7,25 +7,35 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from milepost.files import FileSystem
+from milepost.functions.file_names import source_file
+from milepost.quality.deliveries import check_headers
 from milepost.session import overriding
+from milepost.sources import inputs
 from milepost.sources.landing import lay_out_files
 from milepost.sources.raw_csv import read_by_header, read_by_position, read_lines
-from tests.building import HEADER, csv_line, frame, record, records, write_csv
+from milepost.streaming.queries import stream_bronze_ingest
+from tests.building import HEADER, csv_line, frame, record, records, write_csv, write_inputs
 from tests.comparing import rows_of
 
 LINES = "file_name string, line_no bigint, line_text string"
+MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def numbered(name, texts):
     return [(name, number, text) for number, text in enumerate(texts, 1)]
 
 
-def test_lines_become_the_exact_files(spark, tmp_path):
+@pytest.mark.parametrize("can_concatenate", [True, False])
+def test_lines_become_the_exact_files(spark, tmp_path, monkeypatch, can_concatenate):
+    monkeypatch.setattr(FileSystem, "can_concatenate", lambda self, folder: can_concatenate)
     files = {"a b+%41é.csv": ["", "header", *(f'"{n}", é🚧 ' for n in range(500)), " "], "blank.txt": [""]}
     lines = [line for name, texts in files.items() for line in numbered(name, texts)]
-    lay_out_files(frame(spark, random.Random(1).sample(lines, len(lines)), LINES).repartition(4), str(tmp_path))
+    random.Random(1).shuffle(lines)
+    with overriding(spark, MANY_TASKS):
+        lay_out_files(frame(spark, lines, LINES).repartition(4), str(tmp_path))
     for name, texts in files.items():
-        assert (tmp_path / "piece-0" / name).read_text(encoding="utf-8") == "\n".join(texts) + "\n"
+        assert (tmp_path / name).read_text(encoding="utf-8") == "\n".join(texts) + "\n"
 
 
 def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_path):
@@ -35,18 +45,32 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_
         assert rows_of(read_lines(spark, raw_dir)) == lines
 
 
-def test_a_long_file_is_cut_into_pieces_that_read_as_the_whole(spark, tmp_path):
-    rows = [record(f"A-{number}") for number in range(20)]
-    lines = frame(spark, numbered("long.csv", [""] * 5 + [HEADER, *map(csv_line, rows)]), LINES)
-    raw_dir = lay_out_files(lines, str(tmp_path), lines_per_piece=4)
-    assert len(list(tmp_path.glob("*/long.csv"))) == 7
-    assert rows_of(read_by_position(spark, raw_dir)) == rows_of(records(spark, *rows))
-    assert rows_of(read_by_header(spark, raw_dir)) == [(*row, "long.csv") for row in rows_of(records(spark, *rows))]
-
-
-def test_a_file_name_that_spark_would_skip_is_refused(spark, tmp_path):
-    with pytest.raises(ValueError, match="_hidden.csv"):
-        lay_out_files(frame(spark, numbered("_hidden.csv", [HEADER]), LINES), str(tmp_path))
+def test_a_very_long_delivery_has_one_load_time_and_its_true_line_count(spark, tmp_path):
+    lines = numbered("long.csv", [HEADER, *(f"A-{n},2" for n in range(100_010))]) + numbered("short.csv", [HEADER, "B"])
+    rows = [dict(zip(("file_name", "line_no", "line_text"), line)) for line in lines]
+    data_dir, expected = write_inputs(tmp_path, landing_lines=rows), [("long.csv", 100_010), ("short.csv", 1)]
+    with overriding(spark, MANY_TASKS):
+        raw_dir = lay_out_files(inputs.landing_lines(spark, data_dir), str(tmp_path / "raw"))
+        loaded = stream_bronze_ingest(spark, data_dir, files_per_batch=1)
+    assert rows_of(check_headers(read_lines(spark, raw_dir)), "file_name", "data_lines") == expected
+    assert rows_of(loaded.groupBy("source_file", "ingestion_timestamp").count(), "source_file", "count") == expected
+    assert loaded.select("ingestion_timestamp").distinct().count() == 2
+
+
+def test_files_of_any_name_are_read_under_that_name(spark, tmp_path):
+    names = ["_a.csv", ".b", "c:d/e\\f", "g.csv.GZ", "h._COPYING_", "", "escaped-41.csv", "[i]{j}*?=.csv", "k\nl"]
+    lines = sorted((name, 1, "text") for name in names)
+    assert rows_of(read_lines(spark, lay_out_files(frame(spark, lines, LINES), str(tmp_path)))) == lines
+
+
+def test_every_loader_gives_one_row_per_data_line(spark, awkward_dir, tmp_path):
+    lines = inputs.landing_lines(spark, awkward_dir)
+    raw_dir = lay_out_files(lines, str(tmp_path))
+    counted = rows_of(check_headers(lines).where("data_lines > 0"), "file_name", "data_lines")
+    assert rows_of(stream_bronze_ingest(spark, awkward_dir).groupBy("source_file").count()) == counted
+    by_position = read_by_position(spark, raw_dir).select(source_file().alias("source_file"))
+    for loaded in (by_position, read_by_header(spark, raw_dir)):
+        assert rows_of(loaded.groupBy("source_file").count()) == [row for row in counted if row[0].endswith(".csv")]
 
 
 def test_an_unreadable_cell_is_null_and_the_rest_of_its_row_stays(spark, tmp_path):

@@ -5,11 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from milepost.schema import MONTH
-from milepost.sources.compaction import CompactionReport, compact
+from milepost.sources.compaction import CompactionReport, compact, gather_small_files
 from milepost.sources.layers import read_layer
 from milepost.sources.merge import upsert
 from milepost.sources.tables import MEGABYTE, Table, write_even_files
-from tests.building import data_files, frame
+from tests.building import data_files, dying_after_moves, frame
 from tests.comparing import rows_of
 
 COLUMNS = "id string, version int, year int, month int"
@@ -49,21 +49,18 @@ def test_a_small_month_is_one_file_and_a_large_month_is_split(spark, tmp_path):
     assert len(data_files(tmp_path / "year=2023/month=2")) > 2
 
 
-def test_very_many_even_files_are_written_without_a_shuffle(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("milepost.sources.tables.MAX_DEALT_FILES", 20)
-    assert write_even_files(spark.range(0, 3250, numPartitions=10), str(tmp_path), 33) == 3250
-    files = [pq.read_table(tmp_path / file)["id"].to_pylist() for file in data_files(tmp_path)]
-    assert sorted(map(len, files)) == [41] * 2 + [99] * 32
-    assert all(ids == list(range(ids[0], ids[-1] + 1)) for ids in files)
+def test_very_many_files_are_as_many_as_asked_for_and_even(spark, tmp_path):
+    assert write_even_files(spark.range(0, 100_100, numPartitions=4), str(tmp_path), 1001) == 100_100
+    sizes = [pq.read_metadata(tmp_path / file).num_rows for file in data_files(tmp_path)]
+    assert len(sizes) == 1001 and max(sizes) - min(sizes) <= 4
 
 
 def test_reading_months_opens_no_file_of_other_months(spark, table):
-    typed = Table(spark, table.path, schema=table.read().schema)
     for file in Path(table.path).glob("year=2023/month=1/*.parquet"):
         # Made-up damage: opening this file would fail.
         file.write_bytes(b"not parquet")
-    assert rows_of(typed.read_months((2023, 2), (2024, 6)), "id") == [("c",), ("d",)]
-    assert rows_of(typed.read_partitions({(2023, 2), (None, None)}), "id") == [("c",), ("e",)]
+    assert rows_of(table.read_months((2023, 2), (2024, 6)), "id") == [("c",), ("d",)]
+    assert rows_of(table.read_partitions({(2023, 2), (None, None)}), "id") == [("c",), ("e",)]
 
 
 def test_a_merge_rewrites_only_the_months_that_change(table):
@@ -99,42 +96,49 @@ def test_an_unpartitioned_table_can_be_merged_into(spark, tmp_path):
         assert rows_of(table.read()) == [("a", 2, 2024, 5), *STORED[1:]]
 
 
-def test_a_merge_that_dies_while_replacing_a_month_loses_no_row(table, monkeypatch):
-    def die_with_the_month_gone(self, rows, partitions):
-        self.empty_partition((2023, 1), rows)
-        raise OSError("made-up crash")
+@pytest.mark.parametrize("partition_by", [MONTH, ()])
+def test_an_insert_rewrites_no_file_and_an_update_only_its_own(spark, tmp_path, partition_by):
+    table = Table(spark, str(tmp_path / "it's 100% a table"), partition_by)
+    rows = spark.range(0, 1000, numPartitions=10).selectExpr("string(id)", "1 AS version", "2023 AS year", "1 AS month")
+    table.write_as_laid_out(rows, "overwrite")
 
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Table, "replace_partitions", die_with_the_month_gone)
-        merge(table, ("a", 2, 2023, 1))
-    assert rows_of(table.read()) == STORED[2:]
-    with pytest.raises(RuntimeError, match="has not finished"):
-        read_layer(table.spark, table.path)
+    def files_changed_by(update):
+        before = data_files(table.path)
+        merge(table, update)
+        after = data_files(table.path)
+        return len(before - after), [pq.read_metadata(Path(table.path, file)).num_rows for file in after - before]
 
-    merge(table, ("a", 3, 2023, 1))
-    merge(table, ("d", 2, 2024, 1))
-    assert rows_of(table.read(), "id", "version") == [("a", 3), ("b", 1), ("c", 1), ("d", 2), ("e", 1)]
-    assert read_layer(table.spark, table.path).count() == 5
+    assert files_changed_by(("new", 1, 2023, 1)) == (0, [1])
+    assert files_changed_by(("500", 2, 2023, 1)) == (1, [100])
+    assert rows_of(table.read().agg(F.count("*"), F.sum("version"))) == [(1001, 1002)]
+    assert len(list(Path(table.path).rglob("*.parquet"))) == 11
 
 
 @pytest.mark.parametrize("partition_by", [MONTH, ()])
-@pytest.mark.parametrize("is_rebuilt", [False, True])
-def test_a_dead_merge_is_finished_unless_the_table_was_rebuilt(spark, tmp_path, monkeypatch, partition_by, is_rebuilt):
-    def die_with_the_partitions_gone(self, rows, partitions):
-        for file in list(Path(self.path, "year=2023/month=1" if partition_by else "").iterdir()):
-            file.unlink()
-        raise OSError("made-up crash")
-
+@pytest.mark.parametrize(("moves_done", "is_rebuilt"), [(0, False), (1, False), (2, False), (3, False), (2, True)])
+def test_a_dead_merge_is_finished_if_it_had_a_plan_unless_the_table_was_rebuilt(
+    spark, tmp_path, partition_by, moves_done, is_rebuilt
+):
     table = Table(spark, str(tmp_path / "table"), partition_by)
     table.replace(frame(spark, STORED[:2], COLUMNS))
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
-        patch.setattr(Table, "replace_partitions", die_with_the_partitions_gone)
-        merge(table, ("a", 2, 2023, 1))
+    with dying_after_moves(moves_done):
+        merge(table, ("a", 2, 2024, 1))
+    if moves_done:
+        with pytest.raises(RuntimeError, match="has not finished"):
+            read_layer(spark, table.path)
     if is_rebuilt:
         table.replace(frame(spark, [("a", 7, 2023, 1)], COLUMNS))
     merge(table, ("z", 1, 2024, 1))
-    expected = [("a", 7), ("z", 1)] if is_rebuilt else [("a", 2), ("b", 1), ("z", 1)]
-    assert rows_of(table.read(), "id", "version") == expected
+    expected = [("a", 7), ("z", 1)] if is_rebuilt else [("a", 2 if moves_done else 1), ("b", 1), ("z", 1)]
+    assert rows_of(read_layer(spark, table.path), "id", "version") == expected
+
+
+def test_small_files_are_gathered_in_place(spark, table):
+    for number in range(2):
+        merge(table, (f"new {number}", 1, 2023, 1))
+    before, rows = data_files(table.path), rows_of(table.read())
+    assert gather_small_files(spark, table.path) == CompactionReport(6, 4)
+    assert rows_of(table.read()) == rows and len(before & data_files(table.path)) == 3
 
 
 def test_compaction_gives_even_files_and_leaves_the_source(spark, tmp_path):

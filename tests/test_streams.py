@@ -1,5 +1,6 @@
 """Streams across restarts. Every delivery here is handled by a new start on the same checkpoint."""
 
+import math
 import os
 from functools import partial
 
@@ -7,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from milepost.schema import FEED_SCHEMA
+from milepost.session import overriding
 from milepost.sources import inputs
 from milepost.sqltext import load_sql
 from milepost.streaming import alerts, layers, monitors, queries
@@ -71,6 +73,30 @@ def test_bronze_takes_one_file_a_batch_and_loads_none_twice(spark, tmp_path):
     assert len(set(rows_of(stored, "ingestion_timestamp"))) == 3
 
 
+def test_bronze_declares_an_hour_of_lateness(spark, tmp_path):
+    write_csv(tmp_path / "raw/a.csv", record())
+    write_csv(tmp_path / "raw/b.csv", record())
+    runner = Runner(str(tmp_path / "checkpoint"), until_done=True)
+    query = layers.start_bronze(spark, str(tmp_path / "raw"), str(tmp_path / "table"), runner)
+    query.awaitTermination()
+    assert query.lastProgress["eventTime"]["watermark"] == f"{at(-60):%FT%T}.000Z"
+
+
+def test_the_feed_passes_through_the_same_declaration(spark, empty_dir, monkeypatch):
+    monkeypatch.setattr(queries, "_appended", lambda rows, runner: rows)
+    declared = queries.stream_watermark(spark, empty_dir).schema["start_time"].metadata
+    assert declared == {"spark.watermarkDelayMs": 3_600_000}
+
+
+def test_a_batch_writes_one_file_a_month_for_every_eight_splits(spark, tmp_path):
+    for number in range(16):
+        write_csv(tmp_path / f"raw/{number}.csv", record(), record(start_time=at(days=30)))
+    runner, table = Runner(str(tmp_path / "checkpoint"), until_done=True), tmp_path / "table"
+    with overriding(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        layers.start_bronze(spark, str(tmp_path / "raw"), str(table), runner, files_per_batch=None).awaitTermination()
+    assert 2 <= len(data_files(table)) <= 4 and spark.read.parquet(str(table)).count() == 32
+
+
 def test_bronze_can_drop_repeats_within_the_allowed_lateness(spark, tmp_path):
     write_csv(tmp_path / "raw/a.csv", record("a"), record("a"))
     write_csv(tmp_path / "raw/b.csv", record("a"), record("b"))
@@ -124,6 +150,12 @@ def test_every_copy_extends_the_quiet_period_and_old_messages_are_forgotten(spar
     assert rows_of(remembered, "id", "received_at") == [("a", at(230.5))]
 
 
+def test_a_message_that_is_no_resend_keeps_the_sign_of_a_zero(restarted):
+    job = restarted(start_dropping_resends)
+    job.deliver(message("a", 0, distance_mi=-0.0), message("a", 1, distance_mi=0.0), message("b", 1, distance_mi=0.0))
+    assert [math.copysign(1, miles) for _, miles in job.rows("id", "distance_mi")] == [-1, 1]
+
+
 def test_an_hour_is_counted_until_it_is_closed_and_then_forgotten(restarted):
     job = restarted(monitors.start_hourly_counts)
     job.deliver(message("a", 0), message("b", 70, start_time=at(70), state=None))
@@ -154,8 +186,10 @@ def test_a_surge_counts_distinct_ids_however_late_they_come(restarted):
     job = restarted(alerts.start_city_surges)
     job.deliver(message("a", 0), message("a", 1), message("b", 2), message("next month", 3, start_time=at(days=30)))
     assert job.rows("window_start") == []
-    job.deliver(message("a", 4, severity=4), message("c", 5, start_time=at(45)))
+    query = job.deliver(message("a", 4, severity=4), message("c", 5, start_time=at(45)))
     assert job.rows("window_start", "accidents", "max_severity") == [(at(0), 3, 4)]
+    # The state is the totals of eleven windows, and each of four ids in its four windows.
+    assert [state["numRowsTotal"] for state in query.lastProgress["stateOperators"]] == [11, 16]
 
 
 def test_an_escalation_must_exceed_every_earlier_grade(restarted):

@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from milepost.files import FileSystem
-from milepost.session import SHUFFLE_PARTITIONS, overriding, prepare_session, shuffles_sized_for
+from milepost.plans.queries import silver_upsert
+from milepost.session import SHUFFLE_PARTITIONS, overriding, shuffles_sized_for
 from milepost.sources import inputs
-from milepost.workspace import Snapshot, materialise, shared_root, temporary_workspace
+from milepost.workspace import LOCAL_CHECKPOINT_VARIABLE, Snapshot, materialise, shared_root, temporary_workspace
 from tests.building import record, write_inputs
 from tests.comparing import rows_of
 
@@ -35,7 +36,8 @@ def test_a_temporary_workspace_removes_only_what_was_made_in_it(spark):
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
-def test_a_cluster_must_name_a_shared_folder(master):
+def test_a_cluster_must_name_a_shared_folder(master, monkeypatch, tmp_path):
+    monkeypatch.setenv(LOCAL_CHECKPOINT_VARIABLE, str(tmp_path))
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(cluster)
@@ -62,12 +64,10 @@ def test_wall_clock_times_do_not_shift_with_the_session(spark, tmp_path):
         assert rows_of(reports.select(F.hour("start_time"))) == [(12,)]
 
 
-def test_tuning_leaves_the_callers_choices_alone(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.codegen.maxFields", "100")
-    prepare_session(session)
-    assert session.conf.get("spark.sql.codegen.maxFields") == "100"
-    assert session.conf.get("spark.sql.codegen.hugeMethodLimit") == "8000"
+def test_a_job_leaves_the_callers_settings_alone(spark, empty_dir):
+    before = spark.conf.getAll
+    silver_upsert(spark, empty_dir).collect()
+    assert spark.conf.getAll == before and not any("codegen" in name for name in before)
 
 
 @pytest.mark.parametrize(
