@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from milepost.workspace import Snapshot
 
-# With entries of a few ids or a digest each, this is a hash table of at most about 150 MB.
-MAX_BROADCAST_ENTRIES = 1_500_000
+# With entries of a few ids or a digest each, this is a hash table of at most about 100 MB.
+MAX_BROADCAST_ENTRIES = 500_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

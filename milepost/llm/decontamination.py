@@ -211,5 +211,5 @@ def _tile_pairs(batches: Iterator[pa.RecordBatch], tiling: Tiling) -> Iterator[C
                 rows.append(row)
                 coverages.append(coverage)
                 spans.append(sorted((starts[place], ends[place + length - 1]) for _, place, length in tiles))
-        matched = batch.take(pa.array(rows, pa.int64()))
-        yield {"content_id": matched["content_id"], "item_id": matched["item_id"], "coverage": coverages, "spans": spans}
+        matched = {name: batch[name].take(pa.array(rows, pa.int64())) for name in ("content_id", "item_id")}
+        yield matched | {"coverage": coverages, "spans": spans}

@@ -9,6 +9,8 @@ blocks that they are cut into: of any d + 1 blocks of one, the other has at leas
 2. A set with more than d keys that no other set has can link with none. That settles most of a corpus.
 3. The others meet on their d + 1 rarest keys, so that text which many documents share brings few of them together.
 4. Sets that meet are compared by the Hamming distance of their sketches, folded narrow, and then by their shingles.
+5. Where more sets meet than fit in a tile, the most typical is compared with the others first. Those that it links
+   with are in one component already and need not meet each other, so a flood of close copies takes linear time.
 """
 
 from collections.abc import Iterator
@@ -19,7 +21,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.llm.blocks import Columns, from_lists, map_blocks, ranges
@@ -88,12 +90,16 @@ def folded_sketches(shingles: np.ndarray, sizes: np.ndarray, width: int) -> np.n
     return sketches
 
 
-def similar_documents(docs: DataFrame, similarity: Similarity = Similarity(), tile_side: int = 1024) -> DataFrame:
-    """Give every row `doc_id`, `n_shingles`, `component_id`, `n_links` to other rows, and its text's `content_id`.
+def similar_documents(
+    docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = False, tile_side: int = 1024
+) -> DataFrame:
+    """Give every row `doc_id`, `n_shingles`, `component_id` and its text's `content_id`.
+
+    The component is named by the least id that links lead to. With `count_links`, `n_links` follows: the number of
+    other rows that a row links with directly. That needs every pair that meets, and so does without step 5.
 
-    The component is named by the least id that links lead to. Words are divided by ASCII white space and compared
-    with A to Z in lower case; shingles are compared by 64-bit hashes. Equal sets are joined once for all their
-    rows, and sets that meet are compared in tiles of at most about `tile_side` a side.
+    Words are divided by ASCII white space and compared with A to Z in lower case; shingles are compared by 64-bit
+    hashes. Equal sets are joined once for all their rows, in tiles of at most about `tile_side` sets a side.
 
     A null text or one without words has no shingle and links with nothing. Repeated rows count as copies. Rows are
     linked by their texts alone, whatever their ids; a null id names no component. Other columns are ignored.
@@ -112,21 +118,22 @@ def similar_documents(docs: DataFrame, similarity: Similarity = Similarity(), ti
         meetings = Snapshot(_meetings(distinct.select(F.col("row").alias("node"), F.inline("sketches"))))
 
     nodes = rows.where("row = node")
-    with meetings:
-        links = _verified_links(texts, nodes, meetings.rows, similarity, tile_side)
+    with meetings, Snapshot(_fetch_texts(texts, nodes, meetings.rows)) as members:
+        links = _verified_links(members.rows, similarity, count_links, tile_side)
         classes = classes_of(nodes.select("node", "copies", "least_id"), links)
     linked = join_groups(rows.where("n_shingles > 0"), classes, ["node"])
     alone = rows.where("n_shingles = 0").withColumns({"n_links": F.expr("0L"), "component_id": F.col("doc_id")})
-    return linked.unionByName(alone).select("doc_id", "n_shingles", "component_id", "n_links", "content_id")
+    columns = ["doc_id", "n_shingles", "component_id", "content_id", *(["n_links"] if count_links else [])]
+    return linked.unionByName(alone).select(*columns)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep, with all its columns, the document with the least id of each component, and every unlinked row.
+    """Keep, with all its columns, the document with the least id of each component, and every row without words.
 
     If that document is repeated, with the same id and text, one of its rows stays.
     """
-    linked = similar_documents(docs, similarity).where("n_links > 0")
-    verdicts = linked.groupBy("doc_id", "content_id").agg(
+    with_words = similar_documents(docs, similarity).where("n_shingles > 0")
+    verdicts = with_words.groupBy("doc_id", "content_id").agg(
         F.bool_or(F.equal_null("doc_id", "component_id")).alias("stays"), F.count("*").alias("rows")
     )
     surplus = lookup_side(verdicts.where("NOT stays OR rows > 1"))
@@ -152,7 +159,7 @@ def _meetings(sketches: DataFrame) -> DataFrame:
     """Each `node` that may have a link, with the `hosts` of its rarest keys. Linked nodes have a host in common.
 
     A key's host is the least node that has it. Near copies share many keys, but these have few hosts, so meeting
-    at hosts instead of keys sends a set to few places.
+    at hosts instead of keys sends a set to few places. The commoner its rarest keys, the more `typical` a node is.
     """
 
     def keys_of(rows: DataFrame) -> DataFrame:
@@ -169,24 +176,41 @@ def _meetings(sketches: DataFrame) -> DataFrame:
     ranked = join_groups(keys, holders_of(keys), ["key", "band"]).groupBy("node", "band", "slack")
     by_rarity = F.sort_array(F.collect_list(F.struct("holders", "key", "host")))
     rarest = ranked.agg(F.slice(by_rarity, 1, F.col("slack") + 1).alias("rarest")).select("node", F.inline("rarest"))
-    return rarest.where("holders > 1").groupBy("node").agg(F.collect_set("host").alias("hosts"))
+    typical = F.sum("holders").alias("typical")
+    return rarest.where("holders > 1").groupBy("node").agg(F.collect_set("host").alias("hosts"), typical)
 
 
-def _verified_links(
-    texts: DataFrame, nodes: DataFrame, meetings: DataFrame, similarity: Similarity, tile_side: int
-) -> DataFrame:
+def _fetch_texts(texts: DataFrame, nodes: DataFrame, meetings: DataFrame) -> DataFrame:
     """Shingles are not stored: the few texts that meet are fetched, and each tile takes its own apart again."""
     wanted = nodes.join(meetings, "node", "left_semi").select("doc_id", "content_id", "node", "copies", "n_shingles")
-    wanted = lookup_side(wanted)
-    guests = meetings.join(wanted.select("node", "n_shingles"), "node").withColumn("host", F.explode("hosts"))
+    fetched = join_results(texts.drop("content_id"), lookup_side(wanted), "inner")
+    return fetched.select("node", "copies", "n_shingles", "doc.text").dropDuplicates(["node"]).join(meetings, "node")
+
+
+def _verified_links(members: DataFrame, similarity: Similarity, count_links: bool, tile_side: int) -> DataFrame:
     load = F.greatest(F.lit(1 / tile_side), F.col("n_shingles") / _SHINGLES_PER_TILE_SIDE)
-    tiles = deal_tiles(guests.drop("hosts"), ["host"], load)
-    fetched = join_results(texts.drop("content_id"), wanted, "inner").select("node", "copies", "doc.text")
-    members = fetched.dropDuplicates(["node"]).join(meetings, "node")
-    return link_tiles(tiles.join(members, "node"), ["host"], partial(_comparison, similarity=similarity))
+
+    def link(guests: DataFrame, passive: Column | None = None, once: bool = True) -> DataFrame:
+        tiles = deal_tiles(guests, ["host"], load, passive).join(members.drop("n_shingles", "typical"), "node")
+        return link_tiles(tiles, ["host"], partial(_comparison, similarity=similarity, once=once))
+
+    guests = members.select("node", "n_shingles", "typical", F.explode("hosts").alias("host"))
+    if count_links:
+        return link(guests)
+    pivot = F.max_by("node", F.struct("typical", "node")).alias("pivot")
+    with Snapshot(guests.groupBy("host").agg(pivot, F.sum(load).alias("load")).where("load > 1")) as crowds:
+        if crowds.is_empty:
+            return link(guests)
+        guests = materialise(guests.join(crowds.rows.drop("load"), "host", "left"))
+
+    # Each tile of this round has one pivot, which is then the neighbour of all that link in it.
+    spokes = materialise(link(guests.where("pivot IS NOT NULL"), passive=F.expr("node <> pivot"), once=False))
+    settled = spokes.select("node", F.col("neighbour").alias("pivot"), F.lit(True).alias("is_settled")).distinct()
+    return spokes.union(link(guests.join(settled, ["node", "pivot"], "left"), passive=F.isnotnull("is_settled")))
 
 
-def _comparison(tile: pa.Table, similarity: Similarity) -> Comparison:
+def _comparison(tile: pa.Table, similarity: Similarity, once: bool) -> Comparison:
+    """With `once`, a pair that meets at several hosts links only at the least of them."""
     shingles = np.concatenate([*similarity.shingle_sets(tile["text"])])
     sizes = tile["n_shingles"].to_numpy()
     starts = np.cumsum(sizes) - sizes
@@ -195,7 +219,7 @@ def _comparison(tile: pa.Table, similarity: Similarity) -> Comparison:
     vocabulary, numbers = np.unique(shingles, return_inverse=True)
     hosts, host_bounds = from_lists(tile["hosts"])
     known_hosts, host_numbers = np.unique(hosts, return_inverse=True)
-    is_earlier = known_hosts < tile["host"][0].as_py()
+    is_earlier, is_shingle = once & (known_hosts < tile["host"][0].as_py()), np.ones(len(vocabulary), bool)
 
     def close_enough(difference: np.ndarray, total_size: np.ndarray) -> np.ndarray:
         return difference * (100 + similarity.percent) <= total_size * (100 - similarity.percent)
@@ -207,10 +231,9 @@ def _comparison(tile: pa.Table, similarity: Similarity) -> Comparison:
         linked = wanted & close_enough(distance, sizes[rows, None] + sizes[others])
         for i in np.flatnonzero(linked.any(axis=1)):
             row, columns = rows[i], np.flatnonzero(linked[i])
-            # A pair that meets at several hosts counts at the least of them.
             met = _overlaps(host_numbers, host_bounds[:-1], np.diff(host_bounds), row, others[columns], is_earlier)
             linked[i], columns = False, columns[met == 0]
-            shared = _overlaps(numbers, starts, sizes, row, others[columns], np.ones(len(vocabulary), bool))
+            shared = _overlaps(numbers, starts, sizes, row, others[columns], is_shingle)
             total_size = sizes[row] + sizes[others[columns]]
             linked[i, columns] = close_enough(total_size - 2 * shared, total_size)
         i, j = np.nonzero(linked)

@@ -42,16 +42,18 @@ class Rule:
         return f"{self.kind}@{hashlib.sha256(definition.encode()).hexdigest()[:12]}"
 
 
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+_KEY_LABEL = "[A-Z ]{0,20}PRIVATE KEY-----"
 # Assigned passwords and tokens, cloud access key ids, and long hexadecimal strings.
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Rule("assign", _ASSIGNMENT, group=2, min_length=6),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
 # Those, and private keys in PEM form, signed web tokens, and passwords in addresses.
 DEFAULT_RULES = (
     *BASE_RULES,
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]+-----END [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", rf"-----BEGIN {_KEY_LABEL}[A-Za-z0-9+/=\s]+-----END {_KEY_LABEL}"),
     Rule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{16,}"),
     Rule("url_password", r"://[^\s/:@]++:[^\s/@]++@"),
 )
@@ -95,9 +97,10 @@ class SecretLedger:
         """Bring the ledger up to date, and give the rows with `findings` in place of their text.
 
         Findings have `kind`, `start` and `end`, in code points. They are ordered by start, then as the rules are.
+        They replace any column of that name.
         """
-        found = self._with_findings(versions)
-        return found.select(F.col("doc").withField("findings", F.col("findings")).alias("doc")).select("doc.*").drop("text")
+        found = self._with_findings(versions).select(F.col("doc").withField("findings", F.col("findings")).alias("doc"))
+        return found.select("doc.*").drop("text")
 
     def redact(self, versions: DataFrame, mask: str = "[REDACTED]") -> DataFrame:
         """Bring the ledger up to date, and give the rows with each secret masked. Clean rows are unchanged."""

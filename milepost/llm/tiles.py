@@ -23,23 +23,38 @@ Comparison = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np
 _STRIP_ROWS = 256
 
 
-def deal_tiles(members: DataFrame, group: Sequence[str], load: Column) -> DataFrame:
+def deal_tiles(members: DataFrame, group: Sequence[str], load: Column, passive: Column | None = None) -> DataFrame:
     """Repeat each member, which has a `node`, for every tile of its group that it belongs to.
 
-    `load` is the share of a part that a member fills. Groups of one member have no tile. `members` is read twice.
+    `load` is the share of a part that a member fills. `passive` members get parts of their own, and meet all other
+    members but not each other. Groups of one member have no tile. `members` is read twice.
     """
-    sizes = members.groupBy(*group).agg(F.count("*").alias("members"), F.ceil(F.sum(load)).alias("filled"))
-    parts = sizes.where("members > 1").select(*group, F.least("members", "filled").alias("parts"))
-    dealt = join_groups(members, parts, group).withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
-    paired = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    members = members.withColumn("passive", F.lit(False) if passive is None else passive)
+
+    def parts_for(is_counted: Column) -> Column:
+        return F.least(F.count_if(is_counted), F.ceil(F.sum(F.when(is_counted, load))))
+
+    sizes = members.groupBy(*group).agg(
+        F.count("*").alias("members"),
+        parts_for(~F.col("passive")).alias("active_parts"),
+        parts_for(F.col("passive")).alias("passive_parts"),
+    )
+    part = "IF(passive, active_parts + pmod(xxhash64(node), passive_parts), pmod(xxhash64(node), active_parts))"
+    others = "sequence(0L, active_parts + IF(passive, 0, passive_parts) - 1)"
+    dealt = join_groups(members, sizes.where("members > 1 AND active_parts > 0"), group)
+    paired = dealt.select(*members.columns, F.expr(part).alias("part"), F.explode(F.expr(others)).alias("other"))
     tile = {"low_part": F.least("part", "other"), "high_part": F.greatest("part", "other")}
-    return paired.withColumns(tile).drop("parts", "other")
+    return paired.withColumns(tile).drop("passive", "other")
 
 
 def link_tiles(tiles: DataFrame, group: Sequence[str], comparison_for: Callable[[pa.Table], Comparison]) -> DataFrame:
-    """Compare each pair of a group once. Gives per tile and linked `node` its `links` to rows, and a `neighbour`."""
+    """Compare each pair of a group once, and give per tile and linked `node` its `links` to rows and a `neighbour`.
+
+    The neighbour is the same for all nodes that the tile connects, and lies in the lower of its two parts.
+    """
 
     def link(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("part")
         node, copies, part = (tile[name].to_numpy() for name in ("node", "copies", "part"))
         low, high = tile["low_part"][0].as_py(), tile["high_part"][0].as_py()
         left, right = np.flatnonzero(part == low), np.flatnonzero(part == high)

@@ -63,8 +63,9 @@ def salvage(data: bytes) -> Iterator[Record | Gap]:
     """
     position, gap = 0, None
     while position < len(data):
+        read = _member_at if data.startswith(GZIP_MAGIC, position) else _plain_at
         try:
-            records, end = _member_at(data, position) if data.startswith(GZIP_MAGIC, position) else _plain_at(data, position)
+            records, end = read(data, position)
         except Damaged as damage:
             onward = _RECORD_START.search(data, position + 1)
             end = onward.start() if onward else len(data)

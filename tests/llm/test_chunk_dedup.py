@@ -55,7 +55,8 @@ def test_every_long_passage_is_cut_from_all_but_its_first_document(spark):
 def test_odd_rows(spark):
     rng = random.Random(6)
     long, own, repeated = "🚧" + text(rng, 200_000), text(rng, 100), text(rng, 100)
-    unchanged = [*enumerate(ODD_TEXTS), *enumerate(ODD_TEXTS[:-2], 20), (50, long), (60, own * 3), *[(70, repeated)] * 2]
+    unchanged = [*enumerate(ODD_TEXTS), *enumerate(ODD_TEXTS[:-2], 20), (50, long)]
+    unchanged += [(60, own * 3), (70, repeated), (70, repeated)]
     found = remove_repeated_passages(documents(spark, [*unchanged, (51, long), (None, repeated)]))
     assert rows_of(found, "doc_id", "text") == in_order([*unchanged, (51, ""), (None, "")])
     assert rows_of(remove_repeated_passages(documents(spark, []))) == []

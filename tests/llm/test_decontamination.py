@@ -88,7 +88,8 @@ def test_empty_tables(spark):
 
 def test_the_sample_documents_that_quote_an_item_are_found(spark, sample_dir):
     items = [" ".join(words_of(item)) for (item,) in stored_rows(sample_dir, "benchmark", "text")]
-    texts = {doc_id: " ".join(words_of(text)) for doc_id, text in stored_rows(sample_dir, "documents", "doc_id", "text")}
+    rows = stored_rows(sample_dir, "documents", "doc_id", "text")
+    texts = {doc_id: " ".join(words_of(content)) for doc_id, content in rows}
     quoting = {doc_id for doc_id, content in texts.items() if any(item in content for item in items)}
     verdicts = dict(rows_of(queries.benchmark_contamination(spark, sample_dir), "doc_id", "contaminated"))
     assert verdicts.keys() == texts.keys() and all(map(verdicts.get, quoting))

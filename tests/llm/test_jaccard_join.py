@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from milepost.llm import queries
 from milepost.llm.jaccard_join import Similarity, drop_near_duplicates, folded_sketches, similar_documents
+from milepost.llm.tiles import link_tiles
 from milepost.llm.words import mix
 from milepost.sqltext import load_sql
 from tests.comparing import in_order, rows_of
@@ -67,9 +68,23 @@ def test_classes_and_links_equal_those_of_all_pairs(spark, similarity, tile_side
         return shared > 0 and 100 * shared >= similarity.percent * (len(sets[a]) + len(sets[b]) - shared)
 
     expected = brute_force_classes([doc_id for doc_id, _ in rows], are_linked)
-    found = similar_documents(documents(spark, rows), similarity, tile_side)
-    columns = "doc_id", "n_links", "component_id", "n_shingles"
-    assert rows_of(found, *columns) == in_order((*row, len(shingles)) for row, shingles in zip(expected, sets))
+    expected = in_order((*row, len(shingles)) for row, shingles in zip(expected, sets))
+    counted = similar_documents(documents(spark, rows), similarity, count_links=True, tile_side=tile_side)
+    assert rows_of(counted, "doc_id", "n_links", "component_id", "n_shingles") == expected
+    with_pivots = similar_documents(documents(spark, rows), similarity, tile_side=12)
+    assert rows_of(with_pivots, "doc_id", "component_id") == in_order(row[::2] for row in expected)
+
+
+def test_a_flood_of_close_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    def count_tile_rows(tiles, *arguments):
+        tile_rows.append(tiles.count())
+        return link_tiles(tiles, *arguments)
+
+    tile_rows, page = [], text(random.Random(5), 200)
+    monkeypatch.setattr("milepost.llm.jaccard_join.link_tiles", count_tile_rows)
+    docs = documents(spark, [(number, f"{page} visitor {number}") for number in range(3000)])
+    assert set(rows_of(similar_documents(docs, tile_side=100), "component_id")) == {(0,)}
+    assert sum(tile_rows) < 4 * 3000
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):

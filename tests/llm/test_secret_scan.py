@@ -42,7 +42,8 @@ def ledger(spark, tmp_path):
 
 def test_findings_equal_those_of_plain_matching(spark, ledger):
     rng = random.Random(1)
-    parts = ["token", "API_key", "ſecret", "=", " : ", '"', "abc", "hunter22", "🚧", "é", " ", "\n", ACCESS[:-1], HEX[:12]]
+    parts = ["token", "API_key", "ſecret", "=", " : ", '"', "abc", "hunter22", "🚧", "é", " ", "\n"]
+    parts += [ACCESS[:-1], HEX[:12]]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 40))) for _ in range(400)]
     texts += [*ODD_TEXTS, "token=token: abcdefg", HEX, ACCESS, f"secret={HEX}", f"🚧{HEX} " * 20_000]
     rows = [*enumerate(texts), (None, HEX), (1, HEX), (1, HEX)]
