@@ -12,6 +12,7 @@ from milepost.operators.joins import join_groups
 from milepost.spatial.proximity import (
     MAX_LINKED_SITES_PER_BOX,
     MAX_SITES_PER_BOX,
+    MAX_SITES_PER_TASK,
     SITE,
     Reach,
     clique_links,
@@ -26,11 +27,14 @@ SECONDARY = Reach(miles=0.5, min_age=timedelta(minutes=5, microseconds=1), max_a
 
 
 def find_secondaries(
-    silver: DataFrame, reach: Reach = SECONDARY, max_sites_per_box: int = MAX_SITES_PER_BOX
+    silver: DataFrame,
+    reach: Reach = SECONDARY,
+    max_sites_per_box: int = MAX_SITES_PER_BOX,
+    max_sites_per_task: int = MAX_SITES_PER_TASK,
 ) -> DataFrame:
     """The accidents that happened shortly after another one nearby. The latest candidate is taken as the primary."""
     events = materialise(_events(silver))
-    followers = join_groups(events, earlier_neighbours(events, reach, max_sites_per_box), SITE)
+    followers = join_groups(events, earlier_neighbours(events, reach, max_sites_per_box, max_sites_per_task), SITE)
     return followers.select(
         "id",
         F.col("latest.id").alias("primary_id"),

@@ -4,6 +4,7 @@ Events at the same point and moment are one *site*. Space and time are cut into
 boxes within its reach. A box with few sites is searched site by site. A crowded box is halved along each axis: a
 part that lies wholly within a probe's reach answers with one summary row, a part out of reach is dropped, and only
 parts on the border are searched further. So a row meets at most `MAX_SITES_PER_BOX` partners in any join.
+For counting, the halving stops as soon as a box fits in a task, where `spatial.crowds` takes over.
 
 Events have `lat` and `lng` in degrees and `at` in microseconds.
 """
@@ -21,12 +22,16 @@ from milepost.functions.geo import cartesian, chord_miles, great_circle_miles
 from milepost.functions.times import micros
 from milepost.operators.joins import join_groups
 from milepost.session import SHUFFLE_PARTITIONS
+from milepost.spatial.crowds import CrowdSearch
 from milepost.workspace import Snapshot, materialise
 
 # Testing this many sites in generated code costs about as much as splitting their box.
 MAX_SITES_PER_BOX = 512
 # A search for links gains more from splitting, because one find settles a whole pair of cliques.
 MAX_LINKED_SITES_PER_BOX = 64
+# A task holds up to this many sites of a crowd and an eighth as many probes, in some tens of megabytes.
+MAX_SITES_PER_TASK = 300_000
+_SHARES_PER_FULL_BOX = 8
 SITE = ("at", "lat", "lng")
 
 _SPACE = ("x", "y", "z")
@@ -45,12 +50,16 @@ class Reach:
     min_age: timedelta
     max_age: timedelta
 
+    def squared_chords(self) -> tuple[float, float]:
+        """The squares of the straight distances that are surely within reach, and that at most may be."""
+        return (chord_miles(self.miles) - _MARGIN_MILES) ** 2, (chord_miles(self.miles) + _MARGIN_MILES) ** 2
+
     def may_span(self, offset: Callable[[str], Column]) -> Column:
         """False if the offsets along the three axes of space are surely too long."""
-        return _squared_length(offset) <= (chord_miles(self.miles) + _MARGIN_MILES) ** 2
+        return _squared_length(offset) <= self.squared_chords()[1]
 
     def surely_spans(self, offset: Callable[[str], Column]) -> Column:
-        return _squared_length(offset) <= (chord_miles(self.miles) - _MARGIN_MILES) ** 2
+        return _squared_length(offset) <= self.squared_chords()[0]
 
     def bounds(self, axis: str) -> tuple[Column, Column]:
         """The stretch of an axis that the site in the column `probe` can reach."""
@@ -75,7 +84,12 @@ class _Grid:
         return _Grid(self.miles * factor, self.microseconds * factor)
 
 
-def earlier_neighbours(events: DataFrame, reach: Reach, max_sites_per_box: int = MAX_SITES_PER_BOX) -> DataFrame:
+def earlier_neighbours(
+    events: DataFrame,
+    reach: Reach,
+    max_sites_per_box: int = MAX_SITES_PER_BOX,
+    max_sites_per_task: int = MAX_SITES_PER_TASK,
+) -> DataFrame:
     """For each site that reaches an event: the number of `neighbours`, and the `latest` of them with its `id`.
 
     Of simultaneous neighbours, the one with the least id counts as the latest.
@@ -83,7 +97,8 @@ def earlier_neighbours(events: DataFrame, reach: Reach, max_sites_per_box: int =
     # Numbering the sites in that order reduces finding the latest to a maximum of integers.
     distinct = events.groupBy(*SITE).agg(F.count("*").alias("weight"), F.min("id").alias("id"))
     sites = materialise(distinct.orderBy("at", F.desc("id")).withColumn("label", F.monotonically_increasing_id()))
-    found = _Search(reach, max_sites_per_box).run(sites.drop("id"), _Grid(8 * reach.miles, 2 * micros(reach.max_age)))
+    search = _CountingSearch(reach, max_sites_per_box, max_sites_per_task)
+    found = search.run(sites.drop("id"), _Grid(8 * reach.miles, 2 * micros(reach.max_age)))
     summaries = found.groupBy(*(F.col(f"probe.{name}").alias(name) for name in SITE)).agg(
         F.sum("weight").alias("neighbours"), F.max("label").alias("label")
     )
@@ -109,6 +124,7 @@ class _Search:
 
     reach: Reach
     max_sites_per_box: int
+    max_sites_per_task: int = 0
 
     def run(self, sites: DataFrame, grid: _Grid) -> DataFrame:
         sites = sites.withColumns(cartesian("lat", "lng"))
@@ -116,12 +132,20 @@ class _Search:
         found = []
         while True:
             sites = sites.withColumns(grid.box(_BOX))
-            crowded = Snapshot(sites.groupBy(*_BOX).count().where(F.col("count") > self.max_sites_per_box))
+            counted = sites.groupBy(*_BOX).count().where(F.col("count") > self.max_sites_per_box)
+            crowded = Snapshot(counted, most=F.max("count"))
             if crowded.is_empty or grid.miles < _MARGIN_MILES:
+                crowded.discard()
                 return reduce(DataFrame.unionByName, found, self._site_by_site(probes, sites))
-            found.append(self._site_by_site(probes, join_groups(sites, crowded.rows, _BOX, "left_anti")))
-            sites, grid = materialise(join_groups(sites, crowded.rows, _BOX, "left_semi")), grid.scaled(0.5)
-            met = materialise(_spread(self._meet_parts(probes, sites.withColumns(grid.box(_PART)))))
+            boxes = crowded.keep()
+            found.append(self._site_by_site(probes, join_groups(sites, boxes, _BOX, "left_anti")))
+            found += self._in_tasks(probes, sites, boxes.where(F.col("count") <= self.max_sites_per_task))
+            if crowded.measures["most"] <= self.max_sites_per_task:
+                return reduce(DataFrame.unionByName, found)
+            to_split = boxes.where(F.col("count") > self.max_sites_per_task)
+            sites, grid = materialise(join_groups(sites, to_split, _BOX, "left_semi")), grid.scaled(0.5)
+            met = self._meet_parts(probes, sites.withColumns(grid.box(_PART)))
+            met = materialise(_spread(met, [f"probe.{name}" for name in SITE]))
             found.append(met.where("is_answered").select("probe", "weight", "label"))
             probes = self._still_open(met).select("probe", *_PART).toDF("probe", *_BOX)
 
@@ -158,6 +182,9 @@ class _Search:
         met = probes.join(parts, _BOX).where(overlaps)
         return met.withColumn("is_answered", is_inside & self._can_stand_for_its_sites()).drop("low", "high", *_BOX)
 
+    def _in_tasks(self, probes: DataFrame, sites: DataFrame, boxes: DataFrame) -> list[DataFrame]:
+        return []
+
     def _can_stand_for_its_sites(self) -> Column:
         return F.lit(True)
 
@@ -165,6 +192,31 @@ class _Search:
         return met.where("NOT is_answered")
 
 
+class _CountingSearch(_Search):
+    """A search whose labels rise with time, so that a task can answer for a whole box from running totals."""
+
+    def _in_tasks(self, probes: DataFrame, sites: DataFrame, boxes: DataFrame) -> list[DataFrame]:
+        """A box's probes are dealt into shares, and each share gets a copy of its sites."""
+        task = [*_BOX, "share"]
+        needed = F.ceil(F.count("*") * _SHARES_PER_FULL_BOX / self.max_sites_per_task).alias("shares")
+        shares = materialise(join_groups(probes, boxes, _BOX, "left_semi").groupBy(*_BOX).agg(needed))
+        earliest, latest = self.reach.bounds("at")
+        dealt = join_groups(probes, shares, _BOX).select(
+            *_BOX,
+            F.pmod(F.xxhash64("probe.label"), "shares").alias("share"),
+            "probe",
+            *(f"probe.{name}" for name in ("lat", "lng", *_SPACE)),
+            earliest.alias("earliest"),
+            latest.alias("latest"),
+        )
+        copied = join_groups(sites, shares, _BOX).withColumn("share", F.explode(F.expr("sequence(0L, shares - 1)")))
+        # Both sides descend from the sites. New names for one side's columns let Spark tell them apart.
+        left, right = (_spread(side, task).groupBy(*task) for side in (dealt, copied.toDF(*copied.columns)))
+        schema = f"probe {probes.schema['probe'].dataType.simpleString()}, weight long, label long"
+        crowd = CrowdSearch(self.reach.miles, *self.reach.squared_chords())
+        return [left.cogroup(right).applyInArrow(lambda asking, held: crowd.count(asking, held), schema)]
+
+
 class _LinkSearch(_Search):
     """A search that needs every label within reach, but only one find for each pair of labels."""
 
@@ -182,10 +234,9 @@ def _clique_grid(reach: Reach) -> _Grid:
     return _Grid(chord_miles(reach.miles) / math.sqrt(3), micros(reach.max_age)).scaled(0.999)
 
 
-def _spread(probes: DataFrame) -> DataFrame:
-    """A crowd's probes are few bytes but much work, so they are dealt out over all partitions whatever their size."""
-    partitions = int(probes.sparkSession.conf.get(SHUFFLE_PARTITIONS))
-    return probes.repartition(partitions, *(f"probe.{name}" for name in SITE))
+def _spread(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """A crowd's rows are few bytes but much work, so they are dealt out over all partitions whatever their size."""
+    return rows.repartition(int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS)), *keys)
 
 
 def _squared_length(offset: Callable[[str], Column]) -> Column:

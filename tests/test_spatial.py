@@ -34,8 +34,9 @@ def crowded_dir(tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("crowded"), accident_reports=reports)
 
 
-def test_secondaries_are_exact_where_boxes_are_split(spark, crowded_dir):
-    found = find_secondaries(datasets.silver(spark, crowded_dir), max_sites_per_box=8)
+@pytest.mark.parametrize("per_task", [40, 1000])
+def test_secondaries_are_exact_where_boxes_are_split(spark, crowded_dir, per_task):
+    found = find_secondaries(datasets.silver(spark, crowded_dir), max_sites_per_box=8, max_sites_per_task=per_task)
     assert_matches_sql(found, load_sql("spatial/secondary_accidents"), crowded_dir)
 
 
@@ -44,7 +45,8 @@ def test_incident_groups_are_exact_where_boxes_are_split(spark, crowded_dir):
     assert_matches_sql(groups, load_sql("spatial/same_incident_groups"), crowded_dir)
 
 
-def test_the_limits_of_a_secondary_accident(spark):
+@pytest.mark.parametrize("per_box", [0, 512], ids=["as a crowd", "site by site"])
+def test_the_limits_of_a_secondary_accident(spark, per_box):
     followers = {
         "at five minutes": (at(5), 0.0),
         "just after five minutes": (at(5, microseconds=1), 0.0),
@@ -57,7 +59,7 @@ def test_the_limits_of_a_secondary_accident(spark):
     for lng, (name, (time, miles)) in enumerate(followers.items()):
         rows.append(record(f"before {name}", start_lng=float(lng)))
         rows.append(record(name, start_lng=float(lng), start_lat=40 + miles * MILE, start_time=time))
-    found = rows_of(find_secondaries(records(spark, *rows)), "id", "gap_seconds")
+    found = rows_of(find_secondaries(records(spark, *rows), max_sites_per_box=per_box), "id", "gap_seconds")
     assert found == [("at an hour", 3600), ("just after five minutes", 300), ("just within half a mile", 1800)]
 
 
