@@ -18,7 +18,8 @@ def name_on_disk(name: str) -> Column:
 
 def source_file() -> Column:
     """The base name, as delivered, of the file that a row was read from."""
-    # Spark reports the name as part of a URI, where a plus sign is literal and not an encoded space.
     listed = F.col("_metadata.file_name")
     unescaped = F.unhex(F.regexp_extract(listed, _ESCAPED, 1)).cast("string")
-    return F.when(listed.rlike(_ESCAPED), unescaped).otherwise(F.url_decode(F.replace(listed, F.lit("+"), F.lit("%2B"))))
+    # Spark reports the name as part of a URI, where a plus sign is literal and not an encoded space.
+    decoded = F.url_decode(F.replace(listed, F.lit("+"), F.lit("%2B")))
+    return F.when(listed.rlike(_ESCAPED), unescaped).otherwise(decoded)

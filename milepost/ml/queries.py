@@ -51,12 +51,13 @@ def severity_model_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
     current = severity.train_severity_model(spark, gold_dir, model_dir)
     refresh_gold(latest_versions(inputs.feed(spark, data_dir)), gold_dir)
     trial = promotion.promote_if_better(spark, gold_dir, model_dir)
+    complete_rows = trial.train_rows + trial.test_rows
     tested, wins = (trial.test_rows, trial.majority_share), trial.candidate_wins
     return literal_rows(
         spark,
         [
             ("current", current.complete_rows, current.train_rows, *tested, trial.current_accuracy, not wins),
-            ("candidate", trial.train_rows + trial.test_rows, trial.train_rows, *tested, trial.candidate_accuracy, wins),
+            ("candidate", complete_rows, trial.train_rows, *tested, trial.candidate_accuracy, wins),
         ],
         "model_name string, complete_rows bigint, train_rows bigint, test_rows bigint, majority_share double,"
         " accuracy double, is_live boolean",

@@ -75,7 +75,9 @@ def run_stages(stages: Sequence[Stage], retries: int = RETRIES, pause: timedelta
     return [_run_stage(stage, retries, pause) if stage.is_due else StageResult(stage.name, 0, None) for stage in stages]
 
 
-def describe_run(spark: SparkSession, results: Sequence[StageResult], folders: Folders, count_ids: bool = True) -> DataFrame:
+def describe_run(
+    spark: SparkSession, results: Sequence[StageResult], folders: Folders, count_ids: bool = True
+) -> DataFrame:
     """Each stage's status and attempts, with the rows and distinct ids that its layer holds after the run.
 
     Without `count_ids` no layer is read again: the rows are as each stage reported them, and the ids are null.

@@ -32,7 +32,7 @@ log = logging.getLogger(__name__)
 ROWS_PER_FILE = 500_000
 PROCESSED_AT = "gold_processed_at"
 # The record columns that Gold is derived from.
-SOURCE_COLUMNS = [name for name in RECORD_COLUMNS if name in ("start_time", *FEATURE_TABLE_COLUMNS, *INFRASTRUCTURE_FLAGS)]
+SOURCE_COLUMNS = ("start_time", *INFRASTRUCTURE_FLAGS, *filter(RECORD_COLUMNS.__contains__, FEATURE_TABLE_COLUMNS))
 
 
 def add_features(records: DataFrame) -> DataFrame:

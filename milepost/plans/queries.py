@@ -153,12 +153,14 @@ def layer_retention(spark: SparkSession, data_dir: str, cut_off: datetime = date
     gold.build_gold(spark, folders.silver, folders.gold)
 
     def rows_per_month(root: Folders, count: str) -> DataFrame:
-        layers = (read_layer(spark, getattr(root, name)).select(F.lit(name).alias("layer"), "start_time") for name in LAYERS)
-        return add_month(reduce(DataFrame.union, layers)).groupBy("layer", *MONTH).agg(F.count("*").alias(count))
+        layers = (read_layer(spark, getattr(root, name)).withColumn("layer", F.lit(name)) for name in LAYERS)
+        times = reduce(DataFrame.union, (layer.select("layer", "start_time") for layer in layers))
+        return add_month(times).groupBy("layer", *MONTH).agg(F.count("*").alias(count))
 
     before = materialise(rows_per_month(folders, "rows_before"))
     archive_layers(spark, folders, cut_off)
-    archived, kept = rows_per_month(Folders.under(folders.archive), "rows_archived"), rows_per_month(folders, "rows_kept")
+    archived = rows_per_month(Folders.under(folders.archive), "rows_archived")
+    kept = rows_per_month(folders, "rows_kept")
     counts = before.unionByName(archived, allowMissingColumns=True).unionByName(kept, allowMissingColumns=True)
     return counts.groupBy("layer", *MONTH).agg(*add_up("rows_before", "rows_archived", "rows_kept"))
 

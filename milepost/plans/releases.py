@@ -52,7 +52,7 @@ def current_release(spark: SparkSession, releases_dir: str) -> Release | None:
 def publish_if_sound(
     bronze: DataFrame, releases_dir: str, max_loss: float = MAX_LOSS, header_names: bool = False
 ) -> Verdict:
-    """Rebuild Silver and Gold, and publish them unless Silver is empty or lacks over `max_loss` of the published ids."""
+    """Rebuild Silver and Gold, and publish them unless they are empty or lack over `max_loss` of the live ids."""
     spark = bronze.sparkSession
     published, folder = current_release(spark, releases_dir), OwnFolder(spark, releases_dir, "release")
     counts = store_silver(bronze, f"{folder.path}/silver", header_names=header_names)

@@ -88,7 +88,7 @@ def narrow_survivors(bronze: DataFrame, columns: Sequence[str]) -> DataFrame:
     cleaned = clean_records(bronze)
     leading, wanted = existing(cleaned, _LEADING_COLUMNS), existing(cleaned, columns)
     narrow = cleaned.select(*dict.fromkeys([*leading, *wanted]))
-    ties = narrow.select("id", digest(leading).alias("leading"), digest(wanted).alias("wanted")).groupBy("id", "leading")
+    ties = narrow.withColumn("wanted", digest(wanted)).groupBy("id", digest(leading))
     disputed = Snapshot(ties.agg(F.expr("min(wanted) <> max(wanted) AS differ")).where("differ").select("id"))
     if disputed.is_empty:
         disputed.discard()

@@ -43,7 +43,8 @@ def gather_small_files(spark: SparkSession, table_dir: str, target_file_mb: floa
     finish_interrupted_changes(table)
     sizes = table.file_sizes()
     small = sizes.where(F.col("length") < target_file_mb * MEGABYTE / 2).withColumnRenamed("path", FILE)
-    files = files_of(small.withColumn("peers", F.count("*").over(Window.partitionBy(*table.partition_by))).where("peers > 1"))
+    peers = F.count("*").over(Window.partitionBy(*table.partition_by))
+    files = files_of(small.withColumn("peers", peers).where("peers > 1"))
     files_before = sizes.count()
     if files:
         with changing(table) as journal:

@@ -105,7 +105,7 @@ def changing(table: Table) -> Iterator[Journal]:
 
 
 def finish_interrupted_changes(table: Table) -> None:
-    """Carry out the plan of a job that stopped after making it. Do this before reading a table in order to change it."""
+    """Carry out the plan of a job that stopped after making it. Do this before reading a table to change it."""
     files = FileSystem(table.spark, table.path)
     for journal in _open_journals(table):
         _carry_out(table, journal, json.loads(files.read_note(f"{journal}/{_PLAN}")))

@@ -19,7 +19,8 @@ def lay_out_files(lines: DataFrame, raw_dir: str) -> str:
     """
     staging = OwnFolder(lines.sparkSession, raw_dir, "_staging")
     named = lines.select(name_on_disk("file_name").alias("name"), "line_no", "line_text")
-    dealt = named.repartitionByRange("name", "line_no") if staging.can_concatenate(raw_dir) else named.repartition("name")
+    can_join = staging.can_concatenate(raw_dir)
+    dealt = named.repartitionByRange("name", "line_no") if can_join else named.repartition("name")
     try:
         writer = dealt.sortWithinPartitions("name", "line_no").drop("line_no").write.partitionBy("name")
         writer.option("maxRecordsPerFile", 0).text(staging.path, compression="none")

@@ -44,7 +44,7 @@ class Merge:
         self.apply_changes(changes, keys, notes)
 
     def apply_changes(self, changes: DataFrame, keys: Sequence[str], notes: Mapping[str, str] | None = None) -> None:
-        """Remove the rows that name a `FILE`, and add those that do not. Columns that are new to the table are added."""
+        """Remove the rows that name a `FILE`, and add those that do not. Columns new to the table are added."""
         with Snapshot(changes, files=F.collect_set(FILE)) as decided:
             if decided.is_empty and self.stored is not None:
                 return
@@ -91,7 +91,9 @@ def upsert(table: Table, updates: DataFrame, keys: Sequence[str], precedence: Se
                 merge.exchange(incoming.rows, updated, files)
 
 
-def _won_contests(updates: DataFrame, rivals: DataFrame, keys: Sequence[str], precedence: Sequence[Column]) -> DataFrame:
+def _won_contests(
+    updates: DataFrame, rivals: DataFrame, keys: Sequence[str], precedence: Sequence[Column]
+) -> DataFrame:
     """The updates that no stored row beats or ties with, and the stored rows that they displace."""
     contest = Window.partitionBy(*keys).orderBy(*precedence, F.asc_nulls_last(FILE))
     both = updates.unionByName(rivals, allowMissingColumns=True)

@@ -61,7 +61,8 @@ def _touched(stored: DataFrame, spans: DataFrame, max_gap: timedelta) -> DataFra
     def in_each_slot(rows: DataFrame, first: str, last: str) -> DataFrame:
         return rows.withColumn("slot", F.explode(F.sequence(slot(first, max_gap), slot(last, max_gap))))
 
-    reach = spans.select(*STREET, (F.col("first_time") - max_gap).alias("since"), (F.col("last_time") + max_gap).alias("until"))
+    since, until = F.col("first_time") - max_gap, F.col("last_time") + max_gap
+    reach = spans.select(*STREET, since.alias("since"), until.alias("until"))
     met = in_each_slot(stored, "first_time", "last_time").join(in_each_slot(reach, "since", "until"), [*STREET, "slot"])
     return met.where("last_time >= since AND first_time <= until").select(*stored.columns).distinct()
 

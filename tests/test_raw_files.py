@@ -15,7 +15,7 @@ from milepost.sources import inputs
 from milepost.sources.landing import lay_out_files
 from milepost.sources.raw_csv import read_by_header, read_by_position, read_lines
 from milepost.streaming.queries import stream_bronze_ingest
-from tests.building import HEADER, csv_line, frame, record, records, write_csv, write_inputs
+from tests.building import HEADER, csv_line, frame, record, write_csv, write_inputs
 from tests.comparing import rows_of
 
 LINES = "file_name string, line_no bigint, line_text string"
