@@ -25,9 +25,10 @@ _LEDGER = "content_id binary, scanned array<string>, findings array<struct<versi
 
 @dataclass(frozen=True)
 class Rule:
-    """The leftmost matches of a Java pattern that do not overlap, if their `group` has `min_length` characters.
+    """In each leftmost match of a Java pattern, the secret is `group`, if that has at least `min_length` characters.
 
-    The span is the whole match. The pattern must not match an empty text.
+    Matches do not overlap and must not be empty. The group has to end where the match does; use a lookahead for
+    what must follow it.
     """
 
     kind: str
@@ -55,7 +56,7 @@ DEFAULT_RULES = (
     *BASE_RULES,
     Rule("private_key", rf"-----BEGIN {_KEY_LABEL}[A-Za-z0-9+/=\s]+-----END {_KEY_LABEL}"),
     Rule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{16,}"),
-    Rule("url_password", r"://[^\s/:@]++:[^\s/@]++@"),
+    Rule("url_password", r"://[^\s/:@]++:([^\s/@]++)(?=@)", group=1),
 )
 
 
@@ -128,14 +129,17 @@ class SecretLedger:
         steps = F.flatten(F.array_compact(F.array(*map(_match_lengths, self._rules))))
         matches = blobs.select("content_id", "scanned", F.posexplode_outer(steps).alias("number", "match"))
         so_far = Window.partitionBy("content_id", "match.version").orderBy("number")
-        end = F.sum(F.col("match.gap") + F.col("match.length")).over(so_far).cast("int")
+        end = F.sum("match.advance").over(so_far).cast("int")
         finding = F.expr("IF(match.counts, struct(match.version, `end` - match.length AS start, `end`), NULL)")
         placed = matches.withColumn("end", end)
         return placed.groupBy("content_id", "scanned").agg(F.collect_list(finding).alias("findings"))
 
 
 def _match_lengths(rule: Rule) -> Column:
-    """For each match, its length, that of the gap before it, and whether it counts. Null if the rule is not due."""
+    """For each match: how far it ends after the one before, its secret's length, and whether that counts.
+
+    Null if the rule is not due.
+    """
     pattern = F.lit(rule.pattern)
     parts = F.arrays_zip(
         F.split("text", pattern).alias("gap"),
@@ -146,8 +150,8 @@ def _match_lengths(rule: Rule) -> Column:
         F.filter(parts, lambda part: part["whole"].isNotNull()),
         lambda part: F.struct(
             F.lit(rule.version).alias("version"),
-            F.length(part["gap"]).alias("gap"),
-            F.length(part["whole"]).alias("length"),
+            (F.length(part["gap"]) + F.length(part["whole"])).alias("advance"),
+            F.length(part["group"]).alias("length"),
             (F.length(part["group"]) >= rule.min_length).alias("counts"),
         ),
     )

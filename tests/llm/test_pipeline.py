@@ -15,6 +15,7 @@ from tests.comparing import rows_of
 from tests.llm.texts import ODD_TEXTS, text, with_clashing_columns
 
 TOXIC, COPIES, QUOTING, LEAKING = set(range(0, 100, 5)), {201, 202}, 203, 204
+MASKED = "use password: [REDACTED] here"
 
 
 def write_corpus(spark, folder: Path, texts=(), labels=(), items=()) -> str:
@@ -48,7 +49,7 @@ def test_each_stage_acts_on_what_the_one_before_kept_also_without_broadcasts(spa
         for (_, stage), dropped in zip(corpus_pipeline.STAGES, [TOXIC, COPIES, {QUOTING}, set()]):
             docs, remaining = materialise(stage(spark, docs, folder)), remaining - dropped
             assert docs.dtypes == columns and {doc_id for (doc_id,) in rows_of(docs, "doc_id")} == remaining
-    assert rows_of(docs.where(f"doc_id = {LEAKING}"), "text", "n_chars") == [("use [REDACTED] here", 19)]
+    assert rows_of(docs.where(f"doc_id = {LEAKING}"), "text", "n_chars") == [(MASKED, len(MASKED))]
 
 
 def test_the_sequences_decode_to_the_kept_texts(spark, corpus):
@@ -61,7 +62,7 @@ def test_the_sequences_decode_to_the_kept_texts(spark, corpus):
     tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     kept = {doc_id: content or "" for doc_id, content in texts.items() if doc_id not in {*TOXIC, *COPIES, QUOTING}}
     decoded = {doc_id: tokenizer.decode(tokens[:-1]) for doc_id, tokens in ids.items()}
-    assert decoded == kept | {LEAKING: "use [REDACTED] here"}
+    assert decoded == kept | {LEAKING: MASKED}
 
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):

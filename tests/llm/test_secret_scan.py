@@ -23,7 +23,7 @@ PATTERNS = (
 
 def plain_findings(content: str | None) -> list[tuple]:
     found = [
-        (kind, *match.span())
+        (kind, *match.span(group))
         for kind, pattern, group, least in PATTERNS
         for match in re.finditer(pattern, content or "")
         if len(match[group]) >= least
@@ -81,7 +81,7 @@ def test_overlapping_secrets_get_one_mask_and_clean_rows_stay(spark, tmp_path):
     docs = frame(spark, [(content, -1, "mine") for content in texts], "text string, n_chars int, findings string")
     masked = SecretLedger(spark, str(tmp_path)).redact(docs, "#")
     assert masked.dtypes == docs.dtypes and not re.search("Python|Arrow|Pandas", final_plan(masked))
-    expected = [('🚧 #" é #', 8), ("# db#host #.", 12), ("clean", -1), (None, -1)]
+    expected = [('🚧 token = "#" é #', 17), ("# db://me:#@host #.", 19), ("clean", -1), (None, -1)]
     assert rows_of(masked) == in_order((*row, "mine") for row in expected)
 
 
