@@ -51,7 +51,7 @@ def remove_repeated_passages(docs: DataFrame, chunking: Chunking = Chunking()) -
 
     Null and empty texts come back as they are, and so do repeats within one document. Rows with the same id are one
     document and take nothing from each other. A row without an id comes after all others and takes nothing from
-    any. A run of one short pattern, such as a ruled line, is a single chunk. Other columns are ignored.
+    any. Other columns are ignored.
     """
     columns = "doc_id long, content_id binary, digests array<long>, ends array<int>"
     chunked = map_blocks(texts_of(docs, content_id()), partial(_chunk_block, window=chunking.window), columns)
@@ -113,11 +113,9 @@ def chunk_texts(texts: pa.Array, window: int) -> tuple[pa.ListArray, pa.ListArra
     least = np.pad(_sliding(np.minimum, hashes, window), window - 1)
     cuts = np.flatnonzero((hashes == _sliding(np.maximum, least, window))[places])
 
-    # In a periodic run every period has the same least hash. Only the first of them cuts.
-    texts_of_cuts = np.searchsorted(bounds, cuts, side="right")
-    fresh = np.diff((texts_of_cuts << 32) + hashes[places[cuts]], prepend=0) != 0
     is_end = np.zeros(len(points) + 1, bool)
-    is_end[cuts[fresh] + 1] = is_end[bounds] = True
+    marks = (np.searchsorted(bounds, cuts, side="right") << 32) + hashes[places[cuts]]
+    is_end[_thin_periodic_cuts(cuts, marks, window // 2) + 1] = is_end[bounds] = True
     ends = np.flatnonzero(is_end[1:]) + 1
 
     chunk_bounds = np.searchsorted(ends, bounds, side="right")
@@ -125,6 +123,14 @@ def chunk_texts(texts: pa.Array, window: int) -> tuple[pa.ListArray, pa.ListArra
     return as_lists(digests, chunk_bounds), as_lists(ends - np.repeat(bounds[:-1], np.diff(chunk_bounds)), chunk_bounds)
 
 
+def _thin_periodic_cuts(cuts: np.ndarray, marks: np.ndarray, size: int) -> np.ndarray:
+    """A run of one short pattern has a cut with the same mark in every period. Keep one in about `size` characters."""
+    numbers = np.arange(len(cuts))
+    first_of_run = np.maximum.accumulate(np.where(np.diff(marks, prepend=0), numbers, 0))
+    periods_per_chunk = np.maximum(1, size // np.diff(cuts, prepend=-1))
+    return cuts[(numbers - first_of_run) % periods_per_chunk == 0]
+
+
 def _sliding(extreme: np.ufunc, values: np.ndarray, window: int) -> np.ndarray:
     """The least or greatest of every `window` consecutive values."""
     reach = 1

@@ -28,7 +28,13 @@ def test_chunks_cover_a_text_and_do_not_depend_on_its_neighbours():
     together = chunks_of(*texts)
     assert list(map("".join, together)) == texts
     assert together == [chunks_of(content)[0] for content in texts]
-    assert max(map(len, together[0])) <= 64 and max(map(len, chunks_of("-" * 9000)[0])) > 8800
+    assert max(map(len, together[0])) <= 64
+
+
+def test_runs_of_one_pattern_have_equal_chunks_of_the_usual_size_whatever_their_length():
+    for pattern in ("-", "and "):
+        for chunks in chunks_of("x" + pattern * 900, "other start " + pattern * 1001):
+            assert len(set(chunks[8:-8])) == 1 and len(chunks[12]) == 32
 
 
 def test_an_insertion_changes_only_the_chunks_beside_it():
