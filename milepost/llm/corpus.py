@@ -37,7 +37,8 @@ def lookup_side(df: DataFrame, entries: Column | None = None) -> DataFrame:
     Each row is one entry of fixed width, unless `entries` says how many it holds.
     """
     stored = Snapshot(df, entries=F.sum(F.lit(1) if entries is None else entries))
-    return F.broadcast(stored.rows) if (stored.measures["entries"] or 0) <= MAX_BROADCAST_ENTRIES else stored.rows
+    is_small = (stored.measures["entries"] or 0) <= MAX_BROADCAST_ENTRIES
+    return F.broadcast(stored.keep()) if is_small else stored.keep()
 
 
 def join_results(docs: DataFrame, results: DataFrame, how: str) -> DataFrame:

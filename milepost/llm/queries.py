@@ -4,6 +4,7 @@ import zlib
 from collections.abc import Iterator
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -117,7 +118,7 @@ def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
 
 
-def _crc32(ids) -> int:
+def _crc32(ids: np.ndarray) -> int:
     return zlib.crc32(ids.astype("<u4"))
 
 

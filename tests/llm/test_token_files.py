@@ -46,8 +46,9 @@ def encoder(spark):
 
 @pytest.mark.parametrize("name", [BYTES, WORDS])
 def test_fragments_give_the_ids_of_whole_texts(spark, name, monkeypatch):
-    monkeypatch.setattr("milepost.llm.tokens._MEMO_FRAGMENTS", 50)
+    monkeypatch.setattr("milepost.llm.tokens._MEMO_BYTES", 5000)
     encoder = TextEncoder(spark, tokenizer_file(name), end_id=1)
+    assert encoder._cuts
 
     @settings(deadline=None, max_examples=500)
     @given(st.lists(st.lists(st.sampled_from(PARTS), max_size=25).map("".join) | st.text(), min_size=1, max_size=5))
