@@ -22,9 +22,8 @@ from milepost.llm.blocks import as_lists, bounds_of, from_lists, ranges, utf8_of
 ENCODING_BLOCK_BYTES = 4 << 20
 _MEMO_BYTES = 64 << 20
 _MEMO_COLUMNS = pa.schema({"fragment": pa.binary(), "ids": pa.list_(pa.int32())})
-_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x250), *range(0x388, 0x460)])))
-# Latin, Greek or Cyrillic letters, perhaps after a space.
-_PLAIN_WORD = re.compile(f" ?[{_PLAIN_LETTERS}]+")
+# The Latin, Greek and Cyrillic letters.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x250), *range(0x388, 0x460)])))
 # Every three of these in a row make the text on which a tokenizer has to show that cuts do not change its ids.
 _PROBE_PARTS = ("the", "A", "é", "7", ".", ",", "'s", " ", "  ", "\n", "\N{NBSP}", "\N{COMBINING ACUTE ACCENT}", "中")
 
@@ -98,27 +97,31 @@ class _FragmentTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
-        self._spellings = {ord(character): self._as_the_model_sees(character) for character in f" {_PLAIN_LETTERS}"}
+        # A letter can split a word: in lower case, the dotted capital I becomes a letter and a mark.
+        plain = "".join(letter for letter in _LETTERS if len(self._split(f"a{letter}a")) == 1)
+        self._plain_word = re.compile(f" ?[{plain}]+")
+        self._spellings = {ord(character): "".join(self._split(character)) for character in f" {plain}"}
 
     def text_ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def fragment_ids(self, fragment: str) -> list[int]:
         """Normalising and splitting take most of the library's time, and for a plain word only respell its letters."""
-        if _PLAIN_WORD.fullmatch(fragment):
+        if self._plain_word.fullmatch(fragment):
             return [token.id for token in self._model.tokenize(fragment.translate(self._spellings))]
         return self.text_ids(fragment)
 
     def tolerates_cuts(self) -> bool:
         added = [f"a {token.content} a" for token in self._tokenizer.get_added_tokens_decoder().values()]
-        probe = "".join([*added, _PLAIN_LETTERS, *map("".join, product(_PROBE_PARTS, repeat=3))])
+        probe = "".join([*added, _LETTERS, *map("".join, product(_PROBE_PARTS, repeat=3))])
         fragments = _fragments(pa.array([probe]), cuts=True)[0].to_pylist()
         return [id_ for fragment in fragments for id_ in self.fragment_ids(fragment.decode())] == self.text_ids(probe)
 
-    def _as_the_model_sees(self, text: str) -> str:
+    def _split(self, text: str) -> list[str]:
+        """The text in the parts and the spelling that the model is given."""
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
         text = normalizer.normalize_str(text) if normalizer is not None else text
-        return "".join(part for part, _ in splitter.pre_tokenize_str(text)) if splitter is not None else text
+        return [part for part, _ in splitter.pre_tokenize_str(text)] if splitter is not None else [text]
 
 
 def _fragments(texts: pa.Array, cuts: bool) -> tuple[pa.Array, np.ndarray]:
