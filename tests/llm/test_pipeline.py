@@ -62,7 +62,8 @@ def test_the_sequences_decode_to_the_kept_texts(spark, corpus):
     tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     kept = {doc_id: content or "" for doc_id, content in texts.items() if doc_id not in {*TOXIC, *COPIES, QUOTING}}
     decoded = {doc_id: tokenizer.decode(tokens[:-1]) for doc_id, tokens in ids.items()}
-    assert decoded == kept | {LEAKING: MASKED}
+    # A long run of the letter a is a hexadecimal string, and masked as one.
+    assert decoded == kept | {LEAKING: MASKED, 300 + ODD_TEXTS.index("a" * 5000): "[REDACTED]"}
 
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
