@@ -72,4 +72,4 @@ def publish_if_sound(
         number = published.number + 1 if published else 1
         folder.publish_note(f"{releases_dir}/published/{number}", posixpath.basename(folder.path))
         log.info("Published %s as release %d", folder.path, number)
-    return Verdict(counts.rows_in, counts.rows_out, lost_ids, refusal)
+    return Verdict(bronze.count(), counts.rows_out, lost_ids, refusal)

@@ -134,7 +134,11 @@ def store_silver(
     fill_value: float = 0.0,
     header_names: bool = False,
 ) -> RowCounts:
-    """Replace Silver by the cleaned records, and report what was dropped. They are counted as they are read."""
+    """Replace Silver by the cleaned records, and report what was dropped.
+
+    The records are counted as they are read, so any that are read again after the loss of an executor count twice in
+    `rows_in`. `rows_out` is always exact.
+    """
     seen = Observation()
     counted = bronze.observe(seen, F.count("*").alias("read"), F.count_if(is_valid()).alias("valid"))
     silver = add_processing_time(silver_rows(counted, fill_value), PROCESSED_AT, run_time)

@@ -1,7 +1,7 @@
 """Plain SQL statements of what the queries compute.
 
 Each package keeps them in its `sql` folder. They are written for DuckDB and for clarity, not speed; the tests
-compare the Spark jobs with them.
+compare the Spark jobs with them, and they are left out of the installed package.
 """
 
 import re
