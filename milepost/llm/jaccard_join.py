@@ -130,7 +130,8 @@ def similar_documents(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep, with all its columns, the document with the least id of each component, and every row without words.
 
-    If that document is repeated, with the same id and text, one of its rows stays.
+    If that document is repeated, with the same id and text, one of its rows stays. If different texts of a component
+    bear that id, or none of them has an id, each of those texts stays once.
     """
     with_words = similar_documents(docs, similarity).where("n_shingles > 0")
     verdicts = with_words.groupBy("doc_id", "content_id").agg(
