@@ -70,19 +70,17 @@ def upsert(table: Table, updates: DataFrame, keys: Sequence[str], precedence: Se
     """Insert or replace whole rows by key, also where an update moves a row to another partition.
 
     An update replaces the stored row only if it comes strictly before it in `precedence`, so old and repeated
-    updates change nothing. Without a precedence, updates always win. Only the keys are read from files that hold no
-    updated key, and where the keys include the partition columns, only from the partitions of the updates.
+    updates change nothing. Without a precedence, updates always win. From files that hold no updated key,
+    at most the keys are read.
     """
     merge = Merge(table)
-    partitions = F.collect_set(F.array(*table.partition_by))
-    with Snapshot(keep_first(updates, keys, precedence), partitions=partitions) as incoming:
+    extent = {"partitions": F.collect_set(F.array(*table.partition_by)), "low": F.min(keys[0]), "high": F.max(keys[0])}
+    with Snapshot(keep_first(updates, keys, precedence), **extent) as incoming:
         updated = incoming.rows.select(*keys)
         if merge.stored is None:
             merge.exchange(incoming.rows, updated, files=())
         elif not incoming.is_empty:
-            searched = merge.stored
-            if table.partition_by and set(table.partition_by) <= set(keys):
-                searched = searched.where(table.is_in(incoming.measures["partitions"]))
+            searched = merge.stored.where(_may_match(table, keys, incoming.measures))
             files = files_of(join_groups(searched, updated, keys, "left_semi"))
             if precedence and files:
                 rivals = join_groups(in_files(merge.stored, files), updated, keys, "left_semi")
@@ -91,6 +89,16 @@ def upsert(table: Table, updates: DataFrame, keys: Sequence[str], precedence: Se
                 merge.exchange(incoming.rows, updated, files)
 
 
+def _may_match(table: Table, keys: Sequence[str], extent: Mapping) -> Column:
+    """A filter by which a scan skips row groups outside the updates' ids, and other partitions if those are keys."""
+    condition, first_key = F.lit(True), F.col(keys[0])
+    if isinstance(extent["low"], str):
+        condition &= first_key.between(extent["low"], extent["high"]) | first_key.isNull()
+    if table.partition_by and set(table.partition_by) <= set(keys):
+        condition &= table.is_in(extent["partitions"])
+    return condition
+
+
 def _won_contests(
     updates: DataFrame, rivals: DataFrame, keys: Sequence[str], precedence: Sequence[Column]
 ) -> DataFrame:

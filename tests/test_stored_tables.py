@@ -76,6 +76,12 @@ def test_a_moved_row_leaves_its_old_month_even_if_that_empties_it(table):
     assert rows_of(table.read()) == sorted([*moved, STORED[1], STORED[3]])
 
 
+def test_a_null_key_is_found_outside_the_range_of_the_other_updates(table):
+    for version in (1, 2):
+        merge(table, (None, version, 2020, version), ("z", version, 2024, 1))
+    assert rows_of(table.read())[-2:] == [("z", 2, 2024, 1), (None, 2, 2020, 2)]
+
+
 def test_merging_again_touches_no_file(table):
     merge(table, ("a", 2, 2024, 1))
     before = data_files(table.path)
