@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.llm.blocks import Columns, from_lists, map_blocks, ranges
+from milepost.llm.blocks import Columns, from_lists, map_blocks, ranges, text_blocks
 from milepost.llm.corpus import content_id, join_results, lookup_side, texts_of
 from milepost.llm.tiles import Comparison, classes_of, deal_tiles, link_tiles
 from milepost.llm.words import between_spaces, characters_of, mix, split_words
@@ -212,7 +212,8 @@ def _verified_links(members: DataFrame, similarity: Similarity, count_links: boo
 
 def _comparison(tile: pa.Table, similarity: Similarity, once: bool) -> Comparison:
     """With `once`, a pair that meets at several hosts links only at the least of them."""
-    shingles = np.concatenate([*similarity.shingle_sets(tile["text"])])
+    blocks = text_blocks(tile.to_batches())
+    shingles = np.concatenate([found for block in blocks for found in similarity.shingle_sets(block["text"])])
     sizes = tile["n_shingles"].to_numpy()
     starts = np.cumsum(sizes) - sizes
     # Unrelated sketches differ in half their bits, which at this width is twice what a link allows.
