@@ -4,7 +4,8 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import suppress
 from typing import NamedTuple
 
 GZIP_MAGIC = b"\x1f\x8b\x08"
@@ -42,7 +43,11 @@ class Gap(NamedTuple):
 
 
 class Damaged(ValueError):
-    """A check has failed."""
+    """A check has failed. `rescued` are the records that the damaged bytes gave up all the same."""
+
+    def __init__(self, problem: str, rescued: Sequence[Record] = ()):
+        super().__init__(problem)
+        self.rescued = rescued
 
 
 def labelled_digest(data: bytes) -> str:
@@ -60,6 +65,9 @@ def salvage(data: bytes) -> Iterator[Record | Gap]:
 
     After a failed check, the search goes on at the next byte that begins a gzip member or a version line, and the
     gap lasts until one of those passes all checks. Archives may be plain, compressed or a mixture.
+
+    A damaged member is a gap as a whole. If several records in it still match their own digests, as in an archive
+    that was compressed in one piece, they are given too. Digests vouch for their blocks, but not for their headers.
     """
     position, gap = 0, None
     while position < len(data):
@@ -67,8 +75,8 @@ def salvage(data: bytes) -> Iterator[Record | Gap]:
         try:
             records, end = read(data, position)
         except Damaged as damage:
-            onward = _RECORD_START.search(data, position + 1)
-            end = onward.start() if onward else len(data)
+            yield from damage.rescued
+            end = _next_start(data, position, damage.rescued)
             gap = gap._replace(end=end) if gap else Gap(position, end, str(damage))
         else:
             if gap:
@@ -80,25 +88,59 @@ def salvage(data: bytes) -> Iterator[Record | Gap]:
         yield gap
 
 
+def _next_start(data: bytes, position: int, rescued: Sequence[Record]) -> int:
+    """Gzip stores some bytes as they are, so a version line among those of rescued records would repeat one."""
+    used = rescued[-1].end if rescued else position
+    starts = _RECORD_START.finditer(data, position + 1)
+    return next((found.start() for found in starts if found[0] == GZIP_MAGIC or found.start() >= used), len(data))
+
+
 def _member_at(data: bytes, start: int) -> tuple[list[Record], int]:
     inflater, parts, position = zlib.decompressobj(wbits=31), [], start
     while not inflater.eof:
         if position >= len(data):
-            raise Damaged("gzip member is cut short")
+            raise Damaged("gzip member is cut short", _rescue(b"".join(parts), start, position))
         try:
             parts.append(inflater.decompress(data[position : position + _INFLATE_STEP]))
         except zlib.error as error:
-            raise Damaged("gzip member is corrupt") from error
+            content, end = _inflate_until_error(data, start, position)
+            raise Damaged("gzip member is corrupt", _rescue(content, start, end)) from error
         position = min(len(data), position + _INFLATE_STEP)
     end, content = position - len(inflater.unused_data), b"".join(parts)
 
     records, position = [], 0
     while position < len(content):
-        (record,), position = _plain_at(content, position)
+        try:
+            (record,), position = _plain_at(content, position)
+        except Damaged as damage:
+            raise Damaged(str(damage), _rescue(content, start, end)) from damage
         records.append(record._replace(start=start, end=end))
     return records, end
 
 
+def _inflate_until_error(data: bytes, start: int, position: int) -> tuple[bytes, int]:
+    """The step that failed at `position` gave nothing back, so it is repeated byte by byte."""
+    inflater = zlib.decompressobj(wbits=31)
+    parts = [inflater.decompress(data[start:position])]
+    with suppress(zlib.error):
+        while position < len(data):
+            parts.append(inflater.decompress(data[position : position + 1]))
+            position += 1
+    return b"".join(parts), position
+
+
+def _rescue(content: bytes, start: int, end: int) -> list[Record]:
+    """The records of a damaged member that have a digest and match it. A lone one may be where the damage is."""
+    records, position = [], 0
+    while version := _VERSION_LINE.search(content, position):
+        position = version.end()
+        with suppress(Damaged):
+            (record,), position = _plain_at(content, version.start())
+            if record.fields.get("warc-block-digest", "").lower().partition(":")[0] in _DIGESTS:
+                records.append(record._replace(start=start, end=end))
+    return records if len(records) > 1 else []
+
+
 def _plain_at(data: bytes, start: int) -> tuple[list[Record], int]:
     version = _VERSION_LINE.match(data, start)
     if not version:

@@ -68,6 +68,31 @@ def test_an_archive_compressed_whole_and_one_inside_a_record_are_read_as_they_ar
     assert blocks_in(plain) == blocks_in(gzip.compress(plain)) == blocks
 
 
+@pytest.mark.parametrize("level", [0, 9])
+@pytest.mark.parametrize("harm", ["cut short", "wrong checksum", "altered record"])
+def test_a_damaged_archive_compressed_whole_gives_each_sound_record_once(harm, level):
+    blocks = [f"block {number}: {text(random.Random(number), 100)}".encode() for number in range(200)]
+    records = [record(*numbered) for numbered in enumerate(blocks)]
+    if harm == "altered record":
+        records[7] = records[7].replace(blocks.pop(7)[:7], b"bLock 7")
+    damaged = gzip.compress(b"".join(records), level)
+    if harm == "cut short":
+        damaged, blocks = damaged[:-100], blocks[:-1]
+    if harm == "wrong checksum":
+        damaged = damaged[:-8] + bytes(8)
+
+    assert blocks_in(damaged) == blocks
+    followed = damaged + gzip.compress(record(200, b"after"))
+    assert blocks_in(followed) == [*blocks, b"after"]
+    assert [entry[:2] for entry in salvage(followed) if isinstance(entry, Gap)] == [(0, len(damaged))]
+
+
+def test_records_without_a_digest_are_not_rescued_from_a_damaged_member():
+    plain = b"".join(record(*numbered) for numbered in enumerate(BLOCKS)).replace(b"WARC-Block-Digest", b"Remark")
+    assert blocks_in(gzip.compress(plain)) == BLOCKS
+    assert blocks_in(gzip.compress(plain)[:-8] + bytes(8)) == []
+
+
 def test_pages_come_back_from_their_archives(spark, tmp_path):
     large, small, huge = "é" * 500, "x" * 999, "\0🚧\r\n\r\n" * 2_000_000
     htmls = [large, large, large, small, small, None, "", huge]
