@@ -204,7 +204,7 @@ def _verified_links(members: DataFrame, similarity: Similarity, count_links: boo
             return link(guests)
         guests = materialise(guests.join(crowds.rows.drop("load"), "host", "left"))
 
-    # Each tile of this round has one pivot, which is then the neighbour of all that link in it.
+    # Each tile of this pass has one pivot, which is then the neighbour of all that link in it.
     spokes = materialise(link(guests.where("pivot IS NOT NULL"), passive=F.expr("node <> pivot"), once=False))
     settled = spokes.select("node", F.col("neighbour").alias("pivot"), F.lit(True).alias("is_settled")).distinct()
     return spokes.union(link(guests.join(settled, ["node", "pivot"], "left"), passive=F.isnotnull("is_settled")))
