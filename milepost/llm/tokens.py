@@ -6,7 +6,6 @@ word goes straight to the tokenizer's model. The ids are those of encoding each
 """
 
 import os
-import re
 from itertools import product
 from pathlib import Path
 
@@ -17,11 +16,12 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from milepost.llm.blocks import as_lists, bounds_of, from_lists, ranges, utf8_of
+from milepost.llm.words import hash_runs
 
-# Every block costs one pass over the memo, so blocks are larger here than for other work.
+# Every block costs one pass over the memo's hashes, so blocks are larger here than for other work.
 ENCODING_BLOCK_BYTES = 4 << 20
 _MEMO_BYTES = 64 << 20
-_MEMO_COLUMNS = pa.schema({"fragment": pa.binary(), "ids": pa.list_(pa.int32())})
+_MEMO_COLUMNS = pa.schema({"hash": pa.uint64(), "fragment": pa.binary(), "ids": pa.list_(pa.int32())})
 # The Latin, Greek and Cyrillic letters.
 _LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x250), *range(0x388, 0x460)])))
 # Every three of these in a row make the text on which a tokenizer has to show that cuts do not change its ids.
@@ -63,25 +63,32 @@ class TextEncoder:
         state = self._state.value
         if "memo" not in state:
             state.update(tokenizer=_FragmentTokenizer(state["definition"]), memo=_MEMO_COLUMNS.empty_table())
-        memo, tokenizer = state["memo"], state["tokenizer"]
-        places = pc.index_in(memo["fragment"], value_set=fragments)
-        known = places.drop_null().to_numpy()
+        memo, hashes = state["memo"], _hashes_of(fragments)
+        known, recalled = _recall(memo, fragments, hashes)
         unknown = np.delete(np.arange(len(fragments)), known)
+        new = fragments.take(unknown)
+        learned = pa.table([hashes.take(unknown), new, state["tokenizer"].ids_of(new, self._cuts)], _MEMO_COLUMNS.names)
 
-        encode = tokenizer.fragment_ids if self._cuts else tokenizer.text_ids
-        new, ids, bounds = fragments.take(unknown), [], [0]
-        for fragment in new.to_numpy(zero_copy_only=False):
-            ids += encode(fragment.decode(errors="replace"))
-            bounds.append(len(ids))
-        learned = pa.table([new, as_lists(np.array(ids, np.int32), bounds)], _MEMO_COLUMNS.names)
-
-        values, bounds = from_lists(pa.concat_tables([memo.filter(places.is_valid()), learned])["ids"])
+        values, bounds = from_lists(pa.concat_tables([recalled, learned])["ids"])
         state["memo"] = _within_bound(pa.concat_tables([memo, learned]))
         rows = np.empty(len(fragments), np.intp)
-        rows[np.concatenate([known, unknown])] = np.arange(len(fragments))
+        rows[np.concatenate([known, unknown])] = np.arange(len(known) + len(unknown))
         return values, bounds[rows], np.diff(bounds)[rows]
 
 
+def _hashes_of(fragments: pa.Array) -> pa.Array:
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(fragments)], fragments), b"")[0].as_py()
+    return pa.array(hash_runs(np.frombuffer(joined, np.uint8), pc.binary_length(fragments).to_numpy()))
+
+
+def _recall(memo: pa.Table, fragments: pa.Array, hashes: pa.Array) -> tuple[np.ndarray, pa.Table]:
+    """The places of the fragments that the memo has, and their entries. Hashes find them, and the bytes decide."""
+    places = pc.index_in(memo["hash"], value_set=hashes)
+    entries, places = memo.filter(places.is_valid()), places.drop_null()
+    is_same = pc.equal(entries["fragment"], fragments.take(places))
+    return places.filter(is_same).to_numpy(), entries.filter(is_same)
+
+
 def _within_bound(memo: pa.Table) -> pa.Table:
     """Frequent fragments turn up early, so of a full memo the older half is the one worth keeping."""
     while memo.nbytes > _MEMO_BYTES:
@@ -99,23 +106,35 @@ class _FragmentTokenizer:
         self._model = self._tokenizer.model
         # A letter can split a word: in lower case, the dotted capital I becomes a letter and a mark.
         plain = "".join(letter for letter in _LETTERS if len(self._split(f"a{letter}a")) == 1)
-        self._plain_word = re.compile(f" ?[{plain}]+")
+        self._plain_word = f"^ ?[{plain}]+$"
         self._spellings = {ord(character): "".join(self._split(character)) for character in f" {plain}"}
 
     def text_ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def fragment_ids(self, fragment: str) -> list[int]:
-        """Normalising and splitting take most of the library's time, and for a plain word only respell its letters."""
-        if self._plain_word.fullmatch(fragment):
-            return [token.id for token in self._model.tokenize(fragment.translate(self._spellings))]
-        return self.text_ids(fragment)
+    def ids_of(self, fragments: pa.Array, shortcut: bool) -> pa.ListArray:
+        """Each fragment's ids. With `shortcut`, plain words are respelt all at once and go straight to the model.
+
+        Normalising and splitting take most of the library's time, and would do no more than that to them.
+        """
+        texts = _decoded(fragments)
+        is_plain = pc.and_(pc.match_substring_regex(texts, self._plain_word), shortcut)
+        words = texts.filter(is_plain).to_numpy(zero_copy_only=False)
+        ids, bounds = [], [0]
+        for word in "\0".join(words).translate(self._spellings).split("\0")[: len(words)]:
+            ids += [token.id for token in self._model.tokenize(word)]
+            bounds.append(len(ids))
+        for text in texts.filter(pc.invert(is_plain)).to_numpy(zero_copy_only=False):
+            ids += self.text_ids(text)
+            bounds.append(len(ids))
+        places = pc.rank(is_plain, sort_keys="descending", tiebreaker="first").to_numpy() - 1
+        return as_lists(np.array(ids, np.int32), bounds).take(places)
 
     def tolerates_cuts(self) -> bool:
         added = [f"a {token.content} a" for token in self._tokenizer.get_added_tokens_decoder().values()]
         probe = "".join([*added, _LETTERS, *map("".join, product(_PROBE_PARTS, repeat=3))])
-        fragments = _fragments(pa.array([probe]), cuts=True)[0].to_pylist()
-        return [id_ for fragment in fragments for id_ in self.fragment_ids(fragment.decode())] == self.text_ids(probe)
+        fragments, _ = _fragments(pa.array([probe]), cuts=True)
+        return self.ids_of(fragments, shortcut=True).flatten().to_pylist() == self.text_ids(probe)
 
     def _split(self, text: str) -> list[str]:
         """The text in the parts and the spelling that the model is given."""
@@ -124,6 +143,14 @@ class _FragmentTokenizer:
         return [part for part, _ in splitter.pre_tokenize_str(text)] if splitter is not None else [text]
 
 
+def _decoded(fragments: pa.Array) -> pa.Array:
+    """Spark lets a string hold bytes that are no UTF-8. They become replacement characters."""
+    try:
+        return fragments.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([fragment.decode(errors="replace") for fragment in fragments.to_pylist()])
+
+
 def _fragments(texts: pa.Array, cuts: bool) -> tuple[pa.Array, np.ndarray]:
     """The fragments of the texts, and the bounds of each text's.
 

@@ -59,6 +59,20 @@ def test_fragments_give_the_ids_of_whole_texts(spark, name, monkeypatch):
     check()
 
 
+def test_fragments_whose_hashes_agree_keep_their_own_ids(spark, monkeypatch):
+    monkeypatch.setattr("milepost.llm.tokens.hash_runs", lambda values, lengths: lengths.astype(np.uint64))
+    encoder, rng = TextEncoder(spark, tokenizer_file(BYTES), end_id=1), random.Random(4)
+    for content in (text(rng, 300) for _ in range(5)):
+        assert encoder.encode(pa.array([content]))[0].tolist() == plain_ids(BYTES, content, 1)
+
+
+def test_bytes_that_are_no_utf8_are_encoded_as_replacement_characters(spark):
+    # This text is corrupted on purpose.
+    content = b"one tw\xffo three"
+    ids, _ = TextEncoder(spark, tokenizer_file(BYTES), end_id=1).encode(pa.array([content]).view(pa.string()))
+    assert ids.tolist() == plain_ids(BYTES, content.decode(errors="replace"), 1)
+
+
 def test_a_tokenizer_that_cuts_would_disturb_gets_whole_texts(spark, tmp_path):
     spaced = Tokenizer.from_file(tokenizer_file(BYTES))
     spaced.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
