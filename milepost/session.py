@@ -61,14 +61,15 @@ def _withdraw(spark: SparkSession, name: str, block: object) -> None:
         del _overrides[spark, name]
 
 
-def shuffles_sized_for(spark: SparkSession, *paths: str) -> AbstractContextManager[None]:
+def shuffles_sized_for(spark: SparkSession, *paths: str, weight: int = 1) -> AbstractContextManager[None]:
     """Within a block, use enough shuffle partitions for the data at these paths, unless a number was chosen.
 
     Adaptive execution merges partitions that are too small, but for a window or an aggregate it never splits one.
+    `weight` says how many times more memory a stored byte takes in a task than one of accident records does.
     """
     if spark.conf.get(SHUFFLE_PARTITIONS, None) is not None:
         return overriding(spark, {})
-    needed = sum(FileSystem(spark, path).size(path) for path in paths) // _STORED_BYTES_PER_PARTITION
+    needed = weight * sum(FileSystem(spark, path).size(path) for path in paths) // _STORED_BYTES_PER_PARTITION
     partitions = max(int(spark.conf.get(SHUFFLE_PARTITIONS)), min(needed, _MAX_SHUFFLE_PARTITIONS))
     return overriding(spark, {SHUFFLE_PARTITIONS: str(partitions)})
 
