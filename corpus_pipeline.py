@@ -16,8 +16,12 @@ from milepost.llm.packing import pack_sequences
 from milepost.llm.secret_scan import SecretLedger
 from milepost.llm.tokens import TextEncoder, tokenizer_file
 from milepost.llm.toxicity import drop_toxic, fit_toxicity
+from milepost.session import shuffles_sized_for
 from milepost.workspace import Snapshot, new_folder
 
+# Texts and their shingle keys take more memory than records do. This gives a partition to about 10 MB of Parquet.
+_SHUFFLE_WEIGHT = 3
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn from the labelled documents, and drop every document that scores 0.5 or more. Without labels all stay."""
@@ -54,11 +58,15 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is stored as Parquet in the shared folder until the next one is."""
+    """Apply the stages to `documents`. Each result is stored as Parquet in the shared folder until the next one is.
+
+    Unless the session names a number of shuffle partitions, that number grows with the size of the documents.
+    """
     docs, previous = read_table(spark, sf_dir, "documents"), None
-    for _, stage in STAGES:
-        stored = Snapshot(stage(spark, docs, sf_dir))
-        if previous:
-            previous.discard()
-        docs, previous = stored.rows, stored
+    with shuffles_sized_for(spark, f"{sf_dir}/documents.parquet", weight=_SHUFFLE_WEIGHT):
+        for _, stage in STAGES:
+            stored = Snapshot(stage(spark, docs, sf_dir))
+            if previous:
+                previous.discard()
+            docs, previous = stored.rows, stored
     return docs

@@ -8,7 +8,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from milepost.llm.tokens import tokenizer_file
-from milepost.session import overriding
+from milepost.session import SHUFFLE_PARTITIONS, overriding
 from milepost.workspace import materialise
 from tests.building import frame
 from tests.comparing import rows_of
@@ -66,5 +66,23 @@ def test_the_sequences_decode_to_the_kept_texts(spark, corpus):
     assert decoded == kept | {LEAKING: MASKED, 300 + ODD_TEXTS.index("a" * 5000): "[REDACTED]"}
 
 
+def test_shuffles_grow_with_the_corpus_unless_their_number_was_chosen(spark, corpus, monkeypatch):
+    seen, chosen = [], spark.conf.get(SHUFFLE_PARTITIONS)
+
+    def note_partitions(spark, docs, folder):
+        seen.append(int(spark.conf.get(SHUFFLE_PARTITIONS)))
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("note", note_partitions)])
+    monkeypatch.setattr("milepost.files.FileSystem.size", lambda files, path: 32 << 30)
+    corpus_pipeline.run(spark, corpus[0])
+    spark.conf.unset(SHUFFLE_PARTITIONS)
+    try:
+        corpus_pipeline.run(spark, corpus[0])
+        assert seen == [int(chosen), 3072] and spark.conf.get(SHUFFLE_PARTITIONS, None) is None
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, chosen)
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path)).count() == 0
