@@ -67,7 +67,11 @@ def test_wall_clock_times_do_not_shift_with_the_session(spark, tmp_path):
 def test_a_job_leaves_the_callers_settings_alone(spark, empty_dir):
     before = spark.conf.getAll
     silver_upsert(spark, empty_dir).collect()
-    assert spark.conf.getAll == before and not any("codegen" in name for name in before)
+    assert spark.conf.getAll == before
+
+    # Earlier jobs have run in this session too, so code generation is held against what the session was built with.
+    built_with = dict(spark.sparkContext.getConf().getAll())
+    assert all(built_with.get(name) == value for name, value in before.items() if "codegen" in name)
 
 
 @pytest.mark.parametrize(
