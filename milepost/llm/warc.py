@@ -17,13 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.files import FileSystem
-from milepost.llm.blocks import BLOCK_BYTES, Columns, map_batches, map_blocks, utf8_of
+from milepost.llm.blocks import BLOCK_BYTES, Columns, map_batches, text_blocks, utf8_of
 from milepost.llm.corpus import lookup_side, whole_text
 from milepost.llm.warc_format import Gap, Record, format_record, labelled_digest, salvage
 from milepost.operators.joins import join_groups
 from milepost.workspace import materialise
 
 GAP = "gap"
+# Spark's writer counts lines, not bytes, so records are handed to it in lines of a known size.
+_LINES_PER_FILE = 32
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _ENTRIES = {
@@ -41,13 +43,14 @@ def write_archives(
     pages: DataFrame,
     path: str,
     min_revisit_bytes: int = 1000,
-    records_per_file: int = 20_000,
+    file_bytes: int = 64 << 20,
     captured_at: datetime | None = None,
 ) -> None:
     """Write a record for every row of `page_id`, `url` and `html` to `*.warc.gz` files in the new folder `path`.
 
     Of pages with equal payloads of at least `min_revisit_bytes`, that with the largest id is a response and the
     others revisit it. Every record is a gzip member of its own, and has its page's id in the field Page-ID.
+    A file exceeds `file_bytes` by at most 32 records, which bounds the memory of the task that reads it.
 
     Null html is an empty payload and a null address is about:blank; what no address may hold is percent-encoded.
     Repeated rows give repeated records. A page without an id is never revisited. Other columns are ignored.
@@ -60,9 +63,9 @@ def write_archives(
     marked = rows.join(lookup_side(repeated.drop("copies")), "content_id", "left")
 
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    members = map_blocks(marked, partial(_compress_block, date=date), "member binary")
-    lines = members.select(F.col("member").cast("string"))
-    lines.write.option("maxRecordsPerFile", records_per_file).text(path, compression="none", lineSep="\0")
+    compress = partial(_compressed_lines, date=date, line_bytes=max(1, file_bytes // _LINES_PER_FILE))
+    lines = map_batches(marked, compress, "line binary").select(F.col("line").cast("string"))
+    lines.write.option("maxRecordsPerFile", _LINES_PER_FILE).text(path, compression="none", lineSep="\0")
     files = FileSystem(pages.sparkSession, path)
     files.move({f"{path}/{name}": f"{path}/{name.removesuffix('.txt')}.warc.gz" for name in files.names_in(path)})
 
@@ -99,14 +102,22 @@ def page_index(entries: DataFrame) -> DataFrame:
     return responses.unionByName(resolved, allowMissingColumns=True).drop("response_id")
 
 
-def _compress_block(block: pa.RecordBatch, date: str) -> Columns:
-    """Each record as a gzip member without its last byte, a zero that the writer adds as the end of a line."""
-    members = []
-    for page, payload in zip(block.drop_columns("text").to_pylist(), utf8_of(block["text"])):
-        member = gzip.compress(_page_record(page, payload, date), compresslevel=6, mtime=0)
-        # The last byte is the highest of the record's size. From 16 MB on, an empty member supplies the zero.
-        members.append((member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1])
-    return {"member": members}
+def _compressed_lines(batches: Iterator[pa.RecordBatch], date: str, line_bytes: int) -> Iterator[Columns]:
+    members = bytearray()
+    for block in text_blocks(batches):
+        for page, payload in zip(block.drop_columns("text").to_pylist(), utf8_of(block["text"])):
+            members += gzip.compress(_page_record(page, payload, date), compresslevel=6, mtime=0)
+            if len(members) >= line_bytes:
+                yield _as_line(bytes(members))
+                members.clear()
+    if members:
+        yield _as_line(bytes(members))
+
+
+def _as_line(members: bytes) -> Columns:
+    """Gzip members without their last byte, a zero that the writer adds as the end of a line."""
+    # That byte is the highest of the last record's size. From 16 MB on, an empty member supplies the zero.
+    return {"line": [(members + gzip.compress(b"", mtime=0) if members[-1] else members)[:-1]]}
 
 
 def _page_record(page: dict, payload: bytes, date: str) -> bytes:

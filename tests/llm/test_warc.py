@@ -98,7 +98,7 @@ def test_pages_come_back_from_their_archives(spark, tmp_path):
     htmls = [large, large, large, small, small, None, "", huge]
     rows = [(n, url, html) for n, (url, html) in enumerate(zip([None, "http://a/é b\r\nX: y"] * 4, htmls))]
     rows += [rows[0], rows[2], (None, "", large)]
-    write_archives(with_clashing_columns(frame(spark, rows, PAGES)), str(tmp_path / "warc"), records_per_file=2)
+    write_archives(with_clashing_columns(frame(spark, rows, PAGES)), str(tmp_path / "warc"), file_bytes=1)
 
     def listed(page_id: int | None, html: str | None) -> tuple:
         payload, kind = (html or "").encode(), ("revisit", 2) if html == large and page_id != 2 else ("response", None)
@@ -112,6 +112,18 @@ def test_pages_come_back_from_their_archives(spark, tmp_path):
     assert sum(data.count(b"WARC/1.1\r\n") for data in unzipped) == len(rows)
 
 
+def test_files_are_bounded_in_bytes_whatever_the_size_of_the_pages(spark, tmp_path):
+    rng, file_bytes = random.Random(2), 100_000
+    rows = [(n, "http://a", text(rng, 300 if n < 400 else 1)) for n in range(1000)]
+    write_archives(frame(spark, rows, PAGES).coalesce(1), str(tmp_path / "warc"), file_bytes=file_bytes)
+
+    entries = read_archives(spark, str(tmp_path / "warc"))
+    records = rows_of(entries.selectExpr("int(fields['page-id'])", "string(payload)", "`end` - start"))
+    assert [(n, html) for n, html, _ in records] == [(n, html) for n, _, html in rows]
+    _, *full = sorted(file.stat().st_size for file in tmp_path.glob("warc/*.warc.gz"))
+    assert len(full) > 3 and file_bytes <= full[0] <= full[-1] <= file_bytes + 32 * max(size for *_, size in records)
+
+
 def test_a_damaged_archive_loses_only_the_damaged_record(spark, tmp_path):
     rng = random.Random(1)
     rows = [(n, "http://a", text(rng, 300)) for n in range(10)]
