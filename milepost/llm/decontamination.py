@@ -4,6 +4,8 @@ A seed is a run of words of the least length that a tile may have. Documents are
 of the items' seeds, and only the words around hits go any further. Those excerpts are joined to items by seed, and
 each such pair is tiled: the longest common run of unmarked words is marked in both, again and again (Wise, String
 Similarity via Greedy String Tiling and Running Karp-Rabin Matching, 1993).
+
+A document may quote a whole benchmark. So items come to an excerpt in lots, and each sees only its own part of it.
 """
 
 from collections.abc import Iterator
@@ -13,12 +15,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.llm.blocks import Columns, as_lists, map_batches, map_blocks
+from milepost.llm.blocks import Columns, as_lists, map_batches, map_blocks, ranges
 from milepost.llm.corpus import content_id, join_results, lookup_side, whole_text
-from milepost.llm.words import GOLDEN, characters_of, letters_and_digits, split_words
+from milepost.llm.words import GOLDEN, characters_of, hash_runs, letters_and_digits, split_words
 from milepost.operators.joins import join_groups
 from milepost.workspace import Snapshot, materialise
 
@@ -27,6 +29,7 @@ _MAX_FILTER_WORDS = 1 << 22
 _FILTER_WORDS_PER_SEED = 8
 # A seed sets one bit of its filter word for the six bits of its hash at each of these places.
 _FILTER_PROBES = (40, 46, 52, 58)
+_WORDS_PER_LOT = 1 << 17
 _MATCHES = "content_id binary, item_id long, coverage double, spans array<struct<start: int, end: int>>"
 
 
@@ -60,8 +63,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Ti
         with Snapshot(scanned.dropDuplicates(["content_id"])) as excerpts:
             hits = excerpts.rows.select("content_id", F.explode(F.array_distinct("hits")).alias("seed"))
             pairs = hits.join(_telling_seeds(seeds, tiling), "seed").select("content_id", "item").distinct()
-            filled = pairs.join(excerpts.rows.drop("hits"), "content_id").join(items.rows.drop("seeds"), "item")
-            return materialise(map_batches(filled, partial(_tile_pairs, tiling=tiling), _MATCHES))
+            lots = _lots(pairs.join(items.rows.drop("seeds"), "item")).join(excerpts.rows.drop("hits"), "content_id")
+            return materialise(map_batches(lots, partial(_tile_lots, tiling=tiling), _MATCHES))
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Tiling()) -> DataFrame:
@@ -131,6 +134,41 @@ class _UnmarkedRuns:
         return places, (self._sums[places + length] - self._sums[places]) * self._inverse_powers[places]
 
 
+class Excerpt:
+    """Words with an index of their seeds, so that tiling an item costs what it shares with them, not their length."""
+
+    def __init__(self, words: np.ndarray, min_tile: int):
+        self._words, self._min_tile = words, min_tile
+        _, seeds = _UnmarkedRuns(words).hashed(min_tile)
+        self._places = np.argsort(seeds)
+        self._seeds = seeds[self._places]
+
+    def tiles(self, item: np.ndarray) -> list[tuple[int, int, int]]:
+        """The same tiles as `greedy_tiles` gives for all the words."""
+        starts, lengths = self._stretches(item)
+        places = ranges(starts, lengths + 1)
+        shared = self._words.take(places, mode="clip")
+        shared[np.cumsum(lengths + 1) - 1] = 0
+        return [(at, int(places[place]), length) for at, place, length in greedy_tiles(item, shared, self._min_tile)]
+
+    def _stretches(self, item: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and lengths of the stretches that the item's seeds cover.
+
+        The earliest of equal matches wins, so no more copies of a stretch are needed than the item can have tiles.
+        """
+        seeds = np.unique(_UnmarkedRuns(item).hashed(self._min_tile)[1])
+        first, end = (np.searchsorted(self._seeds, seeds, side) for side in ("left", "right"))
+        hits = np.sort(self._places[ranges(first, end - first)])
+        starts = hits[np.diff(hits, prepend=-np.inf) > self._min_tile]
+        lengths = hits[np.diff(hits, append=np.inf) > self._min_tile] + self._min_tile - starts
+
+        digests = hash_runs(self._words[ranges(starts, lengths)], lengths)
+        order = np.argsort(digests, stable=True)
+        earlier_copies = np.arange(len(order)) - np.searchsorted(digests[order], digests[order])
+        needed = np.sort(order[earlier_copies < len(item) // self._min_tile])
+        return starts[needed], lengths[needed]
+
+
 def _split_items(block: pa.RecordBatch, tiling: Tiling) -> Columns:
     words = split_words(characters_of(block["text"]), letters_and_digits)
     windows, whole = words.windows(tiling.min_tile)
@@ -198,18 +236,27 @@ def _telling_seeds(seeds: DataFrame, tiling: Tiling) -> DataFrame:
     return chosen.select("item", F.explode(F.array_distinct("seeds")).alias("seed"))
 
 
-def _tile_pairs(batches: Iterator[pa.RecordBatch], tiling: Tiling) -> Iterator[Columns]:
+def _lots(pairs: DataFrame) -> DataFrame:
+    """The `items` that each text may hold, in rows of a bounded number of words."""
+    words_so_far = F.sum(F.size("item_words")).over(Window.partitionBy("content_id").orderBy("item"))
+    numbered = pairs.withColumn("lot", F.floor(words_so_far / _WORDS_PER_LOT))
+    return numbered.groupBy("content_id", "lot").agg(F.collect_list(F.struct("item_id", "item_words")).alias("items"))
+
+
+def _tile_lots(batches: Iterator[pa.RecordBatch], tiling: Tiling) -> Iterator[Columns]:
     for batch in batches:
-        rows, coverages, spans = [], [], []
+        rows, item_ids, coverages, spans = [], [], [], []
         for row in range(len(batch)):
-            item, text, starts, ends = (
-                batch[name][row].values.to_numpy() for name in ("item_words", "words", "starts", "ends")
-            )
-            tiles = list(greedy_tiles(item.view(np.uint64), text.view(np.uint64), tiling.min_tile))
-            coverage = sum(length for _, _, length in tiles) / len(item)
-            if coverage >= tiling.min_coverage:
-                rows.append(row)
-                coverages.append(coverage)
-                spans.append(sorted((starts[place], ends[place + length - 1]) for _, place, length in tiles))
-        matched = {name: batch[name].take(pa.array(rows, pa.int64())) for name in ("content_id", "item_id")}
-        yield matched | {"coverage": coverages, "spans": spans}
+            words, starts, ends = (batch[name][row].values.to_numpy() for name in ("words", "starts", "ends"))
+            excerpt = Excerpt(words.view(np.uint64), tiling.min_tile)
+            for item in batch["items"][row]:
+                item_words = item["item_words"].values.to_numpy().view(np.uint64)
+                tiles = excerpt.tiles(item_words)
+                coverage = sum(length for _, _, length in tiles) / len(item_words)
+                if coverage >= tiling.min_coverage:
+                    rows.append(row)
+                    item_ids.append(item["item_id"].as_py())
+                    coverages.append(coverage)
+                    spans.append(sorted((starts[place], ends[place + length - 1]) for _, place, length in tiles))
+        content_ids = batch["content_id"].take(pa.array(rows, pa.int64()))
+        yield {"content_id": content_ids, "item_id": item_ids, "coverage": coverages, "spans": spans}

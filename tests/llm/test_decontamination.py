@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from milepost.llm import queries
-from milepost.llm.decontamination import Tiling, contamination, drop_contaminated, greedy_tiles
+from milepost.llm.decontamination import Excerpt, Tiling, contamination, drop_contaminated, greedy_tiles
 from milepost.llm.words import mix
 from tests.building import frame
 from tests.comparing import in_order, rows_of
@@ -44,6 +44,19 @@ def test_tiles_equal_those_of_plain_search(item, words, min_tile):
     assert list(tiles) == plain_tiles(item, words, min_tile)
 
 
+@settings(deadline=None, max_examples=500)
+@given(
+    st.lists(st.integers(0, 2), max_size=12),
+    st.lists(st.lists(st.integers(0, 3), max_size=9), min_size=3, max_size=3),
+    st.lists(st.integers(0, 2), max_size=20),
+    st.integers(1, 4),
+)
+def test_an_excerpt_of_repeated_passages_gives_the_tiles_of_plain_search(item, passages, order, min_tile):
+    words = [word for number in order for word in passages[number]]
+    tiles = Excerpt(mix(np.array(words, int)), min_tile).tiles(mix(np.array(item, int)))
+    assert tiles == plain_tiles(item, words, min_tile)
+
+
 def test_coverage_equals_that_of_tiling_every_pair(spark):
     rng = random.Random(5)
     template = prose(rng, 9)
@@ -74,6 +87,15 @@ def test_reordered_passages_are_located_at_the_end_of_a_very_long_text(spark):
     assert [content[span.start : span.end] for span in found.spans] == [second.upper(), first]
 
 
+def test_a_document_that_quotes_a_whole_benchmark_holds_every_item(spark):
+    rng = random.Random(7)
+    template = text(rng, 9)
+    items = [(n, f"{template} {text(rng, 60)}") for n in range(2000)]
+    docs = documents(spark, [(1, "\n".join(item for _, item in items)), (2, items[5][1]), (3, template)])
+    found = contamination(docs, frame(spark, items, ITEMS))
+    assert rows_of(found, "doc_id", "n_items", "item_id") == [(1, 2000, 0), (2, 1, 5), (3, 0, None)]
+
+
 def test_a_passage_covers_an_item_only_as_often_as_it_occurs(spark):
     docs = documents(spark, [(1, "a b c d"), (2, "a b c d x a b c d"), (3, "a b c d " * 2000), (4, None)])
     kept = drop_contaminated(docs, frame(spark, [(1, "a b c d " * 3)], ITEMS), Tiling(min_coverage=0.6))
