@@ -9,19 +9,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milepost.llm.corpus import read_table
+from milepost.llm.corpus import read_table, working_on
 from milepost.llm.decontamination import drop_contaminated
 from milepost.llm.jaccard_join import Similarity, drop_near_duplicates
 from milepost.llm.packing import pack_sequences
 from milepost.llm.secret_scan import SecretLedger
 from milepost.llm.tokens import TextEncoder, tokenizer_file
 from milepost.llm.toxicity import drop_toxic, fit_toxicity
-from milepost.session import shuffles_sized_for
 from milepost.workspace import Snapshot, new_folder
 
-# Texts and their shingle keys take more memory than records do. This gives a partition to about 10 MB of Parquet.
-_SHUFFLE_WEIGHT = 3
-
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn from the labelled documents, and drop every document that scores 0.5 or more. Without labels all stay."""
@@ -62,8 +58,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Unless the session names a number of shuffle partitions, that number grows with the size of the documents.
     """
-    docs, previous = read_table(spark, sf_dir, "documents"), None
-    with shuffles_sized_for(spark, f"{sf_dir}/documents.parquet", weight=_SHUFFLE_WEIGHT):
+    previous = None
+    with working_on(spark, sf_dir, "documents") as docs:
         for _, stage in STAGES:
             stored = Snapshot(stage(spark, docs, sf_dir))
             if previous:

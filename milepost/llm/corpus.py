@@ -4,19 +4,32 @@ A document has a `doc_id` and a `text`. Nothing relies on ids being filled or un
 digest of its text, together with its id where copies can fare differently. A null text is an empty one.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from milepost.session import shuffles_sized_for
 from milepost.workspace import Snapshot
 
 # With entries of a few ids or a digest each, this is a hash table of at most about 100 MB.
 MAX_BROADCAST_ENTRIES = 500_000
+# Texts and their shingle keys take more memory than records do. This gives a partition to about 10 MB of Parquet.
+_SHUFFLE_WEIGHT = 3
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+@contextmanager
+def working_on(spark: SparkSession, data_dir: str, name: str) -> Iterator[DataFrame]:
+    """Read a table, and size the shuffles that run within the block by it, unless the session names their number."""
+    with shuffles_sized_for(spark, f"{data_dir}/{name}.parquet", weight=_SHUFFLE_WEIGHT):
+        yield read_table(spark, data_dir, name)
+
+
 def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit("")).alias("text")
 

@@ -1,4 +1,8 @@
-"""Each corpus operator applied to a whole table of a data folder, with its production settings."""
+"""Each corpus operator applied to a whole table of a data folder, with its production settings.
+
+The steps that an operator runs at once take as many shuffle partitions as the table's size calls for. The last step
+is lazy, and runs with the settings of whoever reads the result.
+"""
 
 import zlib
 from collections.abc import Iterator
@@ -11,7 +15,7 @@ from pyspark.sql import functions as F
 
 from milepost.llm.blocks import Columns, from_lists, map_batches
 from milepost.llm.chunk_dedup import remove_repeated_passages
-from milepost.llm.corpus import read_table
+from milepost.llm.corpus import read_table, working_on
 from milepost.llm.decontamination import contamination
 from milepost.llm.embedding_dedup import near_duplicate_vectors
 from milepost.llm.jaccard_join import Similarity, similar_documents
@@ -27,17 +31,20 @@ from milepost.workspace import new_folder
 
 def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classes of the vectors of one label that a cosine of 0.98 links, and the vector to keep of each."""
-    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), min_cosine=0.98)
+    with working_on(spark, data_dir, "embeddings") as vectors:
+        return near_duplicate_vectors(vectors, min_cosine=0.98)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds at least half of a benchmark item, in any order, and where."""
-    return contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    with working_on(spark, data_dir, "documents") as docs:
+        return contamination(docs, read_table(spark, data_dir, "benchmark"))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the passages that an earlier one has too."""
-    return remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    with working_on(spark, data_dir, "documents") as docs:
+        return remove_repeated_passages(docs)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +64,8 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shingle_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classes of the documents whose three-word shingles link at a Jaccard similarity of 0.9."""
-    docs = read_table(spark, data_dir, "documents")
-    return similar_documents(docs, Similarity(words=3, percent=90)).drop("content_id")
+    with working_on(spark, data_dir, "documents") as docs:
+        return similar_documents(docs, Similarity(words=3, percent=90)).drop("content_id")
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,9 +77,9 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    with working_on(spark, data_dir, "documents") as docs:
+        found = SecretLedger(spark, new_folder(spark, "secret-ledger")).findings(docs.select("doc_id", "text"))
     base_kinds = [rule.kind for rule in BASE_RULES]
-    found = SecretLedger(spark, new_folder(spark, "secret-ledger")).findings(docs)
     return found.select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
@@ -85,7 +92,8 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token ids in ORC, and read back each document's place, length and checksum."""
     path = new_folder(spark, "token-store")
     encoder = TextEncoder(spark, tokenizer_file("word_bpe_49k.json"), end_id=1)
-    write_token_store(read_table(spark, data_dir, "documents"), path, encoder)
+    with working_on(spark, data_dir, "documents") as docs:
+        write_token_store(docs, path, encoder)
     return _checksummed(read_token_store(spark, path))
 
 
@@ -110,7 +118,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the pages as WARC archives with revisit records, and list what the salvage reader finds in them."""
     path = new_folder(spark, "archives")
-    write_archives(read_table(spark, data_dir, "pages"), path, min_revisit_bytes=1000)
+    with working_on(spark, data_dir, "pages") as pages:
+        write_archives(pages, path, min_revisit_bytes=1000)
     return page_index(read_archives(spark, path))
 
 
