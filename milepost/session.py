@@ -1,6 +1,7 @@
 """The few session settings that results, file layouts or speed depend on."""
 
 import math
+import re
 import threading
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
@@ -10,6 +11,7 @@ from pyspark.sql import SparkSession
 from milepost.files import FileSystem
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 # Accident records that take this much as Parquet take about 250 MB in the memory of the task that sorts them.
 _STORED_BYTES_PER_PARTITION = 32 * 1024 * 1024
 # Beyond this, keeping track of the shuffle's pieces costs more than letting larger partitions spill.
@@ -74,6 +76,12 @@ def shuffles_sized_for(spark: SparkSession, *paths: str, weight: int = 1) -> Abs
     return overriding(spark, {SHUFFLE_PARTITIONS: str(partitions)})
 
 
+def sortable_split_bytes(spark: SparkSession) -> int:
+    """How much of a table a task may scan if it has to hold those rows: the session's split size, or less."""
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", spark.conf.get(SPLIT_BYTES).lower()).groups()
+    return min(int(number) * 1024 ** "bkmgtp".index(unit or "b"), _STORED_BYTES_PER_PARTITION)
+
+
 def task_count(rows: int) -> int:
     """Tasks for work that adaptive execution cannot size: one per 500,000 rows, but up to eight for smaller inputs.
 

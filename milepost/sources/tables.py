@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType, TimestampNTZType
 
 from milepost.files import FileSystem
 from milepost.schema import INT, MONTH, TIME, schema_of
-from milepost.session import overriding, prepare_session
+from milepost.session import SPLIT_BYTES, overriding, prepare_session, sortable_split_bytes
 
 MEGABYTE = 1024 * 1024
 TARGET_FILE_MB = 128
@@ -27,6 +27,13 @@ WRITE_SETTINGS = {
     # With several row groups, a file of the target size can be read by several tasks, and is written in less memory.
     "parquet.block.size": str(32 * MEGABYTE),
 }
+_MONTH_TASK_SETTINGS = {
+    # Months never share a file, so merging partitions up to a file's size would only make tasks large, also those of
+    # the shuffles that produce the rows. With this, only tiny partitions are merged.
+    "spark.sql.adaptive.coalescePartitions.minPartitionNum": "1000000",
+    # A task then has one large month, rarely two, and writes its rows as they come instead of sorting them by month.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+}
 
 Partition = tuple[int | None, ...]
 
@@ -102,7 +109,10 @@ class Table:
         task_bytes = int(self.target_file_mb * MEGABYTE * _SHUFFLED_PER_STORED_BYTE)
         columns = self.partition_by
         balanced = rows.hint("rebalance", _MONTH_SHUFFLE_PARTITIONS, *columns) if columns else rows.hint("rebalance")
-        with overriding(rows.sparkSession, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes)}):
+        settings = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes)}
+        if columns:
+            settings |= _MONTH_TASK_SETTINGS | {SPLIT_BYTES: str(sortable_split_bytes(rows.sparkSession))}
+        with overriding(rows.sparkSession, settings):
             written = self.write_as_laid_out(balanced, mode)
         if not written and not self.exists():
             # Without a single file, other readers would find no columns.
