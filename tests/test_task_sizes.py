@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from milepost.operators.dedup import keep_first
 from milepost.operators.features import add_month
+from milepost.plans.releases import current_release, publish_if_sound
 from milepost.session import SPLIT_BYTES, overriding, sortable_split_bytes
 from milepost.sources.tables import MEGABYTE, Table
 from tests.building import data_files
@@ -42,3 +43,8 @@ def test_neither_large_months_nor_the_shuffle_before_them_share_one_task(spark,
 def test_large_scan_splits_are_made_smaller_and_small_ones_stay(spark, setting, megabytes):
     with overriding(spark, {SPLIT_BYTES: setting}):
         assert sortable_split_bytes(spark) == megabytes * MEGABYTE
+
+
+def test_a_release_writes_each_large_month_in_a_task_of_its_own(spark, reports, tmp_path):
+    assert publish_if_sound(reports, str(tmp_path)).silver_rows == ROWS
+    assert writing_tasks(current_release(spark, str(tmp_path)).silver) == MONTHS
