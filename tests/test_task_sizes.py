@@ -9,6 +9,8 @@ from milepost.operators.dedup import keep_first
 from milepost.operators.features import add_month
 from milepost.plans.releases import current_release, publish_if_sound
 from milepost.session import SPLIT_BYTES, overriding, sortable_split_bytes
+from milepost.sources.merge import upsert
+from milepost.sources.naming import with_header_names
 from milepost.sources.tables import MEGABYTE, Table
 from tests.building import data_files
 
@@ -48,3 +50,10 @@ def test_large_scan_splits_are_made_smaller_and_small_ones_stay(spark, setting,
 def test_a_release_writes_each_large_month_in_a_task_of_its_own(spark, reports, tmp_path):
     assert publish_if_sound(reports, str(tmp_path)).silver_rows == ROWS
     assert writing_tasks(current_release(spark, str(tmp_path)).silver) == MONTHS
+
+
+def test_a_merge_under_header_names_rewrites_each_large_month_in_a_task_of_its_own(spark, reports, tmp_path):
+    table, rows = Table(spark, str(tmp_path)), add_month(reports)
+    table.replace(with_header_names(rows))
+    upsert(table, rows.where("id < '01'"), ["id"])
+    assert (table.read().columns[0], table.read().count(), writing_tasks(tmp_path)) == ("ID", ROWS, MONTHS)
