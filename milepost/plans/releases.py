@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from milepost.files import FileSystem, OwnFolder
 from milepost.plans.gold import build_gold
 from milepost.plans.silver import store_silver
+from milepost.session import SMALL_SHUFFLE_TASKS, overriding
 from milepost.sources.layers import read_layer
 
 log = logging.getLogger(__name__)
@@ -49,6 +50,15 @@ def current_release(spark: SparkSession, releases_dir: str) -> Release | None:
     return Release(number, f"{folder}/silver", f"{folder}/gold")
 
 
+def count_lost_ids(known: DataFrame, rebuilt: DataFrame) -> int:
+    """How many of the known ids the rebuilt rows lack.
+
+    Ids shrink so much in a shuffle that partitions merged by their bytes would give one task millions to sort.
+    """
+    with overriding(known.sparkSession, SMALL_SHUFFLE_TASKS):
+        return known.join(rebuilt, "id", "left_anti").count()
+
+
 def publish_if_sound(
     bronze: DataFrame, releases_dir: str, max_loss: float = MAX_LOSS, header_names: bool = False
 ) -> Verdict:
@@ -60,7 +70,7 @@ def publish_if_sound(
     lost_ids, refusal = 0, None if counts.rows_out else "the new Silver has no rows"
     if published:
         known = read_layer(spark, published.silver).select("id")
-        lost_ids = known.join(read_layer(spark, f"{folder.path}/silver"), "id", "left_anti").count()
+        lost_ids = count_lost_ids(known, read_layer(spark, f"{folder.path}/silver"))
         if lost_ids > Fraction(str(max_loss)) * known.count():
             refusal = refusal or f"the new Silver lacks {lost_ids} published ids, over {max_loss:.2%} of them"
 

@@ -12,6 +12,8 @@ from milepost.files import FileSystem
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+# With this, adaptive execution merges only tiny partitions, and not all that fit into its advisory size.
+SMALL_SHUFFLE_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionNum": "1000000"}
 # Accident records that take this much as Parquet take about 250 MB in the memory of the task that sorts them.
 _STORED_BYTES_PER_PARTITION = 32 * 1024 * 1024
 # Beyond this, keeping track of the shuffle's pieces costs more than letting larger partitions spill.

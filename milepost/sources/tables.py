@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType, TimestampNTZType
 
 from milepost.files import FileSystem
 from milepost.schema import INT, MONTH, TIME, schema_of
-from milepost.session import SPLIT_BYTES, overriding, prepare_session, sortable_split_bytes
+from milepost.session import SMALL_SHUFFLE_TASKS, SPLIT_BYTES, overriding, prepare_session, sortable_split_bytes
 
 MEGABYTE = 1024 * 1024
 TARGET_FILE_MB = 128
@@ -29,8 +29,8 @@ WRITE_SETTINGS = {
 }
 _MONTH_TASK_SETTINGS = {
     # Months never share a file, so merging partitions up to a file's size would only make tasks large, also those of
-    # the shuffles that produce the rows. With this, only tiny partitions are merged.
-    "spark.sql.adaptive.coalescePartitions.minPartitionNum": "1000000",
+    # the shuffles that produce the rows.
+    **SMALL_SHUFFLE_TASKS,
     # A task then has one large month, rarely two, and writes its rows as they come instead of sorting them by month.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
 }

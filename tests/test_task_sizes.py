@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from milepost.operators.dedup import keep_first
@@ -52,6 +53,19 @@ def test_a_release_writes_each_large_month_in_a_task_of_its_own(spark, reports,
     assert writing_tasks(current_release(spark, str(tmp_path)).silver) == MONTHS
 
 
+def test_a_rebuild_is_compared_with_the_published_ids_in_several_tasks(spark, reports, tmp_path, monkeypatch):
+    join, seen = type(reports).join, Observation()
+
+    def watched_join(*arguments):
+        return join(*arguments).withColumn("task", F.spark_partition_id()).observe(seen, F.max("task").alias("last"))
+
+    publish_if_sound(reports, str(tmp_path))
+    monkeypatch.setattr(type(reports), "join", watched_join)
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert publish_if_sound(reports.where("month(start_time) > 1"), str(tmp_path)).lost_ids == ROWS // MONTHS
+    assert seen.get["last"] > 0
+
+
 def test_a_merge_under_header_names_rewrites_each_large_month_in_a_task_of_its_own(spark, reports, tmp_path):
     table, rows = Table(spark, str(tmp_path)), add_month(reports)
     table.replace(with_header_names(rows))
