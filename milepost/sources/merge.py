@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from milepost.operators.dedup import keep_first
 from milepost.operators.joins import join_groups
+from milepost.session import SPLIT_BYTES, overriding, sortable_split_bytes
 from milepost.sources.journal import FILE, changing, files_of, finish_interrupted_changes, in_files, with_files
 from milepost.sources.naming import has_header_names, named, with_record_names
 from milepost.sources.tables import Table
@@ -75,7 +76,9 @@ def upsert(table: Table, updates: DataFrame, keys: Sequence[str], precedence: Se
     """
     merge = Merge(table)
     extent = {"partitions": F.collect_set(F.array(*table.partition_by)), "low": F.min(keys[0]), "high": F.max(keys[0])}
-    with Snapshot(keep_first(updates, keys, precedence), **extent) as incoming:
+    # A task sorts all the updates that it scans, to choose among those of a key before the shuffle.
+    small_scans = overriding(updates.sparkSession, {SPLIT_BYTES: str(sortable_split_bytes(updates.sparkSession))})
+    with small_scans, Snapshot(keep_first(updates, keys, precedence), **extent) as incoming:
         updated = incoming.rows.select(*keys)
         if merge.stored is None:
             merge.exchange(incoming.rows, updated, files=())

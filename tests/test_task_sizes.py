@@ -71,3 +71,12 @@ def test_a_merge_under_header_names_rewrites_each_large_month_in_a_task_of_its_o
     table.replace(with_header_names(rows))
     upsert(table, rows.where("id < '01'"), ["id"])
     assert (table.read().columns[0], table.read().count(), writing_tasks(tmp_path)) == ("ID", ROWS, MONTHS)
+
+
+def test_a_merge_sorts_a_large_feed_in_several_tasks(spark, reports, tmp_path):
+    table, feed_dir = Table(spark, str(tmp_path / "silver")), str(tmp_path / "feed")
+    add_month(reports).repartition(4).write.parquet(feed_dir)
+    # At this cost per file, a split of 32 MB is full with two files, while one of 128 MB would take all four.
+    with overriding(spark, {"spark.sql.files.openCostInBytes": "20m", "spark.sql.files.minPartitionNum": "1"}):
+        upsert(table, spark.read.parquet(feed_dir).withColumn("task", F.spark_partition_id()), ["id"])
+    assert (table.read().count(), table.read().select("task").distinct().count()) == (ROWS, 2)
