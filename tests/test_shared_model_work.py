@@ -31,6 +31,18 @@ def gold(spark, tmp_path_factory):
     return spark.read.parquet(folder)
 
 
+@pytest.fixture
+def watched(spark, gold):
+    """The same rows, and a counter of how many have been read."""
+    reads = spark.sparkContext.accumulator(0)
+
+    def note_read(_):
+        reads.add(1)
+        return True
+
+    return gold.where(F.udf(note_read, "boolean").asNondeterministic()("id")), reads
+
+
 @pytest.mark.parametrize("depth", [0, 1, 5])
 def test_the_top_of_a_deep_forest_scores_as_a_forest_fitted_to_that_depth(spark, gold, depth):
     forest = Forest(trees=6, max_depth=7)
@@ -64,3 +76,19 @@ def test_tuning_grows_one_forest_per_size_and_fold_for_all_depths(gold, tmp_path
     settings = experiments.tune_forest(gold, str(tmp_path), trees=[6], depths=[2, 4], folds=2)
     assert dict(rows_of(settings, "max_depth", "cv_accuracy")) == expected
     assert depths == [4, 4, max(expected, key=expected.get)]
+
+
+def test_feature_sets_share_one_count_one_layout_and_one_scoring_pass(gold, watched):
+    rows, reads = watched
+    sets = {"backwards": FEATURES[4::-1], "late": FEATURES[3:]}
+    compared = {row[0]: row[1:] for row in rows_of(experiments.compare_feature_sets(rows, sets))}
+    for name, features in sets.items():
+        _, alone = fit_and_evaluate(*train_and_test(gold), Forest(features=features))
+        assert compared[name] == (len(features), ROWS, alone.test_rows, alone.majority_share, alone.accuracy)
+    assert reads.value == 3 * ROWS
+
+
+def test_feature_sets_have_no_shares_without_train_rows(gold):
+    _, test = train_and_test(gold)
+    compared = experiments.compare_feature_sets(test, {"all": FEATURES})
+    assert rows_of(compared) == [("all", 13, test.count(), test.count(), None, None)]
