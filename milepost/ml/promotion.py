@@ -7,8 +7,7 @@ from pyspark.sql import SparkSession
 
 from milepost.files import FileSystem, OwnFolder
 from milepost.ml.dataset import train_and_test
-from milepost.ml.metrics import accuracy_by, majority_share
-from milepost.ml.severity import MODEL_NAME, Forest, load_model, replaced_models, score
+from milepost.ml.severity import MODEL_NAME, Forest, load_model, measure_all, replaced_models
 from milepost.sources.layers import read_layer
 
 log = logging.getLogger(__name__)
@@ -38,8 +37,8 @@ def promote_if_better(spark: SparkSession, gold_dir: str, model_dir: str, forest
     train, test = train_and_test(read_layer(spark, gold_dir))
     train_rows = train.count()
     models = load_model(spark, model_dir, missing_ok=True), forest.fit(train, train_rows)
-    accuracies = (model and accuracy_by(score(model, test)).first()["accuracy"] for model in models)
-    trial = Trial(train_rows, test.count(), test.agg(majority_share()).first()[0], *accuracies)
+    test_rows, majority_share, accuracies = measure_all(models, test)
+    trial = Trial(train_rows, test_rows, majority_share, *accuracies)
     log.info("Severity model: the %s one stays live after %s", "new" if trial.candidate_wins else "current", trial)
     if trial.candidate_wins:
         staging = OwnFolder(spark, model_dir, "_candidate")

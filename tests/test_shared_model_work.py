@@ -8,9 +8,9 @@ import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
-from milepost.ml import experiments
+from milepost.ml import experiments, promotion
 from milepost.ml.dataset import FEATURES, SEED, draw, train_and_test
-from milepost.ml.severity import Forest, fit_and_evaluate, score
+from milepost.ml.severity import Forest, fit_and_evaluate, save_model, score
 from milepost.ml.shallower import is_top_of_deeper, shallower
 from tests.comparing import rows_of
 
@@ -92,3 +92,15 @@ def test_feature_sets_have_no_shares_without_train_rows(gold):
     _, test = train_and_test(gold)
     compared = experiments.compare_feature_sets(test, {"all": FEATURES})
     assert rows_of(compared) == [("all", 13, test.count(), test.count(), None, None)]
+
+
+def test_a_promotion_measures_both_models_in_one_pass(spark, gold, watched, tmp_path, monkeypatch):
+    rows, reads = watched
+    forests = Forest(trees=3, max_depth=1), Forest(trees=6, max_depth=4)
+    (model, current), (_, candidate) = (fit_and_evaluate(*train_and_test(gold), forest) for forest in forests)
+    save_model(model, str(tmp_path))
+    monkeypatch.setattr(promotion, "read_layer", lambda *_: rows)
+    assert promotion.promote_if_better(spark, "gold", str(tmp_path), forests[1]) == promotion.Trial(
+        candidate.train_rows, candidate.test_rows, candidate.majority_share, current.accuracy, candidate.accuracy
+    )
+    assert reads.value == 3 * ROWS
