layer_publish_gate: shuffle whole records once per release

Symptom: Three rebuilds over 0.085 GB of input wrote and read 1,005 MB of shuffle.
Evidence: Every record crossed the network twice with all its columns, 444 MB by id to choose the survivors and 441 MB by month to write them.
Fix: The pass that only counted Bronze now also finds the months in which an id is outdated, so survivors are chosen in the tasks that write each month. Large months are divided by id, hot ids are cut down before the shuffle, and no broadcast is added. A release's Silver files now hold about one input split.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1183 -> 1219 s, shuffle 10.67 -> 6.45 GB, spill 0.00 -> 0.00 GB, read 2.45 -> 3.27 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 210 -> 201 MB; at 6 GB of input CPU 4194 -> 4264 s, shuffle 64.47 -> 39.86 GB, spill 0.00 -> 0.00 GB, read 14.70 -> 19.65 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 419 -> 210 MB; with hot keys, at 1 GB of input CPU 1178 -> 1188 s, shuffle 10.65 -> 6.45 GB, spill 0.00 -> 0.00 GB, read 2.45 -> 3.26 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 210 -> 201 MB.

@@ -13,6 +13,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.files import FileSystem, OwnFolder
+from milepost.plans.census import take_census
 from milepost.plans.gold import build_gold
 from milepost.plans.silver import store_silver
 from milepost.session import SMALL_SHUFFLE_TASKS, overriding
@@ -65,7 +66,8 @@ def publish_if_sound(
     """Rebuild Silver and Gold, and publish them unless they are empty or lack over `max_loss` of the live ids."""
     spark = bronze.sparkSession
     published, folder = current_release(spark, releases_dir), OwnFolder(spark, releases_dir, "release")
-    counts = store_silver(bronze, f"{folder.path}/silver", header_names=header_names)
+    with take_census(bronze) as census:
+        counts = store_silver(bronze, f"{folder.path}/silver", header_names=header_names, census=census)
 
     lost_ids, refusal = 0, None if counts.rows_out else "the new Silver has no rows"
     if published:
@@ -82,4 +84,4 @@ def publish_if_sound(
         number = published.number + 1 if published else 1
         folder.publish_note(f"{releases_dir}/published/{number}", posixpath.basename(folder.path))
         log.info("Published %s as release %d", folder.path, number)
-    return Verdict(bronze.count(), counts.rows_out, lost_ids, refusal)
+    return Verdict(counts.rows_in, counts.rows_out, lost_ids, refusal)

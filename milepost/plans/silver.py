@@ -20,6 +20,7 @@ from milepost.operators.cleaning import (
 from milepost.operators.dedup import keep_first
 from milepost.operators.differences import differences
 from milepost.operators.features import add_month, add_processing_time
+from milepost.plans.census import Census, keep_first_by_month
 from milepost.plans.counts import RowCounts
 from milepost.schema import FLAG, INT, MONTH, RECORD_COLUMNS, STREAMED_BRONZE_SCHEMA, TIME, record_schema_with
 from milepost.sources.layers import read_layer
@@ -55,15 +56,17 @@ def feed_order(records: DataFrame) -> list[Column]:
     return [F.desc_nulls_last("received_at"), *survivor_order(records)]
 
 
-def silver_rows(bronze: DataFrame, fill_value: float = 0.0) -> DataFrame:
+def silver_rows(bronze: DataFrame, fill_value: float = 0.0, census: Census | None = None) -> DataFrame:
     """Clean and validate the records, and keep one per id.
 
     Validation comes first, so that an invalid copy never displaces a valid one. The survivor is the same whatever
-    the order of the input.
+    the order of the input. With a `census` of the records, the same rows come laid out by month.
     """
     lineage = existing(bronze, LINEAGE_COLUMNS)
     order = [*survivor_order(bronze), *map(F.asc_nulls_first, lineage)]
-    return _as_silver(keep_first(clean_records(bronze, fill_value), ["id"], order), lineage)
+    cleaned = clean_records(bronze, fill_value)
+    survivors = keep_first_by_month(cleaned, order, census) if census else keep_first(cleaned, ["id"], order)
+    return _as_silver(survivors, lineage)
 
 
 def silver_columns(bronze: DataFrame, *columns: str) -> DataFrame:
@@ -133,18 +136,24 @@ def store_silver(
     run_time: datetime | None = None,
     fill_value: float = 0.0,
     header_names: bool = False,
+    census: Census | None = None,
 ) -> RowCounts:
     """Replace Silver by the cleaned records, and report what was dropped.
 
     The records are counted as they are read, so any that are read again after the loss of an executor count twice in
-    `rows_in`. `rows_out` is always exact.
+    `rows_in`. `rows_out` is always exact. A `census` of the records costs a pass of its own, but makes both exact and
+    saves one of the two shuffles.
     """
     seen = Observation()
-    counted = bronze.observe(seen, F.count("*").alias("read"), F.count_if(is_valid()).alias("valid"))
-    silver = add_processing_time(silver_rows(counted, fill_value), PROCESSED_AT, run_time)
-    kept = Table(bronze.sparkSession, silver_dir).replace(named(silver, header_names))
-    # Spark drops a stage that has no output from its plan, and the counts with it.
-    read, valid = (seen.get["read"], seen.get["valid"]) if kept else (bronze.count(), 0)
+    counts = F.count("*").alias("read"), F.count_if(is_valid()).alias("valid")
+    counted = bronze if census else bronze.observe(seen, *counts)
+    silver = add_processing_time(silver_rows(counted, fill_value, census), PROCESSED_AT, run_time)
+    kept = Table(bronze.sparkSession, silver_dir).replace(named(silver, header_names), rebalance=not census)
+    if census:
+        read, valid = census.rows, census.valid_rows
+    else:
+        # Spark drops a stage that has no output from its plan, and the counts with it.
+        read, valid = (seen.get["read"], seen.get["valid"]) if kept else (bronze.count(), 0)
     log.info("Silver: read %d rows, kept %d, removed %d", read, kept, read - kept)
     if valid > kept:
         log.warning("Silver: removed %d duplicates", valid - kept)

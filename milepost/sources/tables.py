@@ -83,9 +83,12 @@ class Table:
         files = self.spark.read.format("binaryFile").load(self.path)
         return files.select(F.col("_metadata.file_path").alias("path"), "length", *self.partition_by)
 
-    def replace(self, rows: DataFrame) -> int:
-        """Replace the whole table, and return the number of rows written."""
-        return self._write(rows, "overwrite")
+    def replace(self, rows: DataFrame, rebalance: bool = True) -> int:
+        """Replace the whole table, and return the number of rows written.
+
+        Rows that already come in tasks of one month each need no `rebalance`.
+        """
+        return self._write(rows, "overwrite", rebalance)
 
     def append(self, rows: DataFrame) -> int:
         """Add rows that have the table's columns, and return their number."""
@@ -104,7 +107,7 @@ class Table:
             found = self.layout_of(self.spark.read.parquet(self.path))
         return schema_of(**{f.name: TIME if f.dataType == TimestampNTZType() else f.dataType for f in found})
 
-    def _write(self, rows: DataFrame, mode: str) -> int:
+    def _write(self, rows: DataFrame, mode: str, rebalance: bool = True) -> int:
         """Write files near the target size: rebalancing gathers a small month and splits a large one."""
         task_bytes = int(self.target_file_mb * MEGABYTE * _SHUFFLED_PER_STORED_BYTE)
         columns = self.partition_by
@@ -113,7 +116,7 @@ class Table:
         if columns:
             settings |= _MONTH_TASK_SETTINGS | {SPLIT_BYTES: str(sortable_split_bytes(rows.sparkSession))}
         with overriding(rows.sparkSession, settings):
-            written = self.write_as_laid_out(balanced, mode)
+            written = self.write_as_laid_out(balanced if rebalance else rows, mode)
         if not written and not self.exists():
             # Without a single file, other readers would find no columns.
             null_partition = "/".join([self.path, *(f"{column}={_NULL_FOLDER}" for column in columns)])
