@@ -58,14 +58,29 @@ def run_daily(
 
 
 def daily_stages(spark: SparkSession, run_date: date, folders: Folders, header_names: bool = False) -> list[Stage]:
+    """Each stage passes on how many rows it wrote. Only a stage that is run without the one before has to count."""
+    written: dict[str, int] = {}
+
+    def silver() -> RowCounts:
+        counts = build_silver(spark, folders.bronze, folders.silver, header_names=header_names)
+        written["silver"] = counts.rows_out
+        return counts
+
+    def gold() -> RowCounts:
+        silver_rows = written.get("silver")
+        counts = build_gold(spark, folders.silver, folders.gold, header_names=header_names, silver_rows=silver_rows)
+        written["gold"] = counts.rows_out
+        return counts
+
     def train() -> RowCounts:
         evaluation = train_severity_model(spark, folders.gold, folders.models)
-        return RowCounts(read_layer(spark, folders.gold).count(), evaluation.complete_rows)
+        gold_rows = written["gold"] if "gold" in written else read_layer(spark, folders.gold).count()
+        return RowCounts(gold_rows, evaluation.complete_rows)
 
     return [
         Stage("bronze", lambda: build_bronze(spark, folders.raw, folders.bronze, header_names=header_names)),
-        Stage("silver", lambda: build_silver(spark, folders.bronze, folders.silver, header_names=header_names)),
-        Stage("gold", lambda: build_gold(spark, folders.silver, folders.gold, header_names=header_names)),
+        Stage("silver", silver),
+        Stage("gold", gold),
         Stage("model", train, is_due=run_date.weekday() == _MONDAY),
     ]
 

@@ -53,15 +53,17 @@ def build_gold(
     rows_per_file: int = ROWS_PER_FILE,
     by_month: bool = False,
     header_names: bool = False,
+    silver_rows: int | None = None,
 ) -> RowCounts:
     """Replace Gold from stored Silver, as evenly filled files or partitioned `by_month`.
 
     Corrections are mostly to recent reports, so by month they lie in fewer files for `refresh_gold` to rewrite. With
-    `header_names`, the record columns are stored under their names in the standard header.
+    `header_names`, the record columns are stored under their names in the standard header. A caller that has just
+    written Silver can pass its number of rows, so that they are not counted again.
     """
     silver = read_layer(spark, silver_dir)
     gold = named(add_processing_time(gold_rows(silver), PROCESSED_AT, run_time), header_names)
-    read = silver.count()
+    read = silver.count() if silver_rows is None else silver_rows
     if by_month:
         written = Table(spark, gold_dir).replace(gold)
     else:

@@ -66,13 +66,14 @@ def publish_if_sound(
     """Rebuild Silver and Gold, and publish them unless they are empty or lack over `max_loss` of the live ids."""
     spark = bronze.sparkSession
     published, folder = current_release(spark, releases_dir), OwnFolder(spark, releases_dir, "release")
+    silver_dir, gold_dir = f"{folder.path}/silver", f"{folder.path}/gold"
     with take_census(bronze) as census:
-        counts = store_silver(bronze, f"{folder.path}/silver", header_names=header_names, census=census)
+        counts = store_silver(bronze, silver_dir, header_names=header_names, census=census)
 
     lost_ids, refusal = 0, None if counts.rows_out else "the new Silver has no rows"
     if published:
         known = read_layer(spark, published.silver).select("id")
-        lost_ids = count_lost_ids(known, read_layer(spark, f"{folder.path}/silver"))
+        lost_ids = count_lost_ids(known, read_layer(spark, silver_dir))
         if lost_ids > Fraction(str(max_loss)) * known.count():
             refusal = refusal or f"the new Silver lacks {lost_ids} published ids, over {max_loss:.2%} of them"
 
@@ -80,7 +81,7 @@ def publish_if_sound(
         log.warning("The rebuild was not published: %s", refusal)
         folder.remove()
     else:
-        build_gold(spark, f"{folder.path}/silver", f"{folder.path}/gold", header_names=header_names)
+        build_gold(spark, silver_dir, gold_dir, header_names=header_names, silver_rows=counts.rows_out)
         number = published.number + 1 if published else 1
         folder.publish_note(f"{releases_dir}/published/{number}", posixpath.basename(folder.path))
         log.info("Published %s as release %d", folder.path, number)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from milepost.plans.bronze import backfill_bronze, bronze_table, store_bronze
 from milepost.plans.counts import RowCounts
-from milepost.plans.daily import Stage, run_daily, run_stages
+from milepost.plans.daily import Stage, daily_stages, run_daily, run_stages
 from milepost.plans.folders import Folders
 from milepost.plans.gold import build_gold, catch_up_gold, gold_rows, refresh_gold
 from milepost.plans.releases import current_release, publish_if_sound
@@ -210,6 +210,36 @@ def test_the_daily_run_repeats_itself_and_trains_on_mondays_only(spark, tmp_path
     assert model_files and data_files(folders.models) == model_files
 
 
+def test_the_daily_run_scans_no_layer_just_to_learn_its_size(spark, tmp_path, monkeypatch):
+    frame_type, counted = type(spark.range(0)), []
+    count = frame_type.count
+    monkeypatch.setattr(frame_type, "count", lambda rows: counted.append(rows.columns) or count(rows))
+    write_csv(tmp_path / "raw/a.csv", *(record(f"A-{number}") for number in range(9)))
+    run_daily(spark, MONDAY, Folders.under(str(tmp_path)), retries=0)
+    # Only the train rows are counted, since no write knows their number.
+    assert ["split_name" in columns for columns in counted] == [True]
+
+
+@pytest.mark.parametrize(
+    ("rows", "kept"),
+    [
+        ([], 0),
+        ([record(None), record(start_time=None)], 0),
+        ([record(None), *[record(distance_mi=None, city=None)] * 2], 1),
+    ],
+    ids=["empty", "invalid", "repeated and incomplete"],
+)
+def test_the_counts_of_a_daily_run_are_those_of_the_stored_layers(spark, tmp_path, rows, kept):
+    folders = Folders.under(str(tmp_path))
+    write_csv(tmp_path / "raw/a.csv", *rows)
+    expected = [RowCounts(len(rows), len(rows)), RowCounts(len(rows), kept), RowCounts(kept, kept), RowCounts(kept, 0)]
+    assert [stage.counts for stage in run_daily(spark, MONDAY, folders, retries=0)] == expected
+    stored = [read_layer(spark, layer).count() for layer in (folders.bronze, folders.silver, folders.gold)]
+    assert stored == [len(rows), kept, kept]
+    run_alone = [daily_stages(spark, MONDAY, folders)[stage].run() for stage in (2, 3)]
+    assert run_alone == expected[2:]
+
+
 def flaky_stages(started, failures):
     def stage(name, failing=0):
         def run():
